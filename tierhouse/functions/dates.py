@@ -85,11 +85,11 @@ def day_attributes(day: Column) -> dict[str, Column]:
         "year": F.year(day).cast("smallint"),
         "quarter": F.quarter(day).cast("smallint"),
         "month": F.month(day).cast("smallint"),
-        "month_name": F.element_at(F.lit(list(MONTH_NAMES)), F.month(day)),
+        "month_name": F.try_element_at(F.lit(list(MONTH_NAMES)), F.month(day)),
         "week_of_year": F.weekofyear(day).cast("smallint"),
         "day_of_month": F.dayofmonth(day).cast("smallint"),
         "day_of_week": weekday.cast("smallint"),
-        "day_name": F.element_at(F.lit(list(DAY_NAMES)), weekday),
+        "day_name": F.try_element_at(F.lit(list(DAY_NAMES)), weekday),
         "is_weekend": weekday.isin(SUNDAY, SATURDAY),
     }
 

@@ -7,6 +7,8 @@ SQL expression, as ``selectExpr`` does.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,7 @@ _YEAR_FROM_1753 = "175[3-9]|17[6-9][0-9]|1[89][0-9]{2}|[2-9][0-9]{3}"
 _CLOCK = " [0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?"
 _TIME = rf"^ *([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR_FROM_1753})({_CLOCK})? *\z"
 
+FIRST_READABLE_DAY = date(1753, 1, 1)
 MAX_HOUR = 255
 
 

@@ -1,4 +1,4 @@
-"""Comparing and masking text."""
+"""Comparing, joining and masking text."""
 
 from __future__ import annotations
 
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 MASK = "***"
 
+# SQL text, so that views can use it too. A null name counts as empty, and the space always stays.
+FULL_NAME = "coalesce(first_name, '') || ' ' || coalesce(last_name, '')"
+
 
 def folded(text: Column | str) -> Column:
     """The form in which names are matched: without outer spaces and lower-cased."""

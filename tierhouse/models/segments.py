@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +16,23 @@ from tierhouse.sources.warehouse import Warehouse
 
 CENTRES = "gold.customer_segment_centres"
 
+_CENTRE_SCHEMA = "cluster int, measure string, centre double, mean double, deviation double"
 _MEASURES = ("recency_days", "orders", "revenue")
 _SEED = 1
-_CUSTOMERS_PER_TASK = 200_000
+_CUSTOMERS_PER_TASK = 100_000
 
 # Sums differ in their last bits from run to run; rounding keeps the scaling identical.
 _SCALING_DECIMALS = 8
 
 
+def _fit(points: DataFrame, customers: int, clusters: int) -> KMeansModel:
+    # Seeding samples each partition in order, so a fixed layout makes reruns find the same groups.
+    tasks = math.ceil(customers / _CUSTOMERS_PER_TASK)
+    arranged = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+    k_means = KMeans(k=clusters, seed=_SEED, maxIter=200, tol=5e-3, predictionCol="cluster")
+    return k_means.fit(arranged)
+
+
 def cluster_customers(warehouse: Warehouse, clusters: int = 5) -> DataFrame:
     """Each buying customer's ``cluster``. Stores the centres with the scaling that they assume."""
     profiles = purchase_profiles(warehouse.sales)
@@ -33,26 +42,23 @@ def cluster_customers(warehouse: Warehouse, clusters: int = 5) -> DataFrame:
         F.array(*(F.round(F.avg(log), _SCALING_DECIMALS) for log in logs)),
         F.array(*(F.round(F.stddev_pop(log), _SCALING_DECIMALS) for log in logs)),
     ).collect()[0]
-    if not customers:
-        return profiles.withColumn("cluster", F.lit(0))
 
-    coordinates = (
-        (log - mean) / deviation if deviation else F.lit(0.0)
-        for log, mean, deviation in zip(logs, means, deviations)
-    )
-    points = profiles.withColumn("features", array_to_vector(F.array(*coordinates)))
-
-    # Seeding samples each partition in order, so a fixed layout makes reruns find the same groups.
-    tasks = math.ceil(customers / _CUSTOMERS_PER_TASK)
-    arranged = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
-    model = KMeans(k=clusters, seed=_SEED, maxIter=200, tol=5e-3, predictionCol="cluster")
-    model = model.fit(arranged)
+    if any(deviations):
+        coordinates = (
+            (log - mean) / deviation if deviation else F.lit(0.0)
+            for log, mean, deviation in zip(logs, means, deviations)
+        )
+        points = profiles.withColumn("features", array_to_vector(F.array(*coordinates)))
+        model = _fit(points, customers, clusters)
+        centres, assigned = model.clusterCenters(), model.transform(points).drop("features")
+    else:
+        # All customers are alike, and k-means needs two distinct points at least.
+        centres, assigned = [[0.0] * len(_MEASURES)], profiles.withColumn("cluster", F.lit(0))
 
-    centres = [
+    rows = [
         {"cluster": cluster, "measure": name, "centre": value, "mean": mean, "deviation": deviation}
-        for cluster, centre in enumerate(model.clusterCenters())
+        for cluster, centre in enumerate(centres)
         for name, value, mean, deviation in zip(_MEASURES, centre, means, deviations)
     ]
-    schema = "cluster int, measure string, centre double, mean double, deviation double"
-    warehouse.replace(CENTRES, literal_rows(warehouse.spark, centres, schema))
-    return model.transform(points).drop("features")
+    warehouse.replace(CENTRES, literal_rows(warehouse.spark, rows, _CENTRE_SCHEMA))
+    return assigned

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.dates import CALENDAR_END, CALENDAR_START, calendar, day_of_key, key_of
 from tierhouse.functions.measures import row_count
-from tierhouse.functions.parsing import as_id, as_time
+from tierhouse.functions.parsing import FIRST_READABLE_DAY, as_id, as_time
 from tierhouse.functions.text import folded
 from tierhouse.operators.conform import stack, typed_columns
 from tierhouse.operators.joins import unknown_members
@@ -71,13 +74,15 @@ def department_candidates(orders: DataFrame) -> DataFrame:
     return members.join(names, "department_id", "left").withColumn("reason", reason).drop("names")
 
 
-def customer_candidates(orders: DataFrame) -> DataFrame:
-    """One whole, cleansed row per customer id: the first by name. A null id has a ``reason``.
+def customer_rows(orders: DataFrame) -> DataFrame:
+    """The customer as each order line describes them. Email, password and street are not read."""
+    return orders.select(typed_columns(DIM_CUSTOMER, CUSTOMER_SOURCES))
 
-    Email, password and street are never read.
-    """
-    rows = orders.select(typed_columns(DIM_CUSTOMER, CUSTOMER_SOURCES))
-    chosen = first_per_key(rows, ["customer_id"], [folded("first_name"), folded("last_name")])
+
+def customer_candidates(orders: DataFrame) -> DataFrame:
+    """One whole row per customer id: the first by name. That of a null id has a ``reason``."""
+    by_name = [folded("first_name"), folded("last_name")]
+    chosen = first_per_key(customer_rows(orders), ["customer_id"], by_name)
     return chosen.withColumn("reason", F.expr("if(customer_id IS NULL, 'null_key', NULL)"))
 
 
@@ -117,9 +122,25 @@ def dim_product(orders: DataFrame, access: DataFrame, ignore_nulls: bool = False
     return surrogate_keys(materialize(product_members(orders, access, ignore_nulls)), "product_key")
 
 
+def covering_calendar(sales: DataFrame, views: DataFrame) -> DataFrame:
+    """The warehouse's calendar, stretched as far as needed to hold every real day of the facts."""
+    keys = stack(
+        [
+            sales.selectExpr("explode(array(order_date_key, shipping_date_key)) AS date_key"),
+            views.select("date_key"),
+        ]
+    )
+    day = day_of_key("date_key")
+    readable = keys.where(F.col("date_key").between(key_of(FIRST_READABLE_DAY), key_of(date.max)))
+    bounds = readable.distinct().agg(
+        F.least(F.min(day), F.lit(CALENDAR_START)), F.greatest(F.max(day), F.lit(CALENDAR_END))
+    )
+    return calendar(sales.sparkSession, *bounds.collect()[0])
+
+
 def commonest_names(orders: DataFrame) -> DataFrame:
     """Each customer's name as most of their order lines give it, with how contested it is."""
-    names = orders.select(typed_columns(DIM_CUSTOMER, CUSTOMER_SOURCES)).dropna(subset="customer_id")
+    names = customer_rows(orders).where("customer_id IS NOT NULL")
     resolved = most_frequent_per_key(names, ["customer_id"], ["first_name", "last_name"])
     return resolved.withColumnRenamed("winning_rows", "name_rows")
 

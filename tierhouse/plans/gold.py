@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from tierhouse import schemas
+from tierhouse.functions.text import FULL_NAME
 from tierhouse.operators.joins import lookup, role_playing_join
 from tierhouse.plans.runs import Counts
 from tierhouse.schemas import LOAD_TIME, Table
@@ -54,9 +55,7 @@ DIM_CUSTOMERS = View(
         "customer_country": "country",
         "customer_zipcode": "zipcode",
     },
-    added={
-        "last_name": "coalesce(first_name, '') || ' ' || coalesce(last_name, '') AS customer_name"
-    },
+    added={"last_name": f"{FULL_NAME} AS customer_name"},
 )
 DIM_PRODUCTS = View(
     "dim_products",

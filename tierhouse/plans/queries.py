@@ -5,7 +5,7 @@ Each runs its job in a sandbox over the data folder and returns what the job wro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.measures import count_or_zero, money, row_count
@@ -194,6 +194,14 @@ def gold_dim_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.DIM_DEPARTMENTS.of(warehouse)
 
 
+def gold_dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar under report-ready names, with the sales lines ordered on each day."""
+    data = Sandbox(spark, data_dir)
+    ordered = data.sales.groupBy(F.col("order_date_key").alias("date_key"))
+    days = gold.DIM_DATES.of(data).join(ordered.agg(row_count("sales_lines")), "date_key", "left")
+    return days.fillna(0, ["sales_lines"])
+
+
 def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines under report-ready names."""
     return gold.FACT_SALES.of(Sandbox(spark, data_dir))
@@ -232,7 +240,7 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     full_refresh(warehouse, Delivery.from_extracts(spark, data_dir))
     views = gold.published_views(warehouse)
 
-    def rows_of(name: str, rows: DataFrame):
+    def rows_of(name: str, rows: DataFrame) -> Column:
         return rows.agg(row_count()).scalar().alias(name)
 
     sales = views["fact_sales"].agg(

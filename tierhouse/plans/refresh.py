@@ -1,4 +1,4 @@
-"""The warehouse's two end-to-end loads: a full refresh, and the merge of one more delivery."""
+"""End-to-end loads: a full refresh, the merge of one more delivery, and a copy of loaded tables."""
 
 from __future__ import annotations
 
@@ -10,10 +10,20 @@ from tierhouse.marts import monthly
 from tierhouse.plans import incremental
 from tierhouse.plans.bronze import bronze_steps
 from tierhouse.plans.gold import publish_views
+from tierhouse.plans.publishing import store
 from tierhouse.plans.runs import Counts, Run, Step, Wave
 from tierhouse.plans.silver import silver_steps
 from tierhouse.quality.report import CHECKS, QUALITY_REPORT, write_report
-from tierhouse.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_ACCESS_LOG, FACT_SALES
+from tierhouse.schemas import (
+    ACCESS_LOGS,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    FACT_ACCESS_LOG,
+    FACT_SALES,
+    ORDER_LINES,
+    SILVER_TABLES,
+    Table,
+)
 from tierhouse.sources.delivery import Delivery
 from tierhouse.sources.warehouse import Warehouse
 
@@ -61,6 +71,22 @@ def apply_delivery(
     return Run(warehouse, run_id).execute(waves)
 
 
+def copy_tables(source: Warehouse, target: Warehouse, run_id: str | None = None) -> DataFrame:
+    """Write the bronze and silver tables of ``source`` into ``target``. Returns the run log.
+
+    With a sandbox as the source, this moves an existing warehouse's extracts in, keys and all.
+    """
+
+    def copy(table: Table) -> Counts:
+        counts = store(target, table, source.read(table.name)).counts
+        target.expose(table.name)
+        return counts
+
+    target.create_layers()
+    tables = (ORDER_LINES, ACCESS_LOGS, *SILVER_TABLES)
+    return Run(target, run_id).execute([[Step(table.name, partial(copy, table)) for table in tables]])
+
+
 def _closing(warehouse: Warehouse) -> Wave:
     def check() -> Counts:
         write_report(warehouse)

@@ -60,7 +60,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file_path",
-        "_metadata.file_name AS file_name",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS position",
         "binary(value) AS line_bytes",
