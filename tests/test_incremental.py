@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.odd_data import LOADED_AT
 from tests.support import assert_rows, data_folder
 from tierhouse.marts import monthly
-from tierhouse.plans import incremental
+from tierhouse.plans import incremental, silver
+from tierhouse.plans.publishing import quarantine_of
 from tierhouse.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_ACCESS_LOG, FACT_SALES, LOAD_TIME
 from tierhouse.sources.sandbox import Sandbox
 
@@ -92,3 +93,20 @@ def test_a_corrected_date_empties_its_old_month_and_spares_the_others(spark, tmp
         mart = warehouse.read(monthly.MONTHLY_REVENUE)
         assert_rows(mart.select("month_key", "sales_lines"), [(201702, 1), (201703, 1)])
     assert warehouse.snapshot(monthly.MONTHLY_REVENUE).parts["201702"] == february
+
+
+def test_an_upsert_rewrites_only_the_months_that_gain_or_lose_lines(spark, tmp_path):
+    def line(order: int, day: str) -> dict:
+        return {"order_id": str(order), "order_item_id": "1", "order_date": day}
+
+    first = [line(1, "1/5/2017"), line(2, "2/5/2017"), line(3, "unreadable")]
+    warehouse = Sandbox(spark, data_folder(tmp_path / "first", order_feed=first))
+    silver.load_sales(warehouse)
+    before = warehouse.snapshot(FACT_SALES.name).parts
+
+    second = Sandbox(spark, data_folder(tmp_path / "second", order_feed=[line(1, "3/5/2017"), {}]))
+    result = upsert(warehouse, second.order_feed)
+    after = warehouse.snapshot(FACT_SALES.name).parts
+    assert after == {"0": before["0"], "201702": before["201702"], "201703": after["201703"]}
+    assert_rows(result.rows.select("order_id", "action"), [(1, "replaced"), (2, "kept"), (3, "kept")])
+    assert result.counts.rows_rejected == warehouse.read(quarantine_of(FACT_SALES)).count() == 1

@@ -127,6 +127,15 @@ def test_surrogate_keys_are_dense_and_depend_on_contents_only(spark, skewed):
         assert_rows(surrogate_keys(rows.repartition(3, "value"), "n", start=10), numbered)
 
 
+def test_clustered_keys_follow_the_cluster_whatever_the_layout(spark, skewed):
+    rows = skewed.selectExpr("key", "if(id < 2500, 201801, 201700 + id % 3) AS month")
+    numbered = sorted(surrogate_keys(rows, "n", cluster_by="month").collect())
+    assert [row.n for row in numbered] == list(range(1, ROWS + 1))
+    assert [row.month for row in numbered] == sorted(row.month for row in numbered)
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.shuffle.partitions": "21"}):
+        assert_rows(surrogate_keys(rows.coalesce(2), "n", cluster_by="month"), numbered)
+
+
 def test_counted_copies_each_get_a_key_and_fan_out_over_tasks(spark):
     rows = [{"name": "hot", "times": 400_000}, {"name": "rare", "times": 2}]
     numbered = surrogate_keys(literal_rows(spark, rows, "name string, times long"), "n", 1, "times")

@@ -58,6 +58,12 @@ def month_of_key(key: str) -> Column:
     return F.expr(f"int({key} DIV 100)")
 
 
+def storage_month(key: str) -> Column:
+    """The month under which a fact row is stored; 0 if its date key is outside the calendar."""
+    in_range = f"{key} BETWEEN {key_of(CALENDAR_START)} AND {key_of(CALENDAR_END)}"
+    return F.expr(f"if({in_range}, int({key} DIV 100), 0)")
+
+
 def day_of_key(key: str) -> Column:
     """The date that a date-key column names; null for an impossible key such as 20170231."""
     parts = f"int({key} DIV 10000), int({key} DIV 100 % 100), {key} % 100"

@@ -13,6 +13,7 @@ from tierhouse.plans.incremental import SalesChanges
 from tierhouse.sources.warehouse import Warehouse
 
 MONTHLY_REVENUE = "gold.mart_monthly_revenue"
+SOURCE_COLUMNS = ("order_date_key", "market", "order_id", "sales_amount", "profit_per_order")
 
 
 def _order_month() -> Column:
@@ -42,11 +43,7 @@ def refresh(warehouse: Warehouse, changes: SalesChanges) -> list[int]:
     touched = dated(stack([changes.winners, changes.replaced])).select(_order_month()).distinct()
     months = sorted(month for (month,) in touched.collect())
     if months:
-        after = (
-            stack([changes.kept, changes.winners])
-            .where(F.col("order_date_key").between(months[0] * 100, months[-1] * 100 + 31))
-            .where(_order_month().isin(months))
-        )
+        after = stack([changes.kept(warehouse), changes.winners]).where(_order_month().isin(months))
         parts = [str(month) for month in months]
         warehouse.replace_parts(MONTHLY_REVENUE, monthly_revenue(after), F.col("month_key"), parts)
     return months

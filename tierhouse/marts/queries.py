@@ -102,6 +102,7 @@ def refresh_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly revenue mart after refreshing it for an upsert of the order feed."""
     warehouse = Sandbox(spark, data_dir)
     monthly.rebuild(warehouse)
-    months = monthly.refresh(warehouse, plan_sales_upsert(warehouse, warehouse.order_feed))
+    changes = plan_sales_upsert(warehouse, warehouse.order_feed, monthly.SOURCE_COLUMNS)
+    months = monthly.refresh(warehouse, changes)
     mart = warehouse.read(monthly.MONTHLY_REVENUE)
     return mart.withColumn("refreshed", F.col("month_key").isin(months))

@@ -29,7 +29,7 @@ HOLD_OUT_FROM = date(2017, 10, 1)
 
 _PAIR = ["customer_id", "product_key"]
 _NEARBY_PURCHASES = 10
-_RELATED_PRODUCTS = 20
+_RELATED_PRODUCTS = 10
 
 
 def purchases(sales: DataFrame) -> DataFrame:
@@ -56,19 +56,21 @@ def related_products(owned: DataFrame, popular: DataFrame) -> DataFrame:
     lanes = take_census(owned, ["customer_id"]).lanes()
     history = Window.partitionBy("customer_id", F.pmod(F.xxhash64("product_key"), lanes))
     history = history.orderBy("first_bought", F.xxhash64(*_PAIR))
-    following = F.array(*(F.lead("product_key", n + 1).over(history) for n in range(_NEARBY_PURCHASES)))
-    together = materialize(
-        owned.withColumn("following", following)
-        .selectExpr("product_key AS a", "explode(following) AS b")
-        .where("b IS NOT NULL")
-        .selectExpr("stack(2, a, b, b, a) AS (owned_key, product_key)")
-        .groupBy("owned_key", "product_key")
+    following = [F.lead("product_key", n + 1).over(history) for n in range(_NEARBY_PURCHASES)]
+    pairs = materialize(
+        owned.withColumn("following", F.array(*following))
+        .selectExpr("product_key", "explode(following) AS other")
+        .where("other IS NOT NULL")
+        .selectExpr("least(product_key, other) AS a", "greatest(product_key, other) AS b")
+        .groupBy("a", "b")
         .agg(row_count("times"))
     )
+    together = pairs.selectExpr("stack(2, a, b, b, a) AS (owned_key, product_key)", "times")
+    totals = together.groupBy("owned_key").agg(F.sum("times").alias("total"))
     ranked = lookup(together, popular, ["product_key"])
     closest = top_per_key(ranked, ["owned_key"], [F.desc("times"), "popularity"], _RELATED_PRODUCTS)
     return (
-        closest.join(together.groupBy("owned_key").agg(F.sum("times").alias("total")), "owned_key")
+        closest.join(totals, "owned_key")
         .groupBy("owned_key")
         .agg(F.expr("collect_list(struct(product_key, times / total AS score)) AS votes"))
         .withColumnRenamed("owned_key", "product_key")

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.measures import count_or_zero, row_count
@@ -41,8 +41,21 @@ def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return df.groupBy(*key).agg(row_count()).where(f"row_count > 1 OR {has_null}")
 
 
-def audit_counts(df: DataFrame, table: Table, check_lengths: bool = True) -> DataFrame:
-    """One row with the counts of :class:`Audit`, from one scan of the constrained columns."""
+def key_blocks(
+    df: DataFrame, key: str, by: Sequence[str] = (), sums: Sequence[Column] = ()
+) -> DataFrame:
+    """Count an integer key in blocks of 64 values: their ``rows``, and ``keys`` that are distinct.
+
+    A block is one bitmap, so proving consecutive keys unique shuffles a 64th of the rows. Null keys
+    form the null ``block``.
+    """
+    seen = F.expr(f"coalesce(bit_count(bit_or(shiftleft(1L, int({key} & 63)))), 0) AS keys")
+    block = F.shiftright(key, 6).alias("block")
+    return df.groupBy(*by, block).agg(row_count("rows"), seen, *sums)
+
+
+def audit(df: DataFrame, table: Table, check_lengths: bool = True) -> Audit:
+    """Count the rows that break the table's constraints. A sound table is scanned once."""
     incomplete = [f"{field.name} IS NULL" for field in table.fields if field.required]
     overlong = [
         f"length({field.name}) > {field.max_length}"
@@ -53,21 +66,18 @@ def audit_counts(df: DataFrame, table: Table, check_lengths: bool = True) -> Dat
     breaches = {name: " OR ".join(tests) for name, tests in rules.items() if tests}
     counts = [F.expr(f"count_if({test}) AS {name}") for name, test in breaches.items()]
     if table.key is None:
-        return df.agg(row_count("rows"), *counts)
-    return (
-        df.groupBy(F.col(table.key).alias("key"))
-        .agg(row_count("rows"), *counts)
-        .agg(
-            *(count_or_zero(F.sum(name)).alias(name) for name in ("rows", *breaches)),
-            F.expr("coalesce(sum(rows) FILTER (WHERE key IS NULL), 0) AS null_keys"),
-            F.expr("count_if(key IS NOT NULL AND rows > 1) AS repeated_keys"),
-        )
-    )
-
+        return Audit(**df.agg(row_count("rows"), *counts).collect()[0].asDict())
 
-def audit(df: DataFrame, table: Table, check_lengths: bool = True) -> Audit:
-    """Count the rows that break the table's constraints."""
-    return Audit(**audit_counts(df, table, check_lengths).collect()[0].asDict())
+    totals = key_blocks(df, table.key, sums=counts).agg(
+        *(count_or_zero(F.sum(name)).alias(name) for name in ("rows", *breaches)),
+        F.expr("coalesce(sum(rows) FILTER (WHERE block IS NULL), 0) AS null_keys"),
+        F.expr("count_if(block IS NOT NULL AND rows > keys) AS repeated_keys"),
+    )
+    result = Audit(**totals.collect()[0].asDict())
+    if not result.repeated_keys:
+        return result
+    repeated = key_violations(df.dropna(subset=table.key), [table.key])
+    return replace(result, repeated_keys=repeated.count())
 
 
 def enforce_constraints(df: DataFrame, table: Table, check_lengths: bool = True) -> Audit:

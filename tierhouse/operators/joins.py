@@ -83,8 +83,11 @@ def unknown_members(
     As with SQL's ``NOT IN``, a null in ``known`` could be anything and so leaves no candidate,
     unless ``ignore_nulls`` is set. Unlike ``NOT IN``, this does not have to broadcast ``known``.
     """
-    values = known.select(on).distinct()
-    unknown = candidates.where(F.col(on).isNotNull()).join(values, on, "left_anti")
+    # An outer join, because Spark would push an anti join below the aggregation that makes the
+    # candidates distinct, and so shuffle all rows of a hot value to one task.
+    values = known.select(on).distinct().withColumn("_known", F.lit(True))
+    marked = candidates.where(F.col(on).isNotNull()).join(values, on, "left")
+    unknown = marked.where("_known IS NULL").drop("_known")
     if ignore_nulls:
         return unknown
     return unknown.where(~known.where(F.col(on).isNull()).exists())

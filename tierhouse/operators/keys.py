@@ -9,15 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tierhouse.operators.skew import take_census
+from tierhouse.operators.skew import Census, take_census
 from tierhouse.operators.windows import RunningSum, ordered_scan
 from tierhouse.session import shuffle_partitions
 
 _COPIES = "_copies"
 _LAST = "_last_key"
+_SLOT = "_slot"
+_TASK = "_task"
 _COPIES_PER_CHUNK = 50_000
 
 
@@ -27,37 +29,43 @@ def surrogate_keys(
     start: int = 1,
     copies: str | None = None,
     hash_of: Sequence[str] | None = None,
+    cluster_by: str | None = None,
 ) -> DataFrame:
     """Number the rows from ``start`` without gaps, in the order of a hash of their contents.
 
-    One pass counts the rows per slot of the hash, which gives each slot its first key; one shuffle
-    then numbers the slots independently. ``df`` is evaluated for both.
+    One pass counts the rows per slot of the hash, which gives each slot its first key. One shuffle
+    then hands each task an even run of slots to number. ``df`` is evaluated for both.
 
-    ``copies`` names a column of positive counts: the row is then repeated that often, and each
-    repeat gets its own key. ``hash_of`` names columns that stand for the whole row, such as a hash
-    taken before a join, so that the counting pass needs no others.
+    Args:
+        copies: a column of positive counts. A row is repeated that often, with a key per repeat.
+        hash_of: columns that stand for the whole row, so that the counting pass needs no others.
+        cluster_by: a non-null column with few values, such as a month. Rows are numbered by it
+            first and leave each task sorted by it, ready to be written to its folders.
     """
     columns = [column for column in df.columns if column != copies]
     hashed = hash_of or columns
-    census = take_census(df, hashed, weight=copies)
+    census = take_census(df, hashed, weight=copies, section=cluster_by)
     before_slot = census.per_slot(list(accumulate(census.sizes, initial=start - 1)))
-    in_slot = Window.partitionBy(census.slot).orderBy(F.xxhash64(*hashed), *columns)
-    so_far = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_key = before_slot + F.sum(_COPIES).over(so_far)
+
+    def in_slots(rows: DataFrame, *outer: str) -> tuple[DataFrame, WindowSpec]:
+        window = Window.partitionBy(*outer, _SLOT).orderBy(F.xxhash64(*hashed), *columns)
+        return rows.withColumn(_SLOT, census.slot), window.rowsBetween(Window.unboundedPreceding, 0)
 
     ordinary, crowded = census.split(df) if census.crowded else (df, None)
+    rows, window = in_slots(_deal_in_runs(ordinary, census), *filter(None, [cluster_by]), _TASK)
     if copies:
-        counted = ordinary.withColumnRenamed(copies, _COPIES)
-        numbered = _repeat(counted.withColumn(_LAST, last_key), name, spread=False)
+        counted = rows.withColumn(_LAST, before_slot + F.sum(copies).over(window))
+        numbered = _repeat(counted.withColumnRenamed(copies, _COPIES), name, spread=False)
     else:
-        numbered = ordinary.withColumn(name, before_slot + F.row_number().over(in_slot))
+        numbered = rows.withColumn(name, before_slot + F.row_number().over(window))
+    numbered = numbered.select(name, *columns)
+    if crowded is None:
+        return numbered
 
-    if crowded is not None:
-        # Only exact copies crowd a slot. They travel as one counted row and fan out afterwards.
-        counted = crowded.groupBy(columns).agg(F.sum(copies or F.lit(1)).alias(_COPIES))
-        repeated = _repeat(counted.withColumn(_LAST, last_key), name, spread=True)
-        numbered = numbered.unionByName(repeated)
-    return numbered.select(name, *columns)
+    # Only exact copies crowd a slot. They travel as one counted row and fan out afterwards.
+    rows, window = in_slots(crowded.groupBy(columns).agg(F.sum(copies or F.lit(1)).alias(_COPIES)))
+    counted = rows.withColumn(_LAST, before_slot + F.sum(_COPIES).over(window))
+    return numbered.union(_repeat(counted, name, spread=True).select(name, *columns))
 
 
 def ordered_keys(df: DataFrame, name: str, order: Sequence[str], start: int = 1) -> DataFrame:
@@ -77,6 +85,15 @@ def largest_key(df: DataFrame, name: str) -> int:
     return df.agg(F.max(name)).first()[0] or 0
 
 
+def _deal_in_runs(df: DataFrame, census: Census) -> DataFrame:
+    """Shuffle the rows of ordinary slots so that each task gets a fair share of adjacent slots."""
+    crowded = census.crowded
+    sizes = (0 if slot in crowded else size for slot, size in enumerate(census.sizes[:-1]))
+    tasks = [rows_before // census.fair_share for rows_before in accumulate(sizes, initial=0)]
+    dealt = df.withColumn(_TASK, census.per_slot(tasks).cast("int"))
+    return dealt.repartitionById(tasks[-1] + 1, _TASK)
+
+
 def _repeat(counted: DataFrame, name: str, spread: bool) -> DataFrame:
     """Turn each counted row into its copies, in chunks that ``spread`` deals among all tasks."""
     starts = f"sequence({_LAST} - {_COPIES} + 1, {_LAST}, {_COPIES_PER_CHUNK})"

@@ -1,19 +1,25 @@
 """Cubes and rollups with exact distinct counts.
 
 Spark's ``cube`` copies every row once per grouping set and once more per distinct count before it
-shuffles: 48 copies for four attributes and two counts. Here each id is shuffled with its finest
-cells only, and is copied to the coarser levels after all its rows have met in one task.
+shuffles: 48 copies for four attributes and two counts. Here no fact row is copied per level. Each
+(id, cell) pair is marked with the levels at which it is the first of its id, and such marks add up
+like any other measure.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierhouse.functions.measures import row_count
 from tierhouse.operators.conform import stack
 
+# A row's levels are marked in the 64 bits of a long.
+MAX_ATTRIBUTES = 6
+
 
 def cube_levels(attributes: Sequence[str]) -> list[int]:
     """The grouping ids of all subsets of the attributes."""
@@ -47,21 +53,51 @@ def subtotals(
 ) -> DataFrame:
     """Sums and exact distinct counts for every combination that occurs at each level.
 
-    The counted columns must share a type. A hot id is reduced to one row per cell before it is
-    brought to one task, so that task never sees more rows than the result has.
+    The counted columns must share a type. A hot id is reduced to one row per cell before its rows
+    are brought together, so they are never more than the result has.
     """
+    if len(attributes) > MAX_ATTRIBUTES:
+        raise ValueError(f"Subtotals take {MAX_ATTRIBUTES} attributes at most")
     cells = df.groupBy(*attributes).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
     ids = F.posexplode(F.array(*distinct_counts.values())).alias("_measure", "_id")
-    members = (
-        df.select(*attributes, ids)
-        .where("_id IS NOT NULL")
-        .distinct()
-        .repartition("_measure", "_id")
+    members = df.select(*attributes, ids).where("_id IS NOT NULL").distinct()
+    marks = (
+        _mark_firsts(members, attributes, levels)
+        .groupBy(*attributes, "_measure", "_first_at")
+        .agg(row_count("_ids"))
     )
-    rows = stack(
-        [at_levels(cells, attributes, levels), at_levels(members, attributes, levels).distinct()]
+    counts = (
+        F.expr(f"sum(if(_measure = {index}, _ids * bit_get(_first_at, grouping_id), 0)) AS {name}")
+        for index, name in enumerate(distinct_counts)
     )
-    return rows.groupBy("grouping_id", *attributes).agg(
-        *(F.sum(name).cast(cells.schema[name].dataType).alias(name) for name in sums),
-        *(F.expr(f"count_if(_measure = {i}) AS {name}") for i, name in enumerate(distinct_counts)),
+    return (
+        at_levels(stack([cells, marks]), attributes, levels)
+        .groupBy("grouping_id", *attributes)
+        .agg(*(F.sum(name).cast(cells.schema[name].dataType).alias(name) for name in sums), *counts)
     )
+
+
+def _mark_firsts(members: DataFrame, attributes: Sequence[str], levels: Sequence[int]) -> DataFrame:
+    """Add ``_first_at``: a bit per level, set on one of an id's rows in each group of that level.
+
+    Sorting an id's rows serves all levels that keep a prefix of the sort order: a rollup takes one
+    sort, and a cube of four attributes six. All sorts share one shuffle.
+    """
+    bits = {name: 1 << bit for bit, name in enumerate(reversed(attributes))}
+    unserved = set(levels)
+
+    def prefixes(order: Sequence[str]) -> dict[int, Sequence[str]]:
+        cuts = ((sum(map(bits.get, order[n:])), order[:n]) for n in range(len(order) + 1))
+        return {level: kept for level, kept in cuts if level in unserved}
+
+    neighbours, marks = {}, []
+    while unserved:
+        order = max(permutations(attributes), key=lambda candidate: len(prefixes(candidate)))
+        before = f"_before_{len(neighbours)}"
+        window = Window.partitionBy("_id", "_measure").orderBy(*order)
+        neighbours[before] = F.lag(F.struct(*attributes)).over(window)
+        for level, kept in prefixes(order).items():
+            same = [f"{before} IS NOT NULL", *(f"{before}.{name} <=> {name}" for name in kept)]
+            marks.append(f"if({' AND '.join(same)}, 0, shiftleft(1L, {level}))")
+            unserved.remove(level)
+    return members.withColumns(neighbours).withColumn("_first_at", F.expr(" | ".join(marks)))

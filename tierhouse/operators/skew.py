@@ -10,6 +10,7 @@ keep the plain plan for all other rows. The census chooses plans and never chang
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -22,9 +23,11 @@ from tierhouse.session import shuffle_partitions
 MIN_ROWS_SETTING = "spark.tierhouse.skew.minRows"
 DEFAULT_MIN_ROWS = 20_000
 
-_SLOTS_PER_PARTITION = 16
 _MIN_PARTITIONS = 8
-_MAX_SLOT_BITS = 18
+
+# Slots per shuffle partition and at most: for a whole table, and for each section of one.
+_TABLE_SLOTS = (16, 1 << 18)
+_SECTION_SLOTS = (2, 1 << 13)
 
 
 @dataclass(frozen=True)
@@ -60,18 +63,31 @@ class Census:
         return df.where(lanes == 1), df.where(lanes > 1)
 
 
-def take_census(df: DataFrame, keys: Sequence[str], weight: str | None = None) -> Census:
+def take_census(
+    df: DataFrame, keys: Sequence[str], weight: str | None = None, section: str | None = None
+) -> Census:
     """Count ``df``'s rows, or sum ``weight``, per slot of ``keys``. Runs one Spark job.
 
     A slot is the leading bits of the keys' hash, so slots are in the order of the hashes.
+    ``section`` names a non-null column with few values, each of which gets slots of its own.
     """
     spark = df.sparkSession
     partitions = max(shuffle_partitions(spark), _MIN_PARTITIONS)
-    bits = min((partitions * _SLOTS_PER_PARTITION - 1).bit_length(), _MAX_SLOT_BITS)
-    slot = F.shiftrightunsigned(F.xxhash64(*keys), 64 - bits).cast("int")
+    per_partition, most = _SECTION_SLOTS if section else _TABLE_SLOTS
+    bits = (min(partitions * per_partition, most) - 1).bit_length()
+    slots = 1 << bits
+
+    slot = F.shiftrightunsigned(F.xxhash64(*keys), 64 - bits)
     size = F.sum(weight) if weight else F.count(F.lit(1))
-    counted = dict(df.groupBy(slot).agg(size).collect())
-    sizes = [counted.get(number, 0) for number in range(1 << bits)]
-    tasks = min(partitions, len(sizes) // _SLOTS_PER_PARTITION)
+    sections = defaultdict(lambda: [0] * slots)
+    for value, number, rows in df.groupBy(section or F.lit(""), slot).agg(size).collect():
+        sections[value][number] = rows
+    values = sorted(sections)
+    if section and values:
+        slot += (F.array_position(F.lit(values), F.col(section)) - 1) * slots
+
+    sizes = [rows for value in values for rows in sections[value]] or [0] * slots
+    ordinary_slot = max(map(sum, sections.values()), default=0) // slots
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    return Census(slot, sizes, fair_share=max(sum(sizes) // tasks, min_rows, 1))
+    fair_share = max(sum(sizes) // partitions, 2 * ordinary_slot, min_rows, 1)
+    return Census(slot.cast("int"), sizes, fair_share)

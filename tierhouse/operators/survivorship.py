@@ -14,12 +14,11 @@ from pyspark.sql.types import StringType
 
 from tierhouse.functions.text import folded
 
+Order = Sequence[Column | str]
+
 
 def _extreme_row(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    extreme: Callable[[Column], Column],
+    df: DataFrame, keys: Sequence[str], order: Order, extreme: Callable[[Column], Column]
 ) -> DataFrame:
     others = [name for name in df.columns if name not in keys]
     criteria = [
@@ -30,19 +29,17 @@ def _extreme_row(
     return chosen.select([name if name in keys else f"_row.{name}" for name in df.columns])
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Order = ()) -> DataFrame:
     """Each key's smallest whole row by ``order``, then by its other columns. Null is smallest."""
     return _extreme_row(df, keys, order, F.min)
 
 
-def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def last_per_key(df: DataFrame, keys: Sequence[str], order: Order = ()) -> DataFrame:
     """Each key's greatest whole row by ``order``, then by its other columns. Null is smallest."""
     return _extreme_row(df, keys, order, F.max)
 
 
-def top_per_key(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
-) -> DataFrame:
+def top_per_key(df: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """Each key's first ``count`` rows, with their ``place`` from 1.
 
     Spark trims each group to ``count`` rows in every task before the shuffle, provided that

@@ -156,7 +156,7 @@ def customer_versions(orders: DataFrame) -> DataFrame:
         as_time("order_date").alias("valid_from"),
         F.struct(*(folded(name).alias(name) for name in TRACKED_COLUMNS)).alias("state"),
     ).dropna(subset=["customer_id", "valid_from"])
-    timeline = materialize(last_per_key(observed, ["customer_id", "valid_from"], []))
+    timeline = materialize(last_per_key(observed, ["customer_id", "valid_from"]))
 
     compared = ordered_scan(timeline, ["customer_id"], ["valid_from"], before=Previous("state"))
     changes = materialize(compared.where("state IS DISTINCT FROM before").drop("before"))

@@ -12,17 +12,18 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.dates import date_key
+from tierhouse.functions.dates import date_key, storage_month
 from tierhouse.functions.parsing import as_time
 from tierhouse.functions.text import folded
 from tierhouse.operators.conform import typed_columns
 from tierhouse.operators.constraints import key_violations
 from tierhouse.operators.joins import lookup
 from tierhouse.operators.keys import surrogate_keys
-from tierhouse.schemas import FACT_ACCESS_LOG, FACT_SALES
+from tierhouse.schemas import FACT_ACCESS_LOG, FACT_SALES, STORAGE_MONTH, Table
 
 SharedNames = Literal["all", "smallest", "error"]
 
+_IDENTITY = ("content", "product_key")
 _DERIVED_SALES_COLUMNS = ("product_key", "order_date_key", "shipping_date_key")
 
 # Fact column -> the feed column that it is read from.
@@ -82,32 +83,30 @@ def typed_page_events(access: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def fact_sales(
     orders: DataFrame, products: DataFrame, shared_names: SharedNames = "all", start: int = 1
 ) -> DataFrame:
-    """The sales fact without its load time, numbered from ``start``."""
+    """The sales fact, numbered from ``start`` and clustered by its order's ``storage_month``."""
     raw = orders.select(*SALES_SOURCES.values(), "order_date", "shipping_date", "product_name")
-    keys = product_keys(products, shared_names)
-    numbered = _link_and_number(raw, "product_name", keys, "sales_id", start)
-    typed = typed_order_lines(numbered, keep=["sales_id", "product_key"])
-    return typed.select("sales_id", *FACT_SALES.attributes)
+    linked = with_product_key(_hashed(raw), "product_name", product_keys(products, shared_names))
+    return _number(typed_order_lines(linked, _IDENTITY), FACT_SALES, "order_date_key", start)
 
 
 def fact_access_log(
     access: DataFrame, products: DataFrame, shared_names: SharedNames = "all", start: int = 1
 ) -> DataFrame:
-    """The page-event fact without its load time, numbered from ``start``."""
+    """The page-event fact, numbered from ``start`` and clustered by ``storage_month``."""
     raw = access.select(*VIEW_SOURCES.values(), "product")
-    keys = product_keys(products, shared_names)
-    numbered = _link_and_number(raw, "product", keys, "log_id", start)
-    typed = typed_page_events(numbered, keep=["log_id", "product_key"])
-    return typed.select("log_id", *FACT_ACCESS_LOG.attributes)
+    linked = with_product_key(_hashed(raw), "product", product_keys(products, shared_names))
+    return _number(typed_page_events(linked, _IDENTITY), FACT_ACCESS_LOG, "date_key", start)
 
 
-def _link_and_number(
-    raw: DataFrame, name_column: str, keys: DataFrame, id_column: str, start: int
-) -> DataFrame:
-    """Link and number rows while they are still text, so that the counting pass parses nothing."""
-    hashed = raw.withColumn("content", F.expr("xxhash64(*)"))
-    linked = with_product_key(hashed, name_column, keys)
-    return surrogate_keys(linked, id_column, start, hash_of=["content", "product_key"])
+def _hashed(raw: DataFrame) -> DataFrame:
+    """Hash rows while they are text, so that counting them for their keys parses only a date."""
+    return raw.withColumn("content", F.expr("xxhash64(*)"))
+
+
+def _number(typed: DataFrame, fact: Table, day: str, start: int) -> DataFrame:
+    rows = typed.select(*fact.attributes, "content", storage_month(day).alias(STORAGE_MONTH))
+    numbered = surrogate_keys(rows, fact.key, start, hash_of=_IDENTITY, cluster_by=STORAGE_MONTH)
+    return numbered.drop("content")
 
 
 def _key_of(timestamp: str) -> Column:

@@ -6,11 +6,13 @@ fails leaves its table as it was.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.dates import storage_month
 from tierhouse.functions.measures import row_count
 from tierhouse.functions.text import folded
 from tierhouse.operators.conform import conform, stack
@@ -21,9 +23,16 @@ from tierhouse.operators.windows import RunningSum, ordered_scan
 from tierhouse.plans import dimensions, facts
 from tierhouse.plans.publishing import Stored, quarantine_of, store
 from tierhouse.plans.runs import Counts
-from tierhouse.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_ACCESS_LOG, FACT_SALES, LOAD_TIME
+from tierhouse.schemas import (
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    FACT_ACCESS_LOG,
+    FACT_SALES,
+    LOAD_TIME,
+    STORAGE_MONTH,
+)
 from tierhouse.sources.scratch import materialize, materialize_with
-from tierhouse.sources.warehouse import Warehouse
+from tierhouse.sources.warehouse import WHOLE, Warehouse
 
 ORDER_LINE = ["order_id", "order_item_id"]
 
@@ -91,9 +100,7 @@ def merge_products(warehouse: Warehouse, orders: DataFrame, access: DataFrame) -
     inserted = surrogate_keys(
         unseen, "product_key", start=largest_key(stored, "product_key") + 1, hash_of=["name_key"]
     )
-    merged = stack(
-        [existing.select("*", "current.*"), inserted.withColumn("action", F.lit("inserted"))]
-    )
+    merged = stack([existing.select("*", "current.*"), _with_actions(inserted=inserted)])
     return store(warehouse, DIM_PRODUCT, merged, extra=["action"])
 
 
@@ -101,60 +108,79 @@ def merge_products(warehouse: Warehouse, orders: DataFrame, access: DataFrame) -
 class SalesChanges:
     """What an order feed does to the sales fact.
 
-    ``winners`` has the latest version of each delivered line, and ``rejected`` the lines without a
-    full key. Each stored row is either ``replaced`` by a winner or ``kept``.
+    ``winners`` has the latest version of each delivered line, ``rejected`` the lines without a full
+    key, and ``replaced`` the keys, day and load time of the stored rows that give way to a winner.
+    ``parts`` names the parts of the fact that gain or lose rows.
     """
 
     winners: DataFrame
     rejected: DataFrame
     replaced: DataFrame
-    kept: DataFrame
+    parts: frozenset[str]
+
+    def kept(self, warehouse: Warehouse) -> DataFrame:
+        """The rows of the affected parts that stay."""
+        stored = warehouse.read(FACT_SALES.name, self.parts)
+        return lookup(stored, self.replaced.select("sales_id"), ["sales_id"], "left_anti")
+
 
+def plan_sales_upsert(
+    warehouse: Warehouse, orders: DataFrame, columns: Sequence[str] | None = None
+) -> SalesChanges:
+    """Work out an upsert without writing it. Each line links to one product at most.
 
-def plan_sales_upsert(warehouse: Warehouse, orders: DataFrame) -> SalesChanges:
-    """Work out an upsert without writing it. Each line links to one product at most."""
+    A caller that only needs some of the winners' ``columns`` spares parsing the others.
+    """
     keys = facts.product_keys(warehouse.products, "smallest")
     linked = facts.with_product_key(orders, "product_name", keys)
-    lines = materialize(facts.typed_order_lines(linked, keep=["product_key"]))
+    lines = facts.typed_order_lines(linked, keep=["product_key"])
     complete = F.expr("order_id IS NOT NULL AND order_item_id IS NOT NULL")
-    winners = last_per_key(lines.where(complete), ORDER_LINE, _LINE_PRECEDENCE)
-    winners = materialize(winners.select(FACT_SALES.attributes))
-
-    stored = lookup(warehouse.sales, winners.selectExpr(*ORDER_LINE, "true AS resent"), ORDER_LINE)
+    needed = dict.fromkeys([*ORDER_LINE, *_LINE_PRECEDENCE, *(columns or FACT_SALES.attributes)])
+    latest = last_per_key(lines.where(complete).select(*needed), ORDER_LINE)
+
+    months = F.collect_set(storage_month("order_date_key").cast("string")).alias("months")
+    winners, gaining = materialize_with(latest, months)
+    stored = warehouse.sales.select("sales_id", *ORDER_LINE, "order_date_key", LOAD_TIME)
+    resent = lookup(stored, winners.select(ORDER_LINE), ORDER_LINE, "left_semi")
+    replaced, losing = materialize_with(resent, months)
     return SalesChanges(
         winners=winners,
         rejected=lines.where(~complete).select(FACT_SALES.attributes),
-        replaced=stored.where("resent").drop("resent"),
-        kept=stored.where("resent IS NULL").drop("resent"),
+        replaced=replaced,
+        parts=frozenset([*gaining["months"], *losing["months"], WHOLE]),
     )
 
 
 def upsert_sales(warehouse: Warehouse, changes: SalesChanges) -> Stored:
-    """Write planned changes. A replacing line takes over the oldest id of the rows it replaces.
+    """Rewrite the months that planned changes affect; a fact not yet stored by month, whole.
 
-    The returned rows have an ``action``: inserted, replaced or kept.
+    A replacing line takes over the smallest id of the rows that it replaces. The returned rows are
+    the whole fact, with an ``action``: inserted, replaced or kept.
     """
     inherited = changes.replaced.groupBy(ORDER_LINE).agg(
         F.min("sales_id").alias("sales_id"), F.min_by(LOAD_TIME, "sales_id").alias(LOAD_TIME)
     )
-    delivered = materialize(changes.winners.join(inherited, ORDER_LINE, "left"))
+    delivered = changes.winners.join(inherited, ORDER_LINE, "left")
+    month = storage_month("order_date_key")
     inserted = surrogate_keys(
-        delivered.where("sales_id IS NULL").drop("sales_id"),
+        delivered.where("sales_id IS NULL").drop("sales_id").withColumn(STORAGE_MONTH, month),
         "sales_id",
         start=largest_key(warehouse.sales, "sales_id") + 1,
         hash_of=ORDER_LINE,
+        cluster_by=STORAGE_MONTH,
     )
-    rows = {
-        "kept": changes.kept,
-        "replaced": delivered.where("sales_id IS NOT NULL"),
-        "inserted": inserted,
-    }
-    merged = stack(frame.withColumn("action", F.lit(action)) for action, frame in rows.items())
+    rewritten = _with_actions(
+        kept=changes.kept(warehouse),
+        replaced=delivered.where("sales_id IS NOT NULL"),
+        inserted=inserted,
+    ).withColumn(STORAGE_MONTH, month)
+    spared = warehouse.read(FACT_SALES.name, {*warehouse.part_names(FACT_SALES.name)} - changes.parts)
 
     rejected = changes.rejected.withColumn("reason", F.lit("null_key"))
     quarantined = warehouse.replace(quarantine_of(FACT_SALES), rejected)
-    stored = store(warehouse, FACT_SALES, merged, extra=["action"])
-    return Stored(Counts(stored.counts.rows_loaded, quarantined.count()), stored.rows)
+    stored = store(warehouse, FACT_SALES, rewritten, extra=["action"], replacing=changes.parts)
+    counts = Counts(stored.counts.rows_loaded, quarantined.count())
+    return Stored(counts, stack([stored.rows, _with_actions(kept=spared)]))
 
 
 def append_views(warehouse: Warehouse, access: DataFrame) -> Counts:
@@ -163,28 +189,37 @@ def append_views(warehouse: Warehouse, access: DataFrame) -> Counts:
     Events have no id, and the same (time, ip, url) can truly happen twice. So an event delivered
     f times and stored s times is appended f - s times.
     """
-    stored = warehouse.views
     keys = facts.product_keys(warehouse.products, "smallest")
-    events = facts.typed_page_events(facts.with_product_key(access, "product", keys), ["product_key"])
-    identity = ["event_timestamp", "ip", "url"]
-    details = ["product_key", "event_hour", "date_key"]
-
-    delivered = materialize(events.groupBy(*identity, *details).agg(row_count("copies")))
-    # Only the days that the delivery covers can overlap it, so the rest of the fact is not shuffled.
-    day = F.expr("struct(date(event_timestamp)) AS day")
-    delivered_days = materialize(delivered.select(day).distinct())
-    overlap = lookup(stored.select("*", day), delivered_days, ["day"], "left_semi")
-    held = overlap.groupBy("event_timestamp", F.trim("ip").alias("ip"), F.trim("url").alias("url"))
-
-    # Stored copies open an event's balance as a debt, which its delivered copies first pay off.
-    ledger = stack([held.agg((-F.count(F.lit(1))).alias("copies")), delivered])
-    balanced = ordered_scan(ledger, identity, ["copies", *details], balance=RunningSum("copies"))
-    surplus = balanced.where("balance > 0").selectExpr(
-        *identity, *details, "least(copies, balance) AS copies"
+    linked = facts.with_product_key(access, "product", keys)
+    delivered = materialize(facts.typed_page_events(linked, keep=["product_key"]))
+    stored = warehouse.views
+
+    event = F.expr("struct(event_timestamp, trim(ip) AS ip, trim(url) AS url)").alias("event")
+    held = materialize(_on_days_of(stored, delivered).groupBy(event).agg(row_count("held")))
+    compared = lookup(delivered.select("*", event), held, ["event"])
+
+    # Of an event's delivered copies, taken in a fixed order, the first ones count as held already.
+    contested = compared.where("held > 0").groupBy(compared.columns).agg(row_count("copies"))
+    counted = ordered_scan(
+        materialize(contested), ["event"], ["product_key", "event_hour"], upto=RunningSum("copies")
     )
-    new_events, found = materialize_with(surplus, F.sum("copies").alias("events"))
-    if found["events"]:
-        start = largest_key(stored, "log_id") + 1
-        numbered = surrogate_keys(new_events, "log_id", start, copies="copies")
-        warehouse.append(FACT_ACCESS_LOG.name, conform(numbered, FACT_ACCESS_LOG))
-    return Counts(found["events"] or 0)
+    surplus = counted.where("upto > held").withColumn("copies", F.expr("least(copies, upto - held)"))
+    unseen = compared.where("held IS NULL").withColumn("copies", F.lit(1))
+    new_events = stack([unseen, surplus]).select(
+        *delivered.columns, "copies", storage_month("date_key").alias(STORAGE_MONTH)
+    )
+
+    start = largest_key(stored, "log_id") + 1
+    numbered = surrogate_keys(new_events, "log_id", start, "copies", cluster_by=STORAGE_MONTH)
+    return Counts(warehouse.append(FACT_ACCESS_LOG.name, conform(numbered, FACT_ACCESS_LOG)).count())
+
+
+def _on_days_of(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored events that a delivery can overlap; the rest of the fact is never shuffled."""
+    day = F.expr("coalesce(date(event_timestamp), DATE'0001-01-01')").alias("day")
+    days = materialize(delivered.select(day).distinct())
+    return lookup(stored.select("*", day), days, ["day"], "left_semi")
+
+
+def _with_actions(**rows: DataFrame) -> DataFrame:
+    return stack(frame.withColumn("action", F.lit(action)) for action, frame in rows.items())

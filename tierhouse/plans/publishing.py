@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tierhouse.operators.conform import conform
 from tierhouse.operators.constraints import enforce_constraints
 from tierhouse.plans.runs import Counts
-from tierhouse.schemas import Table
+from tierhouse.schemas import STORAGE_MONTH, Table
 from tierhouse.sources.warehouse import WHOLE, Snapshot, Warehouse
 
 ACCEPTED, REJECTED = "accepted", "rejected"
@@ -42,16 +42,25 @@ def stage_by_verdict(warehouse: Warehouse, name: str, rows: DataFrame) -> tuple[
     return warehouse.stage(name, counted, verdict), Counts(**observation.get)
 
 
-def store(warehouse: Warehouse, table: Table, rows: DataFrame, extra: Sequence[str] = ()) -> Stored:
-    """Replace a table under its declared schema, once its key and required columns are sound.
+def store(
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    extra: Sequence[str] = (),
+    replacing: Collection[str] | None = None,
+) -> Stored:
+    """Replace a table, or some of its parts, once the rows' key and required columns are sound.
 
-    The checks read the written files, so they see exactly what readers will. ``extra`` columns are
-    written too and returned, but are no part of the table.
+    The checks read the written files, so they see exactly what readers will. Rows that have a
+    ``storage_month`` are stored by it. ``extra`` columns are written too and returned, but the
+    table shows only its declared ones.
     """
-    staged = warehouse.stage(table.name, conform(rows, table, keep=extra))
+    month = [STORAGE_MONTH] if STORAGE_MONTH in rows.columns else []
+    shaped = conform(rows, table, keep=[*extra, *month])
+    staged = warehouse.stage(table.name, shaped, F.col(STORAGE_MONTH) if month else None)
     written = staged.read(warehouse.spark)
     audit = enforce_constraints(written, table, check_lengths=False)
-    warehouse.publish(table.name, staged.part(WHOLE, WHOLE, table.schema))
+    warehouse.publish(table.name, Snapshot(table.schema, staged.parts), replacing)
     return Stored(Counts(audit.rows), written)
 
 

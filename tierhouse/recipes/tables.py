@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict, fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,16 @@ from tierhouse.functions.dates import CALENDAR_END, CALENDAR_START, calendar
 from tierhouse.functions.measures import row_count
 from tierhouse.functions.parsing import as_date
 from tierhouse.functions.text import folded
-from tierhouse.operators.conform import conform, stack
-from tierhouse.operators.constraints import audit_counts, key_violations
+from tierhouse.operators.conform import conform
+from tierhouse.operators.constraints import Audit, audit, key_violations
 from tierhouse.operators.joins import role_playing_join, unknown_members
 from tierhouse.operators.keys import ordered_keys
 from tierhouse.operators.survivorship import first_per_key
 from tierhouse.plans import dimensions, facts
 from tierhouse.plans.refresh import copy_tables
 from tierhouse.quality.reconciliation import compare_counts
-from tierhouse.schemas import ACCESS_LOGS, DIM_PRODUCT, LOAD_TIME, SILVER_TABLES
+from tierhouse.schemas import ACCESS_LOGS, DIM_PRODUCT, LOAD_TIME, SILVER_TABLES, Table
+from tierhouse.session import literal_rows, side_by_side
 from tierhouse.sources.sandbox import EXTRACTS, Sandbox, ScratchWarehouse
 from tierhouse.sources.scratch import materialize_with
 
@@ -40,11 +42,13 @@ def copied_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each stored silver table fares against its key, required columns and lengths."""
     data = Sandbox(spark, data_dir)
-    audits = stack(
-        audit_counts(data.read(table.name), table).select(F.lit(table.name).alias("target"), "*")
-        for table in SILVER_TABLES
-    )
-    return audits.fillna(0).withColumnRenamed("rows", "row_count")
+
+    def examine(table: Table) -> dict[str, object]:
+        return {"target": table.name, **asdict(audit(data.read(table.name), table))}
+
+    counts = ", ".join(f"{field.name} bigint" for field in fields(Audit))
+    audits = side_by_side(spark, examine, SILVER_TABLES)
+    return literal_rows(spark, audits, f"target string, {counts}").withColumnRenamed("rows", "row_count")
 
 
 def stamped_products(

@@ -23,6 +23,9 @@ COORDINATE = T.DecimalType(9, 6)
 
 LOAD_TIME = "dwh_create_date"
 
+# Fact rows carry this extra column on their way to storage, where it names their folder.
+STORAGE_MONTH = "storage_month"
+
 
 @dataclass(frozen=True)
 class Field:

@@ -109,31 +109,28 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     ``reason`` is null for an accepted line, whose fields are as delivered, with null for empty.
     Only rejected lines keep ``line_text`` and ``line_bytes``. Works on streams too.
     """
-    overlong = " OR ".join(
-        f"length(get(fields, {index})) > {field.max_length}"
-        for index, field in enumerate(layout.fields)
-        if field.max_length is not None
-    )
-    reason = F.expr(
-        f"""CASE WHEN size(fields) != {len(layout.fields)} THEN '{WRONG_FIELD_COUNT}'
-                 WHEN {overlong or "false"} THEN '{TOO_LONG}' END"""
-    )
+    limits = ", ".join(str(field.max_length or "NULL") for field in layout.fields)
+    reason = f"""CASE WHEN size(fields) != {len(layout.fields)} THEN '{WRONG_FIELD_COUNT}'
+        WHEN array_max(zip_with(fields, array({limits}), (field, most) -> length(field) > most))
+        THEN '{TOO_LONG}' END"""
     values = (
         f"nullif(get(fields, {index}), '') AS `{field.name}`"
         for index, field in enumerate(layout.fields)
     )
-    return (
+    judged = (
         lines.where(F.col("line_no") != HEADER_LINE)
         .withColumn("line_text", decode_line("line_bytes"))
         .withColumn("fields", split_fields(F.col("line_text"), layout))
-        .withColumn("reason", reason)
         .selectExpr(
             *values,
             "file_name",
             "line_no",
-            "reason",
+            f"{reason} AS reason",
             "size(fields) AS field_count",
-            "if(reason IS NULL, NULL, line_text) AS line_text",
-            "if(reason IS NULL, NULL, line_bytes) AS line_bytes",
+            "line_text",
+            "line_bytes",
         )
     )
+    return judged.withColumns(
+        {name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in ("line_text", "line_bytes")}
+    )

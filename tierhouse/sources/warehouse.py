@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -56,9 +57,14 @@ class Snapshot:
         return Snapshot(schema or self.schema, parts)
 
     def as_sql(self) -> str:
-        """A query that returns the table's rows."""
+        """A query that returns the table's rows, with one scan per write that it still draws on."""
+        siblings = defaultdict(list)
+        for path in self.parts.values():
+            parent, _, name = path.rpartition("/")
+            siblings[parent].append(name)
         columns = ", ".join(f"`{name}`" for name in self.schema.names)
-        selects = [f"SELECT {columns} FROM parquet.`{path}`" for path in self.parts.values()]
+        patterns = (f"{parent}/{{{','.join(names)}}}" for parent, names in siblings.items())
+        selects = [f"SELECT {columns} FROM parquet.`{pattern}`" for pattern in patterns]
         return " UNION ALL ".join(selects) or self._select_nothing()
 
     def _select_nothing(self) -> str:
@@ -179,10 +185,11 @@ class Warehouse:
         self.publish(name, staged)
         return staged.read(self.spark)
 
-    def append(self, name: str, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Add rows as a new part; either all of them appear or none."""
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows as a new part, all of them or none, and return them as written."""
         staged = self.stage(name, rows).part(WHOLE, renamed=uuid.uuid4().hex)
-        self.publish(name, staged, replacing=(), notes=notes)
+        self.publish(name, staged, replacing=())
+        return staged.read(self.spark)
 
     def replace_parts(
         self,

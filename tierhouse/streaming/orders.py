@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierhouse.functions.dates import date_key
 from tierhouse.functions.measures import money, row_count
 from tierhouse.functions.parsing import as_time
 from tierhouse.operators.conform import typed_columns
@@ -20,13 +18,11 @@ from tierhouse.plans.publishing import ACCEPTED, REJECTED
 from tierhouse.schemas import DIM_CUSTOMER, REJECTED_LINES, TOTAL
 from tierhouse.sources.delivery import Source
 from tierhouse.sources.warehouse import Warehouse
-from tierhouse.streaming.sinks import Batch, create_if_missing, start
+from tierhouse.streaming.sinks import Batch, Period, create_if_missing, start
 
 DAILY_REVENUE = "gold.live_daily_revenue"
 CURRENT_CUSTOMERS = "silver.current_customers"
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SEEN_LINES = "etl.seen_order_lines"
 
 
 def land_lines(
@@ -50,49 +46,33 @@ def land_lines(
     return start(warehouse, f"land_{source.name}", lines, write, every)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give streams started in the block a RocksDB state store, unless the session chose one."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
-
-
 def track_daily_revenue(
-    warehouse: Warehouse, orders: DataFrame, every: str | None = None
+    warehouse: Warehouse, orders: DataFrame, every: str | None = None, period: Period = date_key
 ) -> StreamingQuery:
     """Keep lines and revenue per day and market current, counting a resent line once.
 
-    A line can be resent at any time, so the stream remembers five values of every line that it has
-    seen. That state is spread over the executors' disks, and a batch costs one lookup per row.
+    A line can be resent at any time, so five values of every line are kept in a ledger. The days
+    that a batch touches are summed afresh from it.
     """
-    new_lines = (
+    lines = (
         typed_order_lines(orders)
         .withColumn("order_day", F.col("ordered_at").cast("date"))
         .select("order_id", "order_item_id", "order_day", "market", "sales_amount")
         .dropna(subset=["order_id", "order_item_id", "order_day"])
-        .dropDuplicates()
     )
+    part = period(F.col("order_day"))
 
-    def per_day(lines: DataFrame) -> DataFrame:
-        return lines.groupBy("order_day", "market").agg(row_count("sales_lines"), *money("revenue"))
-
-    def add_up(days: DataFrame) -> DataFrame:
-        return days.groupBy("order_day", "market").agg(
-            F.sum("sales_lines").alias("sales_lines"), F.sum("revenue").cast(TOTAL).alias("revenue")
-        )
+    def per_day(ledger: DataFrame) -> DataFrame:
+        return ledger.groupBy("order_day", "market").agg(row_count("sales_lines"), *money("revenue"))
 
     def write(batch: Batch) -> None:
-        batch.merge_into(DAILY_REVENUE, per_day(batch.rows), F.year("order_day"), add_up)
+        touched = batch.merge_into(SEEN_LINES, batch.rows, part, lambda rows: rows.distinct())
+        days = per_day(warehouse.read(SEEN_LINES, touched))
+        warehouse.replace_parts(DAILY_REVENUE, days, part, touched)
 
-    create_if_missing(warehouse, DAILY_REVENUE, per_day(new_lines).schema)
-    with _state_on_disk(orders.sparkSession):
-        return start(warehouse, "daily_revenue", new_lines, write, every)
+    create_if_missing(warehouse, SEEN_LINES, lines.schema)
+    create_if_missing(warehouse, DAILY_REVENUE, per_day(lines).schema)
+    return start(warehouse, "daily_revenue", lines, write, every)
 
 
 def track_customers(

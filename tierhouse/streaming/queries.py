@@ -44,7 +44,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and revenue per day and market, with each resent line counted once."""
     warehouse = ScratchWarehouse(spark)
     feed = _stream_of(spark, data_dir, "order_feed")
-    orders.track_daily_revenue(warehouse, feed).awaitTermination()
+    orders.track_daily_revenue(warehouse, feed, period=month_key).awaitTermination()
     return warehouse.read(orders.DAILY_REVENUE)
 
 

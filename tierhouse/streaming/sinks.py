@@ -21,6 +21,10 @@ from pyspark.sql.types import StructType
 from tierhouse.sources.scratch import materialize_with, scratch_scope
 from tierhouse.sources.warehouse import Snapshot, Warehouse
 
+# Turns a time into the number of the part that it is stored in, as ``date_key`` and ``month_key``
+# do. A table must keep the same period for its lifetime.
+Period = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -48,20 +52,24 @@ class Batch:
         part: Column,
         combine: Callable[[DataFrame], DataFrame],
         also_touches: Callable[[DataFrame], Collection[str]] | None = None,
-    ) -> None:
+    ) -> Collection[str]:
         """Replace the parts that ``fresh`` falls in by ``combine`` of their rows and ``fresh``.
 
-        ``also_touches`` names further parts that hold rows which ``fresh`` can change.
+        ``also_touches`` names further parts that hold rows which ``fresh`` can change. Returns the
+        touched parts, also if the table has taken this batch before.
         """
-        # Evaluated even for a repeated batch, so that a stateful stream rebuilds its state.
+        warehouse = self.warehouse
+        if not warehouse.part_names(table):
+            warehouse.replace_parts(table, combine(fresh), part, (), self.note)
+            return warehouse.part_names(table)
+
         fresh, seen = materialize_with(fresh, F.collect_set(part.cast("string")).alias("parts"))
         touched = set(seen["parts"])
-        if not touched or not self.is_new_to(table):
-            return
-        if also_touches and self.warehouse.part_names(table):
-            touched.update(also_touches(fresh))
-        merged = combine(self.warehouse.read(table, touched).unionByName(fresh))
-        self.warehouse.replace_parts(table, merged, part, touched, self.note)
+        if touched and self.is_new_to(table):
+            touched.update(also_touches(fresh) if also_touches else ())
+            merged = combine(warehouse.read(table, touched).unionByName(fresh))
+            warehouse.replace_parts(table, merged, part, touched, self.note)
+        return touched
 
 
 def file_stream(

@@ -1,13 +1,7 @@
-"""Streams of page events: into the fact, and into trends, sessions and abandoned looks.
-
-Tables of results are stored in parts by ``period``, a function from a time to an integer such as
-``date_key`` (the default) or ``month_key``. It must stay the same for a table's lifetime.
-"""
+"""Streams of page events: into the fact, and into trends, sessions and abandoned looks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,9 +19,7 @@ from tierhouse.operators.windows import LastKnown, ordered_scan
 from tierhouse.plans import facts
 from tierhouse.schemas import FACT_ACCESS_LOG
 from tierhouse.sources.warehouse import WHOLE, Warehouse
-from tierhouse.streaming.sinks import Batch, create_if_missing, start
-
-Period = Callable[[Column], Column]
+from tierhouse.streaming.sinks import Batch, Period, create_if_missing, start
 
 PRODUCT_WINDOWS = "gold.live_product_windows"
 SESSIONS = "gold.live_sessions"
