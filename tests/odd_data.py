@@ -10,7 +10,7 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from tierhouse.schemas import ACCESS_LOGS, ORDER_LINES
+from tierhouse.schemas import ORDER_LINES
 
 IDS = ["7", " 007", "+8", "9", "10", "11", "12", "-3", "", "x", "1.0", "5000000000", "9" * 20, None]
 INTEGERS = ["1", "2", " 3 ", "+4", "-1", "", " ", "2147483648", "\t5", "5\n", "٣", None]
@@ -20,8 +20,9 @@ BAD_TIMES = ["2/30/2018 1:00", "13/1/2018", "3/1/2018 24:00", "3/1/1752", "2018-
 RARE_TIMES = ["1/1/1753", " 12/31/2018 23:59:59 ", "1/1/2019 0:05", "03/04/2018", "1/1/1900 5:59"]
 FIRST_NAMES = ["Ann", " ann ", "ANN", "Zoë", "Éva", "Bo\t", "", None]
 LAST_NAMES = ["Roe", "roe ", "Doe", "", None]
-EMAILS = ["none@shop.example", "a@x.example", " A@X.example ", "b@x.example", "@x", "a@b@c", "", None]
-SOLD = ["Slim Kettle", " slim kettle ", "Café Mug™", "Twin Lamp", "Twin Lamb", "Rope", "", "x" * 501]
+EMAILS = ["no@x.example", "a@x.example", " A@X.example ", "b@x.example", "@x", "a@b@c", "", None]
+LONG = "x" * 501
+SOLD = ["Slim Kettle", " slim kettle ", "Café Mug™", "Twin Lamp", "Twin Lamb", "Rope", "", LONG]
 ONLY_VIEWED = ["Slim Ketle", "Twin Lam", "cafe mug", "Ghost Pan", "GHOST PAN ", "Rpoe", "ab", None]
 MARKETS = ["Europe", "LATAM", "europe", " Europe", "", None]
 STATUSES = ["COMPLETE", "complete", " PENDING ", "CANCELED", "SUSPECTED_FRAUD", "LOST", None]
@@ -30,8 +31,9 @@ MODES = ["Standard Class", "Same Day", None]
 SEGMENTS = ["Consumer", "Corporate", "consumer ", None]
 PLACES = ["Aville", "aville", "Bton", None]
 GOOD_IPS = ["10.0.0.1", "10.0.0.2", "255.255.255.255", "010.0.0.3"]
-BAD_IPS = [" 10.0.0.2", "10.x.3.4", "10..3.4", "-1.2.3.4", ".2.3.4", " .2.3.4", "1.2.3", "1.2.3.4.5"]
-IPS = [*GOOD_IPS * 3, *BAD_IPS, "256.0.0.1", "1.2.3.99999999999", "1.2.3.4\n", "", "9" * 101, None]
+ODD_IPS = [" 10.0.0.2", "10.x.3.4", "10..3.4", "-1.2.3.4", ".2.3.4", " .2.3.4", "1.2.3"]
+BAD_IPS = ["1.2.3.4.5", "256.0.0.1", "1.2.3.99999999999", "1.2.3.4\n", "", "9" * 101, None]
+IPS = [*GOOD_IPS * 3, *ODD_IPS, *BAD_IPS]
 URLS = ["/p", "/p", "/p/cart", " /p/cart ", "/p/CART", "/p/cart\t", " ", None]
 DATE_KEYS = [20170105, 20170106, 20170112, 20170203, 20160229, 20150101, 20181231, 20180311]
 BAD_DATE_KEYS = [20170229, 20171301, 20170100, 20141231, 20190101, 19000101, 0, -5, None]
@@ -148,9 +150,10 @@ def stored_sale(dice: Dice) -> dict:
 
 def stored_view(dice: Dice) -> dict:
     just_after = dice.moment() + timedelta(microseconds=1)
+    rare = [just_after, datetime(1900, 1, 1), None]
     return {
         "product_key": dice.hot(PRODUCT_KEYS),
-        "event_timestamp": dice.choice([dice.moment()] * 12 + [just_after, datetime(1900, 1, 1), None]),
+        "event_timestamp": dice.choice([dice.moment()] * 12 + rare),
         "date_key": dice.choice(DATE_KEYS * 2 + BAD_DATE_KEYS),
         "event_hour": dice.choice([0, 2, 99, None]),
         "ip": dice.hot(IPS),
@@ -198,8 +201,8 @@ def delivered_files(dice: Dice, prefix: str, rows: list[dict]) -> list[dict]:
     header = ",".join(rows[0]).encode()
     texts = (",".join(value or "" for value in row.values()).replace("\n", "") for row in rows)
     lines = [text.encode("cp1252", "replace") + dice.choice([b"", b"\r"]) for text in texts]
-    blank_fields = b"," * (len(rows[0]) - 1)
-    broken = [b"", b"\r", header, b'"cut,line', blank_fields, b"\x80\x81\xe9" + blank_fields + b"\r\r"]
+    commas = b"," * (len(rows[0]) - 1)
+    broken = [b"", b"\r", header, b'"cut,line', commas, b"\x80\x81\xe9" + commas + b"\r\r"]
     return [
         *file_lines(f"{prefix}_1.csv", header, lines[::2] + broken),
         *file_lines(f"{prefix}_2.csv", b"not a header", lines[1::2] + lines[:3]),
@@ -234,8 +237,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         return [row | {key: n} for row, n in zip(rows, dice.sample(range(-5, 5000), len(rows)))]
 
     orders, events = with_copies(order_line, 240), with_copies(page_event, 300)
-    orders += [order_line(dice) | {"order_id": f"9{n}", "order_date": "11/5/2018"} for n in range(9)]
-    dictionary = [b' Market ,"a, b"\r', b"market,again", b"quantity,", b",nameless", b"no comma", b""]
+    for number in range(90, 99):
+        orders.append(order_line(dice) | {"order_id": str(number), "order_date": "11/5/2018"})
+    entries = [b' Market ,"a, b"\r', b"market,again", b"quantity,", b",nameless", b"no comma", b""]
     too_long = [b"n" * 401 + b",x", b"x," + b"d" * 1001, b"\xe9" * 400 + b"," + b"\x80" * 1000]
     return {
         "order_feed": orders,
@@ -250,6 +254,6 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "order_file_lines": delivered_files(dice, "orders", orders[:200]),
         "access_file_lines": delivered_files(dice, "access", events[:120]),
-        "dictionary_file_lines": file_lines("fields.csv", b"field,meaning", dictionary + too_long),
+        "dictionary_file_lines": file_lines("fields.csv", b"field,meaning", entries + too_long),
         "source_specs": source_specs(),
     }

@@ -96,7 +96,10 @@ def assert_records(actual: list[dict], expected: list[dict], ignore: Sequence[st
     if expected:
         columns = sorted(expected[0])
         assert sorted(set(actual[0]) - set(ignore)) == columns
-        assert_rows(*([[row[name] for name in columns] for row in rows] for rows in (actual, expected)))
+        assert_rows(
+            [[row[name] for name in columns] for row in actual],
+            [[row[name] for name in columns] for row in expected],
+        )
 
 
 def plan_of(df: DataFrame) -> str:

@@ -61,3 +61,13 @@ def test_a_reload_replaces_only_its_own_share_of_the_quarantine(spark, tmp_path)
         warehouse.read(REJECTED_LINES.name),
         [("access", "f.csv", 2, "field_count", 2, "café,cut", b"caf\xe9,cut\r")],
     )
+
+
+def test_too_many_bad_lines_are_quarantined_and_leave_the_table_as_it_was(spark, tmp_path):
+    warehouse = ScratchWarehouse(spark)
+    bronze.load_source(warehouse, DICTIONARY, lines_of(spark, tmp_path / "a", b"old,x", b"bad"), 1)
+    worse = lines_of(spark, tmp_path / "b", b"new,x", b"bad", b"worse")
+    with pytest.raises(ValueError, match="2 malformed lines"):
+        bronze.load_source(warehouse, DICTIONARY, worse, max_rejected=1)
+    assert_rows(warehouse.read(DICTIONARY.table.name).select("field_name"), [("old",)])
+    assert warehouse.read(REJECTED_LINES.name).count() == 2

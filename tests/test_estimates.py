@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import bisect
 import json
+from bisect import bisect_left, bisect_right
 from collections import Counter
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from tests.brute_force import edit_distance, exact_pagerank
-from tests.support import assert_rows, records, run_sql
+from tests.support import assert_rows, data_folder, records, run_sql
 from tierhouse.analytics import estimates, queries, sql
 from tierhouse.functions.sql import folded, trimmed
 from tierhouse.marts import extract
@@ -46,7 +47,7 @@ def test_visitor_estimates_are_within_five_percent(spark, data_dir):
     exact = by_key(run_sql(data_dir, sql.EXACT_TRAILING_VISITORS), "full_date")
     assert found.keys() == exact.keys()
     for day, truth in exact.items():
-        close = {name: about(truth[name]) for name in ("visitors_1d", "visitors_7d", "visitors_30d")}
+        close = {name: about(truth[name]) for name in truth if name.startswith("visitors")}
         assert found[day] == truth | close
 
 
@@ -81,11 +82,18 @@ def test_quantiles_are_real_order_values_within_half_a_point(spark, data_dir):
     expected = [(m, pct, len(markets[m])) for m in markets for pct in (25, 50, 90, 99)]
     assert_rows((row[:3] for row in found), expected)
     for market, pct, orders, value in found:
-        below, upto = bisect.bisect_left(markets[market], value), bisect.bisect(markets[market], value)
+        below, upto = bisect_left(markets[market], value), bisect_right(markets[market], value)
         assert below < upto
         assert below * 100 <= (pct + 0.5) * orders and upto * 100 >= (pct - 0.5) * orders
 
 
+def test_a_huge_quantile_keeps_its_cents(spark, tmp_path):
+    value = Decimal("1234567890123456.78")
+    folder = data_folder(tmp_path, stored_sales=[{"order_id": 1, "item_total": value}])
+    found = queries.approx_order_value_quantiles(spark, folder).collect()
+    assert [row.order_value for row in found] == [value] * 4
+
+
 def test_heavy_hitters_include_all_above_one_percent_and_none_below_half(spark, data_dir):
     found = queries.approx_heavy_hitters(spark, data_dir).collect()
     for kind, value in (("ip", trimmed("ip")), ("product", folded("product"))):
@@ -128,7 +136,8 @@ def test_every_breakdown_of_the_extract_adds_up_to_the_facts(spark, small_dir):
     warehouse = Sandbox(spark, small_dir)
     folder = Path(extract.export_dashboard(warehouse).removeprefix("file:"))
     rows = warehouse.read(extract.DASHBOARD_EXTRACT)
-    exported = [json.loads(line) for f in folder.glob("*.json") for line in f.read_bytes().splitlines()]
+    lines = b"".join(file.read_bytes() for file in folder.glob("*.json")).splitlines()
+    exported = [json.loads(line) for line in lines]
     assert len(exported) == rows.count()
     assert {row["module"]: row["roles"] for row in exported} == extract.MODULE_ROLES
 

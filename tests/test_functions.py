@@ -77,7 +77,8 @@ CASES = {
     "strict ip rule": (
         web.is_well_formed_ip,
         dict.fromkeys(["0.0.0.0", "255.249.199.009"], True)
-        | dict.fromkeys(["256.0.0.1", "1.x.3.4", "0001.2.3.4", " 1.2.3.4", "1.2.3.4\n", None], False),
+        | dict.fromkeys(["256.0.0.1", "1.x.3.4", "0001.2.3.4", " 1.2.3.4", "1.2.3.4\n"], False)
+        | {None: False},
         [],
     ),
 }
@@ -98,7 +99,8 @@ def test_calendar_has_every_day_under_the_declared_schema(spark):
     days = {row.date_key: row for row in calendar.collect()}
     assert calendar.schema.simpleString() == DIM_DATE.schema.simpleString()
     assert len(days) == 1461
-    assert days[20160101][1:] == (date(2016, 1, 1), 2016, 1, 1, "January", 53, 1, 6, "Friday", False)
+    assert days[20160101].full_date == date(2016, 1, 1)
+    assert days[20160101][2:] == (2016, 1, 1, "January", 53, 1, 6, "Friday", False)
     assert days[20181231].week_of_year == 1
     assert days[20181230].is_weekend and days[20181230].day_of_week == 1
 
@@ -110,9 +112,10 @@ def test_a_day_that_the_session_zone_skipped_is_still_in_the_calendar(spark):
 
 
 def test_only_real_days_within_the_calendar_are_calendar_keys(spark):
-    keys = [20150101, 20160229, 20181231, 20170229, 20171301, 20170100, 20141231, 20190101, -1, None]
+    sound = [20150101, 20160229, 20181231]
+    keys = [*sound, 20170229, 20171301, 20170100, 20141231, 20190101, -1, None]
     rows = literal_rows(spark, ({"key": key} for key in keys), "key int")
-    assert [row.key for row in rows.where(dates.is_calendar_key("key")).collect()] == keys[:3]
+    assert [row.key for row in rows.where(dates.is_calendar_key("key")).collect()] == sound
 
 
 def test_clock_differences_ignore_daylight_saving(spark):

@@ -108,5 +108,6 @@ def test_an_upsert_rewrites_only_the_months_that_gain_or_lose_lines(spark, tmp_p
     result = upsert(warehouse, second.order_feed)
     after = warehouse.snapshot(FACT_SALES.name).parts
     assert after == {"0": before["0"], "201702": before["201702"], "201703": after["201703"]}
-    assert_rows(result.rows.select("order_id", "action"), [(1, "replaced"), (2, "kept"), (3, "kept")])
+    actions = result.rows.select("order_id", "action")
+    assert_rows(actions, [(1, "replaced"), (2, "kept"), (3, "kept")])
     assert result.counts.rows_rejected == warehouse.read(quarantine_of(FACT_SALES)).count() == 1

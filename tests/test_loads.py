@@ -142,8 +142,8 @@ def test_a_nameless_order_line_hides_log_only_products_unless_told_otherwise(spa
     ],
 )
 def test_a_strict_load_leaves_refused_tables_as_they_were(spark, tmp_path, change, held_back):
-    feeds = {"order_feed": [SOUND_LINE, SOUND_LINE | change], "access_feed": [{"product": "Kettle"}]}
-    warehouse = Sandbox(spark, data_folder(tmp_path, **feeds))
+    lines, events = [SOUND_LINE, SOUND_LINE | change], [{"product": "Kettle"}]
+    warehouse = Sandbox(spark, data_folder(tmp_path, order_feed=lines, access_feed=events))
     verdicts = {row.target: row for row in silver.load_strictly(warehouse).collect()}
     for table in SILVER_TABLES:
         verdict = verdicts[table.name]
@@ -180,7 +180,8 @@ def test_key_and_calendar_checks_fail_on_planted_defects(spark, loaded):
         damaged.replace(table.name, rows.union(rows.limit(1)).union(keyless))
     for feed in ("order_feed", "access_feed"):
         damaged.replace(EXTRACTS[feed].name, getattr(loaded, feed))
-    failed = {row.check_no: row.observed for row in quality_report(damaged).collect() if not row.passed}
+    report = quality_report(damaged).collect()
+    failed = {row.check_no: row.observed for row in report if not row.passed}
     assert failed.items() >= {1: 2, 4: 2, 8: 2, 10: 2, 11: 1463, 12: 2, 20: 2}.items()
 
 

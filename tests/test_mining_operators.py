@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.brute_force import edit_distance, exact_pagerank
 from tests.support import assert_rows
@@ -37,7 +36,8 @@ def test_pagerank_is_within_tolerance_on_cycles_dead_ends_and_isolated_nodes(spa
 
 def test_components_follow_long_chains_and_hubs(spark, as_if_huge):
     chain = random.Random(3).sample(range(1000, 2000), 120)
-    edges = [*zip(chain, chain[1:]), *((500, n) for n in range(-3, 200)), (7000, 7001), (8000, 8000)]
+    spokes = [(500, n) for n in range(-3, 200)]
+    edges = [*zip(chain, chain[1:]), *spokes, (7000, 7001), (8000, 8000)]
     expected = {node: min(chain) for node in chain} | dict.fromkeys([500, *range(-3, 200)], -3)
     found = connected_components(table(spark, edges + edges[:5], "a long, b long"))
     assert_rows(found, [(7001, 7000), *(pair for pair in expected.items() if pair[0] != pair[1])])
@@ -70,6 +70,10 @@ def test_two_giant_baskets_are_never_paired_up(spark):
     assert_rows(pairs.select("item", "partner", "baskets"), [(10, 20, 3)])
 
 
+def texts(spark, values):
+    return table(spark, zip(values), "text string")
+
+
 def misspell(dice: random.Random, text: str, alphabet: str) -> str:
     for _ in range(dice.randrange(4)):
         at = dice.randint(0, len(text))
@@ -83,22 +87,23 @@ def test_close_matches_misses_nothing_at_any_length(spark):
     known = {"".join(dice.choices(alphabet, k=length)) for length in lengths}
     probes = {misspell(dice, text, alphabet) for text in sorted(known) * 3}
     pairs = ((probe, text, edit_distance(probe, text)) for probe in probes for text in known)
-    found = close_matches(table(spark, zip(probes), "p string"), table(spark, zip(known), "k string"))
+    found = close_matches(texts(spark, probes), texts(spark, known))
     assert_rows(found, [pair for pair in pairs if pair[2] <= 2])
 
 
 def test_close_matches_refines_names_that_share_a_template(spark):
     def names(salt: str):
-        code = f"left(md5('{salt}' || id), 4)"
-        return spark.range(400).selectExpr(f"'deluxe garden sprinkler, model ' || {code}").distinct()
+        name = f"'deluxe garden sprinkler, model ' || left(md5('{salt}' || id), 4)"
+        return spark.range(400).selectExpr(name).distinct()
 
     probes, known = names("p").toDF("probe"), names("k").toDF("known")
-    every_pair = probes.join(known).withColumn("distance", F.levenshtein("probe", "known"))
-    assert_rows(close_matches(probes, known), every_pair.where("distance <= 2").collect())
+    every_pair = product(*([name for (name,) in side.collect()] for side in (probes, known)))
+    measured = ((a, b, edit_distance(a[-4:], b[-4:])) for a, b in every_pair)
+    assert_rows(close_matches(probes, known), [pair for pair in measured if pair[2] <= 2])
 
 
 def test_close_matches_reads_long_texts_to_their_end(spark):
     stem = "long name " * 500
-    probes = table(spark, zip([stem + "ab", stem + "xyz"]), "p string")
-    found = close_matches(probes, table(spark, zip([stem]), "k string"))
+    probes = texts(spark, [stem + "ab", stem + "xyz"])
+    found = close_matches(probes, texts(spark, [stem]))
     assert_rows(found, [(stem + "ab", stem, 2)])

@@ -51,7 +51,8 @@ def test_fraud_scores_rank_held_out_frauds_high(spark, large_dir):
         WHERE id IS NOT NULL GROUP BY id HAVING ordered_at >= '2018-10-01'"""
     assert_records(scored, run_sql(large_dir, orders), ignore=["fraud_score"])
     area = area_under_curve(
-        *([row["fraud_score"] for row in scored if row["is_fraud"] is kind] for kind in (True, False))
+        [row["fraud_score"] for row in scored if row["is_fraud"]],
+        [row["fraud_score"] for row in scored if not row["is_fraud"]],
     )
     assert area >= 0.75
     report = warehouse.read(report_of(fraud.MODEL)).first()
@@ -70,7 +71,8 @@ def test_demand_forecast_beats_the_four_week_mean(spark, large_dir):
     actual = {(row["department_id"], row["order_date"]): row["units"] for row in daily}
     means = Counter()
     for row in daily:
-        means[row["department_id"]] += row["units"] / 28 * (20180204 <= row["order_date_key"] <= 20180303)
+        is_recent = 20180204 <= row["order_date_key"] <= 20180303
+        means[row["department_id"]] += row["units"] / 28 if is_recent else 0
     assert len(found) == 28 * len(means)
     assert all(row.actual_units == actual.get(row[:2], 0) for row in found)
     error = sum((row.actual_units - row.forecast_units) ** 2 for row in found)

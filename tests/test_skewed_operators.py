@@ -162,8 +162,8 @@ def test_subtotals_equal_the_built_in_grouping_sets(skewed, levels, native):
 
 
 def test_hot_visitors_get_the_same_sessions_as_others(spark, skewed):
-    pause = "make_dt_interval(0, 0, int(id * id % 2003) * 10)"
-    events = skewed.dropna(subset="key").selectExpr("key", f"TIMESTAMP_NTZ'1969-12-25' + {pause} AS t")
+    time = "TIMESTAMP_NTZ'1969-12-25' + make_dt_interval(0, 0, int(id * id % 2003) * 10) AS t"
+    events = skewed.dropna(subset="key").selectExpr("key", time)
     plain = with_sessions(events, "key", "t", 30).collect()
     with settings(spark, AS_IF_HUGE):
         assert_rows(with_sessions(events, "key", "t", 30), plain)

@@ -13,7 +13,7 @@ from tests.support import SCHEMAS, assert_records, assert_rows, records, run_sql
 from tierhouse.plans.incremental import append_views
 from tierhouse.plans.sql import INGEST_ORDER_FILES, QUARANTINE_FILE_LINES
 from tierhouse.schemas import FACT_ACCESS_LOG, REJECTED_LINES
-from tierhouse.sources.delivery import ORDERS
+from tierhouse.sources.delivery import ACCESS, ORDERS
 from tierhouse.sources.sandbox import Sandbox, ScratchWarehouse
 from tierhouse.streaming import orders, sql, views
 from tierhouse.streaming.sinks import file_stream
@@ -65,12 +65,23 @@ def run_in_turn(spark, tmp_path):
 
 
 def test_each_line_lands_once_in_bronze_or_the_quarantine(run_roughly, odd_dir):
-    warehouse = run_roughly("order_file_lines", lambda w, lines: orders.land_lines(w, ORDERS, lines))
+    warehouse = run_roughly("order_file_lines", lambda w, rows: orders.land_lines(w, ORDERS, rows))
     assert_records(records(warehouse.order_feed), run_sql(odd_dir, INGEST_ORDER_FILES))
     rejected = run_sql(odd_dir, f"FROM ({QUARANTINE_FILE_LINES}) WHERE source = 'orders'")
     assert_records(records(warehouse.read(REJECTED_LINES.name)), rejected, ignore=["line_bytes"])
 
 
+def test_files_are_landed_once_each_as_they_arrive(spark, tmp_path):
+    warehouse = ScratchWarehouse(spark)
+    files = {"day 1.csv": b"caf\xe9,,,,,,,\ncut", "empty.csv": None, "2.csv": b"b,,,,,,,"}
+    for name, body in files.items():
+        (tmp_path / name).write_bytes(b"header\n" + body if body else b"")
+        orders.land_files(warehouse, ACCESS, str(tmp_path)).awaitTermination()
+    landed = warehouse.read(ACCESS.table.name).select("product", "file_name", "line_no")
+    assert_rows(landed, [("café", "day 1.csv", 2), ("b", "2.csv", 2)])
+    assert_rows(warehouse.read(REJECTED_LINES.name).select("line_no", "line_text"), [(3, "cut")])
+
+
 def test_daily_revenue_counts_a_line_once_across_batches(run_roughly, odd_dir):
     table = run_roughly("order_feed", orders.track_daily_revenue).read(orders.DAILY_REVENUE)
     assert_records(records(table), run_sql(odd_dir, sql.STREAM_DAILY_REVENUE))

@@ -103,7 +103,7 @@ def identity_groups(orders: DataFrame, max_holders: int = MAX_CLUE_HOLDERS) -> D
     )
 
     # One holder beyond the limit proves a placeholder, so no clue needs more rows than that.
-    holders = top_per_key(held.where("clue IS NOT NULL"), ["clue"], ["customer_id"], max_holders + 1)
+    holders = top_per_key(held.dropna(subset="clue"), ["clue"], ["customer_id"], max_holders + 1)
     same_clue = Window.partitionBy("clue")
     links = holders.select(
         F.col("customer_id").alias("a"),

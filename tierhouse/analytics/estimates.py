@@ -24,6 +24,7 @@ SKETCH_BITS = 14
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
+_EXACT_AS_DOUBLE = 10**13
 
 # A frequent-items sketch of this size is off by less than 0.1% of the rows.
 TRACKED_ITEMS = 2000
@@ -109,11 +110,20 @@ def order_value_quantiles(
     fractions = [percent / 100 for percent in percents]
     estimates = F.percentile_approx("net_revenue", fractions, QUANTILE_ACCURACY)
     by_percent = F.map_from_arrays(F.lit(list(percents)), estimates)
-    return (
+    quantiles = (
         values.groupBy("market")
         .agg(row_count("orders"), by_percent.alias("by_percent"))
-        .select("*", F.explode("by_percent").alias("pct", "order_value"))
-        .select("market", "pct", "orders", "order_value")
+        .select("market", "orders", F.explode("by_percent").alias("pct", "estimate"))
+        .withColumn("as_double", F.col("estimate").cast("double"))
+    )
+    # The sketch holds doubles, which blur the cents of huge values; those are looked up again.
+    huge = (
+        values.where(F.abs("net_revenue") >= _EXACT_AS_DOUBLE)
+        .groupBy("market", F.col("net_revenue").cast("double").alias("as_double"))
+        .agg(F.min("net_revenue").alias("exact"))
+    )
+    return join_null_safe(quantiles, huge, ["market", "as_double"], "left").selectExpr(
+        "market", "pct", "orders", "coalesce(exact, estimate) AS order_value"
     )
 
 

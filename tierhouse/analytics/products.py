@@ -11,7 +11,6 @@ from tierhouse.functions.dates import day_of_key, year_of_key
 from tierhouse.functions.measures import count_or_zero, money, ratio, row_count
 from tierhouse.marts.dashboard import dated
 from tierhouse.operators.itemsets import Baskets, frequent_pairs, frequent_sets
-from tierhouse.operators.joins import lookup
 from tierhouse.operators.survivorship import top_per_key
 from tierhouse.operators.windows import RunningSum, Total, ordered_scan
 from tierhouse.schemas import TOTAL

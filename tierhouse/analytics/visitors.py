@@ -52,7 +52,7 @@ def sessions(views: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFr
 
 
 def cart_funnel(views: DataFrame, products: DataFrame) -> DataFrame:
-    """Per category, how often and how soon a look at a product leads to the cart in that session."""
+    """Per category, how often and how soon a look leads to the cart within the session."""
     interest = ["ip", "session_no", "product_key"]
     events = materialize(session_events(views).where("product_key IS NOT NULL"))
     looks = events.where("NOT is_cart").groupBy(interest).agg(F.min(_position()).alias("look"))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
 import sys
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from tierhouse.catalog import all_queries
 from tierhouse.marts.build import mart_steps
+from tierhouse.models import demand, fraud, late_delivery, recommendations, segments
 from tierhouse.plans import bronze, gold, refresh, silver
 from tierhouse.plans.runs import Run, StepFailed, run_log
 from tierhouse.quality.report import write_report
@@ -25,12 +27,13 @@ OK, ERROR, CHECKS_FAILED = 0, 1, 3
 _ROWS_SHOWN = 50
 
 
-def _warehouse(args: argparse.Namespace) -> Warehouse:
+def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(get_session(), args.warehouse, args.catalog_prefix)
 
 
-def _delivery(args: argparse.Namespace) -> Delivery:
-    return Delivery.from_files(get_session(), args.orders, args.access, args.dictionary)
+def _delivery(args: Namespace) -> Delivery:
+    delivery = Delivery.from_files(get_session(), args.orders, args.access, args.dictionary)
+    return replace(delivery, max_rejected=args.max_rejected)
 
 
 def _show(df: DataFrame) -> int:
@@ -42,24 +45,24 @@ def _show_log(log: DataFrame) -> int:
     return _show(log.drop("status", "error", "table_version", "ended_at").orderBy("step_no"))
 
 
-def _refresh(args: argparse.Namespace) -> int:
+def _refresh(args: Namespace) -> int:
     """Rebuild everything from delivered files, run the checks and publish the gold views."""
     return _show_log(refresh.full_refresh(_warehouse(args), _delivery(args), args.run_id))
 
 
-def _apply_delivery(args: argparse.Namespace) -> int:
+def _apply_delivery(args: Namespace) -> int:
     """Merge delivered files into a loaded warehouse, keeping its keys."""
     return _show_log(refresh.apply_delivery(_warehouse(args), _delivery(args), args.run_id))
 
 
-def _load_bronze(args: argparse.Namespace) -> int:
+def _load_bronze(args: Namespace) -> int:
     """Replace the raw tables, the quarantine and the source registry."""
     warehouse = _warehouse(args)
     steps = bronze.bronze_steps(warehouse, _delivery(args))
     return _show_log(Run(warehouse, args.run_id).execute(steps))
 
 
-def _load_silver(args: argparse.Namespace) -> int:
+def _load_silver(args: Namespace) -> int:
     """Rebuild the star schema from the raw tables."""
     warehouse = _warehouse(args)
     if not args.strict:
@@ -69,38 +72,47 @@ def _load_silver(args: argparse.Namespace) -> int:
     return OK if verdicts.where("NOT published").isEmpty() else CHECKS_FAILED
 
 
-def _import_extracts(args: argparse.Namespace) -> int:
+def _import_extracts(args: Namespace) -> int:
     """Fill a warehouse from a folder of Parquet extracts."""
     source = Sandbox(get_session(), args.data_dir)
     return _show_log(refresh.copy_tables(source, _warehouse(args), args.run_id))
 
 
-def _check(args: argparse.Namespace) -> int:
+def _check(args: Namespace) -> int:
     """Run the quality checks and store their report."""
     report = write_report(_warehouse(args))
     _show(report.orderBy("check_no"))
     return OK if report.where("NOT passed").isEmpty() else CHECKS_FAILED
 
 
-def _build_marts(args: argparse.Namespace) -> int:
+def _build_marts(args: Namespace) -> int:
     """Rebuild the marts and the dashboard's extract."""
     warehouse = _warehouse(args)
     return _show_log(Run(warehouse, args.run_id).execute(mart_steps(warehouse)))
 
 
-def _sql(args: argparse.Namespace) -> int:
-    """Publish the gold views and run an SQL statement over them."""
+def _train_models(args: Namespace) -> int:
+    """Train the predictive models, store their results and log their held-out accuracy."""
+    warehouse = _warehouse(args)
+    for model in (late_delivery, fraud, demand, recommendations):
+        model.backtest(warehouse)
+    segments.cluster_customers(warehouse)
+    return OK
+
+
+def _sql(args: Namespace) -> int:
+    """Run an SQL statement over the warehouse's tables and gold views."""
     warehouse = _warehouse(args)
     gold.publish_views(warehouse)
     return _show(warehouse.spark.sql(args.statement))
 
 
-def _history(args: argparse.Namespace) -> int:
+def _history(args: Namespace) -> int:
     """Show the latest steps of all loads."""
     return _show(run_log(_warehouse(args)).orderBy("ended_at", ascending=False))
 
 
-def _query(args: argparse.Namespace) -> int:
+def _query(args: Namespace) -> int:
     """Run a named query on a warehouse or a folder of extracts, without changing either."""
     result = all_queries()[args.name](get_session(), args.data_dir)
     if args.output is None:
@@ -109,31 +121,32 @@ def _query(args: argparse.Namespace) -> int:
     return OK
 
 
-def _list(args: argparse.Namespace) -> int:
+def _list(args: Namespace) -> int:
     """List the named queries."""
     for name, query in all_queries().items():
         print(f"{name:30} {query.__doc__}")
     return OK
 
 
-def _parser() -> argparse.ArgumentParser:
-    on_warehouse = argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    on_warehouse = ArgumentParser(add_help=False)
     on_warehouse.add_argument("warehouse", help="the warehouse's root folder")
     on_warehouse.add_argument("--catalog-prefix", default="", help="prefix of its database names")
 
-    a_load = argparse.ArgumentParser(add_help=False, parents=[on_warehouse])
+    a_load = ArgumentParser(add_help=False, parents=[on_warehouse])
     a_load.add_argument("--run-id", help="resume the run with this id")
 
-    from_files = argparse.ArgumentParser(add_help=False, parents=[a_load])
+    from_files = ArgumentParser(add_help=False, parents=[a_load])
     for source in ("orders", "access", "dictionary"):
         from_files.add_argument(f"--{source}", required=True, help="a file, folder or pattern")
+    from_files.add_argument("--max-rejected", type=int, help="fail above this many bad lines")
 
-    parser = argparse.ArgumentParser(prog="tierhouse", description=__doc__)
+    parser = ArgumentParser(prog="tierhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable[..., int], *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(run: Callable[..., int], *parents: ArgumentParser) -> ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        added = commands.add_parser(name, parents=parents, help=run.__doc__)
         added.set_defaults(run=run)
         return added
 
@@ -146,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_import_extracts, a_load).add_argument("data_dir")
     command(_check, on_warehouse)
     command(_build_marts, a_load)
+    command(_train_models, on_warehouse)
     command(_sql, on_warehouse).add_argument("statement")
     command(_history, on_warehouse)
     query = command(_query)

@@ -32,6 +32,8 @@ MONTH_NAMES = (
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 SUNDAY, SATURDAY = 1, 7
 
+_DAYS_PER_TASK = 200_000
+
 
 def key_of(day: date) -> int:
     """A Python date as its ``yyyyMMdd`` key."""
@@ -104,7 +106,8 @@ def calendar(
     spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END
 ) -> DataFrame:
     """One row of :func:`day_attributes` per day, both ends included."""
-    days = spark.range(0, (end - start).days + 1, numPartitions=1)
+    count = max((end - start).days + 1, 0)
+    days = spark.range(0, count, numPartitions=1 + count // _DAYS_PER_TASK)
     days = days.selectExpr(f"date_add(DATE'{start}', int(id)) AS day")
     return days.withColumns(day_attributes(F.col("day"))).drop("day")
 

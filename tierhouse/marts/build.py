@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tierhouse.marts import extract, monthly, subjects
 from tierhouse.plans.runs import Counts, Step, Wave
+from tierhouse.sources.scratch import scratch_scope
 from tierhouse.sources.warehouse import Warehouse
 
 MARTS: dict[str, Callable[[Warehouse], DataFrame]] = {
@@ -22,6 +23,7 @@ MARTS: dict[str, Callable[[Warehouse], DataFrame]] = {
 }
 
 
+@scratch_scope()
 def rebuild_mart(warehouse: Warehouse, name: str) -> DataFrame:
     """Replace one of :data:`MARTS` and return it as written."""
     return warehouse.replace(name, MARTS[name](warehouse))

@@ -133,7 +133,8 @@ def _catalog_rows(products: DataFrame) -> DataFrame:
 def dashboard_data(warehouse: Warehouse) -> DataFrame:
     """The rows of all nine modules."""
     products = warehouse.products
-    groups = products.select("product_key", "department_id", folded("category_name").alias("category"))
+    category = folded("category_name").alias("category")
+    groups = products.select("product_key", "department_id", category)
     home = filter_cube(warehouse.sales, warehouse.customers).withColumns(
         {"module": F.lit("home"), "breakdown": F.lit("total")}
     )

@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from tierhouse.sources.filesystem import NewFolder
-from tierhouse.sources.warehouse import MissingTable, Snapshot, Warehouse
+from tierhouse.sources.filesystem import Folder, NewFolder
+from tierhouse.sources.warehouse import Warehouse
+
+logger = logging.getLogger(__name__)
 
 
 def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
     """Save a model beside the earlier ones, and then make it the current one under ``name``."""
-    folder = NewFolder(warehouse.spark, warehouse.location(name), "model")
+    home = Folder(warehouse.spark, warehouse.location(name))
+    folder = NewFolder(warehouse.spark, home.path, "model")
     model.save(folder.path)
-    warehouse.publish(name, Snapshot(StructType(), {}), notes={"model": folder.path})
+    home.create(f"_saved/{time.time_ns()}.json", {"path": folder.path})
 
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
     """The model that was saved last under ``name``."""
-    snapshot = warehouse.snapshot(name)
-    if snapshot is None:
-        raise MissingTable(f"No model has been saved as {name}")
-    return PipelineModel.load(snapshot.notes["model"])
+    latest = Folder(warehouse.spark, warehouse.location(name)).read_last("_saved/*.json")
+    if latest is None:
+        raise LookupError(f"No model has been saved as {name}")
+    return PipelineModel.load(latest["path"])
 
 
 def report_of(name: str) -> str:
@@ -30,6 +35,7 @@ def report_of(name: str) -> str:
     return f"{name}_report"
 
 
-def write_report(warehouse: Warehouse, name: str, metrics: DataFrame) -> DataFrame:
-    """Replace the evaluation of ``name`` and return it as written."""
-    return warehouse.replace(report_of(name), metrics)
+def write_report(warehouse: Warehouse, name: str, metrics: DataFrame) -> None:
+    """Store and log the one-row evaluation of ``name``."""
+    (report,) = warehouse.replace(report_of(name), metrics).collect()
+    logger.info("%s on held-out data: %s", name, report.asDict())

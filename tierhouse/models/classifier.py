@@ -53,4 +53,5 @@ def fit(examples: DataFrame, features: Sequence[str], label: str) -> PipelineMod
 
 def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
     """Add the model's probability that the label is true."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    probability = vector_to_array("probability")[1].alias(name)
+    return model.transform(rows).select(*rows.columns, probability)

@@ -18,7 +18,7 @@ from tierhouse.functions.dates import day_of_key, each_day, key_of
 from tierhouse.marts.dashboard import dated
 from tierhouse.models.artifacts import write_report
 from tierhouse.operators.joins import lookup
-from tierhouse.sources.scratch import materialize
+from tierhouse.sources.scratch import materialize, scratch_scope
 from tierhouse.sources.warehouse import Warehouse
 
 FORECAST = "gold.department_demand_forecast"
@@ -54,7 +54,7 @@ def _recent_weight() -> Column:
 
 
 def _seasonal_change() -> Column:
-    """How the four weeks after this point of the year compared with the four before, in the past."""
+    """How, in earlier years, the four weeks after this point compared with the four before."""
     years_back = F.round(F.col("age") / _YEAR_DAYS)
     days_before = F.col("age") - years_back * _YEAR_DAYS
     on_record = (years_back > 0) & (years_back * _YEAR_DAYS + HORIZON_DAYS - 1 <= F.col("oldest"))
@@ -69,7 +69,8 @@ def forecast(daily: DataFrame, last_day: date) -> DataFrame:
     ``baseline_units`` is the department's mean over the last four of those weeks.
     """
     history = daily.withColumn("age", F.datediff(F.lit(last_day), "full_date")).where("age >= 0")
-    by_weekday = (_units_where(F.weekday("full_date") == n) + _WEEKDAY_PRIOR_UNITS for n in range(7))
+    weekday = F.weekday("full_date")
+    by_weekday = (_units_where(weekday == day) + _WEEKDAY_PRIOR_UNITS for day in range(7))
     pooled = history.withColumn("oldest", history.agg(F.max("age")).scalar()).agg(
         _units_where(F.col("age") < HORIZON_DAYS) / HORIZON_DAYS * _seasonal_change(),
         F.array(*by_weekday),
@@ -86,11 +87,12 @@ def forecast(daily: DataFrame, last_day: date) -> DataFrame:
     return departments.withColumn("full_date", ahead).select(
         "department_id",
         "full_date",
-        (F.col("share") * F.lit(totals)[F.weekday("full_date")]).alias("forecast_units"),
+        (F.col("share") * F.lit(totals)[weekday]).alias("forecast_units"),
         "baseline_units",
     )
 
 
+@scratch_scope()
 def backtest(warehouse: Warehouse, last_day: date = LAST_TRAINING_DAY) -> DataFrame:
     """Store the forecast beside what was actually sold, and its error beside the baseline's."""
     horizon_end = key_of(last_day + timedelta(HORIZON_DAYS))

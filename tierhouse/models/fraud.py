@@ -11,7 +11,7 @@ from tierhouse.functions.parsing import as_id, as_time
 from tierhouse.functions.text import folded, is_one_of
 from tierhouse.models import classifier
 from tierhouse.models.artifacts import load_model, save_model, write_report
-from tierhouse.sources.scratch import materialize
+from tierhouse.sources.scratch import materialize, scratch_scope
 from tierhouse.sources.warehouse import Warehouse
 
 MODEL = "gold.fraud_model"
@@ -67,6 +67,7 @@ def evaluate(scored: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def backtest(warehouse: Warehouse, hold_out_from: date = HOLD_OUT_FROM) -> DataFrame:
     """Train on earlier orders, score the later ones, and store the scores and their evaluation."""
     orders = materialize(whole_orders(warehouse.order_feed))

@@ -13,6 +13,7 @@ from tierhouse.marts.dashboard import dated
 from tierhouse.models import classifier
 from tierhouse.models.artifacts import load_model, save_model, write_report
 from tierhouse.operators.conform import stack
+from tierhouse.sources.scratch import scratch_scope
 from tierhouse.sources.warehouse import Warehouse
 
 MODEL = "gold.late_delivery_model"
@@ -69,6 +70,7 @@ def evaluate(scored: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def backtest(warehouse: Warehouse, hold_out_from: date = HOLD_OUT_FROM) -> DataFrame:
     """Train on earlier lines, score the later ones, and store the scores and their evaluation."""
     lines = dated(warehouse.sales)

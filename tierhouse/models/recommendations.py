@@ -21,7 +21,7 @@ from tierhouse.operators.joins import lookup
 from tierhouse.operators.skew import take_census
 from tierhouse.operators.survivorship import top_per_key
 from tierhouse.operators.windows import RunningSum, Total, ordered_scan
-from tierhouse.sources.scratch import materialize
+from tierhouse.sources.scratch import materialize, scratch_scope
 from tierhouse.sources.warehouse import Warehouse
 
 RECOMMENDATIONS = "gold.product_recommendations"
@@ -104,7 +104,10 @@ def recommend(owned: DataFrame, popular: DataFrame, places: int = 5) -> DataFram
     return _best_unowned(stack([votes, _popularity_votes(owned, popular, places)]), owned, places)
 
 
-def backtest(warehouse: Warehouse, hold_out_from: date = HOLD_OUT_FROM, places: int = 5) -> DataFrame:
+@scratch_scope()
+def backtest(
+    warehouse: Warehouse, hold_out_from: date = HOLD_OUT_FROM, places: int = 5
+) -> DataFrame:
     """Store recommendations from earlier purchases, and how many were bought later on.
 
     The report's baseline recommends the most popular products that the customer lacks.

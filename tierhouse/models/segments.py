@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from tierhouse.analytics.customers import purchase_profiles
 from tierhouse.functions.measures import row_count
 from tierhouse.session import literal_rows
+from tierhouse.sources.scratch import scratch_scope
 from tierhouse.sources.warehouse import Warehouse
 
+SEGMENTS = "gold.customer_clusters"
 CENTRES = "gold.customer_segment_centres"
 
 _CENTRE_SCHEMA = "cluster int, measure string, centre double, mean double, deviation double"
@@ -33,8 +35,9 @@ def _fit(points: DataFrame, customers: int, clusters: int) -> KMeansModel:
     return k_means.fit(arranged)
 
 
+@scratch_scope()
 def cluster_customers(warehouse: Warehouse, clusters: int = 5) -> DataFrame:
-    """Each buying customer's ``cluster``. Stores the centres with the scaling that they assume."""
+    """Store and return each buyer's ``cluster``, and store the centres with their scaling."""
     profiles = purchase_profiles(warehouse.sales)
     logs = [F.expr(f"log1p(greatest({name}, 0))") for name in _MEASURES]
     customers, means, deviations = profiles.agg(
@@ -61,4 +64,4 @@ def cluster_customers(warehouse: Warehouse, clusters: int = 5) -> DataFrame:
         for name, value, mean, deviation in zip(_MEASURES, centre, means, deviations)
     ]
     warehouse.replace(CENTRES, literal_rows(warehouse.spark, rows, _CENTRE_SCHEMA))
-    return assigned
+    return warehouse.replace(SEGMENTS, assigned)

@@ -66,7 +66,7 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
 
 
 def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
-    """Every set in at least ``min_baskets`` baskets: its ascending ``items`` and its ``baskets``."""
+    """Every set in at least ``min_baskets`` baskets: its ascending ``items`` and ``baskets``."""
     levels = []
     occurrences = baskets.members
     while True:

@@ -28,7 +28,7 @@ def raw_schema(source: Source) -> StructType:
     return StructType([*source.table.schema, FILE_LINES["file_name"], FILE_LINES["line_no"]])
 
 
-def part_name(source: Source, batch: int | str = "") -> str:
+def part_name(source: Source, batch: str = "") -> str:
     """What a source's rows are filed under, in its raw table and in the shared quarantine."""
     return f"{source.name}@{batch}"
 
@@ -52,13 +52,20 @@ def stage_lines(warehouse: Warehouse, source: Source, lines: DataFrame) -> tuple
     return stage_by_verdict(warehouse, source.table.name, _judged_lines(source, lines))
 
 
-def load_source(warehouse: Warehouse, source: Source, lines: DataFrame) -> Counts:
-    """Replace a source's raw table and its share of the quarantine."""
+def load_source(
+    warehouse: Warehouse, source: Source, lines: DataFrame, max_rejected: int | None = None
+) -> Counts:
+    """Replace a source's raw table and its share of the quarantine.
+
+    With more than ``max_rejected`` bad lines, they are quarantined but the table stays as it was.
+    """
     staged, counts = stage_lines(warehouse, source, lines)
     rejected = staged.part(REJECTED, part_name(source), REJECTED_LINES.schema)
     quarantined = warehouse.part_names(REJECTED_LINES.name)
     earlier = [part for part in quarantined if part.startswith(part_name(source))]
     warehouse.publish(REJECTED_LINES.name, rejected, replacing=earlier)
+    if max_rejected is not None and counts.rows_rejected > max_rejected:
+        raise ValueError(f"{counts.rows_rejected} malformed lines; see {REJECTED_LINES.name}")
     warehouse.publish(source.table.name, staged.part(ACCEPTED, WHOLE, raw_schema(source)))
     return counts
 
@@ -85,14 +92,14 @@ def register(warehouse: Warehouse, specs: DataFrame, loaded: Mapping[Source, Dat
 def bronze_steps(warehouse: Warehouse, delivery: Delivery) -> list[Wave]:
     """The full bronze load: the three sources, and then the registry that counts them."""
 
+    def load(source: Source) -> Counts:
+        return load_source(warehouse, source, delivery.lines[source], delivery.max_rejected)
+
     def register_loaded() -> Counts:
         loaded = {source: warehouse.read(source.table.name) for source in delivery.lines}
         return register(warehouse, delivery.specs, loaded)
 
-    loads = [
-        Step(source.table.name, partial(load_source, warehouse, source, lines))
-        for source, lines in delivery.lines.items()
-    ]
+    loads = [Step(source.table.name, partial(load, source)) for source in delivery.lines]
     return [loads, [Step(SOURCE_METADATA.name, register_loaded)]]
 
 

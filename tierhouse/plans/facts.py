@@ -62,7 +62,7 @@ def with_product_key(feed: DataFrame, name_column: str, keys: DataFrame) -> Data
 
 
 def typed_order_lines(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Order lines under the sales fact's types, with ``ordered_at``, ``shipped_at`` and ``keep``."""
+    """Order lines under the fact's types, with ``ordered_at``, ``shipped_at`` and ``keep``."""
     typed = orders.select(
         *keep,
         *typed_columns(FACT_SALES, SALES_SOURCES),

@@ -18,7 +18,7 @@ from tierhouse.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class View:
-    """A projection of one silver table. ``added`` maps a column to an expression placed after it."""
+    """A projection of a silver table. ``added`` maps a column to an expression that follows."""
 
     name: str
     table: Table
@@ -82,16 +82,17 @@ VIEWS = (DIM_CUSTOMERS, DIM_PRODUCTS, DIM_DEPARTMENTS, DIM_DATES, FACT_SALES, FA
 
 
 def publish_views(warehouse: Warehouse) -> Counts:
-    """Create or replace the six views in Spark's catalog. They follow later loads of silver."""
+    """Put the warehouse's tables and the six views in Spark's catalog. They follow later loads."""
 
     def publish(view: View) -> None:
-        warehouse.expose(view.table.name)
         warehouse.spark.sql(
             f"""CREATE OR REPLACE VIEW {warehouse.sql_name(view.qualified_name)} AS
                 SELECT {", ".join(view.select_list)} FROM {warehouse.sql_name(view.table.name)}"""
         )
 
     warehouse.create_layers()
+    tables = {*warehouse.table_names(), *(view.table.name for view in VIEWS)}
+    side_by_side(warehouse.spark, warehouse.expose, tables)
     side_by_side(warehouse.spark, publish, VIEWS)
     return Counts(len(VIEWS))
 

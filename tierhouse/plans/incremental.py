@@ -31,7 +31,7 @@ from tierhouse.schemas import (
     LOAD_TIME,
     STORAGE_MONTH,
 )
-from tierhouse.sources.scratch import materialize, materialize_with
+from tierhouse.sources.scratch import materialize, materialize_with, scratch_scope
 from tierhouse.sources.warehouse import WHOLE, Warehouse
 
 ORDER_LINE = ["order_id", "order_item_id"]
@@ -74,6 +74,7 @@ def merge_customers(warehouse: Warehouse, orders: DataFrame) -> Stored:
     return store(warehouse, DIM_CUSTOMER, merged.select("*", "current.*"), extra=["action"])
 
 
+@scratch_scope()
 def merge_products(warehouse: Warehouse, orders: DataFrame, access: DataFrame) -> Stored:
     """Add products with new names, and promote log-only products that have now been sold.
 
@@ -174,7 +175,8 @@ def upsert_sales(warehouse: Warehouse, changes: SalesChanges) -> Stored:
         replaced=delivered.where("sales_id IS NOT NULL"),
         inserted=inserted,
     ).withColumn(STORAGE_MONTH, month)
-    spared = warehouse.read(FACT_SALES.name, {*warehouse.part_names(FACT_SALES.name)} - changes.parts)
+    other_parts = set(warehouse.part_names(FACT_SALES.name)) - changes.parts
+    spared = warehouse.read(FACT_SALES.name, other_parts)
 
     rejected = changes.rejected.withColumn("reason", F.lit("null_key"))
     quarantined = warehouse.replace(quarantine_of(FACT_SALES), rejected)
@@ -183,6 +185,7 @@ def upsert_sales(warehouse: Warehouse, changes: SalesChanges) -> Stored:
     return Stored(counts, stack([stored.rows, _with_actions(kept=spared)]))
 
 
+@scratch_scope()
 def append_views(warehouse: Warehouse, access: DataFrame) -> Counts:
     """Append the page events that the fact does not hold yet. Stored rows are not rewritten.
 
@@ -203,7 +206,7 @@ def append_views(warehouse: Warehouse, access: DataFrame) -> Counts:
     counted = ordered_scan(
         materialize(contested), ["event"], ["product_key", "event_hour"], upto=RunningSum("copies")
     )
-    surplus = counted.where("upto > held").withColumn("copies", F.expr("least(copies, upto - held)"))
+    surplus = counted.withColumn("copies", F.expr("least(copies, upto - held)")).where("copies > 0")
     unseen = compared.where("held IS NULL").withColumn("copies", F.lit(1))
     new_events = stack([unseen, surplus]).select(
         *delivered.columns, "copies", storage_month("date_key").alias(STORAGE_MONTH)
@@ -211,7 +214,8 @@ def append_views(warehouse: Warehouse, access: DataFrame) -> Counts:
 
     start = largest_key(stored, "log_id") + 1
     numbered = surrogate_keys(new_events, "log_id", start, "copies", cluster_by=STORAGE_MONTH)
-    return Counts(warehouse.append(FACT_ACCESS_LOG.name, conform(numbered, FACT_ACCESS_LOG)).count())
+    appended = warehouse.append(FACT_ACCESS_LOG.name, conform(numbered, FACT_ACCESS_LOG))
+    return Counts(appended.count())
 
 
 def _on_days_of(stored: DataFrame, delivered: DataFrame) -> DataFrame:

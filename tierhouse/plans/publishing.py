@@ -42,6 +42,16 @@ def stage_by_verdict(warehouse: Warehouse, name: str, rows: DataFrame) -> tuple[
     return warehouse.stage(name, counted, verdict), Counts(**observation.get)
 
 
+def stage_table(
+    warehouse: Warehouse, table: Table, rows: DataFrame, extra: Sequence[str] = ()
+) -> Snapshot:
+    """Stamp rows and write them under the table's schema, by ``storage_month`` if they have one."""
+    if STORAGE_MONTH not in rows.columns:
+        return warehouse.stage(table.name, conform(rows, table, extra))
+    shaped = conform(rows, table, [*extra, STORAGE_MONTH])
+    return warehouse.stage(table.name, shaped, F.col(STORAGE_MONTH))
+
+
 def store(
     warehouse: Warehouse,
     table: Table,
@@ -51,13 +61,10 @@ def store(
 ) -> Stored:
     """Replace a table, or some of its parts, once the rows' key and required columns are sound.
 
-    The checks read the written files, so they see exactly what readers will. Rows that have a
-    ``storage_month`` are stored by it. ``extra`` columns are written too and returned, but the
-    table shows only its declared ones.
+    The checks read the written files, so they see exactly what readers will. ``extra`` columns are
+    written too and returned, but the table shows only its declared ones.
     """
-    month = [STORAGE_MONTH] if STORAGE_MONTH in rows.columns else []
-    shaped = conform(rows, table, keep=[*extra, *month])
-    staged = warehouse.stage(table.name, shaped, F.col(STORAGE_MONTH) if month else None)
+    staged = stage_table(warehouse, table, rows, extra)
     written = staged.read(warehouse.spark)
     audit = enforce_constraints(written, table, check_lengths=False)
     warehouse.publish(table.name, Snapshot(table.schema, staged.parts), replacing)

@@ -26,8 +26,7 @@ from tierhouse.schemas import (
 )
 from tierhouse.sources.delivery import ACCESS, DICTIONARY, ORDERS, Delivery, Source
 from tierhouse.sources.sandbox import Sandbox, ScratchWarehouse
-
-CUSTOMER_HISTORY = "silver.dim_customer_history"
+from tierhouse.sources.scratch import scratch_scope
 
 
 def _ingest(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
@@ -173,8 +172,7 @@ def customer_most_frequent_name(spark: SparkSession, data_dir: str) -> DataFrame
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each customer's segment and address, with their validity periods."""
-    warehouse = Sandbox(spark, data_dir)
-    return warehouse.replace(CUSTOMER_HISTORY, dimensions.customer_versions(warehouse.order_feed))
+    return silver.load_customer_history(Sandbox(spark, data_dir))
 
 
 def gold_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,8 +287,10 @@ def merge_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sales after upserting the order feed, with what happened to each line."""
     warehouse = Sandbox(spark, data_dir)
-    changes = incremental.plan_sales_upsert(warehouse, warehouse.order_feed)
-    return incremental.upsert_sales(warehouse, changes).rows.selectExpr(
+    with scratch_scope():
+        changes = incremental.plan_sales_upsert(warehouse, warehouse.order_feed)
+        upserted = incremental.upsert_sales(warehouse, changes)
+    return upserted.rows.selectExpr(
         "if(action = 'inserted', NULL, sales_id) AS previous_id",
         "order_id",
         "order_item_id",

@@ -36,7 +36,7 @@ def full_refresh(warehouse: Warehouse, delivery: Delivery, run_id: str | None =
     Failed checks are reported and do not stop publishing. A failed step raises ``StepFailed``;
     calling again with its ``run_id`` carries on from there. Returns the run log.
     """
-    waves = [*bronze_steps(warehouse, delivery), *silver_steps(warehouse), _closing(warehouse)]
+    waves = [*bronze_steps(warehouse, delivery), *silver_steps(warehouse), *_closing(warehouse)]
     return Run(warehouse, run_id).execute(waves)
 
 
@@ -66,7 +66,7 @@ def apply_delivery(
         *bronze_steps(warehouse, delivery),
         [Step(DIM_CUSTOMER.name, merge_customers), Step(DIM_PRODUCT.name, merge_products)],
         [Step(FACT_SALES.name, upsert_sales), Step(FACT_ACCESS_LOG.name, append_views)],
-        _closing(warehouse),
+        *_closing(warehouse),
     ]
     return Run(warehouse, run_id).execute(waves)
 
@@ -84,12 +84,13 @@ def copy_tables(source: Warehouse, target: Warehouse, run_id: str | None = None)
 
     target.create_layers()
     tables = (ORDER_LINES, ACCESS_LOGS, *SILVER_TABLES)
-    return Run(target, run_id).execute([[Step(table.name, partial(copy, table)) for table in tables]])
+    steps = [Step(table.name, partial(copy, table)) for table in tables]
+    return Run(target, run_id).execute([steps])
 
 
-def _closing(warehouse: Warehouse) -> Wave:
+def _closing(warehouse: Warehouse) -> list[Wave]:
     def check() -> Counts:
         write_report(warehouse)
         return Counts(len(CHECKS))
 
-    return [Step(QUALITY_REPORT, check), Step(GOLD_VIEWS, partial(publish_views, warehouse))]
+    return [[Step(QUALITY_REPORT, check)], [Step(GOLD_VIEWS, partial(publish_views, warehouse))]]

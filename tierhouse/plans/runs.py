@@ -136,7 +136,8 @@ class Run:
         logger.log(level, "%s %s after %.1f seconds %s", target, status, seconds, details or "")
         name = f"{time.time_ns()}-{target}.json"
         entry = {"run_id": self.run_id, "target": target, "status": status, "seconds": seconds}
-        self._folder.create(name, {**entry, **details, "ended_at": _now().isoformat(), "file": name})
+        entry |= {"ended_at": _now().isoformat(), "file": name}
+        self._folder.create(name, entry | details)
 
     def _read(self, *names: str) -> DataFrame:
         paths = [f"{self._folder.path}/{name}" for name in names]

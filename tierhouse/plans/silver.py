@@ -9,10 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tierhouse.functions.dates import calendar
-from tierhouse.operators.conform import conform
 from tierhouse.operators.constraints import Audit, audit
 from tierhouse.plans import dimensions, facts
-from tierhouse.plans.publishing import store, store_with_quarantine
+from tierhouse.plans.publishing import stage_table, store, store_with_quarantine
 from tierhouse.plans.runs import Counts, Step, Wave
 from tierhouse.schemas import (
     DIM_CUSTOMER,
@@ -27,6 +26,8 @@ from tierhouse.session import literal_rows, side_by_side
 from tierhouse.sources.scratch import scratch_scope
 from tierhouse.sources.warehouse import Snapshot, Warehouse
 
+CUSTOMER_HISTORY = "silver.dim_customer_history"
+
 _VERDICT_SCHEMA = """
     target string, rows bigint, null_keys bigint, repeated_keys bigint, overlong_rows bigint,
     accepted boolean, published boolean
@@ -45,6 +46,7 @@ def load_customers(warehouse: Warehouse) -> Counts:
     return store_with_quarantine(warehouse, DIM_CUSTOMER, candidates)
 
 
+@scratch_scope()
 def load_products(warehouse: Warehouse) -> Counts:
     """Replace the products. Their keys are assigned anew, so both facts must be reloaded next."""
     products = dimensions.dim_product(warehouse.order_feed, warehouse.access_feed)
@@ -68,6 +70,12 @@ def load_views(warehouse: Warehouse) -> Counts:
     return store(warehouse, FACT_ACCESS_LOG, views).counts
 
 
+@scratch_scope()
+def load_customer_history(warehouse: Warehouse) -> DataFrame:
+    """Replace the versioned customer table and return it as written."""
+    return warehouse.replace(CUSTOMER_HISTORY, dimensions.customer_versions(warehouse.order_feed))
+
+
 def silver_steps(warehouse: Warehouse) -> list[Wave]:
     """The full silver load: the dimensions, and then the facts that refer to them."""
     waves = (
@@ -112,7 +120,7 @@ def load_strictly(warehouse: Warehouse) -> DataFrame:
     for table, (rows, result) in staged.items():
         published = result.passed and (product_audit.passed or table not in fact_builders)
         if published:
-            warehouse.publish(table.name, rows)
+            warehouse.publish(table.name, Snapshot(table.schema, rows.parts))
         outcome = {"target": table.name, "accepted": result.passed, "published": published}
         verdicts.append(outcome | asdict(result))
     return literal_rows(spark, verdicts, _VERDICT_SCHEMA)
@@ -123,7 +131,7 @@ def _stage_and_audit(
 ) -> dict[Table, tuple[Snapshot, Audit]]:
     def examine(table: Table) -> tuple[Snapshot, Audit]:
         with scratch_scope():
-            staged = warehouse.stage(table.name, conform(builders[table](), table))
+            staged = stage_table(warehouse, table, builders[table]())
         return staged, audit(staged.read(warehouse.spark), table)
 
     return dict(zip(builders, side_by_side(warehouse.spark, examine, builders)))

@@ -297,7 +297,8 @@ WITH seen AS (
 ), states AS (
     SELECT *, [{", ".join(_STATE)}] AS state FROM seen
     WHERE customer_id IS NOT NULL AND valid_from IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY customer_id, valid_from {_order_by("DESC", *_STATE)}) = 1
+    QUALIFY row_number() OVER (PARTITION BY customer_id, valid_from
+        {_order_by("DESC", *_STATE)}) = 1
 ), changes AS (
     SELECT * FROM states
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY customer_id ORDER BY valid_from)

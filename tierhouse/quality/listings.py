@@ -164,7 +164,7 @@ def malformed_addresses(views: DataFrame) -> DataFrame:
 def calendar_coverage(date_keys: Mapping[str, DataFrame]) -> DataFrame:
     """How each named column of date keys lies on the calendar: range, gaps and keys outside it."""
     keys = stack(
-        column.toDF("key").withColumn("date_role", F.lit(role)) for role, column in date_keys.items()
+        rows.toDF("key").withColumn("date_role", F.lit(role)) for role, rows in date_keys.items()
     )
     placed = keys.select(
         "date_role",

@@ -78,9 +78,9 @@ CHECK_VALUE_DOMAINS = " UNION ALL ".join(
 
 CHECK_CATALOG_PRODUCTS = f"""
 WITH p AS (
-    SELECT *, EXISTS (FROM stored_sales s WHERE s.product_key = stored_products.product_key) AS sold,
+    SELECT *, EXISTS (FROM stored_sales s WHERE s.product_key = this.product_key) AS sold,
            count(product_name) OVER (PARTITION BY {folded("product_name")}) AS namesakes
-    FROM stored_products
+    FROM stored_products this
 )
 SELECT product_key, 'no_card_id' AS problem, product_name
 FROM p WHERE is_in_catalog AND product_card_id IS NULL
@@ -289,7 +289,9 @@ FROM (SELECT try_strptime(key::VARCHAR, '%Y%m%d')::DATE AS day
       WHERE key BETWEEN 17530101 AND 99991231)
 """
 
-CHECK_SALES_PRODUCTS = "SELECT count(*) - count(product_key) AS unmatched_products FROM stored_sales"
+CHECK_SALES_PRODUCTS = """
+SELECT count(*) - count(product_key) AS unmatched_products FROM stored_sales
+"""
 CHECK_SALES_CUSTOMERS = """
 SELECT count(*) - count(customer_id) AS unmatched_customers FROM stored_sales
 """
@@ -301,7 +303,8 @@ SELECT {count_of("rule_name = 'sales_amount'")} AS sales_formula_mismatches
 FROM ({CHECK_AMOUNT_FORMULAS})
 """
 CHECK_ITEM_TOTAL = f"""
-SELECT {count_of("rule_name = 'item_total'")} AS item_total_mismatches FROM ({CHECK_AMOUNT_FORMULAS})
+SELECT {count_of("rule_name = 'item_total'")} AS item_total_mismatches
+FROM ({CHECK_AMOUNT_FORMULAS})
 """
 CHECK_IPS = f"""
 SELECT coalesce(sum(row_count), 0)::BIGINT AS invalid_ips

@@ -81,9 +81,11 @@ SELECT concat(first_name, ' ', last_name) AS customer_name, count(*) AS row_coun
 FROM stored_customers GROUP BY 1
 """
 
-_OCTETS = (integer(f"nullif(string_split(ip, '.')[{n}], '')") + f" AS octet_{n}" for n in range(1, 5))
+_OCTETS = ", ".join(
+    integer(f"nullif(string_split(ip, '.')[{n}], '')") + f" AS octet_{n}" for n in (1, 2, 3, 4)
+)
 ADDRESS_OCTETS = f"""
-SELECT ip, count(*) AS row_count, {", ".join(_OCTETS)} FROM stored_views GROUP BY ip
+SELECT ip, count(*) AS row_count, {_OCTETS} FROM stored_views GROUP BY ip
 """
 
 FORMULA_GAPS = """

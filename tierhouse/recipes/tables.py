@@ -48,7 +48,8 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = ", ".join(f"{field.name} bigint" for field in fields(Audit))
     audits = side_by_side(spark, examine, SILVER_TABLES)
-    return literal_rows(spark, audits, f"target string, {counts}").withColumnRenamed("rows", "row_count")
+    report = literal_rows(spark, audits, f"target string, {counts}")
+    return report.withColumnRenamed("rows", "row_count")
 
 
 def stamped_products(

@@ -49,7 +49,7 @@ class Layout:
         return cls(fields, (separator,) * (len(fields) - 1))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The lines of the files under a folder or pattern, as (file_name, line_no, line_bytes).
 
     A large file is read by many tasks. A first pass counts the lines of each split, which gives

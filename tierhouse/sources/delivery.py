@@ -16,6 +16,7 @@ from tierhouse.schemas import (
     SOURCE_SPECS,
     Table,
 )
+from tierhouse.session import literal_rows
 from tierhouse.sources.delimited import Layout, read_lines
 from tierhouse.sources.sandbox import extract_path
 
@@ -45,10 +46,14 @@ LINE_EXTRACTS = {
 
 @dataclass(frozen=True)
 class Delivery:
-    """The numbered lines of each source, and the specs for the registry."""
+    """The numbered lines of each source, and the specs for the registry.
+
+    A source with more than ``max_rejected`` malformed lines fails its load; None allows any number.
+    """
 
     lines: Mapping[Source, DataFrame]
     specs: DataFrame
+    max_rejected: int | None = None
 
     @classmethod
     def from_files(cls, spark: SparkSession, orders: str, access: str, dictionary: str) -> Delivery:
@@ -56,7 +61,7 @@ class Delivery:
         paths = {ORDERS: orders, ACCESS: access, DICTIONARY: dictionary}
         lines = {source: read_lines(spark, path) for source, path in paths.items()}
         specs = [_describe(source, path) for source, path in paths.items()]
-        return cls(lines, spark.createDataFrame(specs, SOURCE_SPECS.schema))
+        return cls(lines, literal_rows(spark, specs, SOURCE_SPECS.schema.toDDL()))
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, data_dir: str) -> Delivery:

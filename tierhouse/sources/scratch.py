@@ -39,8 +39,8 @@ def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving the block, the scratch folders that were created inside it.
 
-    Wrap work whose results are written to a table, such as one micro-batch. DataFrames built inside
-    the block must not be used after it.
+    Wrap or decorate work whose results are written to a table, such as one micro-batch. What was
+    materialized inside the block must not be read after it.
     """
     folders: list[NewFolder] = []
     token = _open_scope.set(folders)

@@ -121,6 +121,10 @@ class Warehouse:
         """The folder that holds everything stored under ``layer.table``."""
         return f"{self.folder.path}/{_relative(name)}"
 
+    def table_names(self) -> list[str]:
+        """The tables that have been published under this root."""
+        return [".".join(path.split("/")[-3:-1]) for path in self.folder.paths("*/*/_published")]
+
     def snapshot(self, name: str) -> Snapshot | None:
         """The table's current state, or None if it was never published."""
         pointer = self.folder.read_last(f"{_relative(name)}/_published/*.json")
@@ -210,8 +214,7 @@ class Warehouse:
         They are listed for a retention policy and never removed here, since a running query may
         still be reading one and a running load may be about to publish one.
         """
-        tables = [path.split("/")[-3:-1] for path in self.folder.paths("*/*/_published")]
-        snapshots = filter(None, (self.snapshot(".".join(table)) for table in tables))
+        snapshots = filter(None, map(self.snapshot, self.table_names()))
         parts = (path for snapshot in snapshots for path in snapshot.parts.values())
         used = {path.partition(f"/{_PART}=")[0] for path in parts}
         return [path for path in self.folder.paths("*/*/data-*") if path not in used]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +18,8 @@ from tierhouse.plans.bronze import part_name, raw_schema, stage_lines
 from tierhouse.plans.dimensions import CUSTOMER_SOURCES, TRACKED_COLUMNS
 from tierhouse.plans.facts import typed_order_lines
 from tierhouse.plans.publishing import ACCEPTED, REJECTED
-from tierhouse.schemas import DIM_CUSTOMER, REJECTED_LINES, TOTAL
+from tierhouse.schemas import DIM_CUSTOMER, REJECTED_LINES
+from tierhouse.sources.delimited import read_lines
 from tierhouse.sources.delivery import Source
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.streaming.sinks import Batch, Period, create_if_missing, start
@@ -24,11 +28,11 @@ DAILY_REVENUE = "gold.live_daily_revenue"
 CURRENT_CUSTOMERS = "silver.current_customers"
 SEEN_LINES = "etl.seen_order_lines"
 
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
-def land_lines(
-    warehouse: Warehouse, source: Source, lines: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Append a stream of numbered lines to the source's raw table, or else to the quarantine."""
+
+def _lander(warehouse: Warehouse, source: Source) -> Callable[[Batch], None]:
+    """A writer that appends a batch of numbered lines to the raw table or else the quarantine."""
     targets = {
         ACCEPTED: (source.table.name, raw_schema(source)),
         REJECTED: (REJECTED_LINES.name, REJECTED_LINES.schema),
@@ -38,12 +42,40 @@ def land_lines(
 
     def write(batch: Batch) -> None:
         staged, _ = stage_lines(warehouse, source, batch.rows)
-        part = part_name(source, batch.number)
+        part = part_name(source, f"{batch.stream}@{batch.number}")
         for verdict, (table, schema) in targets.items():
             if batch.is_new_to(table):
                 warehouse.publish(table, staged.part(verdict, part, schema), (), batch.note)
 
-    return start(warehouse, f"land_{source.name}", lines, write, every)
+    return write
+
+
+def land_lines(
+    warehouse: Warehouse, source: Source, lines: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Append a stream of numbered lines to the source's raw table, or else to the quarantine."""
+    return start(warehouse, f"{source.name}_lines", lines, _lander(warehouse, source), every)
+
+
+def land_files(
+    warehouse: Warehouse,
+    source: Source,
+    folder: str,
+    every: str | None = None,
+    files_per_batch: int = 1000,
+) -> StreamingQuery:
+    """Like :func:`land_lines`, for delivered files as they are moved into a folder."""
+    # The stream only notices files. Their contents are read as a batch, which can split them.
+    listing = warehouse.spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+    arrivals = listing.option("maxFilesPerTrigger", files_per_batch).load(folder).select("path")
+    write_lines = _lander(warehouse, source)
+
+    def write(batch: Batch) -> None:
+        paths = [path for (path,) in batch.rows.collect()]
+        if paths:
+            write_lines(replace(batch, rows=read_lines(warehouse.spark, paths)))
+
+    return start(warehouse, f"{source.name}_files", arrivals, write, every)
 
 
 def track_daily_revenue(
@@ -62,8 +94,8 @@ def track_daily_revenue(
     )
     part = period(F.col("order_day"))
 
-    def per_day(ledger: DataFrame) -> DataFrame:
-        return ledger.groupBy("order_day", "market").agg(row_count("sales_lines"), *money("revenue"))
+    def per_day(seen: DataFrame) -> DataFrame:
+        return seen.groupBy("order_day", "market").agg(row_count("sales_lines"), *money("revenue"))
 
     def write(batch: Batch) -> None:
         touched = batch.merge_into(SEEN_LINES, batch.rows, part, lambda rows: rows.distinct())

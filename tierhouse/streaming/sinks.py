@@ -107,6 +107,7 @@ def start(
         with scratch_scope():
             write(Batch(warehouse, name, number, batch_rows))
 
-    writer = rows.writeStream.foreachBatch(write_batch)
+    progress = f"{warehouse.location('etl.streams')}/{name}"
+    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", progress)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{warehouse.location('etl.streams')}/{name}").start()
+    return writer.start()
