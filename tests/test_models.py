@@ -82,6 +82,18 @@ def test_demand_forecast_beats_the_four_week_mean(spark, large_dir):
     assert (report.model_error, report.baseline_error) == pytest.approx((error, baseline))
 
 
+def test_one_freak_day_hardly_moves_the_forecast(spark, sample_dir):
+    data = Sandbox(spark, sample_dir)
+    daily = demand.daily_units(data.sales, data.products)
+    freak = spark.sql("SELECT 2L, DATE'2017-03-15', 1000000L")
+
+    def forecast(days):
+        rows = demand.forecast(days, demand.LAST_TRAINING_DAY).collect()
+        return {row[:2]: row.forecast_units for row in rows}
+
+    assert forecast(daily.union(freak)) == pytest.approx(forecast(daily), rel=0.1)
+
+
 def test_clusters_are_compact_converged_and_repeatable(spark, large_dir):
     warehouse = Sandbox(spark, large_dir)
     found = records(segments.cluster_customers(warehouse))

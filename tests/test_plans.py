@@ -41,6 +41,12 @@ def test_the_sales_fact_is_shuffled_once_and_reads_no_personal_data(spark, sampl
     assert not re.search("email|password|street", plan_of(fact))
 
 
+def test_setting_hot_copies_apart_parses_no_time_inside_a_filter(spark, odd_dir, as_if_huge):
+    data = Sandbox(spark, odd_dir)
+    plan = plan_of(facts.fact_access_log(data.access_feed, data.products))
+    assert "Union" in plan and not re.search(r"Filter .*regexp_replace", plan)
+
+
 def test_sessions_of_ordinary_visitors_take_one_shuffle(spark, sample_dir):
     assert shuffles(visitor_sessions(spark, sample_dir)) == 1
 

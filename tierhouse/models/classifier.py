@@ -23,15 +23,17 @@ from tierhouse.sources.scratch import materialize_with
 # Hashing needs no vocabulary, so null and unseen categories simply carry no weight.
 _HASHED_FEATURES = 1 << 15
 
-# The prior variance of a category's log-odds. It keeps rare categories from being overfitted.
-_PRIOR_VARIANCE = 0.5
-
 # One featureless example of each class, so that a fit exists even if a class was never observed.
 _LAPLACE_PRIOR = ({"label": 0, "weight": 1}, {"label": 1, "weight": 1})
 
 
-def fit(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    """Train on the examples whose boolean ``label`` is known. Features must be text columns."""
+def fit(
+    examples: DataFrame, features: Sequence[str], label: str, prior_variance: float = 0.5
+) -> PipelineModel:
+    """Train on the examples whose boolean ``label`` is known. Features must be text columns.
+
+    ``prior_variance`` is that of a category's log-odds; less keeps rare categories closer to 0.
+    """
     counted = (
         examples.where(F.col(label).isNotNull())
         .groupBy(*features, F.col(label).cast("int").alias("label"))
@@ -41,7 +43,7 @@ def fit(examples: DataFrame, features: Sequence[str], label: str) -> PipelineMod
     prior = literal_rows(examples.sparkSession, _LAPLACE_PRIOR, "label int, weight long")
     regression = LogisticRegression(
         weightCol="weight",
-        regParam=1 / (_PRIOR_VARIANCE * (seen["examples"] or 1)),
+        regParam=1 / (prior_variance * (seen["examples"] or 1)),
         standardization=False,
         tol=1e-4,
     )

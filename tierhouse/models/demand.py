@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import day_of_key, each_day, key_of
@@ -27,6 +27,7 @@ HORIZON_DAYS = 28
 
 _YEAR_DAYS = 52 * 7
 _SHARE_HALF_LIFE_DAYS = 90
+_BUSY_DAY = 0.98
 
 # Units of "no effect" added to each side of a ratio, so that little data gives a factor near 1.
 _SEASON_PRIOR_UNITS = 500
@@ -44,6 +45,12 @@ def daily_units(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def _tamed_units() -> Column:
+    """A day's units within twice the department's busy level, so one freak day sets no pattern."""
+    limit = 2 * F.percentile(F.abs("units"), _BUSY_DAY).over(Window.partitionBy("department_id"))
+    return F.greatest(-limit, F.least("units", limit))
+
+
 def _units_where(condition: Column) -> Column:
     return F.greatest(F.sum(F.when(condition, F.col("units"))), F.lit(0))
 
@@ -68,7 +75,8 @@ def forecast(daily: DataFrame, last_day: date) -> DataFrame:
 
     ``baseline_units`` is the department's mean over the last four of those weeks.
     """
-    history = daily.withColumn("age", F.datediff(F.lit(last_day), "full_date")).where("age >= 0")
+    past = daily.withColumn("age", F.datediff(F.lit(last_day), "full_date")).where("age >= 0")
+    history = past.withColumns({"sold": F.col("units"), "units": _tamed_units()})
     weekday = F.weekday("full_date")
     by_weekday = (_units_where(weekday == day) + _WEEKDAY_PRIOR_UNITS for day in range(7))
     pooled = history.withColumn("oldest", history.agg(F.max("age")).scalar()).agg(
@@ -81,7 +89,7 @@ def forecast(daily: DataFrame, last_day: date) -> DataFrame:
 
     departments = history.groupBy("department_id").agg(
         (_recent_weight() / (all_weight or 1.0)).alias("share"),
-        F.expr(f"sum(if(age < {HORIZON_DAYS}, units, 0)) / {HORIZON_DAYS} AS baseline_units"),
+        F.expr(f"sum(if(age < {HORIZON_DAYS}, sold, 0)) / {HORIZON_DAYS} AS baseline_units"),
     )
     ahead = each_day(last_day + timedelta(1), last_day + timedelta(HORIZON_DAYS))
     return departments.withColumn("full_date", ahead).select(

@@ -29,6 +29,9 @@ _FEATURES = {
     "month": "string(order_date_key DIV 100 % 100)",
 }
 
+# An order's lines tend to be late together, so they hold less evidence than their number suggests.
+_PRIOR_VARIANCE = 0.1
+
 
 def _with_features(sales: DataFrame) -> DataFrame:
     features = (f"{value} AS {name}" for name, value in _FEATURES.items())
@@ -37,7 +40,8 @@ def _with_features(sales: DataFrame) -> DataFrame:
 
 def train(warehouse: Warehouse, sales: DataFrame) -> None:
     """Fit the model to the lines whose outcome is known, and save it."""
-    model = classifier.fit(_with_features(sales), list(_FEATURES), "late_delivery_risk")
+    examples = _with_features(sales)
+    model = classifier.fit(examples, list(_FEATURES), "late_delivery_risk", _PRIOR_VARIANCE)
     save_model(warehouse, MODEL, model)
 
 

@@ -1,15 +1,18 @@
 """Recommending products that a customer has not bought yet.
 
-Two products are related if customers buy them close together. Each product that a customer owns
-casts one vote, shared among its most related products, and overall popularity casts one more. All
-steps are linear in the number of purchases; no customer is scored against the whole catalog.
+Customers are sorted into *taste groups* by what they own, and each gets the products that their
+group buys most. The groups are found by turns: work out in which groups each product sells
+unusually well, then move each customer to the group that their products point to. A group's counts
+are blended with overall popularity, so thin evidence falls back on the best sellers.
+
+Every step is linear in the number of purchases: neither products nor customers are ever paired.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import key_of
@@ -18,7 +21,6 @@ from tierhouse.marts.dashboard import dated
 from tierhouse.models.artifacts import write_report
 from tierhouse.operators.conform import stack
 from tierhouse.operators.joins import lookup
-from tierhouse.operators.skew import take_census
 from tierhouse.operators.survivorship import top_per_key
 from tierhouse.operators.windows import RunningSum, Total, ordered_scan
 from tierhouse.sources.scratch import materialize, scratch_scope
@@ -27,19 +29,23 @@ from tierhouse.sources.warehouse import Warehouse
 RECOMMENDATIONS = "gold.product_recommendations"
 HOLD_OUT_FROM = date(2017, 10, 1)
 
+TASTES = 64
+_REGROUPINGS = 2
+_TASTES_PER_PRODUCT = 6
+
+# Every group is credited with at least this many purchases that follow overall popularity.
+_PRIOR_PURCHASES = 200
+
 _PAIR = ["customer_id", "product_key"]
-_NEARBY_PURCHASES = 10
-_RELATED_PRODUCTS = 10
 
 
 def purchases(sales: DataFrame) -> DataFrame:
-    """The distinct (customer, product) pairs, each with the day on which it was first bought."""
-    known = dated(sales).where("customer_id IS NOT NULL AND product_key IS NOT NULL")
-    return known.groupBy(_PAIR).agg(F.min("order_date_key").alias("first_bought"))
+    """The distinct pairs of a customer and a product that they bought on a calendar day."""
+    return dated(sales).select(_PAIR).dropna().distinct()
 
 
 def popular_products(owned: DataFrame) -> DataFrame:
-    """Each product's ``popularity`` rank from 1, and its share of all purchases as ``score``."""
+    """Each product's ``popularity`` rank from 1, and its ``overall_share`` of all purchases."""
     buyers = owned.groupBy("product_key").agg(F.expr("-count(*) AS fewer_buyers"))
     return ordered_scan(
         buyers,
@@ -47,77 +53,117 @@ def popular_products(owned: DataFrame) -> DataFrame:
         ["fewer_buyers", "product_key"],
         popularity=RunningSum(F.lit(1)),
         total=Total("fewer_buyers"),
-    ).selectExpr("product_key", "popularity", "fewer_buyers / total AS score")
-
-
-def related_products(owned: DataFrame, popular: DataFrame) -> DataFrame:
-    """Per product, ``votes``: its most related products with their shares of its neighbourhood."""
-    # The history of a hot account is cut by product into lanes, which act as separate customers.
-    lanes = take_census(owned, ["customer_id"]).lanes()
-    history = Window.partitionBy("customer_id", F.pmod(F.xxhash64("product_key"), lanes))
-    history = history.orderBy("first_bought", F.xxhash64(*_PAIR))
-    following = [F.lead("product_key", n + 1).over(history) for n in range(_NEARBY_PURCHASES)]
-    pairs = materialize(
-        owned.withColumn("following", F.array(*following))
-        .selectExpr("product_key", "explode(following) AS other")
-        .where("other IS NOT NULL")
-        .selectExpr("least(product_key, other) AS a", "greatest(product_key, other) AS b")
-        .groupBy("a", "b")
-        .agg(row_count("times"))
-    )
-    together = pairs.selectExpr("stack(2, a, b, b, a) AS (owned_key, product_key)", "times")
-    totals = together.groupBy("owned_key").agg(F.sum("times").alias("total"))
-    ranked = lookup(together, popular, ["product_key"])
-    closest = top_per_key(ranked, ["owned_key"], [F.desc("times"), "popularity"], _RELATED_PRODUCTS)
+    ).selectExpr("product_key", "popularity", "fewer_buyers / total AS overall_share")
+
+
+def _first_groups(owned: DataFrame, popular: DataFrame) -> DataFrame:
+    """Each best seller seeds a group; customers start in that of the rarest one that they own."""
     return (
-        closest.join(totals, "owned_key")
-        .groupBy("owned_key")
-        .agg(F.expr("collect_list(struct(product_key, times / total AS score)) AS votes"))
-        .withColumnRenamed("owned_key", "product_key")
+        lookup(owned, popular.where(F.col("popularity") <= TASTES), ["product_key"])
+        .groupBy("customer_id")
+        .agg(row_count("owned"), F.expr("coalesce(max(popularity), 1) AS taste"))
     )
 
 
-def _popularity_votes(owned: DataFrame, popular: DataFrame, places: int) -> DataFrame:
-    """Whoever owns n products lacks at least ``places`` of the n + ``places`` most popular ones."""
-    ranks = F.expr(f"explode(sequence(1, owned + {places})) AS popularity")
-    wanted = owned.groupBy("customer_id").agg(row_count("owned")).select("customer_id", ranks)
-    return lookup(wanted, popular, ["popularity"], "inner").drop("popularity")
+def _group_sizes(members: DataFrame) -> DataFrame:
+    """Each group's purchases, and the most that one member has. At most ``TASTES`` rows."""
+    sizes = members.groupBy("taste").agg(F.sum("owned").alias("size"), F.max("owned").alias("most"))
+    return F.broadcast(sizes)
+
+
+def _buyers(owned: DataFrame, members: DataFrame) -> DataFrame:
+    bought = lookup(owned, members, ["customer_id"])
+    return bought.groupBy("product_key", "taste").agg(row_count("buyers"))
+
+
+def _regroup(owned: DataFrame, members: DataFrame, popular: DataFrame) -> DataFrame:
+    """Move each customer to the group that their products point to, not counting themselves."""
+    counts = (
+        _buyers(owned, members)
+        .join(_group_sizes(members), "taste")
+        .join(popular, "product_key")
+        .withColumn("excess", F.expr("buyers - size * overall_share"))
+    )
+    pointers = materialize(
+        top_per_key(counts, ["product_key"], [F.desc("excess"), "taste"], _TASTES_PER_PRODUCT)
+        .withColumn("expected", F.expr(f"(size + {_PRIOR_PURCHASES}) * overall_share"))
+        .selectExpr("product_key", "taste AS towards", "excess", "expected")
+    )
+    # Votes are whole numbers, which add up the same in any order, so reruns break ties alike.
+    vote = "int(1e4 * log1p(greatest(excess - int(towards = taste), 0) / expected))"
+    return (
+        lookup(lookup(owned, members, ["customer_id"]), pointers, ["product_key"], keys_from=owned)
+        .groupBy("customer_id", "owned", "towards")
+        .agg(F.expr(f"sum({vote}) AS votes"))
+        .groupBy("customer_id", "owned")
+        .agg(F.expr("max_by(towards, struct(votes, -towards)) AS taste"))
+    )
 
 
-def _best_unowned(votes: DataFrame, owned: DataFrame, places: int) -> DataFrame:
-    # Adding whole numbers makes the sum, and so the order of near ties, the same on every run.
-    score = F.expr("sum(bigint(score * 1e12)) / 1e12 AS score")
-    candidates = (
-        stack([votes, owned])
-        .groupBy(_PAIR)
-        .agg(score, F.count("first_bought").alias("bought"))
-        .where("bought = 0")
+def _rankings(owned: DataFrame, members: DataFrame, popular: DataFrame, places: int) -> DataFrame:
+    """Each group's products by their share of its purchases, as far as any member can need."""
+    sizes, depth = _group_sizes(members), f"most + {places}"
+    # Of the products that a group has not bought at all, only the most popular can rank that high.
+    fallbacks = (
+        popular.withColumn("taste", F.expr(f"explode(sequence(1L, {TASTES}))"))
+        .join(sizes, "taste")
+        .where(f"popularity <= {depth}")
+        .selectExpr("product_key", "taste", "0L AS buyers")
     )
-    best = top_per_key(candidates, ["customer_id"], [F.desc("score"), "product_key"], places)
+    prior = f"({_PRIOR_PURCHASES} + size / 2)"
+    scored = materialize(
+        stack([_buyers(owned, members), fallbacks])
+        .groupBy("product_key", "taste")
+        .agg(F.sum("buyers").alias("buyers"))
+        .join(sizes, "taste")
+        .join(popular, "product_key")
+        .withColumn("score", F.expr(f"(buyers + {prior} * overall_share) / (size + {prior})"))
+        .selectExpr("taste", "most", "product_key", "score", "-score AS descending")
+    )
+    order, rank = ["descending", "product_key"], RunningSum(F.lit(1))
+    ranked = ordered_scan(scored, ["taste"], order, rank=rank).where(f"rank <= {depth}")
+    return ranked.select("taste", "rank", "product_key", "score")
+
+
+def _best_unowned(
+    owned: DataFrame, members: DataFrame, rankings: DataFrame, places: int
+) -> DataFrame:
+    """Whoever owns n products finds their best unowned ones among the first n + ``places``."""
+    ranks = members.selectExpr("*", f"explode(sequence(1, owned + {places})) AS rank")
+    candidates = lookup(ranks, rankings, ["taste", "rank"]).where("product_key IS NOT NULL")
+    unowned = candidates.join(owned, _PAIR, "left_anti")
+    best = top_per_key(unowned, ["customer_id"], ["rank"], places)
     return best.select("customer_id", "place", "product_key", "score")
 
 
 def recommend(owned: DataFrame, popular: DataFrame, places: int = 5) -> DataFrame:
     """Each customer's best products among those that they do not own, with place and score."""
-    related = materialize(related_products(owned, popular))
-    votes = lookup(owned, related, ["product_key"]).selectExpr("customer_id", "inline(votes)")
-    return _best_unowned(stack([votes, _popularity_votes(owned, popular, places)]), owned, places)
+    members = materialize(_first_groups(owned, popular))
+    for _ in range(_REGROUPINGS):
+        members = materialize(_regroup(owned, members, popular))
+    return _best_unowned(owned, members, _rankings(owned, members, popular, places), places)
+
+
+def best_sellers_unowned(owned: DataFrame, popular: DataFrame, places: int = 5) -> DataFrame:
+    """The baseline: one group for everyone, which gets the products with most buyers."""
+    members = owned.groupBy("customer_id").agg(row_count("owned"), F.lit(0).alias("taste"))
+    ranking = popular.selectExpr(
+        "0 AS taste", "popularity AS rank", "product_key", "overall_share AS score"
+    )
+    return _best_unowned(owned, members, ranking, places)
 
 
 @scratch_scope()
 def backtest(
     warehouse: Warehouse, hold_out_from: date = HOLD_OUT_FROM, places: int = 5
 ) -> DataFrame:
-    """Store recommendations from earlier purchases, and how many were bought later on.
-
-    The report's baseline recommends the most popular products that the customer lacks.
-    """
+    """Store recommendations from earlier purchases, and how many were bought later on."""
     is_past = F.col("order_date_key") < key_of(hold_out_from)
     owned = materialize(purchases(warehouse.sales.where(is_past)))
     popular = materialize(popular_products(owned))
     stored = warehouse.replace(RECOMMENDATIONS, recommend(owned, popular, places))
 
-    baseline = _best_unowned(_popularity_votes(owned, popular, places), owned, places)
+    baseline = best_sellers_unowned(owned, popular, places)
     hits = stack([stored.withColumn("is_model", F.lit(True)), baseline]).join(
         purchases(warehouse.sales.where(~is_past)), _PAIR, "left_semi"
     )

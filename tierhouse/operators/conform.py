@@ -22,6 +22,20 @@ def typed_columns(table: Table, sources: Mapping[str, str]) -> list[Column]:
     return [read_as(raw, types[name]).alias(name) for name, raw in sources.items()]
 
 
+def filter_late(df: DataFrame, condition: Column) -> DataFrame:
+    """``df.where(condition)`` for a condition on columns that are costly to compute.
+
+    Spark pushes an ordinary filter towards the scan by copying those columns' expressions into it,
+    once per use, which parses the same text many times over. It does not push past a generator.
+    """
+    return df.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
+
+
+def drop_unreadable(df: DataFrame, *columns: str) -> DataFrame:
+    """The rows in which all of some parsed columns have a value."""
+    return filter_late(df, F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns)))
+
+
 def load_time(moment: datetime | None = None) -> Column:
     """The audit stamp: ``moment`` or the current UTC time, fixed now so that retries repeat it."""
     moment = moment or datetime.now(timezone.utc)

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.operators.conform import filter_late
 from tierhouse.session import shuffle_partitions
 
 # Groups of up to this many rows are never worth splitting.
@@ -60,7 +61,7 @@ class Census:
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary slots and the rows of crowded slots."""
         lanes = self.lanes()
-        return df.where(lanes == 1), df.where(lanes > 1)
+        return filter_late(df, lanes == 1), filter_late(df, lanes > 1)
 
 
 def take_census(

@@ -11,7 +11,7 @@ from tierhouse.functions.dates import CALENDAR_END, CALENDAR_START, calendar, da
 from tierhouse.functions.measures import row_count
 from tierhouse.functions.parsing import FIRST_READABLE_DAY, as_id, as_time
 from tierhouse.functions.text import folded
-from tierhouse.operators.conform import stack, typed_columns
+from tierhouse.operators.conform import drop_unreadable, stack, typed_columns
 from tierhouse.operators.joins import unknown_members
 from tierhouse.operators.keys import surrogate_keys
 from tierhouse.operators.survivorship import (
@@ -140,7 +140,7 @@ def covering_calendar(sales: DataFrame, views: DataFrame) -> DataFrame:
 
 def commonest_names(orders: DataFrame) -> DataFrame:
     """Each customer's name as most of their order lines give it, with how contested it is."""
-    names = customer_rows(orders).where("customer_id IS NOT NULL")
+    names = drop_unreadable(customer_rows(orders), "customer_id")
     resolved = most_frequent_per_key(names, ["customer_id"], ["first_name", "last_name"])
     return resolved.withColumnRenamed("winning_rows", "name_rows")
 
@@ -155,8 +155,9 @@ def customer_versions(orders: DataFrame) -> DataFrame:
         as_id("customer_id").alias("customer_id"),
         as_time("order_date").alias("valid_from"),
         F.struct(*(folded(name).alias(name) for name in TRACKED_COLUMNS)).alias("state"),
-    ).dropna(subset=["customer_id", "valid_from"])
-    timeline = materialize(last_per_key(observed, ["customer_id", "valid_from"]))
+    )
+    moment = ("customer_id", "valid_from")
+    timeline = materialize(last_per_key(drop_unreadable(observed, *moment), moment))
 
     compared = ordered_scan(timeline, ["customer_id"], ["valid_from"], before=Previous("state"))
     changes = materialize(compared.where("state IS DISTINCT FROM before").drop("before"))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tierhouse.functions.dates import date_key
 from tierhouse.functions.measures import money, row_count
 from tierhouse.functions.parsing import as_time
-from tierhouse.operators.conform import typed_columns
+from tierhouse.operators.conform import drop_unreadable, typed_columns
 from tierhouse.operators.survivorship import last_per_key
 from tierhouse.plans.bronze import part_name, raw_schema, stage_lines
 from tierhouse.plans.dimensions import CUSTOMER_SOURCES, TRACKED_COLUMNS
@@ -90,7 +90,7 @@ def track_daily_revenue(
         typed_order_lines(orders)
         .withColumn("order_day", F.col("ordered_at").cast("date"))
         .select("order_id", "order_item_id", "order_day", "market", "sales_amount")
-        .dropna(subset=["order_id", "order_item_id", "order_day"])
+        .transform(drop_unreadable, "order_id", "order_item_id", "order_day")
     )
     part = period(F.col("order_day"))
 
@@ -118,7 +118,7 @@ def track_customers(
     sightings = (
         orders.select(*typed_columns(DIM_CUSTOMER, CUSTOMER_SOURCES), "order_date")
         .select("customer_id", *described, as_time("order_date").alias("last_order_at"))
-        .dropna(subset=["customer_id", "last_order_at"])
+        .transform(drop_unreadable, "customer_id", "last_order_at")
     )
 
     def latest(rows: DataFrame) -> DataFrame:

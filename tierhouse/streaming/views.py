@@ -12,7 +12,7 @@ from tierhouse.functions.measures import row_count
 from tierhouse.functions.parsing import as_time
 from tierhouse.functions.text import folded
 from tierhouse.functions.web import is_cart_event
-from tierhouse.operators.conform import conform
+from tierhouse.operators.conform import conform, drop_unreadable
 from tierhouse.operators.keys import largest_key
 from tierhouse.operators.sessions import merge_spans, period_spans
 from tierhouse.operators.windows import LastKnown, ordered_scan
@@ -37,7 +37,8 @@ def _event_counts() -> list[Column]:
 
 def _timed_events(access: DataFrame, subject: Column) -> DataFrame:
     moment = as_time("event_date").alias("moment")
-    return access.select(subject, moment, is_cart_event().alias("is_cart"))
+    events = access.select(subject, moment, is_cart_event().alias("is_cart"))
+    return drop_unreadable(events, *events.columns)
 
 
 def append_to_fact(
@@ -69,7 +70,7 @@ def track_trends(
     warehouse: Warehouse, access: DataFrame, every: str | None = None, period: Period = date_key
 ) -> StreamingQuery:
     """Keep each product's event counts current, in day-long windows that start every six hours."""
-    events = _timed_events(access, folded("product").alias("name_key")).dropna(subset="name_key")
+    events = _timed_events(access, folded("product").alias("name_key"))
 
     def add_up(counts: DataFrame) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in _COUNTS)
@@ -102,7 +103,7 @@ def track_sessions(
 
     A session is filed under the period in which it ends, where new events will look for it.
     """
-    events = _timed_events(access, F.trim("ip").alias("ip")).dropna(subset=["ip", "moment"])
+    events = _timed_events(access, F.trim("ip").alias("ip"))
     part = period(F.col("ended_at"))
 
     def spans_of(rows: DataFrame) -> DataFrame:
