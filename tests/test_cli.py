@@ -76,6 +76,20 @@ def test_a_failed_load_names_its_step_and_how_to_resume(spark, tmp_path, capsys)
     assert "bronze.order_lines has not been loaded" in message and "--run-id nightly" in message
 
 
+def test_a_load_that_lacks_a_file_resumes_once_it_has_come(spark, tmp_path, capsys):
+    files = deliver(tmp_path / "landing", [LINE], ["a"])
+    late_file = tmp_path / "late.csv"
+    root = str(tmp_path / "warehouse")
+    command = ["load-bronze", root, *files, f"--access={late_file}", "--run-id=nightly"]
+    assert cli.main(command) == cli.ERROR
+    assert "failed at bronze.access_logs" in capsys.readouterr().err
+
+    late_file.write_text("header\na,,,,,,,")
+    assert cli.main(command) == cli.OK
+    warehouse = Warehouse(spark, root)
+    assert warehouse.access_feed.count() == warehouse.snapshot(ORDER_LINES.name).version == 1
+
+
 def test_queries_are_listed_and_unknown_ones_refused(capsys):
     assert cli.main(["list"]) == cli.OK
     assert "kpi_cube" in capsys.readouterr().out

@@ -30,7 +30,7 @@ def test_headline_reads_four_of_the_thirty_sales_columns(spark, sample_dir):
 
 
 def test_parsing_files_needs_no_shuffle(spark, sample_dir):
-    lines = Delivery.from_extracts(spark, sample_dir).lines[ORDERS]
+    lines = Delivery.from_extracts(spark, sample_dir).lines(ORDERS)
     assert shuffles(bronze.accepted_rows(ORDERS, lines)) == 0
 
 

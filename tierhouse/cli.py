@@ -8,7 +8,8 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.catalog import all_queries
 from tierhouse.marts.build import mart_steps
@@ -27,12 +28,19 @@ OK, ERROR, CHECKS_FAILED = 0, 1, 3
 _ROWS_SHOWN = 50
 
 
+def _spark() -> SparkSession:
+    spark = get_session()
+    # At its default level Spark prints a stack trace for every file pattern that it expands.
+    spark.sparkContext.setLogLevel(spark.conf.get("spark.log.level", None) or "ERROR")
+    return spark
+
+
 def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(get_session(), args.warehouse, args.catalog_prefix)
+    return Warehouse(_spark(), args.warehouse, args.catalog_prefix)
 
 
 def _delivery(args: Namespace) -> Delivery:
-    delivery = Delivery.from_files(get_session(), args.orders, args.access, args.dictionary)
+    delivery = Delivery.from_files(_spark(), args.orders, args.access, args.dictionary)
     return replace(delivery, max_rejected=args.max_rejected)
 
 
@@ -74,7 +82,7 @@ def _load_silver(args: Namespace) -> int:
 
 def _import_extracts(args: Namespace) -> int:
     """Fill a warehouse from a folder of Parquet extracts."""
-    source = Sandbox(get_session(), args.data_dir)
+    source = Sandbox(_spark(), args.data_dir)
     return _show_log(refresh.copy_tables(source, _warehouse(args), args.run_id))
 
 
@@ -114,7 +122,7 @@ def _history(args: Namespace) -> int:
 
 def _query(args: Namespace) -> int:
     """Run a named query on a warehouse or a folder of extracts, without changing either."""
-    result = all_queries()[args.name](get_session(), args.data_dir)
+    result = all_queries()[args.name](_spark(), args.data_dir)
     if args.output is None:
         return _show(result)
     result.write.parquet(args.output)
@@ -180,6 +188,6 @@ def main(argv: Sequence[str] | None = None) -> int:
             return args.run(args)
     except StepFailed as failure:
         print(f"{failure}\nResume with --run-id {failure.run_id}", file=sys.stderr)
-    except MissingTable as missing:
-        print(missing, file=sys.stderr)
+    except (MissingTable, AnalysisException) as problem:
+        print(problem, file=sys.stderr)
     return ERROR

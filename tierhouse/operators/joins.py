@@ -27,31 +27,20 @@ def lookup(
 ) -> DataFrame:
     """``fact.join(dimension, on, how)`` for a left, inner, semi or anti join, safe under skew.
 
-    A dimension within the broadcast threshold is broadcast, and any other takes a salted join.
+    A dimension within the broadcast threshold is broadcast. Otherwise both sides are shuffled, and
+    if the fact has hot keys (null included), their rows are dealt to several lanes and only their
+    dimension rows are copied to each lane.
+
     ``keys_from`` is a cheaper table with the same keys as ``fact``, to look for hot keys in.
     """
+    on, fact_types, dimension_types = list(on), dict(fact.dtypes), dict(dimension.dtypes)
+    if any(fact_types[name] != dimension_types[name] for name in on):
+        raise TypeError(f"{on} must have the same types on both sides, so that they hash alike")
     if fits_broadcast(dimension):
-        return fact.join(F.broadcast(dimension), list(on), how)
-    return salted_join(fact, dimension, on, how, keys_from)
-
-
-def salted_join(
-    fact: DataFrame,
-    dimension: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    keys_from: DataFrame | None = None,
-) -> DataFrame:
-    """A shuffle join that deals the rows of the fact's hot keys, null included, to several lanes.
-
-    Only the dimension rows of those keys are copied to each lane.
-    """
-    on = list(on)
+        return fact.join(F.broadcast(dimension), on, how)
     census = take_census(fact if keys_from is None else keys_from, on)
     if not census.crowded:
         return fact.join(dimension, on, how)
-    if fact.select(on).dtypes != dimension.select(on).dtypes:
-        raise TypeError(f"{on} must have the same types on both sides to hash to the same slots")
     lanes = census.lanes()
     # Dealing by input partition also parts exact copies, and a retried task deals the same way.
     dealt = fact.withColumn(_LANE, F.spark_partition_id() % lanes)

@@ -13,6 +13,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ class Census:
     sizes: Sequence[int]
     fair_share: int
 
-    @property
+    @cached_property
     def crowded(self) -> Mapping[int, int]:
         """For each crowded slot, the number of lanes that brings it to half a fair share each."""
         return {

@@ -152,6 +152,8 @@ def _scan_in_ranges(
     inherited = summaries.withColumns(
         {f"_{name}": scan.inherited(F.col(f"_{name}"), ranges) for name, scan in scans.items()}
     )
+    # Without keys there is one row per range. With keys, writing the rows reveals their size.
+    inherited = materialize(inherited) if keys else F.broadcast(inherited)
 
     rows = Window.partitionBy(*cell).orderBy(*order)
     results = {

@@ -11,13 +11,13 @@ from pyspark.sql.types import StructType
 
 from tierhouse.functions.measures import row_count
 from tierhouse.functions.text import masked_email
-from tierhouse.operators.conform import conform, load_time, stack
+from tierhouse.operators.conform import conform, filter_late, load_time, stack
 from tierhouse.operators.keys import surrogate_keys
 from tierhouse.plans.publishing import ACCEPTED, REJECTED, stage_by_verdict, store
 from tierhouse.plans.runs import Counts, Step, Wave
 from tierhouse.schemas import FILE_LINES, REJECTED_LINES, SOURCE_METADATA
 from tierhouse.sources.delimited import parse_lines
-from tierhouse.sources.delivery import Delivery, Source
+from tierhouse.sources.delivery import SOURCES, Delivery, Source
 from tierhouse.sources.warehouse import WHOLE, Snapshot, Warehouse
 
 MASKED_ORDER_LINES = "bronze.masked_order_lines"
@@ -39,12 +39,14 @@ def _judged_lines(source: Source, lines: DataFrame) -> DataFrame:
 
 def accepted_rows(source: Source, lines: DataFrame) -> DataFrame:
     """The rows that loading these lines would give the source's table."""
-    return _judged_lines(source, lines).where("reason IS NULL").select(source.table.columns)
+    accepted = filter_late(_judged_lines(source, lines), F.col("reason").isNull())
+    return accepted.selectExpr(*source.table.columns)
 
 
 def rejected_lines(source: Source, lines: DataFrame) -> DataFrame:
     """The lines that a load would set aside, with their place, reason and original bytes."""
-    return _judged_lines(source, lines).where("reason IS NOT NULL").select(REJECTED_LINES.columns)
+    rejected = filter_late(_judged_lines(source, lines), F.col("reason").isNotNull())
+    return rejected.select(REJECTED_LINES.columns)
 
 
 def stage_lines(warehouse: Warehouse, source: Source, lines: DataFrame) -> tuple[Snapshot, Counts]:
@@ -93,13 +95,13 @@ def bronze_steps(warehouse: Warehouse, delivery: Delivery) -> list[Wave]:
     """The full bronze load: the three sources, and then the registry that counts them."""
 
     def load(source: Source) -> Counts:
-        return load_source(warehouse, source, delivery.lines[source], delivery.max_rejected)
+        return load_source(warehouse, source, delivery.lines(source), delivery.max_rejected)
 
     def register_loaded() -> Counts:
-        loaded = {source: warehouse.read(source.table.name) for source in delivery.lines}
+        loaded = {source: warehouse.read(source.table.name) for source in SOURCES}
         return register(warehouse, delivery.specs, loaded)
 
-    loads = [Step(source.table.name, partial(load, source)) for source in delivery.lines]
+    loads = [Step(source.table.name, partial(load, source)) for source in SOURCES]
     return [loads, [Step(SOURCE_METADATA.name, register_loaded)]]
 
 

@@ -32,7 +32,7 @@ from tierhouse.schemas import (
     STORAGE_MONTH,
 )
 from tierhouse.sources.scratch import materialize, materialize_with, scratch_scope
-from tierhouse.sources.warehouse import WHOLE, Warehouse
+from tierhouse.sources.warehouse import Warehouse
 
 ORDER_LINE = ["order_id", "order_item_id"]
 
@@ -111,7 +111,7 @@ class SalesChanges:
 
     ``winners`` has the latest version of each delivered line, ``rejected`` the lines without a full
     key, and ``replaced`` the keys, day and load time of the stored rows that give way to a winner.
-    ``parts`` names the parts of the fact that gain or lose rows.
+    ``parts`` names the fact's months that gain or lose rows, and any part that mixes months.
     """
 
     winners: DataFrame
@@ -144,11 +144,12 @@ def plan_sales_upsert(
     stored = warehouse.sales.select("sales_id", *ORDER_LINE, "order_date_key", LOAD_TIME)
     resent = lookup(stored, winners.select(ORDER_LINE), ORDER_LINE, "left_semi")
     replaced, losing = materialize_with(resent, months)
+    mixed = [name for name in warehouse.part_names(FACT_SALES.name) if not name.isdigit()]
     return SalesChanges(
         winners=winners,
         rejected=lines.where(~complete).select(FACT_SALES.attributes),
         replaced=replaced,
-        parts=frozenset([*gaining["months"], *losing["months"], WHOLE]),
+        parts=frozenset([*gaining["months"], *losing["months"], *mixed]),
     )
 
 

@@ -24,14 +24,14 @@ from tierhouse.schemas import (
     REJECTED_LINES,
     SOURCE_METADATA,
 )
-from tierhouse.sources.delivery import ACCESS, DICTIONARY, ORDERS, Delivery, Source
+from tierhouse.sources.delivery import ACCESS, DICTIONARY, ORDERS, SOURCES, Delivery, Source
 from tierhouse.sources.sandbox import Sandbox, ScratchWarehouse
 from tierhouse.sources.scratch import scratch_scope
 
 
 def _ingest(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     warehouse = ScratchWarehouse(spark)
-    bronze.load_source(warehouse, source, Delivery.from_extracts(spark, data_dir).lines[source])
+    bronze.load_source(warehouse, source, Delivery.from_extracts(spark, data_dir).lines(source))
     return warehouse.read(source.table.name).selectExpr(*source.table.columns)
 
 
@@ -53,14 +53,14 @@ def ingest_field_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line that a load rejects, with its place and reason."""
     lines = Delivery.from_extracts(spark, data_dir).lines
-    rejected = stack(bronze.rejected_lines(source, lines[source]) for source in lines)
+    rejected = stack(bronze.rejected_lines(source, lines(source)) for source in SOURCES)
     return ScratchWarehouse(spark).replace(REJECTED_LINES.name, rejected).drop("line_bytes")
 
 
 def register_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source registry, with each source's settings, audit stamps and accepted rows."""
     warehouse, delivery = ScratchWarehouse(spark), Delivery.from_extracts(spark, data_dir)
-    loaded = {source: bronze.accepted_rows(source, rows) for source, rows in delivery.lines.items()}
+    loaded = {source: bronze.accepted_rows(source, delivery.lines(source)) for source in SOURCES}
     bronze.register(warehouse, delivery.specs, loaded)
     return warehouse.read(SOURCE_METADATA.name)
 

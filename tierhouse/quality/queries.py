@@ -105,7 +105,7 @@ def _per_feed(orders: DataFrame, access: DataFrame) -> DataFrame:
 def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw column's nulls, blanks, padding, length and variety, and if it is documented."""
     data = Sandbox(spark, data_dir)
-    lines = Delivery.from_extracts(spark, data_dir).lines[DICTIONARY]
+    lines = Delivery.from_extracts(spark, data_dir).lines(DICTIONARY)
     dictionary = bronze.accepted_rows(DICTIONARY, lines)
     return _per_feed(
         profiling.with_documentation(profiling.column_profile(data.order_feed), dictionary),

@@ -50,7 +50,7 @@ class Layout:
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The lines of the files under a folder or pattern, as (file_name, line_no, line_bytes).
+    """The lines of the files under folders or patterns, as (file_name, line_no, line_bytes).
 
     A large file is read by many tasks. A first pass counts the lines of each split, which gives
     every split its first line number without shuffling the lines.

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tierhouse.schemas import (
     ACCESS_LOGS,
@@ -35,6 +36,7 @@ ACCESS = Source("access", Layout.separated(ACCESS_LOGS.fields), ACCESS_LOGS)
 DICTIONARY = Source(
     "dictionary", Layout(FIELD_DICTIONARY.fields, (",",), open_ended=True), FIELD_DICTIONARY
 )
+SOURCES = (ORDERS, ACCESS, DICTIONARY)
 
 # The extract of a data folder that holds each source's files as numbered lines.
 LINE_EXTRACTS = {
@@ -46,12 +48,12 @@ LINE_EXTRACTS = {
 
 @dataclass(frozen=True)
 class Delivery:
-    """The numbered lines of each source, and the specs for the registry.
+    """A reader of each source's numbered lines, and the specs for the registry.
 
     A source with more than ``max_rejected`` malformed lines fails its load; None allows any number.
     """
 
-    lines: Mapping[Source, DataFrame]
+    lines: Callable[[Source], DataFrame]
     specs: DataFrame
     max_rejected: int | None = None
 
@@ -59,19 +61,23 @@ class Delivery:
     def from_files(cls, spark: SparkSession, orders: str, access: str, dictionary: str) -> Delivery:
         """A delivery as it lands. Each location is a file, a folder or a pattern."""
         paths = {ORDERS: orders, ACCESS: access, DICTIONARY: dictionary}
-        lines = {source: read_lines(spark, path) for source, path in paths.items()}
         specs = [_describe(source, path) for source, path in paths.items()]
-        return cls(lines, literal_rows(spark, specs, SOURCE_SPECS.schema.toDDL()))
+        return cls(
+            lambda source: read_lines(spark, paths[source]),
+            literal_rows(spark, specs, SOURCE_SPECS.schema.toDDL()),
+        )
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, data_dir: str) -> Delivery:
         """A delivery that a data folder holds as tables of lines, beside ``source_specs``."""
-        lines = {
-            source: spark.read.schema(FILE_LINES).parquet(extract_path(data_dir, extract))
-            for source, extract in LINE_EXTRACTS.items()
-        }
-        specs = extract_path(data_dir, "source_specs")
-        return cls(lines, spark.read.schema(SOURCE_SPECS.schema).parquet(specs))
+
+        def read(extract: str, schema: StructType) -> DataFrame:
+            return spark.read.schema(schema).parquet(extract_path(data_dir, extract))
+
+        return cls(
+            lambda source: read(LINE_EXTRACTS[source], FILE_LINES),
+            read("source_specs", SOURCE_SPECS.schema),
+        )
 
 
 def _describe(source: Source, path: str) -> dict[str, str]:

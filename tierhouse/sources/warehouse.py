@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -56,15 +55,21 @@ class Snapshot:
         parts = {renamed: self.parts[name]} if name in self.parts else {}
         return Snapshot(schema or self.schema, parts)
 
-    def as_sql(self) -> str:
-        """A query that returns the table's rows, with one scan per write that it still draws on."""
-        siblings = defaultdict(list)
+    def writes(self) -> dict[str, list[str]]:
+        """The folder of each write that the table draws on, with the subfolders that it uses."""
+        used: dict[str, list[str]] = {}
         for path in self.parts.values():
-            parent, _, name = path.rpartition("/")
-            siblings[parent].append(name)
+            folder, *subfolder = path.split(f"/{_PART}=")
+            used.setdefault(folder, []).extend(subfolder)
+        return used
+
+    def as_sql(self) -> str:
+        """A query that returns the table's rows."""
         columns = ", ".join(f"`{name}`" for name in self.schema.names)
-        patterns = (f"{parent}/{{{','.join(names)}}}" for parent, names in siblings.items())
-        selects = [f"SELECT {columns} FROM parquet.`{pattern}`" for pattern in patterns]
+        selects = []
+        for folder, parts in self.writes().items():
+            chosen = f" WHERE string({_PART}) IN ({', '.join(map(repr, parts))})"
+            selects.append(f"SELECT {columns} FROM parquet.`{folder}`{chosen if parts else ''}")
         return " UNION ALL ".join(selects) or self._select_nothing()
 
     def _select_nothing(self) -> str:
@@ -180,8 +185,8 @@ class Warehouse:
                 "version": version,
             }
             self.folder.create(f"{_relative(name)}/_published/{version:010d}.json", pointer)
-        if self.spark.catalog.tableExists(self.sql_name(name)):
-            self.expose(name)
+            if self.spark.catalog.tableExists(self.sql_name(name)):
+                self.expose(name)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as written."""
@@ -191,7 +196,7 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows as a new part, all of them or none, and return them as written."""
-        staged = self.stage(name, rows).part(WHOLE, renamed=uuid.uuid4().hex)
+        staged = self.stage(name, rows).part(WHOLE, renamed=f"appended@{uuid.uuid4().hex}")
         self.publish(name, staged, replacing=())
         return staged.read(self.spark)
 
@@ -215,8 +220,7 @@ class Warehouse:
         still be reading one and a running load may be about to publish one.
         """
         snapshots = filter(None, map(self.snapshot, self.table_names()))
-        parts = (path for snapshot in snapshots for path in snapshot.parts.values())
-        used = {path.partition(f"/{_PART}=")[0] for path in parts}
+        used = {folder for snapshot in snapshots for folder in snapshot.writes()}
         return [path for path in self.folder.paths("*/*/data-*") if path not in used]
 
     def sql_name(self, name: str) -> str:
