@@ -136,6 +136,13 @@ def test_clustered_keys_follow_the_cluster_whatever_the_layout(spark, skewed):
         assert_rows(surrogate_keys(rows.coalesce(2), "n", cluster_by="month"), numbered)
 
 
+def test_rows_that_share_the_hashed_columns_are_still_numbered_alike(spark, skewed):
+    numbered = surrogate_keys(skewed, "n", hash_of=["key"]).collect()
+    assert sorted(row.n for row in numbered) == list(range(1, ROWS + 1))
+    with settings(spark, AS_IF_HUGE | NO_COALESCING):
+        assert_rows(surrogate_keys(skewed, "n", hash_of=["key"]), numbered)
+
+
 def test_counted_copies_each_get_a_key_and_fan_out_over_tasks(spark):
     rows = [{"name": "hot", "times": 400_000}, {"name": "rare", "times": 2}]
     numbered = surrogate_keys(literal_rows(spark, rows, "name string, times long"), "n", 1, "times")

@@ -9,14 +9,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.operators.skew import Census, take_census
 from tierhouse.operators.windows import RunningSum, ordered_scan
 from tierhouse.session import shuffle_partitions
+from tierhouse.sources.scratch import materialize
 
 _COPIES = "_copies"
+_HASH = "_hash"
 _LAST = "_last_key"
 _SLOT = "_slot"
 _TASK = "_task"
@@ -38,7 +40,7 @@ def surrogate_keys(
 
     Args:
         copies: a column of positive counts. A row is repeated that often, with a key per repeat.
-        hash_of: columns that stand for the whole row, so that the counting pass needs no others.
+        hash_of: a few columns that mostly tell rows apart, so that counting reads no others.
         cluster_by: a non-null column with few values, such as a month. Rows are numbered by it
             first and leave each task sorted by it, ready to be written to its folders.
     """
@@ -46,13 +48,11 @@ def surrogate_keys(
     hashed = hash_of or columns
     census = take_census(df, hashed, weight=copies, section=cluster_by)
     before_slot = census.per_slot(list(accumulate(census.sizes, initial=start - 1)))
-
-    def in_slots(rows: DataFrame, *outer: str) -> tuple[DataFrame, WindowSpec]:
-        window = Window.partitionBy(*outer, _SLOT).orderBy(F.xxhash64(*hashed), *columns)
-        return rows.withColumn(_SLOT, census.slot), window.rowsBetween(Window.unboundedPreceding, 0)
-
     ordinary, crowded = census.split(df) if census.crowded else (df, None)
-    rows, window = in_slots(_deal_in_runs(ordinary, census), *filter(None, [cluster_by]), _TASK)
+
+    rows = _deal_in_runs(ordinary, census).withColumn(_SLOT, census.slot)
+    window = Window.partitionBy(*filter(None, [cluster_by]), _TASK, _SLOT)
+    window = window.orderBy(F.xxhash64(*hashed), *columns).rowsBetween(Window.unboundedPreceding, 0)
     if copies:
         counted = rows.withColumn(_LAST, before_slot + F.sum(copies).over(window))
         numbered = _repeat(counted.withColumnRenamed(copies, _COPIES), name, spread=False)
@@ -62,16 +62,18 @@ def surrogate_keys(
     if crowded is None:
         return numbered
 
-    # Only exact copies crowd a slot. They travel as one counted row and fan out afterwards.
-    rows, window = in_slots(crowded.groupBy(columns).agg(F.sum(copies or F.lit(1)).alias(_COPIES)))
-    counted = rows.withColumn(_LAST, before_slot + F.sum(_COPIES).over(window))
-    return numbered.union(_repeat(counted, name, spread=True).select(name, *columns))
+    # Crowded slots get the same keys by another road: copies travel as one row and fan out later.
+    counted = materialize(crowded.groupBy(columns).agg(F.sum(copies or F.lit(1)).alias(_COPIES)))
+    placed = counted.withColumns({_SLOT: census.slot, _HASH: F.xxhash64(*hashed)})
+    ranked = ordered_scan(placed, [_SLOT], [_HASH, *columns], **{_LAST: RunningSum(_COPIES)})
+    repeated = _repeat(ranked.withColumn(_LAST, before_slot + F.col(_LAST)), name, spread=True)
+    return numbered.union(repeated.select(name, *columns))
 
 
 def ordered_keys(df: DataFrame, name: str, order: Sequence[str], start: int = 1) -> DataFrame:
     """Number the rows from ``start`` by ``order``, then by the other columns, nulls first.
 
-    This costs a range shuffle more than :func:`surrogate_keys`; use it where key order matters.
+    This takes more shuffles than :func:`surrogate_keys`; use it where key order matters.
     """
     counted = df.groupBy(df.columns).agg(F.count(F.lit(1)).alias(_COPIES))
     full_order = [*order, *(column for column in df.columns if column not in order)]

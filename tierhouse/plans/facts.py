@@ -23,7 +23,10 @@ from tierhouse.schemas import FACT_ACCESS_LOG, FACT_SALES, STORAGE_MONTH, Table
 
 SharedNames = Literal["all", "smallest", "error"]
 
-_IDENTITY = ("content", "product_key")
+# What should tell two order lines apart, and what usually tells two page events apart.
+ORDER_LINE = ["order_id", "order_item_id"]
+VISIT = ["event_timestamp", "ip"]
+
 _DERIVED_SALES_COLUMNS = ("product_key", "order_date_key", "shipping_date_key")
 
 # Fact column -> the feed column that it is read from.
@@ -63,7 +66,11 @@ def with_product_key(feed: DataFrame, name_column: str, keys: DataFrame) -> Data
 
 def typed_order_lines(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Order lines under the fact's types, with ``ordered_at``, ``shipped_at`` and ``keep``."""
-    typed = orders.select(
+    # Fused with a join, all these readers make one method that the JVM is slow to optimize. A
+    # lambda has Spark generate small methods instead, which measures a quarter faster. Queries that
+    # need only a few columns prune it away.
+    zipcode = F.expr("transform(array(order_zipcode), text -> text)[0]")
+    typed = orders.withColumn("order_zipcode", zipcode).select(
         *keep,
         *typed_columns(FACT_SALES, SALES_SOURCES),
         as_time("order_date").alias("ordered_at"),
@@ -84,29 +91,23 @@ def fact_sales(
     orders: DataFrame, products: DataFrame, shared_names: SharedNames = "all", start: int = 1
 ) -> DataFrame:
     """The sales fact, numbered from ``start`` and clustered by its order's ``storage_month``."""
-    raw = orders.select(*SALES_SOURCES.values(), "order_date", "shipping_date", "product_name")
-    linked = with_product_key(_hashed(raw), "product_name", product_keys(products, shared_names))
-    return _number(typed_order_lines(linked, _IDENTITY), FACT_SALES, "order_date_key", start)
+    linked = with_product_key(orders, "product_name", product_keys(products, shared_names))
+    typed = typed_order_lines(linked, keep=["product_key"])
+    return _number(typed, FACT_SALES, "order_date_key", ORDER_LINE, start)
 
 
 def fact_access_log(
     access: DataFrame, products: DataFrame, shared_names: SharedNames = "all", start: int = 1
 ) -> DataFrame:
     """The page-event fact, numbered from ``start`` and clustered by ``storage_month``."""
-    raw = access.select(*VIEW_SOURCES.values(), "product")
-    linked = with_product_key(_hashed(raw), "product", product_keys(products, shared_names))
-    return _number(typed_page_events(linked, _IDENTITY), FACT_ACCESS_LOG, "date_key", start)
-
-
-def _hashed(raw: DataFrame) -> DataFrame:
-    """Hash rows while they are text, so that counting them for their keys parses only a date."""
-    return raw.withColumn("content", F.expr("xxhash64(*)"))
+    linked = with_product_key(access, "product", product_keys(products, shared_names))
+    typed = typed_page_events(linked, keep=["product_key"])
+    return _number(typed, FACT_ACCESS_LOG, "date_key", VISIT, start)
 
 
-def _number(typed: DataFrame, fact: Table, day: str, start: int) -> DataFrame:
-    rows = typed.select(*fact.attributes, "content", storage_month(day).alias(STORAGE_MONTH))
-    numbered = surrogate_keys(rows, fact.key, start, hash_of=_IDENTITY, cluster_by=STORAGE_MONTH)
-    return numbered.drop("content")
+def _number(typed: DataFrame, fact: Table, day: str, hash_of: list[str], start: int) -> DataFrame:
+    rows = typed.select(*fact.attributes, storage_month(day).alias(STORAGE_MONTH))
+    return surrogate_keys(rows, fact.key, start, hash_of=hash_of, cluster_by=STORAGE_MONTH)
 
 
 def _key_of(timestamp: str) -> Column:

@@ -21,6 +21,7 @@ from tierhouse.operators.keys import largest_key, surrogate_keys
 from tierhouse.operators.survivorship import last_per_key
 from tierhouse.operators.windows import RunningSum, ordered_scan
 from tierhouse.plans import dimensions, facts
+from tierhouse.plans.facts import ORDER_LINE, VISIT
 from tierhouse.plans.publishing import Stored, quarantine_of, store
 from tierhouse.plans.runs import Counts
 from tierhouse.schemas import (
@@ -34,8 +35,6 @@ from tierhouse.schemas import (
 from tierhouse.sources.scratch import materialize, materialize_with, scratch_scope
 from tierhouse.sources.warehouse import Warehouse
 
-ORDER_LINE = ["order_id", "order_item_id"]
-
 # Of several versions of one product or order line, the greatest in this order wins.
 _PRODUCT_PRECEDENCE = ("product_price", "product_card_id", "product_name", "category_name")
 _LINE_PRECEDENCE = (
@@ -214,7 +213,9 @@ def append_views(warehouse: Warehouse, access: DataFrame) -> Counts:
     )
 
     start = largest_key(stored, "log_id") + 1
-    numbered = surrogate_keys(new_events, "log_id", start, "copies", cluster_by=STORAGE_MONTH)
+    numbered = surrogate_keys(
+        new_events, "log_id", start, copies="copies", hash_of=VISIT, cluster_by=STORAGE_MONTH
+    )
     appended = warehouse.append(FACT_ACCESS_LOG.name, conform(numbered, FACT_ACCESS_LOG))
     return Counts(appended.count())
 

@@ -82,8 +82,8 @@ def decode_line(name: str) -> Column:
     """A binary column as Windows-1252 text, without one trailing carriage return."""
     body = f"if(endswith({name}, X'0D'), substr({name}, 1, length({name}) - 1), {name})"
     text = F.expr(f"decode({body}, 'ISO-8859-1')")
-    # Translating is slow and few lines need it.
-    needed = text.rlike(r"[\x80-\x9f]")
+    # Translating is slow and few lines need it. In UTF-8, all characters that do start with 0xC2.
+    needed = F.contains(text.cast("binary"), F.lit(b"\xc2"))
     return F.when(needed, F.translate(text, _AS_LATIN_1, _AS_1252)).otherwise(text)
 
 
