@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_HUGE, assert_rows, plan_of, settings
-from tierhouse.operators.joins import lookup, unknown_members
+from tierhouse.operators.joins import lookup, prefilter, unknown_members
 from tierhouse.operators.keys import ordered_keys, surrogate_keys
 from tierhouse.operators.rollups import cube_levels, rollup_levels, subtotals
 from tierhouse.operators.sessions import with_sessions
@@ -71,6 +71,18 @@ def test_small_dimension_is_broadcast(spark, skewed):
     assert "BroadcastHashJoin" in plan_of(lookup(skewed, spark.range(5).toDF("key"), ["key"]))
 
 
+def test_keys_of_different_types_are_refused(spark, skewed):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(skewed, spark.range(5).selectExpr("int(id) AS key"), ["key"])
+
+
+def test_prefilter_keeps_all_rows_that_can_match_and_never_shuffles(spark, skewed):
+    other, hundreds = spark.range(250, 320), F.expr("id DIV 100")
+    assert_rows(prefilter(skewed, other, hundreds).select("id"), zip(range(200, 400)))
+    with settings(spark, AS_IF_HUGE):
+        assert prefilter(skewed, other, hundreds) is skewed
+
+
 def test_a_null_among_the_known_leaves_no_unknown_member_unless_ignored(spark):
     def names(*values):
         return literal_rows(spark, ({"name": value} for value in values), "name string")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.skew import take_census
+from tierhouse.sources.scratch import materialize
 
+_COARSE = "_coarse_key"
 _LANE = "_lane"
 
 
@@ -48,6 +50,20 @@ def lookup(
     return dealt.join(copied, [*on, _LANE], how).drop(_LANE)
 
 
+def prefilter(df: DataFrame, other: DataFrame, coarse_key: Column) -> DataFrame:
+    """Spare a later join the rows of ``df`` whose coarse key, such as a day, ``other`` lacks.
+
+    This never shuffles ``df``: if there are too many such keys to broadcast, all rows stay.
+    """
+    present = other.select(coarse_key.alias(_COARSE)).distinct()
+    if not fits_broadcast(present):
+        present = materialize(present)
+    if not fits_broadcast(present):
+        return df
+    keyed = df.withColumn(_COARSE, coarse_key)
+    return keyed.join(F.broadcast(present), _COARSE, "left_semi").drop(_COARSE)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -66,11 +66,7 @@ def with_product_key(feed: DataFrame, name_column: str, keys: DataFrame) -> Data
 
 def typed_order_lines(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Order lines under the fact's types, with ``ordered_at``, ``shipped_at`` and ``keep``."""
-    # Fused with a join, all these readers make one method that the JVM is slow to optimize. A
-    # lambda has Spark generate small methods instead, which measures a quarter faster. Queries that
-    # need only a few columns prune it away.
-    zipcode = F.expr("transform(array(order_zipcode), text -> text)[0]")
-    typed = orders.withColumn("order_zipcode", zipcode).select(
+    typed = orders.select(
         *keep,
         *typed_columns(FACT_SALES, SALES_SOURCES),
         as_time("order_date").alias("ordered_at"),
@@ -87,22 +83,36 @@ def typed_page_events(access: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return typed.withColumn("date_key", _key_of("event_timestamp"))
 
 
+def linked_order_lines(
+    orders: DataFrame, products: DataFrame, shared_names: SharedNames = "all"
+) -> DataFrame:
+    """:func:`typed_order_lines` with their ``product_key``."""
+    typed = typed_order_lines(orders, keep=["product_name"])
+    return with_product_key(typed, "product_name", product_keys(products, shared_names))
+
+
+def linked_page_events(
+    access: DataFrame, products: DataFrame, shared_names: SharedNames = "all"
+) -> DataFrame:
+    """:func:`typed_page_events` with their ``product_key``."""
+    typed = typed_page_events(access, keep=["product"])
+    return with_product_key(typed, "product", product_keys(products, shared_names))
+
+
 def fact_sales(
     orders: DataFrame, products: DataFrame, shared_names: SharedNames = "all", start: int = 1
 ) -> DataFrame:
     """The sales fact, numbered from ``start`` and clustered by its order's ``storage_month``."""
-    linked = with_product_key(orders, "product_name", product_keys(products, shared_names))
-    typed = typed_order_lines(linked, keep=["product_key"])
-    return _number(typed, FACT_SALES, "order_date_key", ORDER_LINE, start)
+    lines = linked_order_lines(orders, products, shared_names)
+    return _number(lines, FACT_SALES, "order_date_key", ORDER_LINE, start)
 
 
 def fact_access_log(
     access: DataFrame, products: DataFrame, shared_names: SharedNames = "all", start: int = 1
 ) -> DataFrame:
     """The page-event fact, numbered from ``start`` and clustered by ``storage_month``."""
-    linked = with_product_key(access, "product", product_keys(products, shared_names))
-    typed = typed_page_events(linked, keep=["product_key"])
-    return _number(typed, FACT_ACCESS_LOG, "date_key", VISIT, start)
+    events = linked_page_events(access, products, shared_names)
+    return _number(events, FACT_ACCESS_LOG, "date_key", VISIT, start)
 
 
 def _number(typed: DataFrame, fact: Table, day: str, hash_of: list[str], start: int) -> DataFrame:

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import storage_month
 from tierhouse.functions.measures import row_count
+from tierhouse.functions.parsing import as_id
 from tierhouse.functions.text import folded
-from tierhouse.operators.conform import conform, stack
-from tierhouse.operators.joins import lookup
+from tierhouse.operators.conform import conform, drop_unreadable, stack
+from tierhouse.operators.joins import lookup, prefilter
 from tierhouse.operators.keys import largest_key, surrogate_keys
 from tierhouse.operators.survivorship import last_per_key
 from tierhouse.operators.windows import RunningSum, ordered_scan
 from tierhouse.plans import dimensions, facts
+from tierhouse.plans.bronze import without_personal_data
 from tierhouse.plans.facts import ORDER_LINE, VISIT
 from tierhouse.plans.publishing import Stored, quarantine_of, store
 from tierhouse.plans.runs import Counts
@@ -35,6 +37,9 @@ from tierhouse.schemas import (
 from tierhouse.sources.scratch import materialize, materialize_with, scratch_scope
 from tierhouse.sources.warehouse import Warehouse
 
+# Order ids grow over time, so a delivery falls into few blocks of consecutive ids.
+_ORDER_BLOCK_BITS = 10
+
 # Of several versions of one product or order line, the greatest in this order wins.
 _PRODUCT_PRECEDENCE = ("product_price", "product_card_id", "product_name", "category_name")
 _LINE_PRECEDENCE = (
@@ -108,9 +113,12 @@ def merge_products(warehouse: Warehouse, orders: DataFrame, access: DataFrame) -
 class SalesChanges:
     """What an order feed does to the sales fact.
 
-    ``winners`` has the latest version of each delivered line, ``rejected`` the lines without a full
-    key, and ``replaced`` the keys, day and load time of the stored rows that give way to a winner.
-    ``parts`` names the fact's months that gain or lose rows, and any part that mixes months.
+    Attributes:
+        winners: the latest version of each delivered line. One that replaces stored rows has the
+            smallest ``sales_id`` among them, and that row's load time.
+        rejected: the raw lines without a full key.
+        replaced: the keys, day and load time of the stored rows that give way.
+        parts: the fact's months that gain or lose rows, and any part that mixes months.
     """
 
     winners: DataFrame
@@ -131,22 +139,26 @@ def plan_sales_upsert(
 
     A caller that only needs some of the winners' ``columns`` spares parsing the others.
     """
-    keys = facts.product_keys(warehouse.products, "smallest")
-    linked = facts.with_product_key(orders, "product_name", keys)
-    lines = facts.typed_order_lines(linked, keep=["product_key"])
-    complete = F.expr("order_id IS NOT NULL AND order_item_id IS NOT NULL")
+    ids = [as_id(name).alias(name) for name in ORDER_LINE]
+    sent = materialize(drop_unreadable(orders.select(ids), *ORDER_LINE).distinct())
+    stored = warehouse.sales.select("sales_id", *ORDER_LINE, "order_date_key", LOAD_TIME)
+    nearby = prefilter(stored, sent, F.shiftright("order_id", _ORDER_BLOCK_BITS))
+    months = F.collect_set(storage_month("order_date_key").cast("string")).alias("months")
+    replaced, losing = materialize_with(lookup(nearby, sent, ORDER_LINE, "left_semi"), months)
+    inherited = replaced.groupBy(ORDER_LINE).agg(
+        F.min("sales_id").alias("sales_id"), F.min_by(LOAD_TIME, "sales_id").alias(LOAD_TIME)
+    )
+
+    complete = as_id("order_id").isNotNull() & as_id("order_item_id").isNotNull()
+    lines = facts.linked_order_lines(orders.where(complete), warehouse.products, "smallest")
     needed = dict.fromkeys([*ORDER_LINE, *_LINE_PRECEDENCE, *(columns or FACT_SALES.attributes)])
-    latest = last_per_key(lines.where(complete).select(*needed), ORDER_LINE)
+    latest = last_per_key(lines.select(*needed), ORDER_LINE)
+    winners, gaining = materialize_with(latest.join(inherited, ORDER_LINE, "left"), months)
 
-    months = F.collect_set(storage_month("order_date_key").cast("string")).alias("months")
-    winners, gaining = materialize_with(latest, months)
-    stored = warehouse.sales.select("sales_id", *ORDER_LINE, "order_date_key", LOAD_TIME)
-    resent = lookup(stored, winners.select(ORDER_LINE), ORDER_LINE, "left_semi")
-    replaced, losing = materialize_with(resent, months)
     mixed = [name for name in warehouse.part_names(FACT_SALES.name) if not name.isdigit()]
     return SalesChanges(
         winners=winners,
-        rejected=lines.where(~complete).select(FACT_SALES.attributes),
+        rejected=without_personal_data(orders.where(~complete)),
         replaced=replaced,
         parts=frozenset([*gaining["months"], *losing["months"], *mixed]),
     )
@@ -155,16 +167,11 @@ def plan_sales_upsert(
 def upsert_sales(warehouse: Warehouse, changes: SalesChanges) -> Stored:
     """Rewrite the months that planned changes affect; a fact not yet stored by month, whole.
 
-    A replacing line takes over the smallest id of the rows that it replaces. The returned rows are
-    the whole fact, with an ``action``: inserted, replaced or kept.
+    The returned rows are the whole fact, with an ``action``: inserted, replaced or kept.
     """
-    inherited = changes.replaced.groupBy(ORDER_LINE).agg(
-        F.min("sales_id").alias("sales_id"), F.min_by(LOAD_TIME, "sales_id").alias(LOAD_TIME)
-    )
-    delivered = changes.winners.join(inherited, ORDER_LINE, "left")
     month = storage_month("order_date_key")
     inserted = surrogate_keys(
-        delivered.where("sales_id IS NULL").drop("sales_id").withColumn(STORAGE_MONTH, month),
+        changes.winners.where("sales_id IS NULL").drop("sales_id").withColumn(STORAGE_MONTH, month),
         "sales_id",
         start=largest_key(warehouse.sales, "sales_id") + 1,
         hash_of=ORDER_LINE,
@@ -172,7 +179,7 @@ def upsert_sales(warehouse: Warehouse, changes: SalesChanges) -> Stored:
     )
     rewritten = _with_actions(
         kept=changes.kept(warehouse),
-        replaced=delivered.where("sales_id IS NOT NULL"),
+        replaced=changes.winners.where("sales_id IS NOT NULL"),
         inserted=inserted,
     ).withColumn(STORAGE_MONTH, month)
     other_parts = set(warehouse.part_names(FACT_SALES.name)) - changes.parts
@@ -192,26 +199,11 @@ def append_views(warehouse: Warehouse, access: DataFrame) -> Counts:
     Events have no id, and the same (time, ip, url) can truly happen twice. So an event delivered
     f times and stored s times is appended f - s times.
     """
-    keys = facts.product_keys(warehouse.products, "smallest")
-    linked = facts.with_product_key(access, "product", keys)
-    delivered = materialize(facts.typed_page_events(linked, keep=["product_key"]))
     stored = warehouse.views
-
-    event = F.expr("struct(event_timestamp, trim(ip) AS ip, trim(url) AS url)").alias("event")
-    held = materialize(_on_days_of(stored, delivered).groupBy(event).agg(row_count("held")))
-    compared = lookup(delivered.select("*", event), held, ["event"])
-
-    # Of an event's delivered copies, taken in a fixed order, the first ones count as held already.
-    contested = compared.where("held > 0").groupBy(compared.columns).agg(row_count("copies"))
-    counted = ordered_scan(
-        materialize(contested), ["event"], ["product_key", "event_hour"], upto=RunningSum("copies")
-    )
-    surplus = counted.withColumn("copies", F.expr("least(copies, upto - held)")).where("copies > 0")
-    unseen = compared.where("held IS NULL").withColumn("copies", F.lit(1))
-    new_events = stack([unseen, surplus]).select(
+    delivered = materialize(facts.linked_page_events(access, warehouse.products, "smallest"))
+    new_events = _not_yet_stored(delivered, stored).select(
         *delivered.columns, "copies", storage_month("date_key").alias(STORAGE_MONTH)
     )
-
     start = largest_key(stored, "log_id") + 1
     numbered = surrogate_keys(
         new_events, "log_id", start, copies="copies", hash_of=VISIT, cluster_by=STORAGE_MONTH
@@ -220,11 +212,28 @@ def append_views(warehouse: Warehouse, access: DataFrame) -> Counts:
     return Counts(appended.count())
 
 
-def _on_days_of(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The stored events that a delivery can overlap; the rest of the fact is never shuffled."""
+def _not_yet_stored(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Delivered events with how many ``copies`` are new. Only days on both sides are compared."""
     day = F.expr("coalesce(date(event_timestamp), DATE'0001-01-01')").alias("day")
-    days = materialize(delivered.select(day).distinct())
-    return lookup(stored.select("*", day), days, ["day"], "left_semi")
+    event = F.expr("struct(event_timestamp, trim(ip) AS ip, trim(url) AS url)").alias("event")
+    held = materialize(prefilter(stored, delivered, day).groupBy(day, event).agg(row_count("held")))
+    shared_days = materialize(held.selectExpr("day", "true AS shared").distinct())
+    marked = lookup(delivered.select("*", day), shared_days, ["day"])
+
+    # Of an event's delivered copies, taken in a fixed order, the first ones count as held already.
+    contested = materialize(
+        marked.where("shared")
+        .groupBy(event, *delivered.columns)
+        .agg(row_count("copies"))
+        .join(held, "event", "left")
+    )
+    order = ["product_key", "event_hour"]
+    surplus = (
+        ordered_scan(contested, ["event"], order, upto=RunningSum("copies"))
+        .withColumn("copies", F.expr("least(copies, upto - coalesce(held, 0))"))
+        .where("copies > 0")
+    )
+    return stack([surplus, marked.where("shared IS NULL").withColumn("copies", F.lit(1))])
 
 
 def _with_actions(**rows: DataFrame) -> DataFrame:

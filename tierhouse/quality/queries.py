@@ -127,9 +127,8 @@ def reconcile_bronze_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Sandbox(spark, data_dir)
     orders, access = data.order_feed, data.access_feed
     products = dimensions.dim_product(orders, access)
-    keys = facts.product_keys(products)
-    sales = facts.typed_order_lines(facts.with_product_key(orders, "product_name", keys))
-    views = facts.with_product_key(access, "product", keys)
+    sales = facts.linked_order_lines(orders, products)
+    views = facts.linked_page_events(access, products)
     return reconciliation.reconcile(orders, access, products, sales, views)
 
 
