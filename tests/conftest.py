@@ -47,7 +47,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_dir():
-    """A data folder with enough rows to judge models and estimates."""
+    """A data folder with enough rows to evaluate models and estimates."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -63,12 +63,25 @@ def test_replacing_parts_leaves_the_others_unwritten_and_drops_emptied_ones(spar
     assert warehouse.unreferenced_folders() == []
 
 
+def test_compacting_merges_appended_parts_only_and_keeps_rows_and_notes(spark, warehouse):
+    warehouse.replace_parts(NUMBERS, spark.range(1), F.col("id"), None, notes={"last_batch": 4})
+    for number in (1, 2, 2):
+        warehouse.append(NUMBERS, spark.range(number, number + 1))
+    warehouse.compact(NUMBERS)
+    assert warehouse.part_names(NUMBERS) == ["0", "appended@compacted"]
+    assert warehouse.snapshot(NUMBERS).notes == {"last_batch": 4}
+    assert_rows(warehouse.read(NUMBERS), [(0,), (1,), (2,), (2,)])
+
+
 def test_sql_users_see_each_publication(spark, warehouse):
     warehouse.replace(NUMBERS, spark.range(1))
     warehouse.create_layers()
     warehouse.expose(NUMBERS)
     warehouse.append(NUMBERS, spark.range(5, 6))
     assert_rows(spark.table(warehouse.sql_name(NUMBERS)), [(0,), (5,)])
+    warehouse.replace_parts(NUMBERS, spark.range(3), F.col("id") % 2, replacing=None)
+    warehouse.replace_parts(NUMBERS, spark.range(7, 8), F.col("id") % 2, replacing=["1"])
+    assert_rows(spark.table(warehouse.sql_name(NUMBERS)), [(0,), (2,), (7,)])
     warehouse.replace_parts(NUMBERS, spark.range(0), F.col("id"), replacing=None)
     assert_rows(spark.table(warehouse.sql_name(NUMBERS)), [])
 

@@ -1 +1 @@
-"""Predictive jobs. Each trains on the past, is judged on a later period and stores its report."""
+"""Predictive jobs. Each trains on the past, is tested on a later period and stores its report."""

@@ -7,7 +7,8 @@ small pointer file. A failure at any earlier point leaves the previous table as
     <root>/silver/fact_sales/_published/0000000002.json
 
 A pointer names one folder per *part* of the table, so an append or the refresh of a single month
-writes only the new rows. Each table must have one writing job at a time.
+writes only the new rows. Appended parts are named ``<label>@<anything>``. Each table must have one
+writing job at a time.
 """
 
 from __future__ import annotations
@@ -213,6 +214,15 @@ class Warehouse:
         balanced = rows.withColumn(_PART, part).hint("rebalance", _PART).drop(_PART)
         self.publish(name, self.stage(name, balanced, part), replacing, notes)
 
+    def compact(self, name: str) -> None:
+        """Merge the small parts that appends and streams leave, one per label. Notes are kept."""
+        added = [part for part in self.part_names(name) if "@" in part]
+        for label in {part.partition("@")[0] for part in added}:
+            parts = [part for part in added if part.startswith(f"{label}@")]
+            if len(parts) > 1:
+                merged = self.stage(name, self.read(name, parts).hint("rebalance"))
+                self.publish(name, merged.part(WHOLE, f"{label}@compacted"), replacing=parts)
+
     def unreferenced_folders(self) -> list[str]:
         """Data folders that no current table uses: old versions, refused and failed writes.
 
