@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Mapping
 from itertools import combinations, groupby
+from os.path import commonprefix
 
 Corpus = Mapping[int, str | None]
 
@@ -90,3 +91,39 @@ def mixing_targets(sizes: Mapping[str | None, int], cycle=(5, 2, 1)) -> dict[str
         for source in full:
             targets[source] = 3.0 * sizes[source]
             del weights[source]
+
+
+def personal_data(text: str | None) -> list[tuple[str, int, int]]:
+    """Kind, start and end of each valid match, by kind and then by start."""
+
+    def digits(value: str) -> list[int]:
+        return [int(each) for each in value if each.isdigit()]
+
+    def is_card(value: str) -> bool:
+        terms = (digit * (1 + place % 2) for place, digit in enumerate(digits(value)[::-1]))
+        return 13 <= len(digits(value)) <= 19 and sum(sum(divmod(n, 10)) for n in terms) % 10 == 0
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
+        "card": (r"[0-9]([\x20-]?[0-9])+", is_card),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
+    }
+    return [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in rules.items()
+        for match in re.finditer(pattern, text or "")
+        if is_valid(match[0])
+    ]
+
+
+def edit_distance(one: str, other: str) -> int:
+    for _ in ("start", "end"):
+        shared = len(commonprefix([one, other]))
+        one, other = one[shared:][::-1], other[shared:][::-1]
+    row = list(range(len(other) + 1))
+    for place, letter in enumerate(one, start=1):
+        above, row = row, [place]
+        for column, theirs in enumerate(other):
+            row.append(min(above[column] + (letter != theirs), above[column + 1] + 1, row[-1] + 1))
+    return row[-1]

@@ -52,6 +52,10 @@ class LanguageModel:
         classify = F.arrow_udf(lambda texts: self._classify(texts), "lang string, score double")
         return classify(F.when(text.rlike(_LETTER), text))
 
+    def accepts(self, text: Column, min_score: float) -> Column:
+        """Whether a text scores above ``min_score``; with nothing learned, if it has a letter."""
+        return self.predict(text)["score"] > min_score if self.languages else text.rlike(_LETTER)
+
     def _classify(self, column: pa.Array) -> pa.Array:
         best, scores = np.full(len(column), -1), np.zeros(len(column))
         for rows in text_slices(column) if self.languages else ():

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.llm import mixing
+from tierhouse.llm.contamination import Benchmark
 from tierhouse.llm.documents import ascii_lower
 from tierhouse.llm.exact import find_copies
 from tierhouse.llm.language import train_language_model
+from tierhouse.llm.lines import remove_repeated_lines
+from tierhouse.llm.main_text import train_block_labeller
 from tierhouse.llm.minhash import find_near_copies
 from tierhouse.llm.passages import remove_repeated_passages
+from tierhouse.llm.personal_data import KINDS, PATTERNS, find_personal_data
 from tierhouse.llm.suffixes import remove_repeated_bytes
 
 # The weights of the sources in code point order, repeating.
@@ -22,6 +28,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> Benchmark:
+    """The folder's test items. Each is one text, whose last sentence is taken as its answer."""
+    cut = F.length(F.regexp_extract("text", r"(?s)^.*[.?!:]\s+(?=\S)", 0))
+    question, answer = F.left("text", cut), F.substr("text", cut + 1)
+    items = read_table(spark, data_dir, "benchmark")
+    return Benchmark(items.select("item_id", question.alias("question"), answer.alias("answer")))
+
+
 def is_held_out() -> Column:
     """Whether a document is in the fifth that the language model never learns from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
@@ -39,11 +53,33 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document whether it holds benchmark items, how many, and the one it holds most of."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = read_benchmark(spark, data_dir).leaks(docs)
+    worst = F.min_by(F.struct(*leaks.columns[1:]), F.struct(-F.col("overlap"), "item_id"))
+    leaks = leaks.groupBy("doc_id").agg(
+        F.size(F.collect_set("item_id")).cast("long").alias("n_items"), worst.alias("worst")
+    )
+    judged = docs.select("doc_id").dropna().distinct().join(leaks, "doc_id", "left")
+    return judged.fillna({"n_items": 0}).selectExpr(
+        "doc_id", "n_items > 0 AS contaminated", "n_items", "worst.*"
+    )
+
+
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked by three quarters of their 5-word shingles."""
     return find_near_copies(read_table(spark, data_dir, "documents"))
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as one line of text."""
+    pages = read_table(spark, data_dir, "pages")
+    text = F.array_join(train_block_labeller(pages).main_blocks(F.col("html")), " ")
+    extracted = pages.select("page_id", "url", text.alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to strings of 100 bytes that occur earlier, and what remains."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
@@ -65,6 +101,32 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "first_position")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data, counted by kind, and its spans with the revealing terms."""
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"] == kind)
+
+    def listed(kinds: Iterable[str]) -> Column:
+        spans = F.concat(*map(of_kind, kinds))
+        labels = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(labels, ",")
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(PATTERNS), 256).alias("base_sha256"),
+        listed(KINDS).alias("spans"),
+    )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that equal or resemble an earlier one."""
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    n_removed = F.size("removed").cast("long").alias("n_removed")
+    return cleaned.select("doc_id", "n_lines", n_removed, "text")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to runs of 20 words that occur earlier, and what remains."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
