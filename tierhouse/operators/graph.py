@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from tierhouse.functions.measures import count_or_zero, row_count
 from tierhouse.operators.conform import stack
 from tierhouse.operators.joins import lookup
+from tierhouse.operators.skew import Census, take_census
 from tierhouse.sources.scratch import materialize, materialize_with
 
 _STEPS_PER_PASS = 6
+_LINKS_PER_TASK = 100_000
 
 
 def pagerank(
@@ -50,13 +52,14 @@ def pagerank(
     # An empty link from each node to itself carries its weights and last score through a step.
     selves = nodes.selectExpr("*", "node AS target", "0D AS share")
     links = materialize(stack([shares, selves]))
+    census = take_census(links, ["node"])
 
     base = 1 - damping
     first_guess = base + damping * F.col("weight_in") / (seen["mean_weight"] or 1.0)
     scores = nodes.withColumn("score", first_guess)
     while True:
         for _ in range(_STEPS_PER_PASS):
-            scores = _spread_scores(links, scores, base, damping)
+            scores = _spread_scores(_with_scores(links, scores, census), base, damping)
         scores, now = materialize_with(
             scores,
             F.expr("max(abs(score - previous)) AS change"),
@@ -70,17 +73,26 @@ def pagerank(
         base = ((1 - damping) * now["total"] + damping * now["stranded"]) / seen["nodes"]
 
 
-def _spread_scores(links: DataFrame, scores: DataFrame, base: float, damping: float) -> DataFrame:
-    """One step. Scores arrive partitioned by node and the links' shuffle is shared by all steps."""
-    return (
-        links.join(scores.select("node", "score").hint("shuffle_hash"), "node")
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            F.expr(f"{base}D + {damping}D * sum(score * share) AS score"),
-            F.expr("max(score) FILTER (WHERE weight_in IS NOT NULL) AS previous"),
-            F.expr("max(weight_in) AS weight_in"),
-            F.expr("max(weight_out) AS weight_out"),
-        )
+def _with_scores(links: DataFrame, scores: DataFrame, census: Census) -> DataFrame:
+    """Links with their source's score. A hub's links are dealt to lanes, each with its score.
+
+    The links' shuffle is the same in every step, so the steps of a pass share it.
+    """
+    scores = scores.select("node", "score").hint("merge")
+    if not census.crowded:
+        return links.join(scores, "node")
+    lanes = census.lanes()
+    dealt = links.withColumn("lane", F.pmod(F.xxhash64("target"), lanes))
+    copied = scores.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), lanes - 1)))
+    return dealt.join(copied, ["node", "lane"])
+
+
+def _spread_scores(scored_links: DataFrame, base: float, damping: float) -> DataFrame:
+    return scored_links.groupBy(F.col("target").alias("node")).agg(
+        F.expr(f"{base}D + {damping}D * sum(score * share) AS score"),
+        F.expr("max(score) FILTER (WHERE weight_in IS NOT NULL) AS previous"),
+        F.expr("max(weight_in) AS weight_in"),
+        F.expr("max(weight_out) AS weight_out"),
     )
 
 
@@ -92,25 +104,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the logarithm of a chain's length and which never adds edges.
     """
     oriented = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-    links = materialize(oriented.distinct())
+    links, seen = materialize_with(oriented.distinct(), row_count())
+    # A graph is often tiny beside the tables that the session's shuffles are sized for.
+    tasks = 1 + seen["row_count"] // _LINKS_PER_TASK
     while True:
         both_ways = links.union(links.select("other", "node"))
-        hubs, state = materialize_with(
-            both_ways.groupBy("node").agg(
-                F.expr("least(node, min(other)) AS hub"), row_count("neighbours")
-            ),
-            F.expr("count_if(hub < node AND neighbours > 1) AS unsettled"),
+        hubs = both_ways.groupBy("node").agg(
+            F.expr("least(node, min(other)) AS hub"), row_count("neighbours")
         )
+        unsettled = F.expr("count_if(hub < node AND neighbours > 1) AS unsettled")
+        hubs, state = materialize_with(hubs.coalesce(tasks), unsettled)
         if not state["unsettled"]:
             return links.withColumnRenamed("other", "component")
 
         # Large star: a node hands its larger neighbours to the smallest node that it knows.
         handed = lookup(both_ways.where("other > node"), hubs, ["node"])
-        links = materialize(handed.selectExpr("other AS node", "hub AS other"))
+        links = materialize(handed.selectExpr("other AS node", "hub AS other").coalesce(tasks))
 
         # Small star: a node and its smaller neighbours all link to the smallest among them.
         smallest = links.groupBy("node").agg(F.min("other").alias("hub"))
         moved = lookup(links, smallest, ["node"]).selectExpr(
             "if(other = hub, node, other) AS node", "hub AS other"
         )
-        links = materialize(moved.distinct())
+        links = materialize(moved.distinct().coalesce(tasks))
