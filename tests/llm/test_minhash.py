@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from random import Random
 
-from pyspark.sql import functions as F
-
 from tests.llm import brute_force
 from tests.llm.support import corpus_of, edited, frame, prose, rows_of, untidy, with_odd_texts
-from tierhouse.llm import groups, queries
+from tierhouse.llm import minhash, queries
 from tierhouse.llm.minhash import find_near_copies, match_threshold
 
 
@@ -39,28 +37,28 @@ def test_chains_borderline_pairs_and_odd_rows(spark, nothing_fits):
     assert rows_of(find_near_copies(untidy(frame(spark, corpus)))) == expected
 
 
-def test_large_groups_are_not_compared_pair_by_pair(spark, monkeypatch):
-    compared, connect = [], groups._connect
+def test_links_between_blocks_are_found(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_DOCUMENTS", (8, 8))
+    random, base = Random(1), prose(1, 70)
+    places = ([*random.sample(range(0, 70, 10), 3), random.randrange(70)] for _ in range(150))
+    corpus = dict(enumerate(edited(base, *some) for some in places))
+    assert rows_of(find_near_copies(frame(spark, corpus))) == brute_force.near_copies(corpus)
+
+
+def test_large_groups_are_spread_over_small_cells(spark, monkeypatch):
+    sizes, link_cells = [], minhash._link_cells
 
-    def counting(pairs, *rest):
-        compared.append(pairs.count())
-        return connect(pairs, *rest)
+    def measuring(hasher, texts, cells):
+        sizes.extend(size for _, size in cells.groupBy("cell").count().collect())
+        return link_cells(hasher, texts, cells)
 
-    monkeypatch.setattr(groups, "_connect", counting)
+    monkeypatch.setattr(minhash, "_link_cells", measuring)
+    monkeypatch.setattr(minhash, "BLOCK_DOCUMENTS", (100, 100))
     near_copies = [f"{prose(1, 150)} ending{number}" for number in range(1000)]
-    one_passage = [f"{prose(2, 60)} {prose(number, 14)}" for number in range(3, 1003)]
+    one_passage = [f"{prose(2, 60)} {prose(number, 20)}" for number in range(3, 1003)]
     found = find_near_copies(frame(spark, dict(enumerate(near_copies + one_passage))))
     assert found.where("kept").count() == 1 + len(one_passage)
-    assert sum(compared) < 10 * 2000
-
-
-def test_links_that_bypass_the_leader_are_found(spark):
-    contents = spark.createDataFrame([(1, 0), (2, 50), (3, 51), (4, 1), (5, 2)], ["node", "content"])
-    members = contents.selectExpr("0L AS bucket", "node", "node AS rank")
-    found = groups.connected_groups(
-        members, contents, lambda a, b: F.abs(a - b) <= 1, lambda a, b: F.lit(True)
-    )
-    assert rows_of(found) == [(3, 2), (4, 1), (5, 1)]
+    assert max(sizes) < 150 and sum(sizes) < 5 * 2000
 
 
 def test_threshold_follows_the_binomial_tail():

@@ -3,17 +3,22 @@
 Every document is posted under each (coordinate, value) of its signature, and two documents are
 candidates if they collide in at least a threshold of those lists. With lists ordered from short to
 long, such a pair already collides within both documents' prefixes: all their lists but the last
-``threshold - 1``. So only prefixes are merged. The long lists are skipped, and their collisions are
-counted on the two signatures. The merge also skips pairs that are already connected. Each pair
-above the threshold is confirmed on its full sets of shingles.
+``threshold - 1``. So only prefixes are merged, and the long lists are skipped.
+
+Pairs are never written out. Each list is filed under its most typical document, and all lists of
+one such leader make a *neighbourhood*. A task counts collisions inside a neighbourhood, skips the
+pairs that are connected already, confirms the others on their full sets, and returns only the links
+that join two groups. A neighbourhood too large for one task is cut into blocks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +30,7 @@ from tierhouse.llm.arrays import (
     Texts,
     as_lists,
     distinct,
+    find,
     mix,
     offsets_of,
     rolling_hashes,
@@ -32,11 +38,16 @@ from tierhouse.llm.arrays import (
     span_hashes,
 )
 from tierhouse.llm.documents import texts_of, with_ids
-from tierhouse.llm.groups import connected_groups
+from tierhouse.operators.graph import connected_components
 from tierhouse.operators.joins import lookup
-from tierhouse.sources.scratch import materialize
+from tierhouse.session import shuffle_partitions
+from tierhouse.sources.scratch import materialize, materialize_with
+
+# A block holds a task's fair share of documents, within these bounds. A document counts once more
+# for every ``_LONG`` shingles.
+BLOCK_DOCUMENTS = (200, 2_000)
 
-_SKETCH = "doc_id long, n_shingles long, signature array<long>"
+_LONG = 2_000
 
 
 def find_near_copies(
@@ -61,29 +72,15 @@ def find_near_copies(
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
     threshold = match_threshold(similarity, coordinates, miss_chance)
-    enough = partial(_is_enough, Fraction(similarity).limit_denominator(10_000))
-    sketch = partial(_sketch, shingle_words=shingle_words, coordinates=coordinates)
+    exact = Fraction(similarity).limit_denominator(10_000)
+    hasher = MinHasher(exact, shingle_words, coordinates, threshold)
 
     texts = texts_of(docs)
-    sketches = materialize(texts.mapInArrow(partial(sketch, with_sets=False), _SKETCH))
-    prefixes = materialize(_prefixes(sketches, threshold))
-    suspects = with_ids(texts, prefixes.selectExpr("node AS doc_id").distinct())
-    sets = suspects.mapInArrow(partial(sketch, with_sets=True), f"{_SKETCH}, shingles array<long>")
-    sets = materialize(sets.selectExpr("doc_id AS node", "struct(signature, shingles) AS content"))
-
-    def similar(one: Column, other: Column) -> Column:
-        collisions = F.size(F.array_intersect(one["signature"], other["signature"]))
-        common = F.size(F.array_intersect(one["shingles"], other["shingles"]))
-        sizes = F.size(one["shingles"]), F.size(other["shingles"])
-        return (collisions >= threshold) & enough(common, *sizes)
-
-    def plausible(one: Column, other: Column) -> Column:
-        common = F.least(one["foreign"], other["foreign"])
-        return enough(common, one["n_shingles"], other["n_shingles"])
-
-    groups = connected_groups(prefixes, sets, similar, plausible, partial(_linkable, sets, enough))
+    sketches = texts.mapInArrow(hasher.sketch, "doc_id long, n_shingles long, lists array<long>")
+    sketches = materialize(sketches)
+    groups = _connect(hasher, texts, _neighbourhoods(sketches, threshold))
     component = F.coalesce("component", "doc_id")
-    return sketches.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+    return sketches.join(groups, "doc_id", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -102,78 +99,199 @@ def match_threshold(similarity: float, coordinates: int, miss_chance: float) ->
     return coordinates
 
 
-def _is_enough(similarity: Fraction, common: Column, size: Column, other_size: Column) -> Column:
-    union = size.cast("long") + other_size - common
-    return common.cast("long") * similarity.denominator >= union * similarity.numerator
+@dataclass(frozen=True)
+class MinHasher:
+    """The work inside tasks: shingling, signing, and linking the documents of one cell."""
+
+    similarity: Fraction
+    shingle_words: int
+    coordinates: int
+    threshold: int
+
+    def is_enough(self, common, size, other_size):
+        """Whether sets of these sizes link with so much in common. Takes arrays or columns."""
+        union = size + other_size - common
+        return common * self.similarity.denominator >= union * self.similarity.numerator
+
+    def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per document, the size of its set and the key of each list that it is posted in."""
+        for batch in small_batches(batches):
+            sets = self._sets(batch["text"])
+            sizes = np.array([len(each) for each in sets])
+            keys = self._signatures(sets).ravel().view(np.int64)
+            lists = as_lists(keys, offsets_of((sizes > 0) * self.coordinates))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": sizes, "lists": lists})
+
+    def shingle(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The same rows with their set in place of their text."""
+        for batch in small_batches(batches):
+            sets = self._sets(batch["text"])
+            lists = as_lists(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))
+            yield batch.drop_columns("text").append_column("shingles", lists)
+
+    def link(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links (a, b) between components, from rows of cell, component and text in cell order."""
+
+        def documents() -> Iterator[tuple]:
+            for batch in small_batches(batches):
+                sets = self._sets(batch["text"])
+                cells, components = batch["cell"].to_pylist(), batch["component"].to_pylist()
+                yield from zip(cells, components, self._signatures(sets), sets, strict=True)
 
+        def links() -> Iterator[tuple[int, int]]:
+            for _, cell in groupby(documents(), itemgetter(0)):
+                _, components, signatures, sets = zip(*cell)
+                yield from self._merge(np.array(components), np.array(signatures), sets)
 
-def _sketch(
-    batches: Iterator[pa.RecordBatch], shingle_words: int, coordinates: int, with_sets: bool
-) -> Iterator[pa.RecordBatch]:
-    """Each entry of a signature is a hash of a coordinate and its value: the key of one list."""
-    factors = mix(np.arange(1, coordinates + 1, dtype=np.uint64)) | np.uint64(1)
-    for batch in small_batches(batches):
-        sets = list(_shingle_sets(Texts.of(batch["text"]).lower(), shingle_words))
+        found = np.fromiter(links(), (np.int64, 2))
+        yield pa.record_batch({"a": found[:, 0], "b": found[:, 1]})
+
+    def _merge(self, components: np.ndarray, signatures: np.ndarray, sets: Sequence[np.ndarray]):
         sizes = np.array([len(each) for each in sets])
-        shingles, offsets = np.concatenate(sets), offsets_of(sizes)
-        starts = offsets[:-1][sizes > 0]
+        # Only shingles that occur twice in the cell can be common to a pair.
+        pooled = np.sort(np.concatenate(sets))
+        repeated = distinct(pooled[1:][pooled[1:] == pooled[:-1]])
+        sets = [each[find(each, repeated)[1]] for each in sets]
+        shared = np.array([len(each) for each in sets])
+
+        hopeful = np.flatnonzero(self.is_enough(shared, sizes, shared))
+        for done, one in enumerate(hopeful[:-1], start=1):
+            others = hopeful[done:][components[hopeful[done:]] != components[one]]
+            at_most = np.minimum(shared[others], shared[one])
+            others = others[self.is_enough(at_most, sizes[others], sizes[one])]
+            collisions = (signatures[others] == signatures[one]).sum(axis=1)
+            for other in others[collisions >= self.threshold]:
+                if components[other] == components[one]:
+                    continue
+                if self.is_enough(find(sets[other], sets[one])[1].sum(), sizes[other], sizes[one]):
+                    yield components[one], components[other]
+                    components[components == components[other]] = components[one]
+
+    def _sets(self, column: pa.Array) -> list[np.ndarray]:
+        texts, width = Texts.of(column).lower(), self.shingle_words
+        words = texts.words()
+        hashes = span_hashes(texts.data, words.starts, words.ends)
+        shingles = mix(rolling_hashes(hashes, width))
+        return [
+            distinct(shingles[first : end - width + 1])
+            if end - first >= width
+            else mix(rolling_hashes(hashes[first:end], max(end - first, 1)))
+            for first, end in zip(words.offsets.tolist(), words.offsets[1:].tolist())
+        ]
+
+    def _signatures(self, sets: Sequence[np.ndarray]) -> np.ndarray:
+        """A row for each set that is not empty. An entry hashes a coordinate with its value."""
+        factors = mix(np.arange(1, self.coordinates + 1, dtype=np.uint64)) | np.uint64(1)
+        shingles = np.concatenate(sets)
+        starts = offsets_of([len(each) for each in sets if len(each)])[:-1]
         least = [np.minimum.reduceat(shingles * factor, starts) for factor in factors]
-        keys = mix(np.stack(least, axis=1) + factors).ravel().view(np.int64)
-        columns = {
-            "doc_id": batch["doc_id"],
-            "n_shingles": sizes,
-            "signature": as_lists(keys, offsets_of((sizes > 0) * coordinates)),
-        }
-        if with_sets:
-            columns["shingles"] = as_lists(shingles.view(np.int64), offsets)
-        yield pa.record_batch(columns)
-
-
-def _shingle_sets(texts: Texts, width: int) -> Iterator[np.ndarray]:
-    words = texts.words()
-    hashes = span_hashes(texts.data, words.starts, words.ends)
-    shingles = mix(rolling_hashes(hashes, width))
-    for first, end in zip(words.offsets.tolist(), words.offsets[1:].tolist()):
-        if end - first >= width:
-            yield distinct(shingles[first : end - width + 1])
-        else:
-            yield mix(rolling_hashes(hashes[first:end], max(end - first, 1)))
-
-
-def _prefixes(sketches: DataFrame, threshold: int) -> DataFrame:
-    """The postings in each document's prefix, without the lists in which it is alone.
-
-    The document that is in the most and the longest lists is the most typical, and ranks first.
+        return mix(np.stack(least, axis=1) + factors)
+
+
+def _neighbourhoods(sketches: DataFrame, threshold: int) -> DataFrame:
+    """Leader, doc_id and n_shingles, for the lists in each document's prefix.
+
+    The most typical document of a list is the one that is in the most and the longest lists.
     """
-    postings = sketches.selectExpr("doc_id AS node", "n_shingles", "explode(signature) AS bucket")
-    lists = postings.groupBy("bucket").agg(row_count("length")).where("length > 1")
-    ascending = Window.partitionBy("node").orderBy("length", "bucket")
+    postings = sketches.selectExpr("doc_id", "n_shingles", "explode(lists) AS list")
+    lengths = postings.groupBy("list").agg(row_count("length")).where("length > 1")
+    ascending = Window.partitionBy("doc_id").orderBy("length", "list")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     longer = F.count("length").over(whole) - F.row_number().over(ascending)
-    return (
-        lookup(postings, materialize(lists), ["bucket"], "inner")
-        .withColumns({"longer": longer, "rank": -F.sum("length").over(whole)})
+    prefixes = materialize(
+        lookup(postings, materialize(lengths), ["list"], "inner")
+        .withColumns({"longer": longer, "oddness": -F.sum("length").over(whole)})
         .where(F.col("longer") >= threshold - 1)
-        .select("bucket", "node", "rank", "n_shingles")
+        .select("list", "doc_id", "oddness", "n_shingles")
     )
+    leader = F.min(F.struct("oddness", "doc_id"))["doc_id"].alias("leader")
+    leaders = materialize(prefixes.groupBy("list").agg(leader, row_count()).where("row_count > 1"))
+    led = lookup(prefixes, leaders, ["list"], "inner")
+    return led.select("leader", "doc_id", "n_shingles").distinct()
 
 
-def _linkable(sets: DataFrame, enough, undecided: DataFrame) -> DataFrame:
-    """The members that may link outside their component, with their ``foreign`` shingles counted.
+def _connect(hasher: MinHasher, texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Each linked document's component, but for the smallest of each."""
+    members = members.withColumn("load", F.expr(f"1 + n_shingles DIV {_LONG}"))
+    members, seen = materialize_with(members, F.sum("load").alias("load"))
+    fair_share = (seen["load"] or 0) // shuffle_partitions(texts.sparkSession)
+    room = int(np.clip(fair_share, *BLOCK_DOCUMENTS))
+    large = members.groupBy("leader").agg(F.ceil(F.sum("load") / room).alias("blocks"))
+    large, seen = materialize_with(large.where("blocks > 1"), row_count())
+    members = lookup(members, large, ["leader"]).fillna({"blocks": 1})
 
-    Only shingles that also occur in another component can be common to such a link. Short documents
-    around one shared passage collide with each other, and this settles them without pairing them.
-    Of equal sets, one is enough.
+    # The leader joins every block, which connects nearly all of a large group of near copies.
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+    blocks = F.when(F.expr("doc_id = leader"), every_block).otherwise(F.array(_block("blocks")))
+    cells = members.select("*", F.explode(blocks).alias("block")).selectExpr(
+        "doc_id", "doc_id AS component", "struct(leader, block) AS cell"
+    )
+    groups = _link_cells(hasher, texts, cells)
+    if not seen["row_count"]:
+        return groups
+
+    divided = members.where("blocks > 1").join(groups, "doc_id", "left")
+    divided = divided.withColumn("component", F.coalesce("component", "doc_id"))
+    undecided, seen = materialize_with(_linkable(hasher, texts, divided), row_count())
+    if not seen["row_count"]:
+        return groups
+    merged = _link_cells(hasher, texts, _pairs_of_blocks(undecided, room))
+    moves = merged.selectExpr("doc_id AS component", "component AS moved_to")
+    moved = lookup(groups, moves, ["component"])
+    return moved.selectExpr("doc_id", "coalesce(moved_to, component) AS component").union(merged)
+
+
+def _block(count: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(count))
+
+
+def _link_cells(hasher: MinHasher, texts: DataFrame, cells: DataFrame) -> DataFrame:
+    """Bring the texts of each cell (doc_id, component, cell) together, and connect them."""
+    visits = cells.groupBy("doc_id", "component").agg(F.collect_list("cell").alias("cells"))
+    links = (
+        with_ids(texts, visits)
+        .join(visits.hint("merge"), "doc_id")
+        .select(F.explode("cells").alias("cell"), "component", "text")
+        .repartition("cell")
+        .sortWithinPartitions("cell", "component")
+        .mapInArrow(hasher.link, "a long, b long")
+    )
+    return connected_components(links).withColumnRenamed("node", "doc_id")
+
+
+def _linkable(hasher: MinHasher, texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The members that have enough shingles in common with other components to link to one.
+
+    Short documents around one shared passage all collide, and this clears them without pairing.
     """
-    nodes = undecided.select("node", "component").distinct().join(sets, "node")
-    nodes = nodes.groupBy("component", "content.shingles").agg(F.min("node").alias("node"))
-    shingles = materialize(nodes).selectExpr("node", "component", "explode(shingles) AS shingle")
+    docs = members.select("doc_id", "component").distinct()
+    sets = with_ids(texts, docs).join(docs.hint("merge"), "doc_id")
+    sets = sets.mapInArrow(hasher.shingle, "doc_id long, component long, shingles array<long>")
+    shingles = materialize(sets).selectExpr("doc_id", "component", "explode(shingles) AS shingle")
     owners = shingles.groupBy("shingle").agg(F.expr("min(component) != max(component) AS several"))
     foreign = lookup(shingles, materialize(owners.where("several")), ["shingle"], "left_semi")
-    counted = undecided.join(foreign.groupBy("node").agg(row_count("foreign")), "node")
+    counted = members.join(foreign.groupBy("doc_id").agg(row_count("foreign")), "doc_id")
+    return counted.where(hasher.is_enough(F.col("foreign"), F.col("n_shingles"), F.col("foreign")))
+
+
+def _pairs_of_blocks(members: DataFrame, room: int) -> DataFrame:
+    """Cells in which each stray meets all of its neighbourhood.
 
-    common, size = F.col("foreign"), F.col("n_shingles")
-    counted = materialize(counted.where(enough(common, size, common)))
-    smallest = counted.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
-    counted = lookup(counted, smallest, ["bucket"], "inner")
-    return counted.where(enough(common, size, F.col("smallest")))
+    Strays are the members outside the neighbourhood's largest component. They fill the first
+    blocks, and the later blocks need not meet each other.
+    """
+    loads = members.groupBy("leader", "component").agg(F.sum("load").alias("load"))
+    layout = loads.groupBy("leader").agg(
+        F.max(F.struct("load", "component"))["component"].alias("main"),
+        F.ceil(F.max("load") * 2 / room).alias("main_blocks"),
+        F.ceil((F.sum("load") - F.max("load")) * 2 / room).alias("stray_blocks"),
+    )
+    placed = lookup(members, materialize(layout.where("stray_blocks > 0")), ["leader"], "inner")
+    is_stray = F.expr("component != main")
+    block = F.when(is_stray, _block("stray_blocks"))
+    block = block.otherwise(F.col("stray_blocks") + _block("main_blocks"))
+    partners = F.col("stray_blocks") + F.when(is_stray, F.col("main_blocks")).otherwise(0)
+    placed = placed.withColumn("block", block)
+    return placed.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1))).selectExpr(
+        "doc_id", "component", "struct(leader, least(block, partner), greatest(block, partner)) cell"
+    )
