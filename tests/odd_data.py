@@ -256,4 +256,6 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "access_file_lines": delivered_files(dice, "access", events[:120]),
         "dictionary_file_lines": file_lines("fields.csv", b"field,meaning", entries + too_long),
         "source_specs": source_specs(),
+        "next_order_file_lines": delivered_files(dice, "orders", orders[150:]),
+        "next_access_file_lines": delivered_files(dice, "access", events[80:]),
     }

@@ -21,6 +21,8 @@ from tierhouse.sources.sandbox import EXTRACTS
 SCHEMAS = {
     **{name: table.schema for name, table in EXTRACTS.items()},
     **dict.fromkeys(LINE_EXTRACTS.values(), FILE_LINES),
+    "next_order_file_lines": FILE_LINES,
+    "next_access_file_lines": FILE_LINES,
     "source_specs": SOURCE_SPECS.schema,
 }
 

@@ -11,6 +11,7 @@ from tests.support import assert_rows, data_folder, records, run_sql
 from tierhouse.operators.constraints import ConstraintViolation
 from tierhouse.plans import bronze, dimensions, facts, gold, queries, silver
 from tierhouse.plans import sql as load_sql
+from tierhouse.plans.gate import load_bronze_strictly
 from tierhouse.plans.publishing import quarantine_of
 from tierhouse.plans.runs import Counts, Run, Step, StepFailed, run_log
 from tierhouse.quality.report import quality_report
@@ -92,6 +93,51 @@ def test_a_stopped_load_resumes_and_ends_like_an_unbroken_one(spark, odd_dir, lo
         assert_rows(warehouse.read(table.name).drop(LOAD_TIME), unbroken.collect())
 
 
+def test_old_facts_keep_their_products_until_a_reload_is_complete(spark, tmp_path):
+    def feed(count: int):
+        lines = [KETTLE | {"order_id": str(n), "product_name": str(n)} for n in range(count)]
+        return data_folder(tmp_path / str(count), order_feed=lines)
+
+    def linked() -> list[tuple]:
+        views = gold.published_views(warehouse)
+        joined = views["fact_sales"].join(views["dim_products"], "product_key")
+        shown = joined.select("order_number", "product_name").collect()
+        assert_rows(gold.sales_star(warehouse).select("order_number", "product_name"), shown)
+        return shown
+
+    def fail() -> Counts:
+        raise OSError("executor lost")
+
+    warehouse = with_silver(spark, feed(20))
+    gold.publish_views(warehouse)
+    warehouse.replace(ORDERS.table.name, Sandbox(spark, feed(25)).order_feed)
+    dimension_steps, (sales, views) = silver.silver_steps(warehouse)
+    with pytest.raises(StepFailed) as stop:
+        Run(warehouse).execute([dimension_steps, [replace(sales, run=fail), views]])
+    assert_rows(linked(), [(n, str(n)) for n in range(20)])
+
+    Run(warehouse, stop.value.run_id).execute(silver.silver_steps(warehouse))
+    assert_rows(linked(), [(n, str(n)) for n in range(25)])
+
+
+def test_a_strict_load_keeps_the_products_of_a_refused_fact_with_rows(spark, tmp_path):
+    stored = {"stored_sales": [{"sales_id": 1}], "stored_products": [{"product_key": 9}]}
+    folder = data_folder(tmp_path, order_feed=[SOUND_LINE | {"market": "m" * 101}], **stored)
+    warehouse = Sandbox(spark, folder)
+    silver.load_strictly(warehouse)
+    assert_rows(warehouse.products.select("product_key"), [(9,)])
+
+
+def test_a_strict_bronze_load_refuses_only_the_faulty_tables(spark, odd_dir):
+    delivery = Delivery.from_extracts(spark, odd_dir)
+    delivery = replace(delivery, specs=delivery.specs.withColumn("load_type", F.lit("x" * 31)))
+    warehouse = Sandbox(spark, odd_dir)
+    verdicts = load_bronze_strictly(warehouse, delivery, tolerated=4)
+    assert_rows(verdicts.where("accepted").select("target").distinct(), [("etl.field_dictionary",)])
+    assert warehouse.order_feed.count() == Sandbox(spark, odd_dir).order_feed.count()
+    assert warehouse.read("etl.rejected_source_metadata").count() == 5
+
+
 def test_resuming_repeats_a_step_whose_table_was_replaced_and_all_that_follow(spark):
     warehouse, ran = ScratchWarehouse(spark), []
 

@@ -13,6 +13,7 @@ from tierhouse.operators.constraints import Audit, ConstraintViolation, audit
 from tierhouse.plans.publishing import store
 from tierhouse.schemas import DIM_DEPARTMENT, FACT_SALES, ID, LOAD_TIME, Field, Table
 from tierhouse.session import literal_rows
+from tierhouse.sources.filesystem import Folder, Versions
 from tierhouse.sources.sandbox import Sandbox, ScratchWarehouse
 from tierhouse.sources.scratch import materialize, scratch_scope
 from tierhouse.sources.warehouse import MissingTable, Warehouse
@@ -73,6 +74,29 @@ def test_compacting_merges_appended_parts_only_and_keeps_rows_and_notes(spark, w
     assert_rows(warehouse.read(NUMBERS), [(0,), (1,), (2,), (2,)])
 
 
+def test_tables_published_together_change_together_or_not_at_all(spark, warehouse, monkeypatch):
+    def publish(number: int) -> None:
+        rows = spark.range(number, number + 1)
+        warehouse.publish_together({name: (warehouse.stage(name, rows), None) for name in names})
+
+    names = [NUMBERS, "gold.others"]
+    publish(1)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(warehouse, "release", lambda *_: None)
+        publish(2)
+        publish(3)
+    assert [warehouse.read(name).first().id for name in names] == [1, 1]
+    publish(4)
+    assert [warehouse.read(name).first().id for name in names] == [4, 4]
+
+
+def test_the_last_of_many_versions_is_found(spark, tmp_path):
+    versions = Versions(Folder(spark, str(tmp_path)), "versions")
+    for number in range(20):
+        assert versions.last() == number
+        versions.create(number + 1, {})
+
+
 def test_sql_users_see_each_publication(spark, warehouse):
     warehouse.replace(NUMBERS, spark.range(1))
     warehouse.create_layers()

@@ -61,9 +61,8 @@ def month_of_key(key: str) -> Column:
 
 
 def storage_month(key: str) -> Column:
-    """The month under which a fact row is stored; 0 if its date key is outside the calendar."""
-    in_range = f"{key} BETWEEN {key_of(CALENDAR_START)} AND {key_of(CALENDAR_END)}"
-    return F.expr(f"if({in_range}, int({key} DIV 100), 0)")
+    """The month under which a fact row is stored; 0 if its date key is no real day."""
+    return F.when(is_calendar_key(key, date.min, date.max), month_of_key(key)).otherwise(0)
 
 
 def day_of_key(key: str) -> Column:
@@ -72,9 +71,9 @@ def day_of_key(key: str) -> Column:
     return F.expr(f"date(try_make_timestamp_ntz({parts}, 0, 0, 0))")
 
 
-def is_calendar_key(key: str) -> Column:
+def is_calendar_key(key: str, start: date = CALENDAR_START, end: date = CALENDAR_END) -> Column:
     """Whether a date-key column names a day of the calendar. The range test reaches the scan."""
-    in_range = F.col(key).between(key_of(CALENDAR_START), key_of(CALENDAR_END))
+    in_range = F.col(key).between(key_of(start), key_of(end))
     return in_range & day_of_key(key).isNotNull()
 
 

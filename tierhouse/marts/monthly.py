@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.dates import month_of_key
+from tierhouse.functions.dates import is_calendar_key, month_of_key
 from tierhouse.functions.measures import distinct, money, row_count
-from tierhouse.marts.dashboard import dated
 from tierhouse.operators.conform import stack
-from tierhouse.plans.incremental import SalesChanges
+from tierhouse.plans.incremental import REVISION, SalesChanges
+from tierhouse.plans.publishing import COUNTS, DELIVERY
+from tierhouse.plans.runs import Counts
+from tierhouse.schemas import FACT_SALES
 from tierhouse.sources.warehouse import Warehouse
 
 MONTHLY_REVENUE = "gold.mart_monthly_revenue"
@@ -20,30 +25,59 @@ def _order_month() -> Column:
     return month_of_key("order_date_key")
 
 
-def monthly_revenue(sales: DataFrame) -> DataFrame:
-    """Lines, orders, revenue and profit per month and market."""
+def _in_range(sales: DataFrame, last_day: date) -> DataFrame:
+    return sales.where(is_calendar_key("order_date_key", end=last_day))
+
+
+def monthly_revenue(sales: DataFrame, last_day: date = date.max) -> DataFrame:
+    """Lines, orders, revenue and profit per month and market, from the calendar's start on."""
     return (
-        dated(sales)
+        _in_range(sales, last_day)
         .groupBy(_order_month().alias("month_key"), "market")
         .agg(row_count("sales_lines"), *distinct("orders"), *money("revenue", "profit"))
     )
 
 
-def rebuild(warehouse: Warehouse) -> None:
+def rebuild(warehouse: Warehouse, last_day: date = date.max) -> None:
     """Write the whole mart from the stored sales fact."""
-    mart = monthly_revenue(warehouse.sales)
-    warehouse.replace_parts(MONTHLY_REVENUE, mart, F.col("month_key"), replacing=None)
+    mart, revisions = monthly_revenue(warehouse.sales, last_day), _revisions(warehouse)
+    warehouse.replace_parts(MONTHLY_REVENUE, mart, F.col("month_key"), None, revisions)
 
 
-def refresh(warehouse: Warehouse, changes: SalesChanges) -> list[int]:
-    """Recompute the months that an upsert adds lines to or takes lines from, and return them.
+def refresh(warehouse: Warehouse, changes: SalesChanges, last_day: date = date.max) -> list[int]:
+    """Recompute the months that a planned upsert adds lines to or takes lines from; return them.
 
     Order counts cannot be adjusted by differences, so those months are aggregated afresh.
     """
-    touched = dated(stack([changes.winners, changes.replaced])).select(_order_month()).distinct()
-    months = sorted(month for (month,) in touched.collect())
+    touched = _in_range(stack([changes.winners, changes.replaced]), last_day)
+    months = sorted(month for (month,) in touched.select(_order_month()).distinct().collect())
     if months:
         after = stack([changes.kept(warehouse), changes.winners]).where(_order_month().isin(months))
-        parts = [str(month) for month in months]
-        warehouse.replace_parts(MONTHLY_REVENUE, monthly_revenue(after), F.col("month_key"), parts)
+        mart, parts = monthly_revenue(after, last_day), [str(month) for month in months]
+        warehouse.replace_parts(MONTHLY_REVENUE, mart, F.col("month_key"), parts)
     return months
+
+
+def catch_up(warehouse: Warehouse, delivery: str | None = None) -> Counts:
+    """Recompute the months that upserts have touched since the mart last saw them."""
+    mart, revisions = warehouse.snapshot(MONTHLY_REVENUE), _revisions(warehouse)
+    sales, stale = warehouse.sales, None
+    if mart is not None:
+        changed = (name for name, revision in revisions.items() if mart.notes.get(name) != revision)
+        stale = [name.removeprefix(REVISION) for name in changed]
+        mixed = [name for name in warehouse.part_names(FACT_SALES.name) if not name.isdigit()]
+        sales = warehouse.read(FACT_SALES.name, stale + mixed)
+        sales = sales.where(_order_month().isin([int(month) for month in stale]))
+
+    rows = monthly_revenue(sales).hint("rebalance", "month_key")
+    staged = warehouse.stage(MONTHLY_REVENUE, rows, F.col("month_key"))
+    written = staged.read(warehouse.spark).count()
+    counts = Counts(written, rows_changed=written)
+    notes = revisions | {DELIVERY: delivery, COUNTS: asdict(counts)}
+    warehouse.publish(MONTHLY_REVENUE, staged, stale, notes)
+    return counts
+
+
+def _revisions(warehouse: Warehouse) -> dict[str, str]:
+    notes = warehouse.snapshot(FACT_SALES.name).notes
+    return {name: revision for name, revision in notes.items() if name.startswith(REVISION)}

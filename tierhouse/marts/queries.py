@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.functions.dates import CALENDAR_END
 from tierhouse.marts import dashboard, extract, monthly, traffic
 from tierhouse.marts.build import rebuild_mart
 from tierhouse.marts.dashboard import Filters
@@ -101,8 +102,8 @@ def mart_geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly revenue mart after refreshing it for an upsert of the order feed."""
     warehouse = Sandbox(spark, data_dir)
-    monthly.rebuild(warehouse)
+    monthly.rebuild(warehouse, CALENDAR_END)
     changes = plan_sales_upsert(warehouse, warehouse.order_feed, monthly.SOURCE_COLUMNS)
-    months = monthly.refresh(warehouse, changes)
+    months = monthly.refresh(warehouse, changes, CALENDAR_END)
     mart = warehouse.read(monthly.MONTHLY_REVENUE)
     return mart.withColumn("refreshed", F.col("month_key").isin(months))

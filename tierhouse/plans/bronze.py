@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from tierhouse.functions.measures import row_count
 from tierhouse.functions.text import masked_email
 from tierhouse.operators.conform import conform, filter_late, load_time, stack
 from tierhouse.operators.keys import surrogate_keys
-from tierhouse.plans.publishing import ACCEPTED, REJECTED, stage_by_verdict, store
+from tierhouse.plans.publishing import ACCEPTED, COUNTS, DELIVERY, REJECTED, stage_by_verdict, store
 from tierhouse.plans.runs import Counts, Step, Wave
 from tierhouse.schemas import FILE_LINES, REJECTED_LINES, SOURCE_METADATA
 from tierhouse.sources.delimited import parse_lines
@@ -62,14 +63,48 @@ def load_source(
     With more than ``max_rejected`` bad lines, they are quarantined but the table stays as it was.
     """
     staged, counts = stage_lines(warehouse, source, lines)
+    replace_quarantined(warehouse, source, staged)
+    _limit_rejected(counts, max_rejected)
+    warehouse.publish(source.table.name, staged.part(ACCEPTED, WHOLE, raw_schema(source)))
+    return counts
+
+
+def replace_quarantined(warehouse: Warehouse, source: Source, staged: Snapshot) -> None:
+    """Make the rejected lines of :func:`stage_lines` the source's whole share of the quarantine."""
     rejected = staged.part(REJECTED, part_name(source), REJECTED_LINES.schema)
     quarantined = warehouse.part_names(REJECTED_LINES.name)
     earlier = [part for part in quarantined if part.startswith(part_name(source))]
     warehouse.publish(REJECTED_LINES.name, rejected, replacing=earlier)
+
+
+def append_source(
+    warehouse: Warehouse,
+    source: Source,
+    lines: DataFrame,
+    delivery: str,
+    max_rejected: int | None = None,
+) -> Counts:
+    """Like :func:`load_source`, keeping earlier deliveries. File names start with ``delivery/``."""
+    named = lines.withColumn("file_name", F.concat(F.lit(f"{delivery}/"), "file_name"))
+    staged, counts = stage_lines(warehouse, source, named)
+    part, stored = part_name(source, delivery), warehouse.snapshot(source.table.name)
+    rejected = staged.part(REJECTED, part, REJECTED_LINES.schema)
+    warehouse.publish(REJECTED_LINES.name, rejected, replacing=[part])
+    _limit_rejected(counts, max_rejected)
+    accepted = staged.part(ACCEPTED, delivery, stored.schema if stored else raw_schema(source))
+    notes = {DELIVERY: delivery, COUNTS: asdict(counts)}
+    warehouse.publish(source.table.name, accepted, [delivery], notes)
+    return counts
+
+
+def landed_rows(warehouse: Warehouse, source: Source, delivery: str) -> DataFrame:
+    """The feed rows that :func:`append_source` added for one delivery."""
+    return warehouse.read(source.table.name, [delivery]).select(source.table.columns)
+
+
+def _limit_rejected(counts: Counts, max_rejected: int | None) -> None:
     if max_rejected is not None and counts.rows_rejected > max_rejected:
         raise ValueError(f"{counts.rows_rejected} malformed lines; see {REJECTED_LINES.name}")
-    warehouse.publish(source.table.name, staged.part(ACCEPTED, WHOLE, raw_schema(source)))
-    return counts
 
 
 def source_registry(specs: DataFrame, loaded: Mapping[Source, DataFrame]) -> DataFrame:
@@ -91,8 +126,10 @@ def register(warehouse: Warehouse, specs: DataFrame, loaded: Mapping[Source, Dat
     return store(warehouse, SOURCE_METADATA, source_registry(specs, loaded)).counts
 
 
-def bronze_steps(warehouse: Warehouse, delivery: Delivery) -> list[Wave]:
-    """The full bronze load: the three sources, and then the registry that counts them."""
+def bronze_steps(
+    warehouse: Warehouse, delivery: Delivery, sources: Sequence[Source] = SOURCES
+) -> list[Wave]:
+    """The full bronze load: the sources, and then the registry that counts them."""
 
     def load(source: Source) -> Counts:
         return load_source(warehouse, source, delivery.lines(source), delivery.max_rejected)
@@ -101,7 +138,7 @@ def bronze_steps(warehouse: Warehouse, delivery: Delivery) -> list[Wave]:
         loaded = {source: warehouse.read(source.table.name) for source in SOURCES}
         return register(warehouse, delivery.specs, loaded)
 
-    loads = [Step(source.table.name, partial(load, source)) for source in SOURCES]
+    loads = [Step(source.table.name, partial(load, source)) for source in sources]
     return [loads, [Step(SOURCE_METADATA.name, register_loaded)]]
 
 

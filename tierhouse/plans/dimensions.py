@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.dates import CALENDAR_END, CALENDAR_START, calendar, day_of_key, key_of
+from tierhouse.functions.dates import CALENDAR_END, CALENDAR_START, day_of_key, is_calendar_key
 from tierhouse.functions.measures import row_count
-from tierhouse.functions.parsing import FIRST_READABLE_DAY, as_id, as_time
+from tierhouse.functions.parsing import as_id, as_time
 from tierhouse.functions.text import folded
 from tierhouse.operators.conform import drop_unreadable, stack, typed_columns
 from tierhouse.operators.joins import unknown_members
@@ -57,6 +57,11 @@ LOG_ONLY_SOURCES = {
 TRACKED_COLUMNS = ("customer_segment", "customer_city", "customer_state", "customer_zipcode")
 
 
+def descriptions(orders: DataFrame) -> DataFrame:
+    """The order feed reduced to the distinct values that departments and products are made of."""
+    return orders.select(*CATALOG_SOURCES.values()).distinct()
+
+
 def department_members(orders: DataFrame) -> DataFrame:
     """The distinct (id, name) pairs of the order feed, whether or not they make a sound key."""
     # Feeds repeat a few spellings very often, so copies are dropped before any text is parsed.
@@ -122,20 +127,15 @@ def dim_product(orders: DataFrame, access: DataFrame, ignore_nulls: bool = False
     return surrogate_keys(materialize(product_members(orders, access, ignore_nulls)), "product_key")
 
 
-def covering_calendar(sales: DataFrame, views: DataFrame) -> DataFrame:
-    """The warehouse's calendar, stretched as far as needed to hold every real day of the facts."""
-    keys = stack(
-        [
-            sales.selectExpr("explode(array(order_date_key, shipping_date_key)) AS date_key"),
-            views.select("date_key"),
-        ]
-    )
-    day = day_of_key("date_key")
-    readable = keys.where(F.col("date_key").between(key_of(FIRST_READABLE_DAY), key_of(date.max)))
-    bounds = readable.distinct().agg(
-        F.least(F.min(day), F.lit(CALENDAR_START)), F.greatest(F.max(day), F.lit(CALENDAR_END))
-    )
-    return calendar(sales.sparkSession, *bounds.collect()[0])
+def needed_calendar(sales: DataFrame, views: DataFrame) -> DataFrame:
+    """The bounds and length of the calendar, stretched to hold every real day of the facts."""
+    ordered_and_shipped = "explode(array(order_date_key, shipping_date_key)) AS date_key"
+    keys = stack([sales.selectExpr(ordered_and_shipped), views.select("date_key")])
+    day = F.when(is_calendar_key("date_key", date.min, date.max), day_of_key("date_key"))
+    return keys.agg(
+        F.least(F.min(day), F.lit(CALENDAR_START)).alias("min_date"),
+        F.greatest(F.max(day), F.lit(CALENDAR_END)).alias("max_date"),
+    ).withColumn("total_days", F.expr("datediff(max_date, min_date) + 1L"))
 
 
 def commonest_names(orders: DataFrame) -> DataFrame:

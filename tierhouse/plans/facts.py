@@ -17,9 +17,10 @@ from tierhouse.functions.parsing import as_time
 from tierhouse.functions.text import folded
 from tierhouse.operators.conform import typed_columns
 from tierhouse.operators.constraints import key_violations
-from tierhouse.operators.joins import lookup
+from tierhouse.operators.joins import fits_broadcast, lookup
 from tierhouse.operators.keys import surrogate_keys
 from tierhouse.schemas import FACT_ACCESS_LOG, FACT_SALES, STORAGE_MONTH, Table
+from tierhouse.sources.scratch import materialize
 
 SharedNames = Literal["all", "smallest", "error"]
 
@@ -27,6 +28,9 @@ SharedNames = Literal["all", "smallest", "error"]
 ORDER_LINE = ["order_id", "order_item_id"]
 VISIT = ["event_timestamp", "ip"]
 
+# The date key by whose month each fact is stored.
+DAY_KEYS = {FACT_SALES: "order_date_key", FACT_ACCESS_LOG: "date_key"}
+
 _DERIVED_SALES_COLUMNS = ("product_key", "order_date_key", "shipping_date_key")
 
 # Fact column -> the feed column that it is read from.
@@ -43,6 +47,11 @@ VIEW_SOURCES = {
 }
 
 
+def order_block() -> Column:
+    """A run of consecutive order ids. Ids grow over time, so a delivery falls into few runs."""
+    return F.shiftright("order_id", 10)
+
+
 def product_keys(products: DataFrame, shared_names: SharedNames = "all") -> DataFrame:
     """The (name_key, product_key) pairs by which feed rows find their product.
 
@@ -104,7 +113,7 @@ def fact_sales(
 ) -> DataFrame:
     """The sales fact, numbered from ``start`` and clustered by its order's ``storage_month``."""
     lines = linked_order_lines(orders, products, shared_names)
-    return _number(lines, FACT_SALES, "order_date_key", ORDER_LINE, start)
+    return _number(_joined_once(lines, products), FACT_SALES, ORDER_LINE, start)
 
 
 def fact_access_log(
@@ -112,11 +121,16 @@ def fact_access_log(
 ) -> DataFrame:
     """The page-event fact, numbered from ``start`` and clustered by ``storage_month``."""
     events = linked_page_events(access, products, shared_names)
-    return _number(events, FACT_ACCESS_LOG, "date_key", VISIT, start)
+    return _number(_joined_once(events, products), FACT_ACCESS_LOG, VISIT, start)
+
+
+def _joined_once(linked: DataFrame, products: DataFrame) -> DataFrame:
+    """Numbering takes two passes, so rows that were shuffled to find their product are written."""
+    return linked if fits_broadcast(product_keys(products)) else materialize(linked)
 
 
-def _number(typed: DataFrame, fact: Table, day: str, hash_of: list[str], start: int) -> DataFrame:
-    rows = typed.select(*fact.attributes, storage_month(day).alias(STORAGE_MONTH))
+def _number(typed: DataFrame, fact: Table, hash_of: list[str], start: int) -> DataFrame:
+    rows = typed.select(*fact.attributes, storage_month(DAY_KEYS[fact]).alias(STORAGE_MONTH))
     return surrogate_keys(rows, fact.key, start, hash_of=hash_of, cluster_by=STORAGE_MONTH)
 
 

@@ -1,13 +1,15 @@
 """Applying a new delivery to loaded silver tables, keeping the keys that are already in use.
 
 Every job here can be repeated with the same feed without changing a stored value, and a job that
-fails leaves its table as it was.
+fails leaves its table as it was. The name of the ``delivery`` is noted with the table and marks the
+rows that are set aside.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,21 +26,23 @@ from tierhouse.operators.windows import RunningSum, ordered_scan
 from tierhouse.plans import dimensions, facts
 from tierhouse.plans.bronze import without_personal_data
 from tierhouse.plans.facts import ORDER_LINE, VISIT
-from tierhouse.plans.publishing import Stored, quarantine_of, store
+from tierhouse.plans.publishing import COUNTS, DELIVERY, Stored, set_aside, store
 from tierhouse.plans.runs import Counts
 from tierhouse.schemas import (
     DIM_CUSTOMER,
+    DIM_DEPARTMENT,
     DIM_PRODUCT,
     FACT_ACCESS_LOG,
     FACT_SALES,
     LOAD_TIME,
     STORAGE_MONTH,
+    Table,
 )
 from tierhouse.sources.scratch import materialize, materialize_with, scratch_scope
 from tierhouse.sources.warehouse import Warehouse
 
-# Order ids grow over time, so a delivery falls into few blocks of consecutive ids.
-_ORDER_BLOCK_BITS = 10
+# Followed by a month, this note of the sales fact changes whenever an upsert touches that month.
+REVISION = "revision."
 
 # Of several versions of one product or order line, the greatest in this order wins.
 _PRODUCT_PRECEDENCE = ("product_price", "product_card_id", "product_name", "category_name")
@@ -55,31 +59,45 @@ _LINE_PRECEDENCE = (
 )
 
 
-def merge_customers(warehouse: Warehouse, orders: DataFrame) -> Stored:
+def merge_departments(
+    warehouse: Warehouse, orders: DataFrame, delivery: str | None = None
+) -> Stored:
+    """Like :func:`merge_customers`. A department that the feed names in two ways is set aside."""
+    return _merge(warehouse, DIM_DEPARTMENT, dimensions.department_candidates(orders), delivery)
+
+
+def merge_customers(warehouse: Warehouse, orders: DataFrame, delivery: str | None = None) -> Stored:
     """Insert new customers and overwrite changed ones; nobody is deleted.
 
     The returned rows have an ``action``: inserted, updated or unchanged.
     """
-    attributes = F.struct(*DIM_CUSTOMER.attributes)
-    stored = warehouse.customers.select("customer_id", LOAD_TIME, attributes.alias("stored"))
-    incoming = (
-        dimensions.customer_candidates(orders)
-        .where("reason IS NULL")
-        .select("customer_id", attributes.alias("incoming"))
-    )
-    merged = stored.join(incoming, "customer_id", "full").selectExpr(
-        "customer_id",
+    return _merge(warehouse, DIM_CUSTOMER, dimensions.customer_candidates(orders), delivery)
+
+
+@scratch_scope()
+def _merge(warehouse: Warehouse, table: Table, members: DataFrame, delivery: str | None) -> Stored:
+    members = materialize(conform(members, table, keep=["reason"]))
+    rejected = set_aside(warehouse, table, members.where("reason IS NOT NULL"), delivery)
+
+    attributes = F.struct(*table.attributes)
+    stored = warehouse.read(table.name).select(table.key, LOAD_TIME, attributes.alias("stored"))
+    incoming = members.where("reason IS NULL").select(table.key, attributes.alias("incoming"))
+    merged = stored.join(incoming, table.key, "full").selectExpr(
+        table.key,
         LOAD_TIME,
         "coalesce(incoming, stored) AS current",
         """CASE WHEN stored IS NULL THEN 'inserted'
                 WHEN incoming IS NULL OR incoming <=> stored THEN 'unchanged'
                 ELSE 'updated' END AS action""",
     )
-    return store(warehouse, DIM_CUSTOMER, merged.select("*", "current.*"), extra=["action"])
+    rows = merged.select("*", "current.*")
+    return store(warehouse, table, rows, notes={DELIVERY: delivery}, rejected=rejected)
 
 
 @scratch_scope()
-def merge_products(warehouse: Warehouse, orders: DataFrame, access: DataFrame) -> Stored:
+def merge_products(
+    warehouse: Warehouse, orders: DataFrame, access: DataFrame, delivery: str | None = None
+) -> Stored:
     """Add products with new names, and promote log-only products that have now been sold.
 
     The returned rows have an ``action``: inserted, promoted or unchanged.
@@ -106,7 +124,7 @@ def merge_products(warehouse: Warehouse, orders: DataFrame, access: DataFrame) -
         unseen, "product_key", start=largest_key(stored, "product_key") + 1, hash_of=["name_key"]
     )
     merged = stack([existing.select("*", "current.*"), _with_actions(inserted=inserted)])
-    return store(warehouse, DIM_PRODUCT, merged, extra=["action"])
+    return store(warehouse, DIM_PRODUCT, merged, notes={DELIVERY: delivery})
 
 
 @dataclass(frozen=True)
@@ -118,12 +136,14 @@ class SalesChanges:
             smallest ``sales_id`` among them, and that row's load time.
         rejected: the raw lines without a full key.
         replaced: the keys, day and load time of the stored rows that give way.
-        parts: the fact's months that gain or lose rows, and any part that mixes months.
+        months: the months that gain or lose rows.
+        parts: the fact's parts for those months, and any part that may mix months.
     """
 
     winners: DataFrame
     rejected: DataFrame
     replaced: DataFrame
+    months: frozenset[str]
     parts: frozenset[str]
 
     def kept(self, warehouse: Warehouse) -> DataFrame:
@@ -142,7 +162,7 @@ def plan_sales_upsert(
     ids = [as_id(name).alias(name) for name in ORDER_LINE]
     sent = materialize(drop_unreadable(orders.select(ids), *ORDER_LINE).distinct())
     stored = warehouse.sales.select("sales_id", *ORDER_LINE, "order_date_key", LOAD_TIME)
-    nearby = prefilter(stored, sent, F.shiftright("order_id", _ORDER_BLOCK_BITS))
+    nearby = prefilter(stored, sent, facts.order_block())
     months = F.collect_set(storage_month("order_date_key").cast("string")).alias("months")
     replaced, losing = materialize_with(lookup(nearby, sent, ORDER_LINE, "left_semi"), months)
     inherited = replaced.groupBy(ORDER_LINE).agg(
@@ -155,16 +175,20 @@ def plan_sales_upsert(
     latest = last_per_key(lines.select(*needed), ORDER_LINE)
     winners, gaining = materialize_with(latest.join(inherited, ORDER_LINE, "left"), months)
 
+    touched = frozenset([*gaining["months"], *losing["months"]])
     mixed = [name for name in warehouse.part_names(FACT_SALES.name) if not name.isdigit()]
     return SalesChanges(
         winners=winners,
         rejected=without_personal_data(orders.where(~complete)),
         replaced=replaced,
-        parts=frozenset([*gaining["months"], *losing["months"], *mixed]),
+        months=touched,
+        parts=touched.union(mixed),
     )
 
 
-def upsert_sales(warehouse: Warehouse, changes: SalesChanges) -> Stored:
+def upsert_sales(
+    warehouse: Warehouse, changes: SalesChanges, delivery: str | None = None
+) -> Stored:
     """Rewrite the months that planned changes affect; a fact not yet stored by month, whole.
 
     The returned rows are the whole fact, with an ``action``: inserted, replaced or kept.
@@ -185,15 +209,16 @@ def upsert_sales(warehouse: Warehouse, changes: SalesChanges) -> Stored:
     other_parts = set(warehouse.part_names(FACT_SALES.name)) - changes.parts
     spared = warehouse.read(FACT_SALES.name, other_parts)
 
-    rejected = changes.rejected.withColumn("reason", F.lit("null_key"))
-    quarantined = warehouse.replace(quarantine_of(FACT_SALES), rejected)
-    stored = store(warehouse, FACT_SALES, rewritten, extra=["action"], replacing=changes.parts)
-    counts = Counts(stored.counts.rows_loaded, quarantined.count())
-    return Stored(counts, stack([stored.rows, _with_actions(kept=spared)]))
+    unkeyed = changes.rejected.withColumn("reason", F.lit("null_key"))
+    rejected = set_aside(warehouse, FACT_SALES, unkeyed, delivery)
+    revision = uuid.uuid4().hex
+    notes = {DELIVERY: delivery} | {f"{REVISION}{month}": revision for month in changes.months}
+    stored = store(warehouse, FACT_SALES, rewritten, changes.parts, notes, rejected)
+    return Stored(stored.counts, stack([stored.rows, _with_actions(kept=spared)]))
 
 
 @scratch_scope()
-def append_views(warehouse: Warehouse, access: DataFrame) -> Counts:
+def append_views(warehouse: Warehouse, access: DataFrame, delivery: str | None = None) -> Counts:
     """Append the page events that the fact does not hold yet. Stored rows are not rewritten.
 
     Events have no id, and the same (time, ip, url) can truly happen twice. So an event delivered
@@ -208,8 +233,11 @@ def append_views(warehouse: Warehouse, access: DataFrame) -> Counts:
     numbered = surrogate_keys(
         new_events, "log_id", start, copies="copies", hash_of=VISIT, cluster_by=STORAGE_MONTH
     )
-    appended = warehouse.append(FACT_ACCESS_LOG.name, conform(numbered, FACT_ACCESS_LOG))
-    return Counts(appended.count())
+    staged = warehouse.stage_addition(FACT_ACCESS_LOG.name, conform(numbered, FACT_ACCESS_LOG))
+    counts = Counts(staged.read(warehouse.spark).count())
+    notes = {DELIVERY: delivery, COUNTS: asdict(counts)}
+    warehouse.publish(FACT_ACCESS_LOG.name, staged, (), notes)
+    return counts
 
 
 def _not_yet_stored(delivered: DataFrame, stored: DataFrame) -> DataFrame:

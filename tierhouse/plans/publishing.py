@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,6 +17,13 @@ from tierhouse.sources.warehouse import WHOLE, Snapshot, Warehouse
 
 ACCEPTED, REJECTED = "accepted", "rejected"
 
+# A table notes which delivery it took last, and with what counts.
+DELIVERY, COUNTS = "delivery_id", "counts"
+
+# What a merge did with a row, and the actions that changed a stored one.
+ACTION = "action"
+_CHANGES = ("updated", "promoted", "replaced")
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -56,26 +64,42 @@ def store(
     warehouse: Warehouse,
     table: Table,
     rows: DataFrame,
-    extra: Sequence[str] = (),
     replacing: Collection[str] | None = None,
+    notes: Mapping[str, Any] | None = None,
+    rejected: int = 0,
+    hold: str | None = None,
 ) -> Stored:
     """Replace a table, or some of its parts, once the rows' key and required columns are sound.
 
-    The checks read the written files, so they see exactly what readers will. ``extra`` columns are
-    written too and returned, but the table shows only its declared ones.
+    The checks read the written files, so they see exactly what readers will. A column ``action`` is
+    written too and returned, but the table shows only its declared ones. The counts, with the rows
+    that were ``rejected`` beforehand, are published among the table's ``notes``.
     """
+    extra = [ACTION] if ACTION in rows.columns else []
     staged = stage_table(warehouse, table, rows, extra)
     written = staged.read(warehouse.spark)
     audit = enforce_constraints(written, table, check_lengths=False)
-    warehouse.publish(table.name, Snapshot(table.schema, staged.parts), replacing)
-    return Stored(Counts(audit.rows), written)
+    changed = written.where(F.col(ACTION).isin(*_CHANGES)).count() if extra else 0
+    counts = Counts(audit.rows, rejected, changed)
+    shown = Snapshot(table.schema, staged.parts, hold=hold)
+    warehouse.publish(table.name, shown, replacing, {**(notes or {}), COUNTS: asdict(counts)})
+    return Stored(counts, written)
 
 
 def store_with_quarantine(warehouse: Warehouse, table: Table, rows: DataFrame) -> Counts:
     """Like :func:`store`, setting rows with a ``reason`` aside in the table's quarantine."""
-    staged, counts = stage_by_verdict(warehouse, table.name, conform(rows, table, keep=["reason"]))
+    rows = conform(rows, table, keep=["reason"]).withColumn(DELIVERY, F.lit(None).cast("string"))
+    staged, counts = stage_by_verdict(warehouse, table.name, rows)
     accepted = staged.part(ACCEPTED, WHOLE, table.schema)
     enforce_constraints(accepted.read(warehouse.spark), table, check_lengths=False)
     warehouse.publish(quarantine_of(table), staged.part(REJECTED, WHOLE))
     warehouse.publish(table.name, accepted)
     return counts
+
+
+def set_aside(warehouse: Warehouse, table: Table, rows: DataFrame, delivery: str | None) -> int:
+    """Make ``rows`` the delivery's share of the table's quarantine, and count them."""
+    name, part = quarantine_of(table), f"delivery-{delivery}"
+    staged = warehouse.stage(name, rows.withColumn(DELIVERY, F.lit(delivery).cast("string")))
+    warehouse.publish(name, staged.part(WHOLE, part), replacing=[part])
+    return staged.read(warehouse.spark).count()

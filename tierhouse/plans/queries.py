@@ -5,15 +5,17 @@ Each runs its job in a sandbox over the data folder and returns what the job wro
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.measures import count_or_zero, money, row_count
 from tierhouse.functions.parsing import as_date
+from tierhouse.marts import monthly
 from tierhouse.operators.conform import stack
 from tierhouse.operators.joins import lookup
 from tierhouse.plans import bronze, dimensions, gold, incremental, silver
-from tierhouse.plans.refresh import full_refresh
+from tierhouse.plans.gate import load_bronze_strictly
+from tierhouse.plans.refresh import full_refresh, merge_delivery
 from tierhouse.plans.runs import Run
 from tierhouse.quality.report import QUALITY_REPORT
 from tierhouse.schemas import (
@@ -23,6 +25,7 @@ from tierhouse.schemas import (
     LOAD_TIME,
     REJECTED_LINES,
     SOURCE_METADATA,
+    TOTAL,
 )
 from tierhouse.sources.delivery import ACCESS, DICTIONARY, ORDERS, SOURCES, Delivery, Source
 from tierhouse.sources.sandbox import Sandbox, ScratchWarehouse
@@ -73,6 +76,12 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select("step_no", "target", "rows_read", "rows_loaded", "rows_rejected", "seconds")
 
 
+def bronze_constraint_gate(spark: SparkSession, data_dir: str, tolerated: int = 10) -> DataFrame:
+    """Each declared length against the delivered values, and whether each table was accepted."""
+    delivery = Delivery.from_extracts(spark, data_dir)
+    return load_bronze_strictly(ScratchWarehouse(spark), delivery, tolerated)
+
+
 def mask_customer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line's masked email, from a copy of the feed that is safe to share."""
     warehouse = Sandbox(spark, data_dir)
@@ -98,7 +107,7 @@ def silver_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension: sold products, and products seen only in the access log."""
-    warehouse = Sandbox(spark, data_dir)
+    warehouse = Sandbox(spark, data_dir, layers=["bronze"])
     silver.load_products(warehouse)
     return warehouse.products.drop(LOAD_TIME)
 
@@ -121,7 +130,7 @@ def silver_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact, with the card id and price of the product that each row is linked to."""
-    warehouse = Sandbox(spark, data_dir)
+    warehouse = Sandbox(spark, data_dir, layers=["bronze"])
     silver.load_products(warehouse)
     silver.load_sales(warehouse)
     matched = warehouse.products.selectExpr(
@@ -134,7 +143,7 @@ def silver_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_fact_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page-event fact, with the name and catalog flag of each row's product."""
-    warehouse = Sandbox(spark, data_dir)
+    warehouse = Sandbox(spark, data_dir, layers=["bronze"])
     silver.load_products(warehouse)
     silver.load_views(warehouse)
     matched = warehouse.products.selectExpr(
@@ -186,10 +195,8 @@ def gold_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_dim_departments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Departments under report-ready names, after reloading them from the order feed."""
-    warehouse = Sandbox(spark, data_dir)
-    silver.load_departments(warehouse)
-    return gold.DIM_DEPARTMENTS.of(warehouse)
+    """Departments under report-ready names."""
+    return gold.DIM_DEPARTMENTS.of(Sandbox(spark, data_dir))
 
 
 def gold_dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,3 +334,29 @@ def append_new_views(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("appended_rows", F.expr("final_rows - stored_rows"))
         .select("event_day", "stored_rows", "feed_rows", "appended_rows", "final_rows")
     )
+
+
+def apply_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of two deliveries in turn changes, rejects and leaves in every table."""
+    warehouse = Sandbox(spark, data_dir, layers=["silver"])
+    monthly.rebuild(warehouse)
+
+    def outcome(delivery_no: int, step: Row) -> DataFrame:
+        is_fact = step.target in (FACT_SALES.name, FACT_ACCESS_LOG.name)
+        amounts = {FACT_SALES.name: "sales_amount", monthly.MONTHLY_REVENUE: "revenue"}
+        label = "gold.monthly_mart" if step.target == monthly.MONTHLY_REVENUE else step.target
+        return warehouse.read(step.target).selectExpr(
+            f"{delivery_no} AS delivery_no",
+            f"'{label}' AS target",
+            f"{step.rows_changed}L AS rows_changed",
+            f"{step.rows_rejected}L AS rows_rejected",
+            "count(*) AS rows_after",
+            f"{'count_if(product_key IS NULL)' if is_fact else 'bigint(NULL)'} AS unlinked_rows",
+            f"CAST(sum({amounts.get(step.target, 'NULL')}) AS {TOTAL.simpleString()}) AS revenue",
+        )
+
+    outcomes = []
+    for delivery_no, prefix in enumerate(["", "next_"], start=1):
+        log = merge_delivery(warehouse, Delivery.from_extracts(spark, data_dir, prefix))
+        outcomes += [outcome(delivery_no, step) for step in log.collect()]
+    return stack(outcomes)

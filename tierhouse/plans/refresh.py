@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierhouse.marts import monthly
 from tierhouse.plans import incremental
-from tierhouse.plans.bronze import bronze_steps
+from tierhouse.plans.bronze import append_source, bronze_steps, landed_rows
 from tierhouse.plans.gold import publish_views
-from tierhouse.plans.publishing import store
+from tierhouse.plans.publishing import COUNTS, DELIVERY, Stored, store
 from tierhouse.plans.runs import Counts, Run, Step, Wave
 from tierhouse.plans.silver import silver_steps
 from tierhouse.quality.report import CHECKS, QUALITY_REPORT, write_report
 from tierhouse.schemas import (
     ACCESS_LOGS,
     DIM_CUSTOMER,
+    DIM_DEPARTMENT,
     DIM_PRODUCT,
     FACT_ACCESS_LOG,
     FACT_SALES,
@@ -24,7 +27,7 @@ from tierhouse.schemas import (
     SILVER_TABLES,
     Table,
 )
-from tierhouse.sources.delivery import Delivery
+from tierhouse.sources.delivery import ACCESS, DICTIONARY, ORDERS, Delivery, Source
 from tierhouse.sources.warehouse import Warehouse
 
 GOLD_VIEWS = "gold.views"
@@ -41,34 +44,60 @@ def full_refresh(warehouse: Warehouse, delivery: Delivery, run_id: str | None =
 
 
 def apply_delivery(
-    warehouse: Warehouse, delivery: Delivery, run_id: str | None = None
+    warehouse: Warehouse, delivery: Delivery, delivery_id: str | None = None
 ) -> DataFrame:
-    """Land a delivery in bronze and merge it into a loaded warehouse. Returns the run log."""
+    """:func:`merge_delivery`, then renew the dictionary, registry, checks and gold views."""
+    merged = merge_delivery(warehouse, delivery, delivery_id)
+    waves = [*bronze_steps(warehouse, delivery, [DICTIONARY]), *_closing(warehouse)]
+    renewed = Run(warehouse).execute(waves)
+    return merged.union(renewed.withColumn("step_no", F.col("step_no") + merged.count()))
 
-    def merge_customers() -> Counts:
-        return incremental.merge_customers(warehouse, warehouse.order_feed).counts
 
-    def merge_products() -> Counts:
-        orders, access = warehouse.order_feed, warehouse.access_feed
-        return incremental.merge_products(warehouse, orders, access).counts
+def merge_delivery(
+    warehouse: Warehouse, delivery: Delivery, delivery_id: str | None = None
+) -> DataFrame:
+    """Add a delivery to bronze and merge it into silver and the monthly mart. Returns the run log.
+
+    A delivery is known by its id, which by default is a fingerprint of its lines. Submitting it
+    again resumes at its first unfinished step, and changes nothing once it has been applied.
+    """
+    name = delivery_id or delivery.fingerprint()
+    orders, access = (partial(landed_rows, warehouse, source, name) for source in (ORDERS, ACCESS))
+
+    def land(source: Source) -> Counts:
+        return append_source(warehouse, source, delivery.lines(source), name, delivery.max_rejected)
 
-    def upsert_sales() -> Counts:
-        changes = incremental.plan_sales_upsert(warehouse, warehouse.order_feed)
-        # The mart goes first: once the fact is written, the replaced rows' months are unknown.
-        if warehouse.snapshot(monthly.MONTHLY_REVENUE):
-            monthly.refresh(warehouse, changes)
-        return incremental.upsert_sales(warehouse, changes).counts
+    def upsert() -> Stored:
+        changes = incremental.plan_sales_upsert(warehouse, orders())
+        return incremental.upsert_sales(warehouse, changes, name)
 
-    def append_views() -> Counts:
-        return incremental.append_views(warehouse, warehouse.access_feed)
+    def step(target: str, write: Callable[[], object]) -> Step:
+        # A run can stop between writing a table and logging that. The table's own notes tell.
+        def run() -> Counts:
+            before = warehouse.snapshot(target)
+            if before is None or before.notes.get(DELIVERY) != name:
+                write()
+            return Counts(**warehouse.snapshot(target).notes[COUNTS])
+
+        return Step(target, run)
+
+    def merging(merge: Callable[..., object], *feeds: Callable[[], DataFrame]):
+        return lambda: merge(warehouse, *(feed() for feed in feeds), name)
 
     waves = [
-        *bronze_steps(warehouse, delivery),
-        [Step(DIM_CUSTOMER.name, merge_customers), Step(DIM_PRODUCT.name, merge_products)],
-        [Step(FACT_SALES.name, upsert_sales), Step(FACT_ACCESS_LOG.name, append_views)],
-        *_closing(warehouse),
+        [step(source.table.name, partial(land, source)) for source in (ORDERS, ACCESS)],
+        [
+            step(DIM_DEPARTMENT.name, merging(incremental.merge_departments, orders)),
+            step(DIM_CUSTOMER.name, merging(incremental.merge_customers, orders)),
+            step(DIM_PRODUCT.name, merging(incremental.merge_products, orders, access)),
+        ],
+        [
+            step(FACT_SALES.name, upsert),
+            step(FACT_ACCESS_LOG.name, merging(incremental.append_views, access)),
+        ],
+        [step(monthly.MONTHLY_REVENUE, merging(monthly.catch_up))],
     ]
-    return Run(warehouse, run_id).execute(waves)
+    return Run(warehouse, name).execute(waves, once=True)
 
 
 def copy_tables(source: Warehouse, target: Warehouse, run_id: str | None = None) -> DataFrame:

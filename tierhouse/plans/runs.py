@@ -6,7 +6,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from typing import Any
 
@@ -25,16 +25,18 @@ WHOLE_RUN = "total"
 
 _LOG_SCHEMA = """
     run_id string, step_no int, target string, status string, rows_read bigint, rows_loaded bigint,
-    rows_rejected bigint, seconds double, error string, table_version bigint, ended_at timestamp_ntz
+    rows_rejected bigint, rows_changed bigint, seconds double, error string, table_version bigint,
+    ended_at timestamp_ntz
 """
 
 
 @dataclass(frozen=True)
 class Counts:
-    """What a step did with the rows that it read."""
+    """What a step did with the rows that it read. Changed rows are among the loaded ones."""
 
     rows_loaded: int
     rows_rejected: int = 0
+    rows_changed: int = 0
 
 
 @dataclass(frozen=True)
@@ -67,18 +69,18 @@ class Run:
         self._workers = workers
         self._folder = Folder(warehouse.spark, f"{warehouse.location(RUN_LOG)}/{self.run_id}")
 
-    def execute(self, waves: Sequence[Wave]) -> DataFrame:
+    def execute(self, waves: Sequence[Wave], once: bool = False) -> DataFrame:
         """Run the waves in order and return one log row per step.
 
         A step that this run has finished before is skipped, unless its table has been replaced
-        since or an earlier wave had to be repeated.
+        since or an earlier wave had to be repeated. With ``once`` it is skipped in any case.
         """
         started = time.perf_counter()
         numbers = {step.target: n for n, step in enumerate((s for w in waves for s in w), start=1)}
-        finished = self._finished_targets()
+        finished = self._finished_targets(once)
         for wave in waves:
             pending = [step for step in wave if step.target not in finished]
-            if pending:
+            if pending and not once:
                 finished = set()
             side_by_side(
                 self.warehouse.spark,
@@ -110,24 +112,23 @@ class Run:
             started,
             step_no=step_no,
             rows_read=counts.rows_loaded + counts.rows_rejected,
-            rows_loaded=counts.rows_loaded,
-            rows_rejected=counts.rows_rejected,
+            **asdict(counts),
             table_version=self._version_of(step.target),
         )
 
     def _version_of(self, target: str) -> int | None:
-        snapshot = self.warehouse.snapshot(target)
+        snapshot = self.warehouse.latest(target)
         return snapshot.version if snapshot else None
 
     def _successes(self) -> list[dict[str, Any]]:
         return [entry for entry in self._folder.read_all("*.json") if entry["status"] == SUCCEEDED]
 
-    def _finished_targets(self) -> set[str]:
+    def _finished_targets(self, once: bool) -> set[str]:
         return {
             entry["target"]
             for entry in self._successes()
             if entry.get("table_version") is not None
-            and entry["table_version"] == self._version_of(entry["target"])
+            and (once or entry["table_version"] == self._version_of(entry["target"]))
         }
 
     def _record(self, target: str, status: str, started: float, **details: Any) -> None:

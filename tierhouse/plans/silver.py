@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import threading
+import uuid
 from collections.abc import Callable
 from dataclasses import asdict
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
@@ -27,6 +29,9 @@ from tierhouse.sources.scratch import scratch_scope
 from tierhouse.sources.warehouse import Snapshot, Warehouse
 
 CUSTOMER_HISTORY = "silver.dim_customer_history"
+SOLD_DESCRIPTIONS = "etl.sold_descriptions"
+
+_FACTS = (FACT_SALES, FACT_ACCESS_LOG)
 
 _VERDICT_SCHEMA = """
     target string, rows bigint, null_keys bigint, repeated_keys bigint, overlong_rows bigint,
@@ -34,9 +39,9 @@ _VERDICT_SCHEMA = """
 """
 
 
-def load_departments(warehouse: Warehouse) -> Counts:
+def load_departments(warehouse: Warehouse, orders: DataFrame | None = None) -> Counts:
     """Replace the departments, quarantining those that would break the key."""
-    candidates = dimensions.department_candidates(warehouse.order_feed)
+    candidates = dimensions.department_candidates(orders or warehouse.order_feed)
     return store_with_quarantine(warehouse, DIM_DEPARTMENT, candidates)
 
 
@@ -47,10 +52,14 @@ def load_customers(warehouse: Warehouse) -> Counts:
 
 
 @scratch_scope()
-def load_products(warehouse: Warehouse) -> Counts:
-    """Replace the products. Their keys are assigned anew, so both facts must be reloaded next."""
-    products = dimensions.dim_product(warehouse.order_feed, warehouse.access_feed)
-    return store(warehouse, DIM_PRODUCT, products).counts
+def load_products(warehouse: Warehouse, orders: DataFrame | None = None) -> Counts:
+    """Replace the products. Their keys are assigned anew, so both facts must be reloaded next.
+
+    If there are facts already, readers keep the old products and facts until all three are ready.
+    """
+    products = dimensions.dim_product(orders or warehouse.order_feed, warehouse.access_feed)
+    in_use = any(warehouse.part_names(fact.name) for fact in _FACTS)
+    return store(warehouse, DIM_PRODUCT, products, hold=uuid.uuid4().hex if in_use else None).counts
 
 
 def load_calendar(warehouse: Warehouse) -> Counts:
@@ -59,15 +68,26 @@ def load_calendar(warehouse: Warehouse) -> Counts:
 
 
 def load_sales(warehouse: Warehouse) -> Counts:
-    """Replace the sales fact, with the keys of the stored products."""
-    sales = facts.fact_sales(warehouse.order_feed, warehouse.products)
-    return store(warehouse, FACT_SALES, sales).counts
+    """Replace the sales fact, with the keys of the products that were loaded last."""
+    return _load_fact(warehouse, FACT_SALES, partial(facts.fact_sales, warehouse.order_feed))
 
 
 def load_views(warehouse: Warehouse) -> Counts:
-    """Replace the page-event fact, with the keys of the stored products."""
-    views = facts.fact_access_log(warehouse.access_feed, warehouse.products)
-    return store(warehouse, FACT_ACCESS_LOG, views).counts
+    """Replace the page-event fact, with the keys of the products that were loaded last."""
+    build = partial(facts.fact_access_log, warehouse.access_feed)
+    return _load_fact(warehouse, FACT_ACCESS_LOG, build)
+
+
+@scratch_scope()
+def _load_fact(warehouse: Warehouse, fact: Table, build: Callable[..., DataFrame]) -> Counts:
+    latest = warehouse.latest(DIM_PRODUCT.name)
+    hold = latest and latest.hold
+    products = latest.read(warehouse.spark) if hold else warehouse.products
+    counts = store(warehouse, fact, build(products), hold=hold).counts
+    names = [table.name for table in (DIM_PRODUCT, *_FACTS)]
+    if hold and all(table and table.hold == hold for table in map(warehouse.latest, names)):
+        warehouse.release(hold, names)
+    return counts
 
 
 @scratch_scope()
@@ -78,26 +98,39 @@ def load_customer_history(warehouse: Warehouse) -> DataFrame:
 
 def silver_steps(warehouse: Warehouse) -> list[Wave]:
     """The full silver load: the dimensions, and then the facts that refer to them."""
+    reading = threading.Lock()
+
+    @cache
+    def descriptions() -> DataFrame:
+        return warehouse.replace(SOLD_DESCRIPTIONS, dimensions.descriptions(warehouse.order_feed))
+
+    def from_descriptions(load: Callable[..., Counts]) -> Counts:
+        """Departments and products share one pass over the order feed."""
+        with reading:
+            orders = descriptions()
+        return load(warehouse, orders)
+
     waves = (
         {
-            DIM_DEPARTMENT: load_departments,
-            DIM_CUSTOMER: load_customers,
-            DIM_PRODUCT: load_products,
-            DIM_DATE: load_calendar,
+            DIM_DEPARTMENT: partial(from_descriptions, load_departments),
+            DIM_CUSTOMER: partial(load_customers, warehouse),
+            DIM_PRODUCT: partial(from_descriptions, load_products),
+            DIM_DATE: partial(load_calendar, warehouse),
+        },
+        {
+            FACT_SALES: partial(load_sales, warehouse),
+            FACT_ACCESS_LOG: partial(load_views, warehouse),
         },
-        {FACT_SALES: load_sales, FACT_ACCESS_LOG: load_views},
     )
-    return [
-        [Step(table.name, partial(load, warehouse)) for table, load in wave.items()]
-        for wave in waves
-    ]
+    return [[Step(table.name, load) for table, load in wave.items()] for wave in waves]
 
 
 def load_strictly(warehouse: Warehouse) -> DataFrame:
     """Rebuild silver without a quarantine: a table is published whole or left as it was.
 
     A null or repeated key refuses a table, and so does text beyond its declared length, which is
-    never cut to fit. Facts are held back if their products are refused. Returns each verdict.
+    never cut to fit. Facts are held back if their products are refused, and products and facts if a
+    refused fact keeps rows that use the old product keys. Returns each verdict.
     """
     spark, orders, access = warehouse.spark, warehouse.order_feed, warehouse.access_feed
     staged = _stage_and_audit(
@@ -109,20 +142,29 @@ def load_strictly(warehouse: Warehouse) -> DataFrame:
             DIM_DATE: partial(calendar, spark),
         },
     )
-    products, product_audit = staged[DIM_PRODUCT]
+    products, _ = staged[DIM_PRODUCT]
     fact_builders = {
         FACT_SALES: partial(facts.fact_sales, orders, products.read(spark)),
         FACT_ACCESS_LOG: partial(facts.fact_access_log, access, products.read(spark)),
     }
     staged |= _stage_and_audit(warehouse, fact_builders)
 
-    verdicts = []
-    for table, (rows, result) in staged.items():
-        published = result.passed and (product_audit.passed or table not in fact_builders)
-        if published:
-            warehouse.publish(table.name, Snapshot(table.schema, rows.parts))
-        outcome = {"target": table.name, "accepted": result.passed, "published": published}
-        verdicts.append(outcome | asdict(result))
+    refused = {table for table, (_, result) in staged.items() if not result.passed}
+    outdated = (warehouse.snapshot(fact.name) for fact in refused.intersection(_FACTS))
+    if DIM_PRODUCT in refused or any(old and not old.read(spark).isEmpty() for old in outdated):
+        refused |= {DIM_PRODUCT, *_FACTS}
+    warehouse.publish_together(
+        {
+            table.name: (Snapshot(table.schema, rows.parts), None)
+            for table, (rows, _) in staged.items()
+            if table not in refused
+        }
+    )
+    verdicts = [
+        {"target": table.name, "accepted": result.passed, "published": table not in refused}
+        | asdict(result)
+        for table, (_, result) in staged.items()
+    ]
     return literal_rows(spark, verdicts, _VERDICT_SCHEMA)
 
 

@@ -17,7 +17,7 @@ from tierhouse.functions.sql import (
     moment,
     trimmed,
 )
-from tierhouse.schemas import ACCESS_LOGS, FIELD_DICTIONARY, ORDER_LINES, Table
+from tierhouse.schemas import ACCESS_LOGS, FIELD_DICTIONARY, ORDER_LINES, SOURCE_SPECS, Table
 
 _CODE_POINTS = [ord(bytes([b]).decode("cp1252", "ignore") or chr(b)) for b in range(256)]
 
@@ -101,6 +101,39 @@ UNION ALL SELECT 2, 'bronze.access_logs', {_LINE_COUNTS} FROM {_JUDGED_ACCESS_LI
 UNION ALL SELECT 3, 'etl.field_dictionary', {_LINE_COUNTS} FROM {_JUDGED_DICTIONARY_LINES}
 """
 
+
+def _gated(target: str, rows: str, lengths: dict[str, tuple[str, int]], tolerated: int) -> str:
+    measures = (
+        f"""{{column_name: '{name}', declared_length: {limit},
+              longest: coalesce(max(length({value})) FILTER (complete), 0)::INTEGER,
+              overlong_rows: {count_of(f"complete AND length({value}) > {limit}")}}}"""
+        for name, (value, limit) in lengths.items()
+    )
+    return f"""
+        SELECT '{target}' AS target, unnest(measures, recursive := true), bad_rows,
+               bad_rows <= {tolerated} AS accepted, if(accepted, good_rows, 0) AS published_rows
+        FROM (SELECT [{", ".join(measures)}] AS measures, count(reason) AS bad_rows,
+                     count(*) - count(reason) AS good_rows
+              FROM (SELECT *, reason IS DISTINCT FROM 'field_count' AS complete FROM {rows}))"""
+
+
+def _gated_lines(lines: str, table: Table) -> str:
+    fields = enumerate(table.fields, start=1)
+    lengths = {f.name: (f"fields[{n}]", f.max_length) for n, f in fields if f.max_length}
+    return _gated(table.name, lines, lengths, tolerated=10)
+
+
+_SPEC_LENGTHS = {f.name: (f.name, f.max_length) for f in SOURCE_SPECS.fields if f.max_length}
+_LONG_SPEC = " OR ".join(f"length({name}) > {limit}" for name, limit in _SPEC_LENGTHS.values())
+_JUDGED_SPECS = f"(SELECT *, if({_LONG_SPEC}, 'too_long', NULL) AS reason FROM source_specs)"
+
+BRONZE_CONSTRAINT_GATE = f"""
+{_gated_lines(JUDGED_ORDER_LINES, ORDER_LINES)}
+UNION ALL {_gated_lines(_JUDGED_ACCESS_LINES, ACCESS_LOGS)}
+UNION ALL {_gated_lines(_JUDGED_DICTIONARY_LINES, FIELD_DICTIONARY)}
+UNION ALL {_gated("etl.source_metadata", _JUDGED_SPECS, _SPEC_LENGTHS, tolerated=0)}
+"""
+
 MASK_CUSTOMER_EMAILS = f"""
 SELECT order_id, order_item_id, customer_id,
        CASE WHEN len(sides) = 2 AND sides[1] <> '' AND sides[2] <> '' THEN '***@' || sides[2]
@@ -322,8 +355,8 @@ SELECT * EXCLUDE (dwh_create_date)
 FROM stored_products
 """
 
-GOLD_DIM_DEPARTMENTS = f"""
-SELECT * RENAME (department_id AS department_key) FROM ({SILVER_DIM_DEPARTMENT})
+GOLD_DIM_DEPARTMENTS = """
+SELECT department_id AS department_key, department_name FROM stored_departments
 """
 
 _GOLD_CALENDAR = f"SELECT * RENAME (full_date AS date) FROM {CALENDAR}"
@@ -347,8 +380,7 @@ SELECT * EXCLUDE (dwh_create_date) RENAME (event_hour AS hour) FROM stored_views
 _VIEWS = {
     "dim_customers": GOLD_DIM_CUSTOMERS,
     "dim_products": GOLD_DIM_PRODUCTS,
-    "dim_departments": """
-        SELECT department_id AS department_key, department_name FROM stored_departments""",
+    "dim_departments": GOLD_DIM_DEPARTMENTS,
     "dim_dates": _GOLD_CALENDAR,
     "fact_sales": GOLD_FACT_SALES,
     "fact_access_logs": GOLD_FACT_ACCESS_LOGS,

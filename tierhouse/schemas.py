@@ -177,8 +177,8 @@ SOURCE_SPECS = Table(
         Field("source_file_name", max_length=600, required=True),
         Field("source_folder", max_length=1000),
         Field("file_extension", max_length=10, required=True),
-        Field("destination_schema", required=True),
-        Field("destination_table", required=True),
+        Field("destination_schema", max_length=128, required=True),
+        Field("destination_table", max_length=128, required=True),
         Field("field_terminator", max_length=10, required=True),
         Field("row_terminator", max_length=10, required=True),
         Field("first_row", INT, required=True, default=2),

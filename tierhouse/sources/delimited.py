@@ -9,18 +9,22 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierhouse.operators.joins import lookup
 from tierhouse.schemas import Field
+from tierhouse.sources.filesystem import GLOB_CHARACTER, Folder, literal_path
 from tierhouse.sources.scratch import materialize
 
 HEADER_LINE = 1
 WRONG_FIELD_COUNT = "field_count"
 TOO_LONG = "too_long"
 
+_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
+
 # Windows-1252 differs from ISO-8859-1 only in these bytes. The five it leaves undefined stay.
 _HIGH_BYTES = range(0x80, 0xA0)
 _AS_LATIN_1 = "".join(map(chr, _HIGH_BYTES))
@@ -49,33 +53,45 @@ class Layout:
         return cls(fields, (separator,) * (len(fields) - 1))
 
 
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The lines of the files under folders or patterns, as (file_name, line_no, line_bytes).
+def read_lines(spark: SparkSession, location: str, files: Sequence[str] = ()) -> DataFrame:
+    """The lines of a file, folder or pattern, as (file_name, line_no, line_bytes).
+
+    ``files`` restricts the reading to these paths in the location, which are not patterns. A
+    ``file_name`` is relative to the location, so equal names in two subfolders stay apart.
 
-    A large file is read by many tasks. A first pass counts the lines of each split, which gives
-    every split its first line number without shuffling the lines.
+    A large file is read by many tasks. Counting the lines of each split then gives every split its
+    first line number, without shuffling the lines.
     """
-    # Both passes must cut the files alike, even if executors come and go between them.
-    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
-        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file_path",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS position",
-        "binary(value) AS line_bytes",
+    paths = sorted(set(map(literal_path, files))) or location
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    if files and len(text.inputFiles()) != len(paths):
+        raise FileNotFoundError(f"Some of {len(paths)} files in {location} cannot be read")
+
+    folders = re.sub(_SCHEME_AND_HOST, "", Folder(spark, location).path, count=1).split("/")
+    depth = len(list(takewhile(lambda name: not GLOB_CHARACTER.search(name), folders)))
+    steps = f"split(regexp_replace(file_path, '{_SCHEME_AND_HOST}', ''), '/')"
+    relative = f"array_join(slice({steps}, least({depth + 1}, size({steps})), size({steps})), '/')"
+
+    lines = materialize(
+        text.selectExpr(
+            "_metadata.file_path AS file_path",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS position",
+            "binary(value) AS line_bytes",
+        )
     )
     splits = lines.groupBy("file_path", "split_start").agg(
         F.min("position").alias("first_position"), F.count(F.lit(1)).alias("lines")
     )
     so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    shift = so_far - F.col("lines") - F.col("first_position") + 1
-    shifts = materialize(splits.select("file_path", "split_start", shift.alias("shift")))
-    return lookup(lines, shifts, ["file_path", "split_start"]).selectExpr(
-        "file_name",
-        "position + coalesce(shift, raise_error('The files changed while being read')) AS line_no",
-        "line_bytes",
+    shifts = splits.select(
+        "file_path",
+        "split_start",
+        F.expr(f"url_decode(replace({relative}, '+', '%2B')) AS file_name"),
+        (so_far - F.col("lines") - F.col("first_position") + 1).alias("shift"),
     )
+    numbered = lookup(lines, materialize(shifts), ["file_path", "split_start"])
+    return numbered.selectExpr("file_name", "position + shift AS line_no", "line_bytes")
 
 
 def decode_line(name: str) -> Column:

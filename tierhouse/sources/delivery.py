@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierhouse.schemas import (
@@ -57,6 +59,12 @@ class Delivery:
     specs: DataFrame
     max_rejected: int | None = None
 
+    def fingerprint(self) -> str:
+        """A name that depends only on the order and access lines and their places."""
+        line = F.xxhash64(*FILE_LINES.names).cast("decimal(20,0)")
+        sums = [self.lines(source).agg(F.sum(line)).first()[0] for source in (ORDERS, ACCESS)]
+        return f"delivery-{hashlib.sha256(repr(sums).encode()).hexdigest()[:16]}"
+
     @classmethod
     def from_files(cls, spark: SparkSession, orders: str, access: str, dictionary: str) -> Delivery:
         """A delivery as it lands. Each location is a file, a folder or a pattern."""
@@ -68,16 +76,20 @@ class Delivery:
         )
 
     @classmethod
-    def from_extracts(cls, spark: SparkSession, data_dir: str) -> Delivery:
-        """A delivery that a data folder holds as tables of lines, beside ``source_specs``."""
+    def from_extracts(cls, spark: SparkSession, data_dir: str, prefix: str = "") -> Delivery:
+        """A delivery that a data folder holds as tables of lines, beside ``source_specs``.
+
+        ``prefix`` goes before the names of the order and access extracts.
+        """
 
         def read(extract: str, schema: StructType) -> DataFrame:
             return spark.read.schema(schema).parquet(extract_path(data_dir, extract))
 
-        return cls(
-            lambda source: read(LINE_EXTRACTS[source], FILE_LINES),
-            read("source_specs", SOURCE_SPECS.schema),
-        )
+        def lines(source: Source) -> DataFrame:
+            extract = LINE_EXTRACTS[source]
+            return read(extract if source is DICTIONARY else prefix + extract, FILE_LINES)
+
+        return cls(lines, read("source_specs", SOURCE_SPECS.schema))
 
 
 def _describe(source: Source, path: str) -> dict[str, str]:

@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+
+def literal_path(path: str) -> str:
+    """A pattern that matches ``path`` and nothing else."""
+    return GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names and patterns are relative to it."""
@@ -24,8 +32,8 @@ class Folder:
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._at(pattern)) or []
 
-    def _load(self, status) -> dict[str, Any]:
-        stream = self._fs.open(status.getPath())
+    def _load(self, path) -> dict[str, Any]:
+        stream = self._fs.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -35,14 +43,22 @@ class Folder:
         """Full paths of the entries that match, in name order."""
         return [status.getPath().toString() for status in self._matches(pattern)]
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this name exists."""
+        return self._fs.exists(self._at(name))
+
+    def read(self, name: str) -> dict[str, Any]:
+        """The JSON document in a file."""
+        return self._load(self._at(name))
+
     def read_all(self, pattern: str) -> list[dict[str, Any]]:
         """The JSON documents in the files that match, in name order."""
-        return [self._load(status) for status in self._matches(pattern)]
+        return [self._load(status.getPath()) for status in self._matches(pattern)]
 
     def read_last(self, pattern: str) -> dict[str, Any] | None:
         """The JSON document in the matching file whose name sorts last."""
         matches = self._matches(pattern)
-        return self._load(matches[-1]) if matches else None
+        return self._load(matches[-1].getPath()) if matches else None
 
     def create(self, name: str, document: dict[str, Any]) -> None:
         """Create a JSON file that appears whole or not at all. An existing file is an error."""
@@ -57,6 +73,33 @@ class Folder:
             raise FileExistsError(f"Another writer has created {target.toString()}")
 
 
+class Versions:
+    """JSON documents numbered from 1, of which the last is current."""
+
+    def __init__(self, folder: Folder, prefix: str):
+        self._folder, self._prefix = folder, prefix
+
+    def _name(self, version: int) -> str:
+        return f"{self._prefix}/{version:010d}.json"
+
+    def last(self) -> int:
+        """The highest number, or 0. It is found by bisection, without listing the documents."""
+        known, step = 0, 1
+        while self._folder.has(self._name(known + step)):
+            known, step = known + step, 2 * step
+        while step := step // 2:
+            known += step * self._folder.has(self._name(known + step))
+        return known
+
+    def read(self, version: int) -> dict[str, Any] | None:
+        """One document; None for number 0."""
+        return self._folder.read(self._name(version)) if version else None
+
+    def create(self, version: int, document: dict[str, Any]) -> None:
+        """Add the next document. If another writer has been faster, that is an error."""
+        self._folder.create(self._name(version), document)
+
+
 class NewFolder(Folder):
     """A uniquely named folder that this run creates. It is the only kind that can be removed."""
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,7 +54,8 @@ class Sandbox(ScratchWarehouse):
         own = super().snapshot(name)
         if own or name.partition(".")[0] not in self._layers:
             return own
-        return self._original.snapshot(name) or self._extract(name)
+        borrowed = self._original.snapshot(name) or self._extract(name)
+        return borrowed and replace(borrowed, version=0)
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         if name == schemas.DIM_DATE.name and self.snapshot(name) is None:

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,14 +21,18 @@ def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tierhouse-"))
-    return context.getCheckpointDir()
+    return _folder_of_this_process()
+
+
+@cache
+def _folder_of_this_process() -> str:
+    return tempfile.mkdtemp(prefix="tierhouse-")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
-    """A new folder under ``spark.checkpoint.dir``."""
+    """A new folder under ``spark.checkpoint.dir``, which only a one-process session may omit."""
     folder = NewFolder(spark, _scratch_root(spark), label)
     scope = _open_scope.get()
     if scope is not None:

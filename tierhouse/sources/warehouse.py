@@ -9,26 +9,32 @@ small pointer file. A failure at any earlier point leaves the previous table as
 A pointer names one folder per *part* of the table, so an append or the refresh of a single month
 writes only the new rows. Appended parts are named ``<label>@<anything>``. Each table must have one
 writing job at a time.
+
+Tables that must change together are published under one *hold*. Readers go on seeing what was there
+before until the hold is released, which again takes one small file.
 """
 
 from __future__ import annotations
 
+import re
 import threading
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierhouse import schemas
-from tierhouse.sources.filesystem import Folder, NewFolder
+from tierhouse.sources.filesystem import Folder, NewFolder, Versions
 
 LAYERS = ("bronze", "silver", "gold", "etl")
 WHOLE = "all"
 
 _PART = "part_name"
+_STAGED_FOLDER = f"data-[0-9a-f]{{32}}(?:/{_PART}=[^/]*)?"
 
 
 class MissingTable(LookupError):
@@ -37,12 +43,17 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table: its schema, the folder of each part and the writer's notes."""
+    """One state of a table: its schema, the folder of each part and the writer's notes.
+
+    While its ``hold`` lasts, readers get the version ``shown`` instead.
+    """
 
     schema: StructType
     parts: Mapping[str, str]
     notes: Mapping[str, Any] = field(default_factory=dict)
     version: int = 0
+    hold: str | None = None
+    shown: int = 0
 
     def read(self, spark: SparkSession, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of all parts, or of the named ones."""
@@ -51,6 +62,20 @@ class Snapshot:
             return spark.sql(self._select_nothing())
         return spark.read.schema(self.schema).parquet(*folders)
 
+    def read_with_origin(
+        self, spark: SparkSession, parts: Collection[str] | None = None
+    ) -> DataFrame:
+        """:meth:`read`, with each row's ``part``, its ``file`` and that file's ``file_bytes``."""
+        rows = self.read(spark, parts)
+        if not self.parts.keys() & (self.parts if parts is None else parts):
+            return rows.selectExpr("*", "'' AS file", "0L AS file_bytes", "'' AS part")
+        folders = ("".join(re.findall(f"{_STAGED_FOLDER}$", path)) for path in self.parts.values())
+        names = F.lit("\n".join(map("{}\t{}".format, folders, self.parts)))
+        folder = F.regexp_extract("file", f"({_STAGED_FOLDER})/[^/]*$", 1)
+        part = F.try_element_at(F.str_to_map(names, F.lit("\n"), F.lit("\t")), folder)
+        rows = rows.selectExpr("*", "_metadata.file_path file", "_metadata.file_size file_bytes")
+        return rows.withColumn("part", part)
+
     def part(self, name: str, renamed: str, schema: StructType | None = None) -> Snapshot:
         """One part under another name, showing the columns of ``schema``. It may have no rows."""
         parts = {renamed: self.parts[name]} if name in self.parts else {}
@@ -78,6 +103,10 @@ class Snapshot:
         return f"SELECT {', '.join(nulls)} WHERE false"
 
 
+# Staged rows, and the parts that they replace; None stands for the whole table.
+Change = tuple[Snapshot, Collection[str] | None]
+
+
 class Warehouse:
     """The tables under one root folder, named ``layer.table``.
 
@@ -90,6 +119,7 @@ class Warehouse:
         self.folder = Folder(spark, root)
         self.catalog_prefix = catalog_prefix
         self._publishing = threading.Lock()
+        self._staged: dict[str, NewFolder] = {}
 
     @property
     def order_feed(self) -> DataFrame:
@@ -132,11 +162,23 @@ class Warehouse:
         return [".".join(path.split("/")[-3:-1]) for path in self.folder.paths("*/*/_published")]
 
     def snapshot(self, name: str) -> Snapshot | None:
-        """The table's current state, or None if it was never published."""
-        pointer = self.folder.read_last(f"{_relative(name)}/_published/*.json")
-        if pointer is None:
-            return None
-        return Snapshot(**{**pointer, "schema": StructType.fromJson(pointer["schema"])})
+        """The table's state as readers see it, or None if there is none."""
+        latest = self.latest(name)
+        return self._version(name, latest.shown) if latest and latest.hold else latest
+
+    def existing(self, name: str) -> Snapshot:
+        """The :meth:`snapshot` of a table that must be there."""
+        snapshot = self.snapshot(name)
+        if snapshot is None:
+            raise MissingTable(f"{name} has not been loaded under {self.folder.path}")
+        return snapshot
+
+    def latest(self, name: str) -> Snapshot | None:
+        """What was last published under this root. Its ``hold`` is set only while that lasts."""
+        latest = self._version(name, self._pointers(name).last())
+        if latest and latest.hold and self.folder.has(_release_file(latest.hold)):
+            return replace(latest, hold=None)
+        return latest
 
     def part_names(self, name: str) -> list[str]:
         """The names of the table's parts; none if it was never published."""
@@ -145,7 +187,7 @@ class Warehouse:
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """The table's current rows. The DataFrame is not affected by later writes."""
-        return self._existing(name).read(self.spark, parts)
+        return self.existing(name).read(self.spark, parts)
 
     def stage(self, name: str, rows: DataFrame, part: Column | None = None) -> Snapshot:
         """Write rows where no reader looks, so that they can be checked before publishing.
@@ -153,6 +195,7 @@ class Warehouse:
         ``part`` splits the rows into parts; its values must be fit for folder names.
         """
         folder = NewFolder(self.spark, self.location(name), "data")
+        self._staged[folder.path] = folder
         if part is None:
             rows.write.parquet(folder.path)
             return Snapshot(rows.schema, {WHOLE: folder.path})
@@ -160,6 +203,10 @@ class Warehouse:
         parts = {path.rpartition("=")[2]: path for path in folder.paths(f"{_PART}=*")}
         return Snapshot(rows.schema, parts)
 
+    def stage_addition(self, name: str, rows: DataFrame) -> Snapshot:
+        """:meth:`stage` rows as a part with a new name, to be published beside the others."""
+        return self.stage(name, rows).part(WHOLE, renamed=f"appended@{uuid.uuid4().hex}")
+
     def publish(
         self,
         name: str,
@@ -178,16 +225,32 @@ class Warehouse:
             if replacing is not None:
                 kept = {part: path for part, path in before.parts.items() if part not in replacing}
                 earlier_notes = before.notes
-            version = before.version + 1
+            version = self._pointers(name).last() + 1
             pointer = {
                 "schema": staged.schema.jsonValue(),
                 "parts": {**kept, **staged.parts},
                 "notes": {**earlier_notes, **(notes or {})},
                 "version": version,
+                "hold": staged.hold,
+                "shown": before.version,
             }
-            self.folder.create(f"{_relative(name)}/_published/{version:010d}.json", pointer)
-            if self.spark.catalog.tableExists(self.sql_name(name)):
-                self.expose(name)
+            self._pointers(name).create(version, pointer)
+            self._follow(name)
+
+    def release(self, hold: str, names: Collection[str]) -> None:
+        """Show readers the tables ``names`` as they were published under ``hold``, all at once."""
+        with self._publishing:
+            if not self.folder.has(_release_file(hold)):
+                self.folder.create(_release_file(hold), {"tables": list(names)})
+            for name in names:
+                self._follow(name)
+
+    def publish_together(self, tables: Mapping[str, Change]) -> None:
+        """Publish a change to each of several tables. Readers see all of them or none."""
+        hold = uuid.uuid4().hex
+        for name, (staged, replacing) in tables.items():
+            self.publish(name, replace(staged, hold=hold), replacing)
+        self.release(hold, tables)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as written."""
@@ -197,7 +260,7 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows as a new part, all of them or none, and return them as written."""
-        staged = self.stage(name, rows).part(WHOLE, renamed=f"appended@{uuid.uuid4().hex}")
+        staged = self.stage_addition(name, rows)
         self.publish(name, staged, replacing=())
         return staged.read(self.spark)
 
@@ -229,10 +292,19 @@ class Warehouse:
         They are listed for a retention policy and never removed here, since a running query may
         still be reading one and a running load may be about to publish one.
         """
-        snapshots = filter(None, map(self.snapshot, self.table_names()))
+        names = self.table_names()
+        snapshots = filter(None, [*map(self.snapshot, names), *map(self.latest, names)])
         used = {folder for snapshot in snapshots for folder in snapshot.writes()}
         return [path for path in self.folder.paths("*/*/data-*") if path not in used]
 
+    def discard_superseded(self, name: str) -> list[str]:
+        """Remove the table's unreferenced folders that this object wrote, and list the others."""
+        home = f"{self.location(name)}/"
+        unused = [path for path in self.unreferenced_folders() if path.startswith(home)]
+        for path in self._staged.keys() & unused:
+            self._staged[path].discard()
+        return [path for path in unused if path not in self._staged]
+
     def sql_name(self, name: str) -> str:
         """The name under which SQL users find ``layer.table``."""
         return self.catalog_prefix + name
@@ -245,14 +317,23 @@ class Warehouse:
 
     def expose(self, name: str) -> None:
         """Let SQL users query the table. From then on the name follows each publication."""
-        query = self._existing(name).as_sql()
+        query = self.existing(name).as_sql()
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {query}")
 
-    def _existing(self, name: str) -> Snapshot:
-        snapshot = self.snapshot(name)
-        if snapshot is None:
-            raise MissingTable(f"{name} has not been loaded under {self.folder.path}")
-        return snapshot
+    def _follow(self, name: str) -> None:
+        if self.spark.catalog.tableExists(self.sql_name(name)) and self.snapshot(name):
+            self.expose(name)
+
+    def _pointers(self, name: str) -> Versions:
+        return Versions(self.folder, f"{_relative(name)}/_published")
+
+    def _version(self, name: str, version: int) -> Snapshot | None:
+        pointer = self._pointers(name).read(version)
+        return pointer and Snapshot(**{**pointer, "schema": StructType.fromJson(pointer["schema"])})
+
+
+def _release_file(hold: str) -> str:
+    return f"etl/releases/{hold}.json"
 
 
 def _relative(name: str) -> str:
