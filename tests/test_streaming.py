@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,7 +18,7 @@ from tierhouse.schemas import FACT_ACCESS_LOG, REJECTED_LINES
 from tierhouse.sources.delivery import ACCESS, ORDERS
 from tierhouse.sources.sandbox import Sandbox, ScratchWarehouse
 from tierhouse.streaming import orders, sql, views
-from tierhouse.streaming.sinks import file_stream
+from tierhouse.streaming.sinks import MERGE_FACTOR, file_stream
 
 
 class Crashing(ScratchWarehouse):
@@ -82,13 +84,67 @@ def test_files_are_landed_once_each_as_they_arrive(spark, tmp_path):
     assert_rows(warehouse.read(REJECTED_LINES.name).select("line_no", "line_text"), [(3, "cut")])
 
 
+def test_no_file_name_is_taken_for_a_pattern(spark, tmp_path):
+    names = ["log[1].csv", "log1.csv", "{a,b}.csv", "a.csv", "*.csv", "100%+.csv", "x/o", "y/o"]
+    for number, name in enumerate(names):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f"header\n{number},,,,,,,")
+    warehouse = ScratchWarehouse(spark)
+    orders.land_files(warehouse, ACCESS, str(tmp_path)).awaitTermination()
+    landed = warehouse.read(ACCESS.table.name).select("product", "file_name", "line_no")
+    assert_rows(landed, [(str(number), name, 2) for number, name in enumerate(names)])
+
+
+def numbered_row(n: int) -> dict:
+    """A row of any extract that shares its day with all others, and no key."""
+    text, day = str(n), "3/1/2018"
+    return {
+        **dict.fromkeys(["order_id", "order_item_id", "customer_id", "product", "ip"], text),
+        **{"order_date": day, "event_date": day, "event_timestamp": datetime(2018, 3, 1)},
+        **{"log_id": n, "product_key": n},
+    }
+
+
+@pytest.mark.parametrize(
+    ("extract", "track"),
+    [
+        ("order_feed", orders.track_daily_revenue),
+        ("order_feed", orders.track_customers),
+        ("access_feed", views.track_trends),
+        ("access_feed", views.track_sessions),
+        ("stored_views", views.track_looks),
+    ],
+)
+def test_a_small_batch_writes_few_rows_into_a_large_table(spark, run_in_turn, extract, track):
+    def rows_written() -> int:
+        files = Path(warehouse.folder.path.removeprefix("file:")).glob("*/*/data-*/*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    warehouse = ScratchWarehouse(spark)
+    run_in_turn(warehouse, extract, track, map(numbered_row, range(100_000)))
+    before = rows_written()
+    run_in_turn(warehouse, extract, track, map(numbered_row, range(99_950, 100_050)))
+    assert before >= 100_000 and 50 <= rows_written() - before <= 400
+
+
+def test_a_backlog_drains_in_batches_whose_shares_are_merged(spark, tmp_path):
+    for n in range(MERGE_FACTOR + 1):
+        write_rows(tmp_path / f"{n}.parquet", "order_feed", [numbered_row(n % 3)])
+    warehouse, table = ScratchWarehouse(spark), orders.CURRENT_CUSTOMERS
+    feed = file_stream(spark, str(tmp_path), SCHEMAS["order_feed"], files_per_batch=1)
+    orders.track_customers(warehouse, feed).awaitTermination()
+    assert len(warehouse.part_names(table.name)) == 2
+    table.settle(warehouse)
+    assert_rows(warehouse.read(table.name).select("customer_id"), [(0,), (1,), (2,)])
+
+
 def test_daily_revenue_counts_a_line_once_across_batches(run_roughly, odd_dir):
-    table = run_roughly("order_feed", orders.track_daily_revenue).read(orders.DAILY_REVENUE)
+    table = orders.DAILY_REVENUE.read(run_roughly("order_feed", orders.track_daily_revenue))
     assert_records(records(table), run_sql(odd_dir, sql.STREAM_DAILY_REVENUE))
 
 
 def test_a_late_row_never_overwrites_a_newer_customer(run_roughly, odd_dir):
-    table = run_roughly("order_feed", orders.track_customers).read(orders.CURRENT_CUSTOMERS)
+    table = orders.CURRENT_CUSTOMERS.read(run_roughly("order_feed", orders.track_customers))
     assert_records(records(table), run_sql(odd_dir, sql.STREAM_CUSTOMER_DIMENSION))
 
 
@@ -106,7 +162,7 @@ def test_window_counts_add_up_across_batches(run_roughly, odd_dir):
 
 
 def test_sessions_do_not_depend_on_arrival_order(run_roughly, odd_dir):
-    table = run_roughly("access_feed", views.track_sessions).read(views.SESSIONS)
+    table = views.SESSIONS.read(run_roughly("access_feed", views.track_sessions))
     assert_records(records(table), run_sql(odd_dir, sql.STREAM_VISITOR_SESSIONS))
 
 
@@ -123,7 +179,7 @@ def test_a_late_event_joins_sessions_filed_under_different_days(spark, run_in_tu
     batches = events("3/1/2018 23:31", "3/2/2018 0:29"), events(bridge)
     warehouse = run_in_turn(ScratchWarehouse(spark), "access_feed", views.track_sessions, *batches)
     span = datetime(2018, 3, 1, 23, 31), datetime(2018, 3, 2, 0, 29)
-    assert_rows(warehouse.read(views.SESSIONS), [("1.1.1.1", *span, 3, 0)])
+    assert_rows(views.SESSIONS.read(warehouse), [("1.1.1.1", *span, 3, 0)])
 
 
 @pytest.mark.parametrize("order", [1, -1], ids=["look first", "cart first"])

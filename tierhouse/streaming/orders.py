@@ -4,29 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierhouse.functions.dates import date_key
 from tierhouse.functions.measures import money, row_count
 from tierhouse.functions.parsing import as_time
 from tierhouse.operators.conform import drop_unreadable, typed_columns
+from tierhouse.operators.joins import prefilter
 from tierhouse.operators.survivorship import last_per_key
 from tierhouse.plans.bronze import part_name, raw_schema, stage_lines
 from tierhouse.plans.dimensions import CUSTOMER_SOURCES, TRACKED_COLUMNS
-from tierhouse.plans.facts import typed_order_lines
+from tierhouse.plans.facts import order_block, typed_order_lines
 from tierhouse.plans.publishing import ACCEPTED, REJECTED
-from tierhouse.schemas import DIM_CUSTOMER, REJECTED_LINES
+from tierhouse.schemas import DIM_CUSTOMER, REJECTED_LINES, TOTAL
 from tierhouse.sources.delimited import read_lines
 from tierhouse.sources.delivery import Source
+from tierhouse.sources.scratch import materialize, materialize_with
 from tierhouse.sources.warehouse import Warehouse
-from tierhouse.streaming.sinks import Batch, Period, create_if_missing, start
+from tierhouse.streaming.sinks import Batch, LiveTable, create_if_missing, start
 
-DAILY_REVENUE = "gold.live_daily_revenue"
-CURRENT_CUSTOMERS = "silver.current_customers"
-SEEN_LINES = "etl.seen_order_lines"
+
+def _add_up_days(days: DataFrame) -> DataFrame:
+    return days.groupBy("order_day", "market").agg(
+        F.sum("sales_lines").alias("sales_lines"), F.sum("revenue").cast(TOTAL).alias("revenue")
+    )
+
+
+def _latest(sightings: DataFrame) -> DataFrame:
+    return last_per_key(sightings, ["customer_id"], ["last_order_at"])
+
+
+DAILY_REVENUE = LiveTable("etl.live_daily_revenue", _add_up_days, "order_day")
+CURRENT_CUSTOMERS = LiveTable("etl.live_customers", _latest, "customer_id")
+SEEN_LINES = LiveTable("etl.seen_order_lines", lambda lines: lines, "order_day")
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
@@ -67,24 +80,28 @@ def land_files(
     """Like :func:`land_lines`, for delivered files as they are moved into a folder."""
     # The stream only notices files. Their contents are read as a batch, which can split them.
     listing = warehouse.spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-    arrivals = listing.option("maxFilesPerTrigger", files_per_batch).load(folder).select("path")
+    # Without the last option, Spark takes the name of each file that it has noticed for a pattern.
+    listing = listing.options(
+        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, __globPaths__=False
+    )
+    arrivals = listing.load(folder).select("path")
     write_lines = _lander(warehouse, source)
 
     def write(batch: Batch) -> None:
         paths = [path for (path,) in batch.rows.collect()]
         if paths:
-            write_lines(replace(batch, rows=read_lines(warehouse.spark, paths)))
+            write_lines(replace(batch, rows=read_lines(warehouse.spark, folder, paths)))
 
     return start(warehouse, f"{source.name}_files", arrivals, write, every)
 
 
 def track_daily_revenue(
-    warehouse: Warehouse, orders: DataFrame, every: str | None = None, period: Period = date_key
+    warehouse: Warehouse, orders: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep lines and revenue per day and market current, counting a resent line once.
+    """Keep ``DAILY_REVENUE``, the lines and revenue per day and market, counting a line once.
 
-    A line can be resent at any time, so five values of every line are kept in a ledger. The days
-    that a batch touches are summed afresh from it.
+    A line can be resent at any time, so five values of every line are kept in a ledger. A batch is
+    compared with the ledger's rows for its own days and blocks of orders.
     """
     lines = (
         typed_order_lines(orders)
@@ -92,28 +109,32 @@ def track_daily_revenue(
         .select("order_id", "order_item_id", "order_day", "market", "sales_amount")
         .transform(drop_unreadable, "order_id", "order_item_id", "order_day")
     )
-    part = period(F.col("order_day"))
 
     def per_day(seen: DataFrame) -> DataFrame:
         return seen.groupBy("order_day", "market").agg(row_count("sales_lines"), *money("revenue"))
 
     def write(batch: Batch) -> None:
-        touched = batch.merge_into(SEEN_LINES, batch.rows, part, lambda rows: rows.distinct())
-        days = per_day(warehouse.read(SEEN_LINES, touched))
-        warehouse.replace_parts(DAILY_REVENUE, days, part, touched)
-
-    create_if_missing(warehouse, SEEN_LINES, lines.schema)
-    create_if_missing(warehouse, DAILY_REVENUE, per_day(lines).schema)
+        # The ledger goes last, so a batch that is cut short finds the same new lines again.
+        if not batch.is_new_to(SEEN_LINES.name):
+            return
+        days = F.collect_set(F.col("order_day").cast("string")).alias("days")
+        sent, seen = materialize_with(batch.rows.distinct(), days)
+        if warehouse.part_names(SEEN_LINES.name):
+            same_day = F.col("order_day").isin([*map(date.fromisoformat, seen["days"])])
+            ledger = SEEN_LINES.read(warehouse).where(same_day)
+            sent = materialize(sent.subtract(prefilter(ledger, sent, order_block())))
+        DAILY_REVENUE.add(batch, per_day(sent))
+        SEEN_LINES.add(batch, sent)
+
+    create_if_missing(warehouse, SEEN_LINES.name, lines.schema)
+    create_if_missing(warehouse, DAILY_REVENUE.name, per_day(lines).schema)
     return start(warehouse, "daily_revenue", lines, write, every)
 
 
 def track_customers(
-    warehouse: Warehouse, orders: DataFrame, every: str | None = None, buckets: int = 16
+    warehouse: Warehouse, orders: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each customer's name, segment and address as of their latest order time.
-
-    The table is stored in hash ``buckets``, whose number must stay the same for its lifetime.
-    """
+    """Keep ``CURRENT_CUSTOMERS``: each one's name, segment and address as of their latest order."""
     described = ["first_name", "last_name", *TRACKED_COLUMNS]
     sightings = (
         orders.select(*typed_columns(DIM_CUSTOMER, CUSTOMER_SOURCES), "order_date")
@@ -121,12 +142,8 @@ def track_customers(
         .transform(drop_unreadable, "customer_id", "last_order_at")
     )
 
-    def latest(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, ["customer_id"], ["last_order_at"])
-
     def write(batch: Batch) -> None:
-        part = F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
-        batch.merge_into(CURRENT_CUSTOMERS, latest(batch.rows), part, latest)
+        CURRENT_CUSTOMERS.add(batch, batch.rows)
 
-    create_if_missing(warehouse, CURRENT_CUSTOMERS, sightings.schema)
+    create_if_missing(warehouse, CURRENT_CUSTOMERS.name, sightings.schema)
     return start(warehouse, "current_customers", sightings, write, every)

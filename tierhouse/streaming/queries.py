@@ -1,7 +1,7 @@
 """The streams as functions of (spark, data_dir).
 
 Each streams an extract into an empty warehouse until it has drained, and returns the table that it
-kept. An extract covers many months at once, so those tables are stored by month rather than by day.
+kept.
 """
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.functions.dates import month_key
 from tierhouse.operators.conform import stack
 from tierhouse.schemas import FACT_ACCESS_LOG, FILE_LINES, ORDER_LINES, REJECTED_LINES
 from tierhouse.sources.delimited import TOO_LONG, WRONG_FIELD_COUNT
@@ -44,8 +43,8 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and revenue per day and market, with each resent line counted once."""
     warehouse = ScratchWarehouse(spark)
     feed = _stream_of(spark, data_dir, "order_feed")
-    orders.track_daily_revenue(warehouse, feed, period=month_key).awaitTermination()
-    return warehouse.read(orders.DAILY_REVENUE)
+    orders.track_daily_revenue(warehouse, feed).awaitTermination()
+    return orders.DAILY_REVENUE.read(warehouse)
 
 
 def stream_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def stream_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = ScratchWarehouse(spark)
     feed = _stream_of(spark, data_dir, "order_feed")
     orders.track_customers(warehouse, feed).awaitTermination()
-    return warehouse.read(orders.CURRENT_CUSTOMERS)
+    return orders.CURRENT_CUSTOMERS.read(warehouse)
 
 
 def stream_views_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +67,7 @@ def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with three or more page events in a sliding one-day window."""
     warehouse = ScratchWarehouse(spark)
     feed = _stream_of(spark, data_dir, "access_feed")
-    views.track_trends(warehouse, feed, period=month_key).awaitTermination()
+    views.track_trends(warehouse, feed).awaitTermination()
     return views.trending(warehouse)
 
 
@@ -76,13 +75,13 @@ def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visitor sessions of the raw access log, including those still open."""
     warehouse = ScratchWarehouse(spark)
     feed = _stream_of(spark, data_dir, "access_feed")
-    views.track_sessions(warehouse, feed, period=month_key).awaitTermination()
-    return warehouse.read(views.SESSIONS)
+    views.track_sessions(warehouse, feed).awaitTermination()
+    return views.SESSIONS.read(warehouse)
 
 
 def stream_abandoned_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored look with the cart event that followed within 30 minutes, or as abandoned."""
     warehouse = ScratchWarehouse(spark)
     events = _stream_of(spark, data_dir, "stored_views")
-    views.track_looks(warehouse, events, period=month_key).awaitTermination()
+    views.track_looks(warehouse, events).awaitTermination()
     return views.look_outcomes(warehouse)

@@ -4,26 +4,32 @@ Spark repeats a batch that was cut short. Each table notes the last batch that i
 stream, in the same step that publishes the batch's rows, so a repeat changes nothing.
 
 Feeds deliver rows months late and all of them must count, which rules out watermarks. Running
-results are therefore kept in the tables, where they cost no executor memory. A batch reads and
-rewrites only the parts of a table that it touches.
+results are therefore kept in tables, where they cost no executor memory. A batch only appends its
+own share of a result, so it costs what it holds however long the history is. Shares are combined
+when the table is read, and merged for good once several of about one size have gathered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+import math
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tierhouse.sources.scratch import materialize_with, scratch_scope
-from tierhouse.sources.warehouse import Snapshot, Warehouse
+from tierhouse.sources.filesystem import literal_path
+from tierhouse.sources.scratch import scratch_scope
+from tierhouse.sources.warehouse import WHOLE, Snapshot, Warehouse
 
-# Turns a time into the number of the part that it is stored in, as ``date_key`` and ``month_key``
-# do. A table must keep the same period for its lifetime.
-Period = Callable[[Column], Column]
+FILES_PER_BATCH = 200
+
+# Parts are in one tier if their rows are within this factor, and this many of a tier are merged.
+# So a row is rewritten about once each time that its table grows by this factor.
+MERGE_FACTOR = 8
 
 
 @dataclass(frozen=True)
@@ -45,42 +51,57 @@ class Batch:
         notes = self.warehouse.snapshot(table).notes
         return all(notes.get(name, -1) < number for name, number in self.note.items())
 
-    def merge_into(
-        self,
-        table: str,
-        fresh: DataFrame,
-        part: Column,
-        combine: Callable[[DataFrame], DataFrame],
-        also_touches: Callable[[DataFrame], Collection[str]] | None = None,
-    ) -> Collection[str]:
-        """Replace the parts that ``fresh`` falls in by ``combine`` of their rows and ``fresh``.
-
-        ``also_touches`` names further parts that hold rows which ``fresh`` can change. Returns the
-        touched parts, also if the table has taken this batch before.
-        """
-        warehouse = self.warehouse
-        if not warehouse.part_names(table):
-            warehouse.replace_parts(table, combine(fresh), part, (), self.note)
-            return warehouse.part_names(table)
-
-        fresh, seen = materialize_with(fresh, F.collect_set(part.cast("string")).alias("parts"))
-        touched = set(seen["parts"])
-        if touched and self.is_new_to(table):
-            touched.update(also_touches(fresh) if also_touches else ())
-            merged = combine(warehouse.read(table, touched).unionByName(fresh))
-            warehouse.replace_parts(table, merged, part, touched, self.note)
-        return touched
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A running result. ``combine`` makes one result of several, in any order and grouping.
+
+    Rows are stored sorted by ``order``, so that filters on it skip most of a table.
+    """
+
+    name: str
+    combine: Callable[[DataFrame], DataFrame]
+    order: str
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The result of all batches so far."""
+        stored = warehouse.existing(self.name)
+        rows = stored.read(warehouse.spark)
+        return self.combine(rows) if len(stored.parts) > 1 else rows
+
+    def add(self, batch: Batch, rows: DataFrame) -> None:
+        """Append a batch's share, unless the table has it already."""
+        warehouse = batch.warehouse
+        if batch.is_new_to(self.name):
+            self._write(warehouse, rows, (), batch.note)
+        tiers = defaultdict(list)
+        for part in warehouse.part_names(self.name):
+            tiers[part.partition("-")[0]].append(part)
+        for parts in tiers.values():
+            if len(parts) >= MERGE_FACTOR:
+                self._write(warehouse, warehouse.read(self.name, parts), parts, {})
+
+    def settle(self, warehouse: Warehouse) -> None:
+        """Merge all shares, so that the stored rows are the result. The stream must be stopped."""
+        if len(parts := warehouse.part_names(self.name)) > 1:
+            self._write(warehouse, warehouse.read(self.name, parts), parts, {})
+
+    def _write(
+        self, warehouse: Warehouse, rows: DataFrame, replacing: Collection[str], notes: Mapping
+    ) -> None:
+        staged = warehouse.stage(self.name, self.combine(rows).sortWithinPartitions(self.order))
+        tier = int(math.log(staged.read(warehouse.spark).count() + 1, MERGE_FACTOR))
+        part = staged.part(WHOLE, f"tier{tier}-{uuid.uuid4().hex}")
+        warehouse.publish(self.name, part, replacing, notes)
 
 
 def file_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files at ``path``, which may be a folder or a single file, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """The Parquet files at ``path``, a folder or a single file, as a stream of bounded batches."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # Spark streams a single file only if a pattern names it.
-    parent, slash, name = path.rstrip("/").rpartition("/")
+    parent, slash, name = literal_path(path).rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse.analytics.visitors import SESSION_GAP_MINUTES
-from tierhouse.functions.dates import date_key, minutes
+from tierhouse.functions.dates import minutes
 from tierhouse.functions.measures import row_count
 from tierhouse.functions.parsing import as_time
 from tierhouse.functions.text import folded
@@ -19,11 +19,7 @@ from tierhouse.operators.windows import LastKnown, ordered_scan
 from tierhouse.plans import facts
 from tierhouse.schemas import FACT_ACCESS_LOG
 from tierhouse.sources.warehouse import WHOLE, Warehouse
-from tierhouse.streaming.sinks import Batch, Period, create_if_missing, start
-
-PRODUCT_WINDOWS = "gold.live_product_windows"
-SESSIONS = "gold.live_sessions"
-LOOKS_AND_CARTS = "gold.live_looks_and_carts"
+from tierhouse.streaming.sinks import Batch, LiveTable, create_if_missing, start
 
 TREND_WINDOW, TREND_SLIDE = "24 hours", "6 hours"
 CART_WAIT_MINUTES = 30
@@ -31,6 +27,36 @@ CART_WAIT_MINUTES = 30
 _COUNTS = ("events", "cart_events")
 
 
+def _add_up_windows(counts: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in _COUNTS)
+    return counts.groupBy("window_start", "name_key").agg(*totals)
+
+
+def _join_sessions(spans: DataFrame) -> DataFrame:
+    return merge_spans(spans, "ip", SESSION_GAP_MINUTES, _COUNTS)
+
+
+def _match_looks(events: DataFrame) -> DataFrame:
+    # Walking back in time, the last cart event seen is the next one after a look.
+    moment = F.col("event_timestamp")
+    backwards = events.withColumns(
+        {"time_left": F.expr("TIMESTAMP_NTZ'9999-12-31'") - moment, "is_look": ~F.col("is_cart")}
+    )
+    matched = ordered_scan(
+        backwards,
+        ["ip", "product_key"],
+        ["time_left", "is_look", "log_id"],
+        next_cart=LastKnown(F.when(F.col("is_cart"), moment)),
+    )
+    in_time = F.when(F.col("next_cart") - moment <= minutes(CART_WAIT_MINUTES), F.col("next_cart"))
+    return matched.withColumn("carted_at", in_time).select(events.columns)
+
+
+PRODUCT_WINDOWS = LiveTable("etl.live_product_windows", _add_up_windows, "window_start")
+SESSIONS = LiveTable("etl.live_sessions", _join_sessions, "started_at")
+LOOKS_AND_CARTS = LiveTable("etl.live_looks_and_carts", _match_looks, "event_timestamp")
+
+
 def _event_counts() -> list[Column]:
     return [row_count("events"), F.count_if("is_cart").alias("cart_events")]
 
@@ -67,15 +93,11 @@ def append_to_fact(
 
 
 def track_trends(
-    warehouse: Warehouse, access: DataFrame, every: str | None = None, period: Period = date_key
+    warehouse: Warehouse, access: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep each product's event counts current, in day-long windows that start every six hours."""
     events = _timed_events(access, folded("product").alias("name_key"))
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in _COUNTS)
-        return counts.groupBy("window_start", "name_key").agg(*totals)
-
     def per_window(rows: DataFrame) -> DataFrame:
         # Events are counted per slide first, so only counts are copied into the four windows.
         slides = rows.groupBy(F.window("moment", TREND_SLIDE), "name_key").agg(*_event_counts())
@@ -84,98 +106,52 @@ def track_trends(
         return slides.select(window["start"].alias("window_start"), "name_key", *_COUNTS)
 
     def write(batch: Batch) -> None:
-        part = period(F.col("window_start"))
-        batch.merge_into(PRODUCT_WINDOWS, per_window(batch.rows), part, add_up)
+        PRODUCT_WINDOWS.add(batch, per_window(batch.rows))
 
-    create_if_missing(warehouse, PRODUCT_WINDOWS, per_window(events).schema)
+    create_if_missing(warehouse, PRODUCT_WINDOWS.name, per_window(events).schema)
     return start(warehouse, "product_windows", events, write, every)
 
 
 def trending(warehouse: Warehouse, min_events: int = 3) -> DataFrame:
     """The windows of :func:`track_trends` in which a product had ``min_events`` or more."""
-    return warehouse.read(PRODUCT_WINDOWS).where(F.col("events") >= min_events)
+    return PRODUCT_WINDOWS.read(warehouse).where(F.col("events") >= min_events)
 
 
 def track_sessions(
-    warehouse: Warehouse, access: DataFrame, every: str | None = None, period: Period = date_key
+    warehouse: Warehouse, access: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table of visitor sessions current; a late event joins the sessions that it bridges.
-
-    A session is filed under the period in which it ends, where new events will look for it.
-    """
+    """Keep the visitors' ``SESSIONS`` current; a late event joins the sessions that it bridges."""
     events = _timed_events(access, F.trim("ip").alias("ip"))
-    part = period(F.col("ended_at"))
 
     def spans_of(rows: DataFrame) -> DataFrame:
         spans = period_spans(rows, "ip", "moment", SESSION_GAP_MINUTES, _event_counts())
         return spans.select("ip", "started_at", "ended_at", *_COUNTS)
 
-    def parts_within_reach(spans: DataFrame) -> list[str]:
-        gap = minutes(SESSION_GAP_MINUTES)
-        reach = spans.groupBy("ip").agg(
-            (F.min("started_at") - gap).alias("earliest"), (F.max("ended_at") + gap).alias("latest")
-        )
-        first_part = reach.agg(period(F.min("earliest"))).collect()[0][0]
-        later = [name for name in warehouse.part_names(SESSIONS) if int(name) >= first_part]
-        reached = warehouse.read(SESSIONS, later).join(reach, "ip")
-        reached = reached.where("ended_at >= earliest AND started_at <= latest")
-        return [str(name) for (name,) in reached.select(part).distinct().collect()]
-
-    def join_up(spans: DataFrame) -> DataFrame:
-        return merge_spans(spans, "ip", SESSION_GAP_MINUTES, _COUNTS)
-
     def write(batch: Batch) -> None:
-        batch.merge_into(SESSIONS, spans_of(batch.rows), part, join_up, parts_within_reach)
+        SESSIONS.add(batch, spans_of(batch.rows))
 
-    create_if_missing(warehouse, SESSIONS, spans_of(events).schema)
+    create_if_missing(warehouse, SESSIONS.name, spans_of(events).schema)
     return start(warehouse, "sessions", events, write, every)
 
 
-def track_looks(
-    warehouse: Warehouse, views: DataFrame, every: str | None = None, period: Period = date_key
-) -> StreamingQuery:
-    """Match each look in a stream of typed page events with the cart event that follows it.
-
-    A cart event just after a period begins is filed under the period before as well. Each part thus
-    holds everything that its looks can match, and is matched on its own.
-    """
-    wait, moment = minutes(CART_WAIT_MINUTES), F.col("event_timestamp")
-    reaches_back_to = F.when(F.col("is_cart"), moment - wait).otherwise(moment)
-    periods = F.array_distinct(F.array(period(moment), period(reaches_back_to)))
+def track_looks(warehouse: Warehouse, views: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Match each look in a stream of typed page events with the cart event that follows it."""
     events = (
         views.dropna(subset=["ip", "product_key", "event_timestamp"])
-        .select("log_id", "ip", "product_key", moment, is_cart_event().alias("is_cart"))
-        .withColumn("part", F.explode(periods))
+        .select("log_id", "ip", "product_key", "event_timestamp", is_cart_event().alias("is_cart"))
         .withColumn("carted_at", F.lit(None).cast("timestamp_ntz"))
     )
 
-    def match(rows: DataFrame) -> DataFrame:
-        # Walking back in time, the last cart event seen is the next one after a look.
-        backwards = rows.withColumns(
-            {
-                "time_left": F.expr("TIMESTAMP_NTZ'9999-12-31' - event_timestamp"),
-                "is_look": ~F.col("is_cart"),
-            }
-        )
-        matched = ordered_scan(
-            backwards,
-            ["part", "ip", "product_key"],
-            ["time_left", "is_look", "log_id"],
-            next_cart=LastKnown(F.when(F.col("is_cart"), moment)),
-        )
-        in_time = F.when(F.col("next_cart") - moment <= wait, F.col("next_cart"))
-        return matched.withColumn("carted_at", in_time).select(events.columns)
-
     def write(batch: Batch) -> None:
-        batch.merge_into(LOOKS_AND_CARTS, batch.rows, F.col("part"), match)
+        LOOKS_AND_CARTS.add(batch, batch.rows)
 
-    create_if_missing(warehouse, LOOKS_AND_CARTS, events.schema)
+    create_if_missing(warehouse, LOOKS_AND_CARTS.name, events.schema)
     return start(warehouse, "looks", events, write, every)
 
 
 def look_outcomes(warehouse: Warehouse) -> DataFrame:
     """Each look of :func:`track_looks`, with when it was carted or that it is abandoned so far."""
-    looks = warehouse.read(LOOKS_AND_CARTS).where("NOT is_cart")
+    looks = LOOKS_AND_CARTS.read(warehouse).where("NOT is_cart")
     return looks.selectExpr(
         "log_id",
         "ip",
