@@ -19,7 +19,6 @@ from tierhouse.marts.dashboard import FILTER_ATTRIBUTES, Filters
 from tierhouse.marts.queries import DEFAULT_SLICE, dashboard_extract
 from tierhouse.marts.sql import DASHBOARD_FILTERED_SLICE, HEADLINE_KPIS, KPI_CUBE
 from tierhouse.quality.queries import match_misspelled_products
-from tierhouse.quality.single_checks import check_date_key
 from tierhouse.quality.sql import LOG_ONLY_PRODUCTS
 from tierhouse.sources.sandbox import Sandbox
 
@@ -161,10 +160,6 @@ def test_the_extract_answers_a_filter_setting_by_summing_rows(spark, sample_dir)
     )
 
 
-def test_a_calendar_stretched_over_odd_dates_has_sound_keys(spark, odd_dir):
-    assert check_date_key(spark, odd_dir).isEmpty()
-
-
 @pytest.mark.parametrize(
     "query",
     [

@@ -11,6 +11,7 @@ from tests.support import AS_IF_HUGE, assert_records, records, run_sql, settings
 from tierhouse.catalog import all_queries
 from tierhouse.plans import sql as load_sql
 from tierhouse.quality import sql as quality_sql
+from tierhouse.recipes import sql as recipes_sql
 from tierhouse.sources.scratch import scratch_scope
 
 QUERIES = all_queries()
@@ -25,6 +26,7 @@ PARTLY_STATED = {
     "silver_fact_access_log": (load_sql.LINKED_PAGE_EVENTS, ["log_id", "product_key"]),
     "merge_product_dimension": (load_sql.MERGED_PRODUCTS, ["product_key"]),
     "silver_quality_report": (quality_sql.CHECK_OUTCOMES, ["check_name"]),
+    "stamped_products": (recipes_sql.SOLD_PRODUCTS, ["dwh_create_date"]),
 }
 
 # Data folder -> the session settings that it is queried under.

@@ -25,8 +25,12 @@ def is_well_formed_ip(name: str = "ip") -> Column:
 
 
 def ip_octet(name: str, position: int) -> Column:
-    """The address's dotted piece at ``position`` (from 1) as an integer; null if it is empty."""
-    return as_int(f"nullif(split_part({name}, '.', {position}), '')")
+    """The address's dotted piece at ``position``, from 1 on the right, as an integer.
+
+    It is null if the piece is empty or missing, or if the address has more than four pieces.
+    """
+    piece = as_int(f"nullif(split_part({name}, '.', {-position}), '')")
+    return F.when(F.size(F.split(name, "[.]")) <= 4, piece)
 
 
 def is_invalid_ip(name: str = "ip") -> Column:
@@ -35,7 +39,7 @@ def is_invalid_ip(name: str = "ip") -> Column:
     An address fails if it is null, does not have four pieces, does not start with an integer or
     has a piece above 255. So ``10.x.3.4`` and ``-10.2.3.4`` pass.
     """
-    octets = [ip_octet(name, position) for position in (1, 2, 3, 4)]
+    octets = [ip_octet(name, position) for position in (4, 3, 2, 1)]
     broken = (
         octets[0].isNull()
         | (F.size(F.split(name, "[.]")) != 4)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.operators.conform import stack
 from tierhouse.plans import bronze, dimensions, facts
-from tierhouse.quality import listings, profiling, reconciliation, report, rules
+from tierhouse.quality import drift, listings, profiling, reconciliation, report, rules
 from tierhouse.quality.listings import Link
 from tierhouse.sources.delivery import DICTIONARY, Delivery
 from tierhouse.sources.sandbox import EXTRACTS, Sandbox
@@ -149,3 +149,9 @@ def match_misspelled_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sold product that each unmatched name of the access log most likely means."""
     data = Sandbox(spark, data_dir)
     return reconciliation.suggest_names(data.order_feed, data.access_feed)
+
+
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the order feed's codes and numbers are distributed unlike the stored sales'."""
+    warehouse = Sandbox(spark, data_dir)
+    return drift.write_drift_report(warehouse, warehouse.order_feed)

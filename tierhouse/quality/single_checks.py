@@ -6,7 +6,6 @@ Each scans only what its own question needs, which suits following up one failed
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierhouse.functions.measures import row_count
 from tierhouse.functions.web import is_invalid_ip, is_well_formed_ip
@@ -16,7 +15,6 @@ from tierhouse.quality import rules
 from tierhouse.quality.reconciliation import compare_counts
 from tierhouse.schemas import (
     DIM_CUSTOMER,
-    DIM_DATE,
     DIM_DEPARTMENT,
     DIM_PRODUCT,
     FACT_ACCESS_LOG,
@@ -71,9 +69,8 @@ def check_product_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_department_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Department ids of the order feed that are null or have several names."""
-    delivered = dimensions.department_members(Sandbox(spark, data_dir).order_feed)
-    return key_violations(delivered, [DIM_DEPARTMENT.key])
+    """Null or repeated department ids."""
+    return key_violations(Sandbox(spark, data_dir).departments, [DIM_DEPARTMENT.key])
 
 
 def check_department_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,20 +80,10 @@ def check_department_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
     return _untrimmed(named, DIM_DEPARTMENT).distinct()
 
 
-def check_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null or repeated keys of a calendar stretched over every day that the facts name."""
-    data = Sandbox(spark, data_dir)
-    return key_violations(dimensions.covering_calendar(data.sales, data.views), [DIM_DATE.key])
-
-
 def check_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first day, last day and length of a calendar that covers every day the facts name."""
     data = Sandbox(spark, data_dir)
-    return dimensions.covering_calendar(data.sales, data.views).agg(
-        F.min("full_date").alias("min_date"),
-        F.max("full_date").alias("max_date"),
-        row_count("total_days"),
-    )
+    return dimensions.needed_calendar(data.sales, data.views)
 
 
 def check_sales_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ from tierhouse.functions.sql import (
     trimmed,
 )
 from tierhouse.plans.sql import (
-    DEPARTMENT_PAIRS,
     INGEST_FIELD_DICTIONARY,
     LINKED_PAGE_EVENTS,
     LINKED_SALES,
@@ -251,7 +250,7 @@ WHERE name_key IS NOT NULL GROUP BY name_key
 
 CHECK_CUSTOMER_KEY = _bad_keys("stored_customers", "customer_id")
 CHECK_PRODUCT_KEY = _bad_keys("stored_products", "product_key")
-CHECK_DEPARTMENT_KEY = _bad_keys(f"({DEPARTMENT_PAIRS})", "department_id")
+CHECK_DEPARTMENT_KEY = _bad_keys("stored_departments", "department_id")
 CHECK_SALES_KEY = _bad_keys("stored_sales", "sales_id")
 CHECK_LOG_KEY = _bad_keys("stored_views", "log_id")
 
@@ -283,10 +282,10 @@ SELECT is_in_catalog, count(*) AS product_count FROM stored_products GROUP BY AL
 CHECK_DATE_RANGE = """
 SELECT least(min(day), DATE '2015-01-01') AS min_date,
        greatest(max(day), DATE '2018-12-31') AS max_date, max_date - min_date + 1 AS total_days
-FROM (SELECT try_strptime(key::VARCHAR, '%Y%m%d')::DATE AS day
+FROM (SELECT try_strptime(lpad(key::VARCHAR, 8, '0'), '%Y%m%d')::DATE AS day
       FROM (SELECT unnest([order_date_key, shipping_date_key]) AS key FROM stored_sales
             UNION SELECT date_key FROM stored_views)
-      WHERE key BETWEEN 17530101 AND 99991231)
+      WHERE key BETWEEN 10101 AND 99991231)
 """
 
 CHECK_SALES_PRODUCTS = """
@@ -364,3 +363,34 @@ FROM ({
     )
 })
 """
+
+
+def _drift(kind: str, *names: str) -> str:
+    values = [folded(name) if kind == "coded" else f"{name}::DECIMAL(24,4)" for name in names]
+    unnested = f"unnest({list(names)}) AS column_name, unnest([{', '.join(values)}]) AS value"
+    upto = "ORDER BY value" if kind == "numeric" else ", value"
+    share = """sum({0}) OVER (PARTITION BY column_name {1})
+               / sum({0}) OVER (PARTITION BY column_name)"""
+    return f"""
+        SELECT column_name, '{kind}' AS kind, sum(old)::BIGINT AS stored_values,
+               sum(new)::BIGINT AS feed_values, sum(old_rows - old)::BIGINT AS stored_nulls,
+               sum(new_rows - new)::BIGINT AS feed_nulls,
+               if(stored_values > 0 AND feed_values > 0,
+                  {"sum(gap) / 2" if kind == "coded" else "max(gap)"}, NULL) AS distance
+        FROM (SELECT *, abs({share.format("old", upto)} - {share.format("new", upto)}) AS gap FROM (
+            SELECT column_name, value, count(value) FILTER (held) AS old,
+                   count(value) FILTER (NOT held) AS new, {count_of("held")} AS old_rows,
+                   {count_of("NOT held")} AS new_rows
+            FROM (SELECT true AS held, {unnested} FROM stored_sales
+                  UNION ALL SELECT false, {unnested} FROM {TYPED_ORDER_LINES}
+                  UNION ALL SELECT NULL, unnest({list(names)}), NULL)
+            GROUP BY ALL))
+        GROUP BY column_name"""
+
+
+_PLACES = ("market", "order_region", "order_country")
+_AMOUNTS = ("product_price", "discount_rate", "sales_amount", "item_total", "profit_per_order")
+FEED_DRIFT_REPORT = f"""
+{_drift("coded", *_PLACES, "shipping_mode", "delivery_status", "order_status")}
+UNION ALL {_drift("numeric", "quantity", "days_for_shipping_real", *_AMOUNTS)}
+"""

@@ -117,9 +117,9 @@ def customer_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_octets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored visitor address with its first four dotted pieces as integers."""
+    """Each stored visitor address with its dotted pieces as integers, counted from the right."""
     addresses = Sandbox(spark, data_dir).views.groupBy("ip").agg(row_count())
-    return addresses.withColumns({f"octet_{n}": ip_octet("ip", n) for n in (1, 2, 3, 4)})
+    return addresses.withColumns({f"piece_{n}": ip_octet("ip", n) for n in (1, 2, 3, 4)})
 
 
 def formula_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

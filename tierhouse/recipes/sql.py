@@ -81,8 +81,9 @@ SELECT concat(first_name, ' ', last_name) AS customer_name, count(*) AS row_coun
 FROM stored_customers GROUP BY 1
 """
 
+_PIECES = "if(len(string_split(ip, '.')) <= 4, list_reverse(string_split(ip, '.')), NULL)"
 _OCTETS = ", ".join(
-    integer(f"nullif(string_split(ip, '.')[{n}], '')") + f" AS octet_{n}" for n in (1, 2, 3, 4)
+    integer(f"nullif(({_PIECES})[{n}], '')") + f" AS piece_{n}" for n in (1, 2, 3, 4)
 )
 ADDRESS_OCTETS = f"""
 SELECT ip, count(*) AS row_count, {_OCTETS} FROM stored_views GROUP BY ip
@@ -130,7 +131,6 @@ CONSTRAINT_AUDIT = " UNION ALL ".join(map(_audit, SILVER_TABLES))
 
 ALL_PRODUCTS = PRODUCT_MEMBERS
 SOLD_PRODUCTS = f"SELECT * FROM ({PRODUCT_MEMBERS}) WHERE is_in_catalog"
-STAMPED_PRODUCTS = f"SELECT *, TIMESTAMP '2019-01-01' AS dwh_create_date FROM ({SOLD_PRODUCTS})"
 DELIVERED_CUSTOMERS = f"SELECT * FROM {CUSTOMER_ROWS}"
 
 UNLINKED_SALES = """
@@ -138,9 +138,9 @@ SELECT sales_id, customer_id, product_key FROM stored_sales
 WHERE NOT (customer_id IS NOT NULL AND product_key IS NOT NULL)
 """
 
-TROUBLED_LINES = """
+TROUBLED_LINES = f"""
 SELECT sales_id, order_status, days_for_shipping_real, profit_per_order FROM stored_sales
-WHERE order_status <> 'CANCELED'
+WHERE {folded("order_status")} <> 'canceled'
   AND (days_for_shipping_real > days_for_shipping_scheduled OR profit_per_order < 0)
 """
 

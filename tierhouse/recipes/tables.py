@@ -53,7 +53,7 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stamped_products(
-    spark: SparkSession, data_dir: str, loaded_at: datetime = datetime(2019, 1, 1)
+    spark: SparkSession, data_dir: str, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Sold products with what the table fills in: the default catalog flag and the load time."""
     sold = dimensions.catalog_products(Sandbox(spark, data_dir).order_feed).drop("is_in_catalog")
@@ -75,7 +75,7 @@ def troubled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that were not canceled, and either shipped behind schedule or lost money."""
     return (
         Sandbox(spark, data_dir)
-        .sales.where("order_status != 'CANCELED'")
+        .sales.where(folded("order_status") != "canceled")
         .where("days_for_shipping_real > days_for_shipping_scheduled OR profit_per_order < 0")
         .select("sales_id", "order_status", "days_for_shipping_real", "profit_per_order")
     )
