@@ -65,6 +65,12 @@ def test_a_warehouse_from_its_first_delivery_to_its_second(spark, tmp_path, caps
     shown = capsys.readouterr().out
     assert "Zoë" in shown and "silver.fact_sales" in shown
 
+    exported = ["sql", *where, "SELECT * FROM dim_dates", "--output", str(tmp_path / "days")]
+    assert cli.main(exported) == cli.OK
+    assert spark.read.parquet(capsys.readouterr().out.strip()).count() == 1461
+    for upkeep in (["repair"], ["compact"], ["erase", "--customer=8"]):
+        assert cli.main([*upkeep, *where]) == cli.OK
+
     output = str(tmp_path / "kpis")
     assert cli.main(["query", "headline_kpis", root, "--output", output]) == cli.OK
     assert_rows(spark.read.parquet(output), [(Decimal(200), None, 2, 1, 1)])

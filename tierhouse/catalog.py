@@ -15,10 +15,12 @@ from tierhouse.quality import queries as quality
 from tierhouse.quality import single_checks
 from tierhouse.recipes import cleansing, tables
 from tierhouse.streaming import queries as streams
+from tierhouse.upkeep import queries as upkeep
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (loads, quality, single_checks, marts, analytics, models, streams, cleansing, tables)
+_JOBS = (loads, quality, single_checks, upkeep, marts, analytics, models, streams)
+_MODULES = (*_JOBS, cleansing, tables)
 
 
 def all_queries() -> dict[str, Query]:

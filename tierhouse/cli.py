@@ -15,13 +15,16 @@ from tierhouse.catalog import all_queries
 from tierhouse.marts.build import mart_steps
 from tierhouse.models import demand, fraud, late_delivery, recommendations, segments
 from tierhouse.plans import bronze, gold, refresh, silver
+from tierhouse.plans.gate import load_bronze_strictly
 from tierhouse.plans.runs import Run, StepFailed, run_log
 from tierhouse.quality.report import write_report
-from tierhouse.session import get_session
+from tierhouse.schemas import EXPECTED_VALUES, FACT_ACCESS_LOG, FACT_SALES
+from tierhouse.session import get_session, literal_rows
 from tierhouse.sources.delivery import Delivery
 from tierhouse.sources.sandbox import Sandbox
 from tierhouse.sources.scratch import scratch_scope
 from tierhouse.sources.warehouse import MissingTable, Warehouse
+from tierhouse.upkeep import compaction, erasure, exports, repair
 
 OK, ERROR, CHECKS_FAILED = 0, 1, 3
 
@@ -65,9 +68,13 @@ def _apply_delivery(args: Namespace) -> int:
 
 def _load_bronze(args: Namespace) -> int:
     """Replace the raw tables, the quarantine and the source registry."""
-    warehouse = _warehouse(args)
-    steps = bronze.bronze_steps(warehouse, _delivery(args))
-    return _show_log(Run(warehouse, args.run_id).execute(steps))
+    warehouse, delivery = _warehouse(args), _delivery(args)
+    if not args.strict:
+        steps = bronze.bronze_steps(warehouse, delivery)
+        return _show_log(Run(warehouse, args.run_id).execute(steps))
+    verdicts = load_bronze_strictly(warehouse, delivery, args.max_rejected or 0)
+    _show(verdicts.select("target", "bad_rows", "accepted", "published_rows").distinct())
+    return OK if verdicts.where("NOT accepted").isEmpty() else CHECKS_FAILED
 
 
 def _load_silver(args: Namespace) -> int:
@@ -109,10 +116,43 @@ def _train_models(args: Namespace) -> int:
 
 
 def _sql(args: Namespace) -> int:
-    """Run an SQL statement over the warehouse's tables and gold views."""
+    """Run an SQL query over the warehouse's tables and gold views."""
     warehouse = _warehouse(args)
+    if args.output is not None:
+        print(exports.export_query(warehouse, args.statement, args.output))
+        return OK
     gold.publish_views(warehouse)
-    return _show(warehouse.spark.sql(args.statement))
+    return _show(exports.gold_query(warehouse, args.statement))
+
+
+def _export_stars(args: Namespace) -> int:
+    """Give each market its own copy of the sales star."""
+    markets = args.market or EXPECTED_VALUES["market"]
+    for market, folder in exports.export_market_stars(_warehouse(args), markets, args.to).items():
+        print(f"{market}: {folder}")
+    return OK
+
+
+def _repair(args: Namespace) -> int:
+    """Resolve padded text, doubled products and lines, impossible lines and orphan keys."""
+    return _show(repair.repair(_warehouse(args)).groupBy("table_name", "action").count())
+
+
+def _erase(args: Namespace) -> int:
+    """Erase the personal data of the given customers, or else of all deleted ones."""
+    warehouse = _warehouse(args)
+    customers = erasure.deleted_customers(warehouse)
+    if args.customer:
+        rows = ({"customer_id": customer} for customer in args.customer)
+        customers = literal_rows(warehouse.spark, rows, "customer_id long")
+    return _show(erasure.erase_customers(warehouse, customers))
+
+
+def _compact(args: Namespace) -> int:
+    """Merge the small files of both facts into few per month."""
+    for fact in (FACT_SALES, FACT_ACCESS_LOG):
+        compaction.compact_fact(_warehouse(args), fact, args.file_bytes)
+    return OK
 
 
 def _history(args: Namespace) -> int:
@@ -160,7 +200,9 @@ def _parser() -> ArgumentParser:
 
     command(_refresh, from_files)
     command(_apply_delivery, from_files)
-    command(_load_bronze, from_files)
+    command(_load_bronze, from_files).add_argument(
+        "--strict", action="store_true", help="refuse each table with too many bad rows"
+    )
     command(_load_silver, a_load).add_argument(
         "--strict", action="store_true", help="refuse a table instead of quarantining its rows"
     )
@@ -168,7 +210,17 @@ def _parser() -> ArgumentParser:
     command(_check, on_warehouse)
     command(_build_marts, a_load)
     command(_train_models, on_warehouse)
-    command(_sql, on_warehouse).add_argument("statement")
+    sql = command(_sql, on_warehouse)
+    sql.add_argument("statement")
+    sql.add_argument("--output", help="export the whole result here, instead of showing its start")
+    stars = command(_export_stars, on_warehouse)
+    stars.add_argument("to", help="the location of the exports")
+    stars.add_argument("--market", action="append", help="a market; by default all five")
+    command(_repair, on_warehouse)
+    command(_erase, on_warehouse).add_argument("--customer", type=int, action="append")
+    command(_compact, on_warehouse).add_argument(
+        "--file-bytes", type=int, default=compaction.TARGET_FILE_BYTES
+    )
     command(_history, on_warehouse)
     query = command(_query)
     query.add_argument("name", choices=all_queries(), metavar="name")
