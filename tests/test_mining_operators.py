@@ -7,9 +7,11 @@ from collections import Counter
 from itertools import combinations, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import edit_distance, exact_pagerank
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
+from tierhouse.operators import graph, itemsets
 from tierhouse.operators.fuzzy import close_matches
 from tierhouse.operators.graph import connected_components, pagerank
 from tierhouse.operators.itemsets import Baskets, frequent_pairs, frequent_sets
@@ -34,6 +36,26 @@ def test_pagerank_is_within_tolerance_on_cycles_dead_ends_and_isolated_nodes(spa
     assert (3, 30, 3) in [row[:3] for row in scores]
 
 
+def test_a_hubs_links_are_spread_over_lanes(spark, as_if_huge, monkeypatch):
+    lanes, with_scores = Counter(), graph._with_scores
+
+    def watching(*arguments):
+        scored = with_scores(*arguments)
+        if not lanes:
+            lanes.update(row.lane for row in scored.where("node = 0").collect())
+        return scored
+
+    monkeypatch.setattr(graph, "_with_scores", watching)
+    edges = {(0, n): 1 for n in range(1, 400)}
+    scores = pagerank(
+        table(spark, [(0,)], "node long"),
+        table(spark, ((*edge, 1) for edge in edges), "source long, target long, weight long"),
+    ).collect()
+    expected = exact_pagerank(list(range(400)), edges)
+    assert {row.node: row.score for row in scores} == pytest.approx(expected, rel=1e-3)
+    assert max(lanes.values()) < len(edges) / 4
+
+
 def test_components_follow_long_chains_and_hubs(spark, as_if_huge):
     chain = random.Random(3).sample(range(1000, 2000), 120)
     spokes = [(500, n) for n in range(-3, 200)]
@@ -70,6 +92,16 @@ def test_two_giant_baskets_are_never_paired_up(spark):
     assert_rows(pairs.select("item", "partner", "baskets"), [(10, 20, 3)])
 
 
+def test_many_large_baskets_are_paired_evenly_by_all_tasks(spark, as_if_huge):
+    lines = spark.range(12_000).selectExpr("id % 12 AS b", "id DIV 12 + id % 12 * 450 AS i")
+    pairing = itemsets._Pairing(Baskets.of(lines, "b", "i").members, 3, any_large=True)
+    pairs = pairing.frequent()
+    assert pairs.count() == 10 * 100 * 99 // 2
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = pairing.meetings(pairs).groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in per_task) < sum(row["count"] for row in per_task) / 4
+
+
 def texts(spark, values):
     return table(spark, zip(values), "text string")
 

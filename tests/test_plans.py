@@ -60,6 +60,23 @@ def test_the_cube_does_not_expand_fact_rows_to_all_levels(spark, sample_dir):
     assert "Expand" not in plan_of(kpi_cube(spark, sample_dir))
 
 
+def test_the_cube_reads_and_joins_the_fact_once(spark, sample_dir):
+    plan = plan_of(kpi_cube(spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("HashJoin")) == (2, 1)
+
+
+def test_numbering_a_fact_repeats_no_shuffled_join(spark, odd_dir, as_if_huge):
+    data = Sandbox(spark, odd_dir)
+    assert "order_feed" not in plan_of(facts.fact_sales(data.order_feed, data.products))
+
+
+def test_setting_rejected_lines_aside_needs_no_sort(spark, tmp_path):
+    columns = "(line string, verdict string) USING parquet PARTITIONED BY (verdict)"
+    spark.sql(f"CREATE TABLE judged_lines {columns} LOCATION '{tmp_path}'")
+    write = "INSERT INTO judged_lines SELECT string(id), string(id % 2) FROM range(9)"
+    assert "Sort" not in spark.sql(f"EXPLAIN {write}").first()[0]
+
+
 def test_small_dimensions_spare_the_star_any_shuffle(spark, sample_dir):
     assert shuffles(gold_sales_star(spark, sample_dir)) == 0
 

@@ -13,18 +13,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.measures import row_count
 from tierhouse.operators.conform import stack
 from tierhouse.operators.joins import lookup
+from tierhouse.operators.survivorship import top_per_key
 from tierhouse.session import shuffle_partitions
 from tierhouse.sources.scratch import materialize, materialize_with
 
 LARGE_BASKET = 100
 
 _SET = ["prefix", "item"]
+_MEMBER = ["basket", *_SET]
 _PAIR = ["prefix", "item", "partner"]
 
 
@@ -59,8 +61,7 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """
     items = materialize(_frequent(baskets.members, _SET, min_baskets).drop("prefix"))
     members = lookup(baskets.members, items, ["item"], "left_semi")
-    meetings = _meetings(members, min_baskets, baskets.any_large)
-    pairs = materialize(_frequent(meetings, ["item", "partner"], min_baskets))
+    pairs = materialize(_Pairing(members, min_baskets, baskets.any_large).frequent().drop("prefix"))
     with_item = lookup(pairs, items.toDF("item", "item_baskets"), ["item"])
     return lookup(with_item, items.toDF("partner", "partner_baskets"), ["partner"], keys_from=pairs)
 
@@ -69,16 +70,19 @@ def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Every set in at least ``min_baskets`` baskets: its ascending ``items`` and ``baskets``."""
     levels = []
     occurrences = baskets.members
+    sets = _frequent(occurrences, _SET, min_baskets)
+    longer = "array_append(prefix, item) AS prefix", "partner AS item"
+    sets, found = materialize_with(sets, row_count("sets"))
     while True:
-        sets, found = materialize_with(_frequent(occurrences, _SET, min_baskets), row_count("sets"))
         levels.append(sets.selectExpr("array_append(prefix, item) AS items", "baskets"))
         # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
         if found["sets"] <= len(levels):
             return stack(levels)
         members = materialize(lookup(occurrences, sets, _SET, "left_semi"))
-        occurrences = _meetings(members, min_baskets, baskets.any_large).selectExpr(
-            "basket", "size", "array_append(prefix, item) AS prefix", "partner AS item"
-        )
+        pairing = _Pairing(members, min_baskets, baskets.any_large)
+        pairs, found = materialize_with(pairing.frequent(), row_count("sets"))
+        sets = pairs.selectExpr(*longer, "baskets")
+        occurrences = pairing.meetings(pairs).selectExpr("basket", "size", *longer)
 
 
 def _frequent(occurrences: DataFrame, identity: list[str], min_baskets: int) -> DataFrame:
@@ -86,32 +90,56 @@ def _frequent(occurrences: DataFrame, identity: list[str], min_baskets: int) ->
     return counted.where(F.col("baskets") >= min_baskets)
 
 
-def _meetings(members: DataFrame, min_baskets: int, any_large: bool) -> DataFrame:
-    """One row per basket and pair of items with the same prefix; complete for frequent pairs."""
-    if not any_large:
-        return _pair_up(members, members, ["basket", "prefix"])
+class _Pairing:
+    """The pairs of items with the same prefix that meet in a basket."""
 
-    largest_first = Window.partitionBy(_SET).orderBy(F.desc("size"), "basket")
-    large = materialize(
-        members.where("size IS NOT NULL").withColumn(
-            "held", F.row_number().over(largest_first) < min_baskets
+    def __init__(self, members: DataFrame, min_baskets: int, any_large: bool):
+        self._min_baskets, self._any_large = min_baskets, any_large
+        ordinary = members.where("size IS NULL")
+        self._proposed = _pair_up(ordinary, ordinary, ["basket", "prefix"])
+        if any_large:
+            self._large = materialize(members.where("size IS NOT NULL"))
+            held = top_per_key(self._large, _SET, [F.desc("size"), "basket"], min_baskets - 1)
+            self._held = materialize(held.drop("place"))
+            self._proposing = materialize(self._large.join(self._held, _MEMBER, "left_anti"))
+            self._proposed = stack([self._proposed, _pair_up_in_lanes(self._proposing)])
+
+    def frequent(self) -> DataFrame:
+        """The frequent pairs with their ``baskets``. Proposals are generated and counted once."""
+        if not self._any_large:
+            return _frequent(self._proposed, _PAIR, self._min_baskets)
+        counted = self._proposed.groupBy(_PAIR).agg(row_count("baskets"))
+
+        # A pair gains a basket only from one that holds both items and is held by one of them.
+        room = stack([self._large, self._held.withColumn("held", F.lit(True))]).groupBy(_SET)
+        counts = F.expr("struct(count(held) AS held, count_if(held IS NULL) AS large) AS room")
+        room = materialize(room.agg(counts))
+        bounded = counted.join(room, _SET, "left").join(
+            room.toDF("prefix", "partner", "other"), ["prefix", "partner"], "left"
+        )
+        gain = "least(coalesce(room.held + other.held, 0), room.large, other.large)"
+        hopeful = bounded.where(f"baskets + {gain} >= {self._min_baskets}")
+        hopeful = materialize(hopeful.select(*_PAIR, "baskets"))
+
+        gained = self._in_held_baskets(hopeful).withColumn("baskets", F.lit(1))
+        totals = stack([hopeful, gained]).groupBy(_PAIR).agg(F.sum("baskets").alias("baskets"))
+        return totals.where(F.col("baskets") >= self._min_baskets)
+
+    def meetings(self, pairs: DataFrame) -> DataFrame:
+        """One row per basket and pair; complete for the given ``pairs``."""
+        if not self._any_large:
+            return self._proposed
+        return stack([self._proposed, self._in_held_baskets(pairs)])
+
+    def _in_held_baskets(self, pairs: DataFrame) -> DataFrame:
+        pairs, as_partner = pairs.select(_PAIR), {"item": "partner"}
+        item_held = lookup(pairs, self._held, _SET, "inner").join(
+            self._large.withColumnsRenamed(as_partner), ["basket", "prefix", "partner"], "left_semi"
         )
-    )
-    held, proposing = large.where("held").drop("held"), large.where("NOT held").drop("held")
-    ordinary = members.where("size IS NULL")
-    proposed = stack(
-        [_pair_up(ordinary, ordinary, ["basket", "prefix"]), _pair_up_in_lanes(proposing)]
-    )
-
-    candidates = materialize(proposed.select(_PAIR).distinct())
-    as_partner = {"item": "partner"}
-    item_held = lookup(candidates, held, _SET, "inner").join(
-        large.withColumnsRenamed(as_partner), ["basket", "prefix", "partner"], "left_semi"
-    )
-    only_partner_held = lookup(
-        candidates, held.withColumnsRenamed(as_partner), ["prefix", "partner"], "inner"
-    ).join(proposing, ["basket", *_SET], "left_semi")
-    return stack([proposed, item_held, only_partner_held])
+        only_partner_held = lookup(
+            pairs, self._held.withColumnsRenamed(as_partner), ["prefix", "partner"], "inner"
+        ).join(self._proposing, _MEMBER, "left_semi")
+        return stack([item_held, only_partner_held])
 
 
 def _pair_up(items: DataFrame, partners: DataFrame, on: list[str]) -> DataFrame:

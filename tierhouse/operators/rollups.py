@@ -14,9 +14,6 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.functions.measures import row_count
-from tierhouse.operators.conform import stack
-
 # A row's levels are marked in the 64 bits of a long.
 MAX_ATTRIBUTES = 6
 
@@ -58,23 +55,31 @@ def subtotals(
     """
     if len(attributes) > MAX_ATTRIBUTES:
         raise ValueError(f"Subtotals take {MAX_ATTRIBUTES} attributes at most")
-    cells = df.groupBy(*attributes).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    totals = [F.sum(value).alias(name) for name, value in sums.items()]
+    types = {field.name: field.dataType for field in df.agg(*totals).schema}
+    carried = [F.sum(name).cast(types[name]).alias(name) for name in sums]
+
+    # The sums ride along with the first count's ids, so the rows are read and joined only once.
     ids = F.posexplode(F.array(*distinct_counts.values())).alias("_measure", "_id")
-    members = df.select(*attributes, ids).where("_id IS NOT NULL").distinct()
+    valued = df.select(*attributes, ids, *(_column(v).alias(name) for name, v in sums.items()))
+    members = valued.groupBy(*attributes, "_measure", "_id").agg(
+        *(F.expr(f"sum({name}) FILTER (WHERE _measure = 0) AS {name}") for name in sums)
+    )
     marks = (
         _mark_firsts(members, attributes, levels)
         .groupBy(*attributes, "_measure", "_first_at")
-        .agg(row_count("_ids"))
+        .agg(F.count("_id").alias("_ids"), *carried)
     )
     counts = (
         F.expr(f"sum(if(_measure = {index}, _ids * bit_get(_first_at, grouping_id), 0)) AS {name}")
         for index, name in enumerate(distinct_counts)
     )
-    return (
-        at_levels(stack([cells, marks]), attributes, levels)
-        .groupBy("grouping_id", *attributes)
-        .agg(*(F.sum(name).cast(cells.schema[name].dataType).alias(name) for name in sums), *counts)
-    )
+    cells = at_levels(marks, attributes, levels)
+    return cells.groupBy("grouping_id", *attributes).agg(*carried, *counts)
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
 
 def _mark_firsts(members: DataFrame, attributes: Sequence[str], levels: Sequence[int]) -> DataFrame:
