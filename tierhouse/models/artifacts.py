@@ -13,6 +13,15 @@ from tierhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# A fit that is still improving after this many iterations is reported as an error.
+MAX_ITERATIONS = 1_000
+
+
+def require_convergence(model_name: str, iterations: int) -> None:
+    """Refuse a fit that ended only because it ran out of iterations."""
+    if iterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"{model_name} has not converged after {iterations} iterations")
+
 
 def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
     """Save a model beside the earlier ones, and then make it the current one under ``name``."""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.measures import row_count
+from tierhouse.models.artifacts import MAX_ITERATIONS, require_convergence
 from tierhouse.operators.conform import stack
 from tierhouse.session import literal_rows
 from tierhouse.sources.scratch import materialize_with
@@ -46,11 +47,14 @@ def fit(
         regParam=1 / (prior_variance * (seen["examples"] or 1)),
         standardization=False,
         tol=1e-4,
+        maxIter=MAX_ITERATIONS,
     )
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
     )
-    return Pipeline(stages=[hasher, regression]).fit(stack([counted, prior]))
+    model = Pipeline(stages=[hasher, regression]).fit(stack([counted, prior]))
+    require_convergence("Logistic regression", model.stages[-1].summary.totalIterations)
+    return model
 
 
 def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:

@@ -27,7 +27,6 @@ HORIZON_DAYS = 28
 
 _YEAR_DAYS = 52 * 7
 _SHARE_HALF_LIFE_DAYS = 90
-_BUSY_DAY = 0.98
 
 # Units of "no effect" added to each side of a ratio, so that little data gives a factor near 1.
 _SEASON_PRIOR_UNITS = 500
@@ -45,9 +44,9 @@ def daily_units(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _tamed_units() -> Column:
+def _tamed_units(busy_day: float) -> Column:
     """A day's units within twice the department's busy level, so one freak day sets no pattern."""
-    limit = 2 * F.percentile(F.abs("units"), _BUSY_DAY).over(Window.partitionBy("department_id"))
+    limit = 2 * F.percentile(F.abs("units"), busy_day).over(Window.partitionBy("department_id"))
     return F.greatest(-limit, F.least("units", limit))
 
 
@@ -70,13 +69,16 @@ def _seasonal_change() -> Column:
     return (after + _SEASON_PRIOR_UNITS) / (before + _SEASON_PRIOR_UNITS)
 
 
-def forecast(daily: DataFrame, last_day: date) -> DataFrame:
+def forecast(daily: DataFrame, last_day: date, busy_day: float | None = None) -> DataFrame:
     """``forecast_units`` for the four weeks after ``last_day``, from days up to it only.
 
-    ``baseline_units`` is the department's mean over the last four of those weeks.
+    ``baseline_units`` is the department's mean over the last four of those weeks. Every day counts
+    as it was, unless ``busy_day`` names a quantile, such as 0.98, at twice which days are clipped.
     """
     past = daily.withColumn("age", F.datediff(F.lit(last_day), "full_date")).where("age >= 0")
-    history = past.withColumns({"sold": F.col("units"), "units": _tamed_units()})
+    history = past.withColumn("sold", F.col("units"))
+    if busy_day is not None:
+        history = history.withColumn("units", _tamed_units(busy_day))
     weekday = F.weekday("full_date")
     by_weekday = (_units_where(weekday == day) + _WEEKDAY_PRIOR_UNITS for day in range(7))
     pooled = history.withColumn("oldest", history.agg(F.max("age")).scalar()).agg(
@@ -101,13 +103,15 @@ def forecast(daily: DataFrame, last_day: date) -> DataFrame:
 
 
 @scratch_scope()
-def backtest(warehouse: Warehouse, last_day: date = LAST_TRAINING_DAY) -> DataFrame:
+def backtest(
+    warehouse: Warehouse, last_day: date = LAST_TRAINING_DAY, busy_day: float | None = None
+) -> DataFrame:
     """Store the forecast beside what was actually sold, and its error beside the baseline's."""
     horizon_end = key_of(last_day + timedelta(HORIZON_DAYS))
     sales = warehouse.sales.where(F.col("order_date_key") <= horizon_end)
     daily = materialize(daily_units(sales, warehouse.products))
     compared = (
-        forecast(daily, last_day)
+        forecast(daily, last_day, busy_day)
         .join(daily, ["department_id", "full_date"], "left")
         .withColumn("actual_units", F.expr("coalesce(units, 0)"))
         .select("department_id", "full_date", "actual_units", "forecast_units", "baseline_units")

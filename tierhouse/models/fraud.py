@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.parsing import as_id, as_time
 from tierhouse.functions.text import folded, is_one_of
 from tierhouse.models import classifier
 from tierhouse.models.artifacts import load_model, save_model, write_report
+from tierhouse.operators.windows import RunningSum, ordered_scan
 from tierhouse.sources.scratch import materialize, scratch_scope
 from tierhouse.sources.warehouse import Warehouse
 
@@ -22,9 +23,6 @@ FRAUD_STATUS = "SUSPECTED_FRAUD"
 _ORDER_FEATURES = ("payment_type", "shipping_mode", "market")
 _FEATURES = (*_ORDER_FEATURES, "quarter_of_day")
 
-# The ROC curve treats scores that agree to this many places as tied, which bounds its length.
-_CURVE_DECIMALS = 5
-
 
 def whole_orders(order_feed: DataFrame) -> DataFrame:
     """One row per order with a readable id and time: ``ordered_at``, ``is_fraud`` and features."""
@@ -53,11 +51,11 @@ def score(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
 
 def evaluate(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve: the chance that a fraud outscores an honest order."""
-    curve = scored.groupBy(F.round("fraud_score", _CURVE_DECIMALS).alias("score")).agg(
+    curve = scored.groupBy("fraud_score").agg(
         F.expr("count_if(is_fraud) AS frauds"), F.expr("count_if(NOT is_fraud) AS honest")
     )
-    outscored = F.sum("honest").over(Window.orderBy("score")) - F.col("honest") / 2
-    return curve.withColumn("outscored", outscored).agg(
+    curve = ordered_scan(curve, [], ["fraud_score"], honest_upto=RunningSum("honest"))
+    return curve.withColumn("outscored", F.expr("honest_upto - honest / 2")).agg(
         F.expr("coalesce(sum(frauds + honest), 0) AS held_out_orders"),
         F.expr("coalesce(sum(frauds), 0) AS held_out_frauds"),
         F.expr(

@@ -10,6 +10,7 @@ Every step is linear in the number of purchases: neither products nor customers
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -23,15 +24,18 @@ from tierhouse.operators.conform import stack
 from tierhouse.operators.joins import lookup
 from tierhouse.operators.survivorship import top_per_key
 from tierhouse.operators.windows import RunningSum, Total, ordered_scan
-from tierhouse.sources.scratch import materialize, scratch_scope
+from tierhouse.session import shuffle_partitions
+from tierhouse.sources.scratch import materialize, materialize_with, scratch_scope
 from tierhouse.sources.warehouse import Warehouse
 
 RECOMMENDATIONS = "gold.product_recommendations"
 HOLD_OUT_FROM = date(2017, 10, 1)
 
 TASTES = 64
-_REGROUPINGS = 2
-_TASTES_PER_PRODUCT = 6
+
+# Regrouping goes on while each turn moves at most this share of the customers that the last moved.
+_SETTLING = 0.8
+_RANKS_PER_CHUNK = 10_000
 
 # Every group is credited with at least this many purchases that follow overall popularity.
 _PRIOR_PURCHASES = 200
@@ -56,17 +60,17 @@ def popular_products(owned: DataFrame) -> DataFrame:
     ).selectExpr("product_key", "popularity", "fewer_buyers / total AS overall_share")
 
 
-def _first_groups(owned: DataFrame, popular: DataFrame) -> DataFrame:
+def _first_groups(owned: DataFrame, popular: DataFrame, tastes: int) -> DataFrame:
     """Each best seller seeds a group; customers start in that of the rarest one that they own."""
     return (
-        lookup(owned, popular.where(F.col("popularity") <= TASTES), ["product_key"])
+        lookup(owned, popular.where(F.col("popularity") <= tastes), ["product_key"])
         .groupBy("customer_id")
         .agg(row_count("owned"), F.expr("coalesce(max(popularity), 1) AS taste"))
     )
 
 
 def _group_sizes(members: DataFrame) -> DataFrame:
-    """Each group's purchases, and the most that one member has. At most ``TASTES`` rows."""
+    """Each group's purchases, and the most that one member has. One row per taste at most."""
     sizes = members.groupBy("taste").agg(F.sum("owned").alias("size"), F.max("owned").alias("most"))
     return F.broadcast(sizes)
 
@@ -76,7 +80,7 @@ def _buyers(owned: DataFrame, members: DataFrame) -> DataFrame:
     return bought.groupBy("product_key", "taste").agg(row_count("buyers"))
 
 
-def _regroup(owned: DataFrame, members: DataFrame, popular: DataFrame) -> DataFrame:
+def _regroup(owned: DataFrame, members: DataFrame, popular: DataFrame, tastes: int) -> DataFrame:
     """Move each customer to the group that their products point to, not counting themselves."""
     counts = (
         _buyers(owned, members)
@@ -84,32 +88,43 @@ def _regroup(owned: DataFrame, members: DataFrame, popular: DataFrame) -> DataFr
         .join(popular, "product_key")
         .withColumn("excess", F.expr("buyers - size * overall_share"))
     )
-    pointers = materialize(
-        top_per_key(counts, ["product_key"], [F.desc("excess"), "taste"], _TASTES_PER_PRODUCT)
-        .withColumn("expected", F.expr(f"(size + {_PRIOR_PURCHASES}) * overall_share"))
-        .selectExpr("product_key", "taste AS towards", "excess", "expected")
-    )
+
     # Votes are whole numbers, which add up the same in any order, so reruns break ties alike.
-    vote = "int(1e4 * log1p(greatest(excess - int(towards = taste), 0) / expected))"
+    def votes(own_purchases: int) -> str:
+        expected = f"((size + {_PRIOR_PURCHASES}) * overall_share)"
+        vote = f"int(1e4 * log1p(greatest(excess - {own_purchases}, 0) / {expected}))"
+        return ", ".join(f"max(if(taste = {taste}, {vote}, 0))" for taste in range(1, tastes + 1))
+
+    # One row per product carries its votes for all groups, so the join does not fan out.
+    pointers = counts.groupBy("product_key").agg(
+        F.expr(f"array({votes(0)}) AS for_others"), F.expr(f"array({votes(1)}) AS for_members")
+    )
+    totals = (f"sum(if(taste = {n + 1}, for_members[{n}], for_others[{n}]))" for n in range(tastes))
+    bought = lookup(owned, members, ["customer_id"])
     return (
-        lookup(lookup(owned, members, ["customer_id"]), pointers, ["product_key"], keys_from=owned)
-        .groupBy("customer_id", "owned", "towards")
-        .agg(F.expr(f"sum({vote}) AS votes"))
-        .groupBy("customer_id", "owned")
-        .agg(F.expr("max_by(towards, struct(votes, -towards)) AS taste"))
+        lookup(bought, materialize(pointers), ["product_key"], keys_from=owned)
+        .groupBy("customer_id", "owned", F.col("taste").alias("before"))
+        .agg(F.expr(f"array({', '.join(totals)}) AS votes"))
+        .withColumn("taste", F.expr("array_position(votes, array_max(votes))"))
+        .drop("votes")
     )
 
 
+def _ranks_up_to(rows: DataFrame, last: str) -> DataFrame:
+    """Repeat each row per ``rank`` from 1. Long runs are dealt among tasks in chunks."""
+    chunks = rows.withColumn("rank", F.expr(f"explode(sequence(1L, {last}, {_RANKS_PER_CHUNK}))"))
+    ranks = f"explode(sequence(rank, least(rank + {_RANKS_PER_CHUNK - 1}, {last})))"
+    dealt = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
+    return dealt.withColumn("rank", F.expr(ranks))
+
+
 def _rankings(owned: DataFrame, members: DataFrame, popular: DataFrame, places: int) -> DataFrame:
     """Each group's products by their share of its purchases, as far as any member can need."""
     sizes, depth = _group_sizes(members), f"most + {places}"
     # Of the products that a group has not bought at all, only the most popular can rank that high.
-    fallbacks = (
-        popular.withColumn("taste", F.expr(f"explode(sequence(1L, {TASTES}))"))
-        .join(sizes, "taste")
-        .where(f"popularity <= {depth}")
-        .selectExpr("product_key", "taste", "0L AS buyers")
-    )
+    needed = _ranks_up_to(members.groupBy("taste").agg(F.max("owned").alias("most")), depth)
+    fallbacks = needed.join(popular, F.expr("rank = popularity"))
+    fallbacks = fallbacks.selectExpr("product_key", "taste", "0L AS buyers")
     prior = f"({_PRIOR_PURCHASES} + size / 2)"
     scored = materialize(
         stack([_buyers(owned, members), fallbacks])
@@ -129,18 +144,26 @@ def _best_unowned(
     owned: DataFrame, members: DataFrame, rankings: DataFrame, places: int
 ) -> DataFrame:
     """Whoever owns n products finds their best unowned ones among the first n + ``places``."""
-    ranks = members.selectExpr("*", f"explode(sequence(1, owned + {places})) AS rank")
+    ranks = _ranks_up_to(members, f"owned + {places}")
     candidates = lookup(ranks, rankings, ["taste", "rank"]).where("product_key IS NOT NULL")
     unowned = candidates.join(owned, _PAIR, "left_anti")
     best = top_per_key(unowned, ["customer_id"], ["rank"], places)
     return best.select("customer_id", "place", "product_key", "score")
 
 
-def recommend(owned: DataFrame, popular: DataFrame, places: int = 5) -> DataFrame:
-    """Each customer's best products among those that they do not own, with place and score."""
-    members = materialize(_first_groups(owned, popular))
-    for _ in range(_REGROUPINGS):
-        members = materialize(_regroup(owned, members, popular))
+def recommend(
+    owned: DataFrame, popular: DataFrame, places: int = 5, tastes: int = TASTES
+) -> DataFrame:
+    """Each customer's best products among those that they do not own, with place and score.
+
+    ``tastes`` is the number of groups: more fit finer tastes, and need more purchases to fill.
+    Customers are regrouped until the number who move has stopped falling.
+    """
+    members, moves = materialize(_first_groups(owned, popular, tastes)), [math.inf] * 2
+    while 0 < moves[-1] <= _SETTLING * moves[-2]:
+        moved = F.expr("count_if(taste != before) AS moved")
+        members, seen = materialize_with(_regroup(owned, members, popular, tastes), moved)
+        members, moves = members.drop("before"), [*moves, seen["moved"]]
     return _best_unowned(owned, members, _rankings(owned, members, popular, places), places)
 
 
@@ -155,13 +178,13 @@ def best_sellers_unowned(owned: DataFrame, popular: DataFrame, places: int = 5)
 
 @scratch_scope()
 def backtest(
-    warehouse: Warehouse, hold_out_from: date = HOLD_OUT_FROM, places: int = 5
+    warehouse: Warehouse, hold_out_from: date = HOLD_OUT_FROM, places: int = 5, tastes: int = TASTES
 ) -> DataFrame:
     """Store recommendations from earlier purchases, and how many were bought later on."""
     is_past = F.col("order_date_key") < key_of(hold_out_from)
     owned = materialize(purchases(warehouse.sales.where(is_past)))
     popular = materialize(popular_products(owned))
-    stored = warehouse.replace(RECOMMENDATIONS, recommend(owned, popular, places))
+    stored = warehouse.replace(RECOMMENDATIONS, recommend(owned, popular, places, tastes))
 
     baseline = best_sellers_unowned(owned, popular, places)
     hits = stack([stored.withColumn("is_model", F.lit(True)), baseline]).join(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.analytics.customers import purchase_profiles
 from tierhouse.functions.measures import row_count
+from tierhouse.models.artifacts import MAX_ITERATIONS, require_convergence
 from tierhouse.session import literal_rows
 from tierhouse.sources.scratch import scratch_scope
 from tierhouse.sources.warehouse import Warehouse
@@ -31,8 +32,10 @@ def _fit(points: DataFrame, customers: int, clusters: int) -> KMeansModel:
     # Seeding samples each partition in order, so a fixed layout makes reruns find the same groups.
     tasks = math.ceil(customers / _CUSTOMERS_PER_TASK)
     arranged = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
-    k_means = KMeans(k=clusters, seed=_SEED, maxIter=200, tol=5e-3, predictionCol="cluster")
-    return k_means.fit(arranged)
+    k_means = KMeans(k=clusters, seed=_SEED, maxIter=MAX_ITERATIONS, tol=5e-3)
+    model = k_means.setPredictionCol("cluster").fit(arranged)
+    require_convergence("k-means", model.summary.numIter)
+    return model
 
 
 @scratch_scope()
