@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from itertools import combinations
+from random import Random
 
 import numpy as np
 import xxhash
@@ -12,7 +13,14 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.support import corpus_of, edited, frame, prose, rows_of, untidy, with_odd_texts
 from tierhouse.llm import queries
-from tierhouse.llm.lines import SIMHASH_BITS, block_masks, remove_repeated_lines, simhash
+from tierhouse.llm.groups import connected_groups
+from tierhouse.llm.lines import (
+    SIMHASH_BITS,
+    _is_similar,
+    block_masks,
+    remove_repeated_lines,
+    simhash,
+)
 
 
 def majority_bits(hashes: np.ndarray) -> int:
@@ -29,16 +37,17 @@ def without_repeated_lines(corpus) -> tuple[list[tuple], int]:
         for number, line in enumerate(lines[doc_id])
     }
     first = {text: place for place, text in reversed(wording.items()) if text}
-    buckets = {}
+    buckets, bits = {}, {}
     for text in first:
         hashes = [xxhash.xxh64_intdigest(word, seed=42) for word in set(text.split())]
-        bits = majority_bits(np.array(hashes, np.uint64))
+        bits[text] = majority_bits(np.array(hashes, np.uint64))
         for mask in block_masks(2):
-            buckets.setdefault((mask, bits & mask), []).append(text)
+            buckets.setdefault((mask, bits[text] & mask), []).append(text)
     links = [
         (first[one], first[other])
         for one, other in {pair for texts in buckets.values() for pair in combinations(texts, 2)}
-        if 5 * brute_force.edit_distance(one, other) <= max(len(one), len(other))
+        if (bits[one] ^ bits[other]).bit_count() <= 6
+        and 5 * brute_force.edit_distance(one, other) <= max(len(one), len(other))
     ]
     keepers = set(brute_force.components(first.values(), links).values())
 
@@ -74,10 +83,36 @@ def test_near_copies_reordered_words_and_odd_rows(spark, nothing_fits):
     assert rows_of(remove_repeated_lines(untidy(frame(spark, corpus)))) == expected
 
 
+def test_links_that_bypass_the_leader_are_found(spark):
+    contents = spark.createDataFrame(enumerate([0, 50, 51, 1, 2], start=1), ["node", "content"])
+    members = contents.selectExpr("0L AS bucket", "node", "node AS rank")
+    found = connected_groups(
+        members, lambda a, b: F.lit(True), lambda nodes: contents, lambda a, b: F.abs(a - b) <= 1
+    )
+    assert rows_of(found) == [(3, 2), (4, 1), (5, 1)]
+
+
+def test_shortcuts_never_change_the_verdict_of_edit_distance(spark):
+    random = Random(0)
+
+    def jumbled(words: list[str]) -> str:
+        for _ in range(random.randrange(8)):
+            at = random.randrange(len(words))
+            words = [*words[:at], *random.choices(["a", "bé", "long"], k=2), *words[at + 3 :]]
+        return " ".join(words)
+
+    lines = [prose(seed, 5 + seed % 60) for seed in range(150)]
+    pairs = [(line, jumbled(line.split())) for line in lines]
+    verdict = _is_similar(0.8, F.col("a"), F.col("b"))
+    found = [row[0] for row in spark.createDataFrame(pairs, ["a", "b"]).select(verdict).collect()]
+    assert found == [5 * brute_force.edit_distance(*pair) <= max(map(len, pair)) for pair in pairs]
+    assert 30 < sum(found) < 120
+
+
 def test_simhash_counts_every_bit_in_each_lane_width(spark):
     random = np.random.default_rng(0)
-    arrays = [random.integers(-(2**63), 2**63, size) for size in (1, 2, 254, 255, 256, 3000)]
-    arrays += [np.full(255, -1), np.full(256, -1)]
+    arrays = [random.integers(-(2**63), 2**63, size) for size in (1, 2, 7, 8, 255, 256, 3000)]
+    arrays += [np.full(size, -1) for size in (7, 255, 256)]
     rows = spark.createDataFrame([(each.tolist(),) for each in arrays], "hashes array<long>")
     found = [bits for (bits,) in rows.select(simhash(F.col("hashes"))).collect()]
     assert found == list(map(majority_bits, arrays))

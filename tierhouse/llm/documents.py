@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.measures import row_count
+from tierhouse.operators.joins import lookup
 from tierhouse.sources.scratch import materialize_with
 
 SPACES = r"\x20\x09-\x0D"
@@ -47,6 +48,14 @@ def key_set(keys: DataFrame) -> tuple[DataFrame, bool]:
     return keys, seen["row_count"] <= int(limit)
 
 
+def with_keys(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """The rows whose 64-bit column ``name``, which may be hot, is among the distinct ``keys``."""
+    keys, small = key_set(keys.select(name))
+    if small:
+        return rows.join(F.broadcast(keys), name, "left_semi")
+    return lookup(rows, keys, [name], "left_semi")
+
+
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is among the distinct ``ids``."""
     return _join_ids(docs, ids, "left_semi")
@@ -62,6 +71,12 @@ def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(F.broadcast(ids) if small else ids, docs["doc_id"] == ids["doc_id"], how)
 
 
+def attach(texts: DataFrame, findings: DataFrame, name: str, value: Column | str) -> DataFrame:
+    """Give each document the list of its findings, or null. Its own length bounds that list."""
+    lists = findings.groupBy("doc_id").agg(F.collect_list(value).alias(name))
+    return texts.hint("merge").join(lists, "doc_id", "left")
+
+
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -16,70 +16,62 @@ from pyspark.sql import functions as F
 from tierhouse.functions.measures import row_count
 from tierhouse.operators.graph import connected_components
 from tierhouse.operators.joins import lookup
-from tierhouse.sources.scratch import materialize_with
+from tierhouse.sources.scratch import materialize, materialize_with
 
 PairTest = Callable[[Column, Column], Column]
 
 
 def connected_groups(
     members: DataFrame,
-    contents: DataFrame,
-    similar: PairTest,
     plausible: PairTest,
-    narrow: Callable[[DataFrame], DataFrame] = lambda undecided: undecided,
+    contents: Callable[[DataFrame], DataFrame],
+    similar: PairTest,
 ) -> DataFrame:
     """Return node and component, its group's smallest node, for all nodes but those smallest.
 
-    ``members`` has bucket, node and rank; the lowest rank leads its bucket. ``contents`` has node
-    and content, and ``similar`` decides on two contents. Both tables are read several times.
-
-    In the second step, ``narrow`` may drop members that cannot link outside their component, and
-    may add columns. ``plausible`` then sees two member rows as structs, and spares the pairs that
-    it rejects from fetching their contents.
+    ``members`` has bucket, node and rank, and is read several times; the lowest rank leads its
+    bucket. Two members link if their rows, as structs, are ``plausible`` and their contents are
+    ``similar``. ``contents`` fetches node and content for the nodes of plausible pairs only.
     """
-    leaders = members.groupBy("bucket").agg(F.min(F.struct("rank", "node"))["node"].alias("other"))
-    led = lookup(members, leaders, ["bucket"], "inner").where("node != other")
-    pairs = led.select("node", "other").distinct().selectExpr("*", "node AS a", "other AS b")
-    groups = _connect(pairs, contents, similar)
+
+    def connect(pairs: DataFrame, joins: str) -> DataFrame:
+        """The components over the field ``joins`` of the pairs (one, other) that link."""
+        pairs = pairs.where(plausible(F.col("one"), F.col("other"))).selectExpr(
+            "one.node", "other.node AS partner", f"one.{joins} AS a", f"other.{joins} AS b"
+        )
+        pairs, seen = materialize_with(pairs.distinct(), row_count())
+        if not seen["row_count"]:
+            return pairs.selectExpr("a AS node", "b AS component")
+        fetched = materialize(contents(pairs.selectExpr("explode(array(node, partner)) AS node")))
+        both = lookup(pairs, fetched, ["node"], "inner")
+        both = lookup(both, fetched.toDF("partner", "theirs"), ["partner"], "inner", pairs)
+        return connected_components(both.where(similar(F.col("content"), F.col("theirs"))))
+
+    row = F.struct("rank", "node", *members.drop("bucket", "rank", "node").columns)
+    leaders = members.groupBy("bucket").agg(F.min(row).alias("other"))
+    led = lookup(members.select("bucket", row.alias("one")), leaders, ["bucket"], "inner")
+    groups = connect(led.where("one.node != other.node"), "node")
 
     placed = members.join(groups, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("bucket").agg(
-        F.min_by("component", F.struct("rank", "node")).alias("leading"),
+        F.min_by("component", row).alias("leading"),
         F.expr("min(component) != max(component) AS mixed"),
     )
-    mixed = mixed.where("mixed").drop("mixed")
-    undecided, seen = materialize_with(
-        lookup(placed, mixed, ["bucket"], "inner", keys_from=members), row_count()
-    )
-    if not seen["row_count"]:
-        return groups
+    undecided = materialize(lookup(placed, mixed.where("mixed"), ["bucket"], "inner", members))
 
-    merged = _connect(_pairs_across(narrow(undecided), plausible), contents, similar)
-    moves = merged.selectExpr("node AS component", "component AS moved_to")
-    moved = lookup(groups, moves, ["component"])
-    return moved.selectExpr("node", "coalesce(moved_to, component) AS component").union(merged)
-
-
-def _pairs_across(undecided: DataFrame, plausible: PairTest) -> DataFrame:
-    """Members outside their leader's component, paired with the bucket's other components."""
+    # Members outside their leader's component meet the bucket's other components.
     everyone = undecided.select("bucket", F.struct("*").alias("one"))
-    strays = undecided.where("component != leading").select("bucket", F.struct("*").alias("stray"))
-    return (
-        lookup(everyone, strays, ["bucket"], "inner")
-        .where("one.component = one.leading OR one.component < stray.component")
-        .where(plausible(F.col("one"), F.col("stray")))
-        .selectExpr("one.node", "stray.node AS other", "one.component AS a", "stray.component AS b")
-        .distinct()
+    strays = undecided.where("component != leading").select("bucket", F.struct("*").alias("other"))
+    across = lookup(everyone, strays, ["bucket"], "inner").where(
+        "one.component = one.leading OR one.component < other.component"
     )
+    return merge_groups(groups, connect(across, "component"))
 
 
-def _connect(pairs: DataFrame, contents: DataFrame, similar: PairTest) -> DataFrame:
-    """The components of the edges (a, b) whose node and other have similar contents."""
-    pairs, seen = materialize_with(pairs, row_count())
-    if not seen["row_count"]:
-        return pairs.selectExpr("a AS node", "b AS component")
-    others = contents.selectExpr("node AS other", "content AS other_content")
-    both = lookup(pairs, contents, ["node"], "inner")
-    both = lookup(both, others, ["other"], "inner", keys_from=pairs)
-    return connected_components(both.where(similar(F.col("content"), F.col("other_content"))))
+def merge_groups(groups: DataFrame, merged: DataFrame) -> DataFrame:
+    """Carry the members of ``groups`` along where ``merged`` joins their components to others."""
+    moves = merged.toDF("component", "moved_to")
+    moved = lookup(groups, moves, ["component"])
+    component = F.coalesce("moved_to", "component").alias("component")
+    return moved.select(groups.columns[0], component).union(merged)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.measures import row_count
-from tierhouse.llm.documents import let, texts_of, with_ids, without_ids
+from tierhouse.llm.documents import attach, let, texts_of, with_keys
 from tierhouse.llm.groups import connected_groups
 from tierhouse.operators.conform import filter_late
 from tierhouse.operators.joins import lookup
@@ -25,7 +25,7 @@ SIMHASH_BITS = 63
 
 # Together these 127 bits stand for a normalised line.
 _IDENTITY = ["fingerprint", "simhash"]
-_PIECE = 500
+_PIECE = 200
 
 
 def remove_repeated_lines(
@@ -35,8 +35,9 @@ def remove_repeated_lines(
 
     A line is normalised to its words of letters and digits, in lower case. Two lines are linked if
     their SimHashes agree on a pair of blocks, which is certain up to ``max_distance`` differing
-    bits, and if their edit distance is at most ``1 - min_similarity`` of the longer one. First
-    means in the document with the smallest id, and there on the earliest line.
+    bits; differ in at most three times as many; and have an edit distance of at most
+    ``1 - min_similarity`` of the longer line. First means in the document with the smallest id, and
+    there on the earliest line.
 
     Returns one row per document: doc_id, n_lines, removed (line numbers, from 0) and text (the
     other lines, unchanged).
@@ -48,56 +49,73 @@ def remove_repeated_lines(
     texts = texts_of(docs)
     lines = F.split("text", "\n")
     numbered = texts.select("doc_id", F.posexplode(lines).alias("number", "line"))
-    place = F.struct("doc_id", "number").alias("place")
+    numbered = numbered.select(F.struct("doc_id", "number").alias("place"), "line")
     hashes = F.inline(F.transform(F.array(_words(F.col("line"))), _hashes))
-    uses = materialize(filter_late(numbered.select(place, hashes), F.isnotnull("simhash")))
+    uses = materialize(filter_late(numbered.select("place", hashes), F.isnotnull("simhash")))
 
     kinds = uses.groupBy(_IDENTITY).agg(F.min("place").alias("node"), row_count("uses"))
     kinds = materialize(kinds)
-    groups = _similar_lines(texts, kinds, min_similarity, max_distance)
-    repeated = kinds.join(groups, "node", "left").where("uses > 1 OR component IS NOT NULL")
-    keepers = repeated.select(*_IDENTITY, F.coalesce("component", "node").alias("keeper"))
+    groups = _similar_lines(numbered, kinds, min_similarity, max_distance)
+    grouped = kinds.join(groups.hint("merge"), "node", "left")
+    keepers = grouped.where("uses > 1 OR component IS NOT NULL").select(
+        *_IDENTITY, F.coalesce("component", "node").alias("keeper")
+    )
     losers = lookup(uses, keepers, _IDENTITY, "inner").where("place != keeper").select("place.*")
-    losses = losers.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("removed"))
-    losses = materialize(losses)
+
+    removed = F.coalesce(F.sort_array("removed"), F.array().cast("array<int>"))
 
     def remaining(every: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), "removed")
         return F.array_join(F.transform(kept, lambda number: every[number]), "\n")
 
-    n_lines = F.when(F.col("text") != "", F.size(lines)).otherwise(0).cast("long").alias("n_lines")
-    changed = with_ids(texts, losses).join(losses.hint("merge"), "doc_id")
-    unchanged = without_ids(texts, losses).withColumn("removed", F.array().cast("array<int>"))
-    return changed.select("doc_id", n_lines, "removed", let(lines, remaining).alias("text")).union(
-        unchanged.select("doc_id", n_lines, "removed", "text")
+    return attach(texts, losers, "removed", "number").select(
+        "doc_id",
+        F.when(F.col("text") != "", F.size(lines)).otherwise(0).cast("long").alias("n_lines"),
+        removed.alias("removed"),
+        F.when(F.isnull("removed"), F.col("text")).otherwise(let(lines, remaining)).alias("text"),
     )
 
 
 def simhash(features: Column) -> Column:
-    """For an array of 64-bit hashes, the low 63 bits that are set in most of them.
+    """For a non-empty array of 64-bit hashes, the low 63 bits that are set in most of them.
 
-    One 64-bit sum counts several bits at a time, each in a lane that is wide enough for the array.
-    A lane starts so far below its top bit that only a majority carries into it.
+    One 64-bit sum counts many bits at a time, each in a lane of its own. Seven hashes are counted
+    in lanes of three bits, and those counts in lanes that are wide enough for the whole array. A
+    wide lane starts so far below its top bit that only a majority carries into it.
     """
     size = F.size(features)
 
-    def by_lanes(width: int) -> Column:
-        ones = F.lit(sum(1 << bit for bit in range(0, SIMHASH_BITS, width))).cast("long")
-        start = (F.lit((1 << width - 1) - 1).cast("long") - F.shiftright(size, 1)) * ones
+    def lanes(width: int, value: int = 1) -> Column:
+        return F.lit(sum(value << bit for bit in range(0, SIMHASH_BITS, width))).cast("long")
 
-        def majority(shift: int) -> Column:
-            total = F.aggregate(
-                features, start, lambda sums, each: sums + F.shiftright(each, shift).bitwiseAND(ones)
-            )
-            return F.shiftleft(F.shiftright(total, width - 1).bitwiseAND(ones), shift)
+    def add_up(values: Column, shift: int, mask: Column, start: Column) -> Column:
+        def add(sums: Column, value: Column) -> Column:
+            return sums + (F.shiftright(value, shift) if shift else value).bitwiseAND(mask)
 
-        return sum(map(majority, range(1, width)), majority(0))
+        return F.aggregate(values, start, add)
 
-    return (
-        F.when(size < 1 << 8, by_lanes(9))
-        .when(size < 1 << 20, by_lanes(21))
-        .otherwise(by_lanes(SIMHASH_BITS))
-    )
+    def majorities(counts: Column, width: int) -> Column:
+        start = (F.lit((1 << width - 1) - 1).cast("long") - F.shiftright(size, 1)) * lanes(width)
+        sums = (add_up(counts, shift, lanes(width, 7), start) for shift in range(0, width, 3))
+        tops = (F.shiftright(total, width - 1).bitwiseAND(lanes(width)) for total in sums)
+        return sum(F.shiftleft(top, 3 * number) for number, top in enumerate(tops))
+
+    def in_wide_lanes(counts: Column) -> Column:
+        return (
+            F.when(size < 1 << 8, majorities(counts, 9))
+            .when(size < 1 << 20, majorities(counts, 21))
+            .otherwise(majorities(counts, SIMHASH_BITS))
+        )
+
+    def all_thirds(sevens: Column) -> Column:
+        def counts(third: int) -> Column:
+            return F.transform(sevens, lambda seven: add_up(seven, third, lanes(3), lanes(3, 0)))
+
+        thirds = F.array(counts(2), counts(1), counts(0))
+        return F.aggregate(thirds, lanes(3, 0), lambda bits, each: bits * 2 + in_wide_lanes(each))
+
+    starts = F.sequence(F.lit(1), size, F.lit(7))
+    return let(F.transform(starts, lambda start: F.slice(features, start, 7)), all_thirds)
 
 
 def block_masks(max_distance: int) -> list[int]:
@@ -114,43 +132,38 @@ def _words(line: Column) -> Column:
 def _hashes(words: Column) -> Column:
     features = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
     return F.struct(
-        F.xxhash64(F.array_join(words, " ")).alias("fingerprint"),
+        F.xxhash64(words).alias("fingerprint"),
         F.when(F.size(words) > 0, let(features, simhash)).alias("simhash"),
     )
 
 
 def _similar_lines(
-    texts: DataFrame, kinds: DataFrame, min_similarity: float, max_distance: int
+    lines: DataFrame, kinds: DataFrame, min_similarity: float, max_distance: int
 ) -> DataFrame:
     """Node and component for the distinct lines, which are named by their first occurrence."""
     keys = [F.col("simhash").bitwiseAND(mask) for mask in block_masks(max_distance)]
-    postings = kinds.select(
-        F.explode(F.array(*keys)).alias("bucket"), "node", (-F.col("uses")).alias("rank")
-    )
-    shared = materialize(postings.groupBy("bucket").agg(row_count()).where("row_count > 1"))
-    members = materialize(lookup(postings, shared, ["bucket"], "left_semi"))
+    buckets = F.explode(F.array(*keys)).alias("bucket")
+    postings = kinds.select(buckets, "node", (-F.col("uses")).alias("rank"), "simhash")
+    sizes = postings.groupBy("bucket").agg(row_count())
+    members = materialize(with_keys(postings, sizes.where("row_count > 1"), "bucket"))
 
-    wanted = members.select("node.*").groupBy("doc_id").agg(F.collect_set("number").alias("numbers"))
+    def are_close(one: Column, other: Column) -> Column:
+        return F.bit_count(one["simhash"].bitwiseXOR(other["simhash"])) <= 3 * max_distance
 
-    def picked(every: Column) -> Column:
-        return F.transform(
-            "numbers", lambda number: F.struct(number.alias("number"), every[number].alias("line"))
-        )
+    def contents(nodes: DataFrame) -> DataFrame:
+        wanted = nodes.select(F.xxhash64("node").alias("key")).distinct()
+        found = with_keys(lines.withColumn("key", F.xxhash64("place")), wanted, "key")
+        content = F.array_join(_words(F.col("line")), " ")
+        return found.select(F.col("place").alias("node"), content.alias("content"))
 
-    contents = (
-        with_ids(texts, wanted)
-        .join(wanted.hint("merge"), "doc_id")
-        .select("doc_id", F.inline(let(F.split("text", "\n"), picked)))
-        .select(
-            F.struct("doc_id", "number").alias("node"),
-            F.array_join(_words(F.col("line")), " ").alias("content"),
-        )
-    )
-    similar = partial(_is_similar, min_similarity)
-    return connected_groups(members, materialize(contents), similar, lambda one, other: F.lit(True))
+    return connected_groups(members, are_close, contents, partial(_is_similar, min_similarity))
 
 
 def _is_similar(min_similarity: float, one: Column, other: Column) -> Column:
+    """Edit distance takes quadratic time, so it runs last, and only between the common ends.
+
+    Editing word by word, or piece by piece, takes linear time and never needs too few edits.
+    """
     longer = F.greatest(F.length(one), F.length(other))
     allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
 
@@ -158,9 +171,25 @@ def _is_similar(min_similarity: float, one: Column, other: Column) -> Column:
         piece, theirs = F.coalesce(piece, F.lit("")), F.coalesce(theirs, F.lit(""))
         return F.when(piece == theirs, 0).otherwise(F.levenshtein(piece, theirs))
 
-    # Edit distance takes quadratic time. Editing piece by piece takes linear time, never needs too
-    # few edits, and settles nearly all long lines that are alike.
-    pieces = (F.regexp_extract_all(line, F.lit(f".{{1,{_PIECE}}}"), 0) for line in (one, other))
-    at_most = F.aggregate(F.zip_with(*pieces, edits), F.lit(0), lambda total, more: total + more)
-    exact = F.call_function("levenshtein", one, other, allowed)
-    return F.when((longer > _PIECE) & (at_most <= allowed), True).otherwise(exact >= 0)
+    def suffices(*pieces: Column) -> Column:
+        needed = F.aggregate(F.zip_with(*pieces, edits), F.lit(0), lambda total, more: total + more)
+        return needed <= allowed
+
+    def judge(middles: Column) -> Column:
+        texts = [F.array_join(middles[side], "") for side in (0, 1)]
+        pieces = [F.regexp_extract_all(text, F.lit(f".{{1,{_PIECE}}}"), 0) for text in texts]
+        exact = F.call_function("levenshtein", *texts, allowed) >= 0
+        return suffices(middles[0], middles[1]) | suffices(*pieces) | exact
+
+    spaced = (F.concat(line, F.lit(" ")) for line in (one, other))
+    words = F.array(*(F.regexp_extract_all(line, F.lit("[^ ]+ "), 0) for line in spaced))
+    return let(let(let(words, _trim_and_turn), _trim_and_turn), judge)
+
+
+def _trim_and_turn(pair: Column) -> Column:
+    """Two lists of words without their common start, reversed."""
+    first = F.array_position(F.zip_with(pair[0], pair[1], lambda a, b: a.eqNullSafe(b)), False)
+    return let(
+        F.greatest(first, F.lit(1)).cast("int"),
+        lambda start: F.transform(pair, lambda each: F.reverse(F.slice(each, start, F.size(each)))),
+    )

@@ -28,8 +28,8 @@ from tierhouse.llm.arrays import (
     span_hashes,
     spread,
 )
-from tierhouse.llm.documents import texts_of
-from tierhouse.llm.repeats import Anchors, attach, flatten, repeated_anchors
+from tierhouse.llm.documents import attach, texts_of
+from tierhouse.llm.repeats import Anchors, flatten, repeated_anchors
 
 SKETCH_DEPTH = 3
 

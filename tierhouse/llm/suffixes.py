@@ -41,8 +41,8 @@ from tierhouse.llm.arrays import (
     small_batches,
     span_hashes,
 )
-from tierhouse.llm.documents import texts_of
-from tierhouse.llm.repeats import Anchors, attach, flatten, repeated_anchors, shard_count
+from tierhouse.llm.documents import attach, texts_of
+from tierhouse.llm.repeats import Anchors, flatten, repeated_anchors, shard_count
 from tierhouse.sources.scratch import materialize_with
 
 PHRASES_PER_SHARD = 50_000
@@ -180,7 +180,8 @@ def _deal_phrases(
         contexts = Texts.of(phrases["context"])
         ids, starts, leads = (phrases[name].to_numpy() for name in ("doc_id", "start", "lead"))
         for which, skip in _portions(*np.nonzero(parser.originals(phrases))):
-            suffixes = contexts.cut(contexts.offsets[which] + skip, np.full_like(skip, parser.depth))
+            sizes = np.full_like(skip, parser.depth)
+            suffixes = contexts.cut(contexts.offsets[which] + skip, sizes)
             keys = span_hashes(suffixes.data, suffixes.offsets[:-1], suffixes.offsets[1:])
             yield rows(keys, ids[which], starts[which] + skip, leads[which] - skip, suffixes)
 
