@@ -37,7 +37,8 @@ from tierhouse.llm.arrays import (
     small_batches,
     span_hashes,
 )
-from tierhouse.llm.documents import texts_of, with_ids
+from tierhouse.llm.documents import texts_of, with_ids, with_keys
+from tierhouse.llm.groups import merge_groups
 from tierhouse.operators.graph import connected_components
 from tierhouse.operators.joins import lookup
 from tierhouse.session import shuffle_partitions
@@ -232,13 +233,19 @@ def _connect(hasher: MinHasher, texts: DataFrame, members: DataFrame) -> DataFra
 
     divided = members.where("blocks > 1").join(groups, "doc_id", "left")
     divided = divided.withColumn("component", F.coalesce("component", "doc_id"))
-    undecided, seen = materialize_with(_linkable(hasher, texts, divided), row_count())
+    mixed, seen = materialize_with(_in_several_components(divided, "leader"), row_count())
     if not seen["row_count"]:
         return groups
-    merged = _link_cells(hasher, texts, _pairs_of_blocks(undecided, room))
-    moves = merged.selectExpr("doc_id AS component", "component AS moved_to")
-    moved = lookup(groups, moves, ["component"])
-    return moved.selectExpr("doc_id", "coalesce(moved_to, component) AS component").union(merged)
+    undecided = _linkable(hasher, texts, lookup(divided, mixed, ["leader"], "left_semi", members))
+    undecided, seen = materialize_with(undecided, row_count())
+    if not seen["row_count"]:
+        return groups
+    return merge_groups(groups, _link_cells(hasher, texts, _pairs_of_blocks(undecided, room)))
+
+
+def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
+    several = F.expr("min(component) != max(component) AS several")
+    return rows.groupBy(key).agg(several).where("several").select(key)
 
 
 def _block(count: str) -> Column:
@@ -247,11 +254,10 @@ def _block(count: str) -> Column:
 
 def _link_cells(hasher: MinHasher, texts: DataFrame, cells: DataFrame) -> DataFrame:
     """Bring the texts of each cell (doc_id, component, cell) together, and connect them."""
-    visits = cells.groupBy("doc_id", "component").agg(F.collect_list("cell").alias("cells"))
+    visitors = with_ids(texts, cells.select("doc_id").distinct())
     links = (
-        with_ids(texts, visits)
-        .join(visits.hint("merge"), "doc_id")
-        .select(F.explode("cells").alias("cell"), "component", "text")
+        lookup(cells.repartition("cell"), visitors, ["doc_id"], "inner", keys_from=cells)
+        .select("cell", "component", "text")
         .repartition("cell")
         .sortWithinPartitions("cell", "component")
         .mapInArrow(hasher.link, "a long, b long")
@@ -268,8 +274,7 @@ def _linkable(hasher: MinHasher, texts: DataFrame, members: DataFrame) -> DataFr
     sets = with_ids(texts, docs).join(docs.hint("merge"), "doc_id")
     sets = sets.mapInArrow(hasher.shingle, "doc_id long, component long, shingles array<long>")
     shingles = materialize(sets).selectExpr("doc_id", "component", "explode(shingles) AS shingle")
-    owners = shingles.groupBy("shingle").agg(F.expr("min(component) != max(component) AS several"))
-    foreign = lookup(shingles, materialize(owners.where("several")), ["shingle"], "left_semi")
+    foreign = with_keys(shingles, _in_several_components(shingles, "shingle"), "shingle")
     counted = members.join(foreign.groupBy("doc_id").agg(row_count("foreign")), "doc_id")
     return counted.where(hasher.is_enough(F.col("foreign"), F.col("n_shingles"), F.col("foreign")))
 
@@ -291,7 +296,7 @@ def _pairs_of_blocks(members: DataFrame, room: int) -> DataFrame:
     block = F.when(is_stray, _block("stray_blocks"))
     block = block.otherwise(F.col("stray_blocks") + _block("main_blocks"))
     partners = F.col("stray_blocks") + F.when(is_stray, F.col("main_blocks")).otherwise(0)
-    placed = placed.withColumn("block", block)
-    return placed.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1))).selectExpr(
-        "doc_id", "component", "struct(leader, least(block, partner), greatest(block, partner)) cell"
-    )
+    partner = F.explode(F.sequence(F.lit(0), partners - 1))
+    pairs = placed.select("*", block.alias("block"), partner.alias("partner"))
+    cell = F.struct(F.least("block", "partner"), F.greatest("block", "partner"), "leader")
+    return pairs.select("doc_id", "component", cell.alias("cell"))
