@@ -37,6 +37,7 @@ PAGES = {
     "opaque": f"""<div class=x1>{MENU}</div><div class=x2>{BODY}</div>
         <div class=x3><h3>Two remarks</h3><div>{REMARK}</div><div>{REMARK}</div></div>
         <div class=x4>&copy; Site</div>""",
+    "wrapped": f'<div class="sidebar-left"><nav>{MENU}</nav><article>{BODY}</article></div>',
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>&copy; Site</table>",
     "bare": BODY,
 }
@@ -78,7 +79,8 @@ def test_blocks_are_cut_and_decoded_as_a_browser_would():
 
 def test_odd_and_long_pages(spark, labeller):
     long = [f"{prose(number, 30)}." for number in range(4000)]
-    pages = {1: None, 2: "", 3: "<div>" * 5000, 4: "<script>x", 5: "<article><p>" + "<p>".join(long)}
+    pages = {1: None, 2: "", 3: "<div>" * 5000, 4: "<script>x"}
+    pages[5] = "<p>".join(["<article>", *long])
     rows = untidy(frame(spark, pages)).select("doc_id", labeller.main_blocks(F.col("text")))
     expected = [(1, []), (2, []), (3, []), (4, []), (5, long)]
     assert rows_of(rows.where("doc_id IS NOT NULL")) == sorted(expected * 2)

@@ -6,7 +6,7 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -26,24 +26,21 @@ _BLOCKS = (
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = set("button iframe noscript script select style svg template textarea title".split())
 # The elements that a start tag ends, if one is the innermost open block.
-_ENDED_BY = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
+_ENDED_BY = {"li": "li", "dd": "dd dt", "dt": "dd dt"}
+_ENDED_BY |= {"td": "td th", "th": "td th", "tr": "td th tr"}
 
 # What tags, roles and the words of classes and ids say about an element.
 _ARTICLE, _MAIN, _HEADER, _FORM, _CHROME = (1 << bit for bit in range(5))
-_CUES = {
-    "article": _MAIN, "content": _MAIN, "entry": _MAIN, "main": _MAIN, "post": _MAIN,
-    "story": _MAIN, "header": _HEADER, "form": _FORM,
-} | dict.fromkeys(
-    (
-        "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
-        "byline comment comments complementary consent contentinfo cookie cookies copyright dialog "
-        "disclaimer discussion footer gdpr login masthead menu modal nav navbar navigation "
-        "newsletter notice pager pagination popup promo recommended related replies reply "
-        "responses search share sharing side sidebar signup social sponsor sponsored subscribe "
-        "toolbar topbar widget"
-    ).split(),
-    _CHROME,
-)
+_MAIN_WORDS = "article content entry main post story".split()
+_CHROME_WORDS = (
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
+    "byline comment comments complementary consent contentinfo cookie cookies copyright dialog "
+    "disclaimer discussion footer gdpr login masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo recommended related replies reply responses search share "
+    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
+).split()
+_CUES = {"header": _HEADER, "form": _FORM}
+_CUES |= dict.fromkeys(_MAIN_WORDS, _MAIN) | dict.fromkeys(_CHROME_WORDS, _CHROME)
 
 _CUE_BITS, _NAME_BITS, _WORD_BUCKETS, _MEASURES = 5, 32, 48, 11
 _ALL_CUES = (1 << _CUE_BITS) - 1
@@ -62,12 +59,17 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass
 class _Element:
-    """``path`` has a bit for each cue, hashed name and tag on the way down to the element."""
+    """``path`` has a bit for each cue, hashed name and tag on the way down to the element.
+
+    Start tags are numbered, and the element's run from its own ``number`` to ``last``.
+    """
 
     tag: str
     path: int
     depth: int
     parent: _Element | None
+    number: int = 0
+    last: float = math.inf
     prose: int = 0
     blocks: int = 0
     titled: bool = False
@@ -85,11 +87,23 @@ class Block:
 
 def leaf_blocks(html: str | None) -> list[Block]:
     """The visible blocks of a page in order, with references decoded and white space folded."""
-    parser = _BlockParser()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_block()
-    return parser.blocks
+    blocks = _BlockParser().parse(html or "")
+    wrappers = _misnamed_wrappers(blocks)
+    return _BlockParser(wrappers).parse(html) if wrappers else blocks
+
+
+def _misnamed_wrappers(blocks: Sequence[Block]) -> set[int]:
+    """Elements that hold the title and most of the text, despite a name like "sidebar-left"."""
+    titles = [block.element for block in blocks if block.element.tag == "h1"]
+    element, wrappers = titles[-1] if titles else None, set()
+    while element and element.path & _CHROME:
+        wrappers.add(element.number)
+        outermost, element = element, element.parent
+    if not wrappers:
+        return wrappers
+    held = (block for block in blocks if outermost.number <= block.element.number <= outermost.last)
+    most = sum(len(block.text) for block in held) > 0.6 * sum(len(block.text) for block in blocks)
+    return wrappers if most else set()
 
 
 def markup_labels(blocks: Sequence[Block]) -> list[int]:
@@ -158,14 +172,21 @@ def _measures(page: Sequence[Block]):
 class _BlockParser(HTMLParser):
     """Forgives unclosed and stray tags. An inline element is a block only if it is page chrome."""
 
-    def __init__(self):
+    def __init__(self, not_chrome: Collection[int] = ()):
         super().__init__()
-        self.blocks: list[Block] = []
+        self._not_chrome = not_chrome
+        self._blocks: list[Block] = []
         self._block = _Element("", 0, 0, _Element("", 0, 0, None))
         self._stack: list[tuple[str, _Element]] = []
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._linked = self._unread = self._climb = 0
+        self._linked = self._unread = self._climb = self._tags = 0
+
+    def parse(self, html: str) -> list[Block]:
+        self.feed(html)
+        self.close()
+        self._end_block()
+        return self._blocks
 
     def handle_starttag(self, tag, attrs):
         if tag in _VOID:
@@ -178,13 +199,16 @@ class _BlockParser(HTMLParser):
                 self.handle_endtag(self._block.tag)
         elif tag == "a":
             self.handle_endtag(tag)
+        self._tags += 1
         path = _extend(self._block.path, tag, attrs)
+        if self._tags in self._not_chrome:
+            path &= ~_CHROME
         self._stack.append((tag, self._block))
         self._open[tag] += 1
         self._unread += tag in _UNREAD
         if not self._unread and (tag in _TAG_BIT or path & ~self._block.path & _CHROME):
-            self.end_block()
-            self._block = _Element(tag, path, self._block.depth + 1, self._block)
+            self._end_block()
+            self._block = _Element(tag, path, self._block.depth + 1, self._block, self._tags)
 
     def handle_endtag(self, tag):
         closed = None if self._open[tag] else tag
@@ -193,8 +217,8 @@ class _BlockParser(HTMLParser):
             self._open[closed] -= 1
             self._unread -= closed in _UNREAD
             if outer is not self._block:
-                self.end_block()
-                self._block = outer
+                self._end_block()
+                self._block.last, self._block = self._tags, outer
                 self._climb += 1
 
     def handle_data(self, data):
@@ -202,10 +226,10 @@ class _BlockParser(HTMLParser):
             self._pieces.append(data)
             self._linked += len(data.strip()) if self._open["a"] else 0
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             linked, parent = min(self._linked, len(text)), self._block.parent
-            self.blocks.append(Block(text, self._block, linked / len(text), self._climb))
+            self._blocks.append(Block(text, self._block, linked / len(text), self._climb))
             parent.prose += len(text) - linked
             parent.blocks += 1
             parent.titled |= self._block.tag == "h1"

@@ -41,7 +41,7 @@ class Layout:
         middle = self._article()
         if random.random() < 0.5:
             middle, below = self._region("wrapper", middle + below), ""
-        start = "<html><body><table><tr>" if self._one_table else random.choice(["<html><body>", ""])
+        start = random.choice(["<html><body>", ""]) + ("<table><tr>" if self._one_table else "")
         self.html = start + above + middle + below + self._some(self._footer, self._notice)
 
     def _some(self, *parts) -> str:
@@ -153,7 +153,8 @@ class Layout:
         if self._style == "semantic" and self._random.random() < 0.3:
             title = f'<header>{title}<p class="byline">{self._words(2, 6)}</p></header>'
         body = self._several(self._passage, self._random.choice([2, 6, 14]))
-        body = self._random.choice(["{}", "{}", "<div>{}</div>", "<section>{}</section>"]).format(body)
+        body = self._random.choice([body, body, f"<div>{body}</div>", f"<section>{body}</section>"])
         if self._style != "opaque" and self._random.random() < 0.3:
-            body += self._some(self._related, self._comments, self._form, self._advert, self._footer)
+            closing = self._related, self._comments, self._form, self._advert, self._footer
+            body += self._some(*closing)
         return self._region("article", title + body)
