@@ -84,7 +84,8 @@ def test_skipping_blocks_loses_no_hit():
 
     index = BlockMaxIndex(weights, thresholds)
     places, terms = index.terms(passages.ravel())
-    found = {(query, entry): score for query, entry, score in zip(*index.search(places // 100, terms))}
+    hits = zip(*index.search(places // 100, terms))
+    found = {(query, entry): score for query, entry, score in hits}
     scored = {
         (query, entry): scores[np.isin(words, passage)].sum()
         for query, passage in enumerate(passages)

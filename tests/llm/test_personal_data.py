@@ -40,7 +40,8 @@ def test_query_matches_plain_patterns(spark, sample_dir):
 
 def test_patterns_on_jumbled_and_odd_rows(spark):
     random = Random(0)
-    pieces = [*"a.@+-( 😀é\n1", "255", "256", "007", MAIL, "1.2.3.4", "4111 1111 1111 1111", "+1 555"]
+    pieces = [*"a.@+-( 😀é\n1", "255", "256", "007", MAIL, "1.2.3.4", "+1 555"]
+    pieces.append("4111 1111 1111 1111")
     corpus = with_odd_texts(
         "a@b.c+d@e.f_g@h.i",
         "999.1.1.1.1.1.1.1 99999999999.1.1.1",

@@ -22,7 +22,7 @@ def repetitive_corpus() -> dict[int, str | None]:
     return with_odd_texts(
         shared[:60],
         shared[60:120],
-        *(f"{prose(seed, 10)}\n{random.choice(passages)}  {prose(-seed, 9)}" for seed in range(2, 90)),
+        *(f"{prose(n, 10)}\n{random.choice(passages)}  {prose(-n, 9)}" for n in range(2, 90)),
         shared,
         *(" ".join(random.choices("ab", k=200)) for _ in range(10)),
         "a" * 5000,

@@ -45,12 +45,13 @@ def source_targets(
 
     The budget is shared by ``weights`` (source, weight). No target exceeds ``max_epochs`` times its
     source's size; the excess goes to the others by weight, and is lost only once all are full. A
-    source without a positive weight gets nothing.
+    source without a positive weight gets nothing, and one with several takes the greatest.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     room = F.when(weight > 0, F.col("source_size") * max_epochs).otherwise(0)
-    sources = join_null_safe(totals, weights.select("source", "weight"), ["source"], "left")
+    weights = weights.groupBy("source").agg(F.max("weight").alias("weight"))
+    sources = join_null_safe(totals, weights, ["source"], "left")
     sources = sources.withColumns(
         {"weight": weight, "room": room, "full_at": F.try_divide(room, weight)}
     )

@@ -54,7 +54,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document whether it holds benchmark items, how many, and the one it holds most of."""
+    """For each document whether it holds benchmark items, how many, and the most complete."""
     docs = read_table(spark, data_dir, "documents")
     leaks = read_benchmark(spark, data_dir).leaks(docs)
     worst = F.min_by(F.struct(*leaks.columns[1:]), F.struct(-F.col("overlap"), "item_id"))
