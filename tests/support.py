@@ -62,8 +62,9 @@ def data_folder(folder: Path, **tables: Sequence[Mapping]) -> str:
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     """Run a statement in DuckDB over a data folder's extracts."""
     with duckdb.connect() as connection:
-        for extract in SCHEMAS:
-            connection.sql(f"CREATE VIEW {extract} AS FROM '{data_dir}/{extract}.parquet'")
+        for extract in Path(data_dir).glob("*.parquet"):
+            if extract.stem in sql:
+                connection.sql(f"CREATE VIEW {extract.stem} AS FROM '{extract}'")
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

@@ -126,19 +126,20 @@ def ordered_scan(
     more than once; materialize it if it is costly.
     """
     if not keys:
-        return _scan_in_ranges(df, keys, order, scans)
+        return scan_in_ranges(df, keys, order, scans)
     window = Window.partitionBy(*keys).orderBy(*order)
     columns = {name: scan.over(window) for name, scan in scans.items()}
     census = take_census(df, keys)
     if not census.crowded:
         return df.withColumns(columns)
     ordinary, crowded = census.split(df)
-    return ordinary.withColumns(columns).unionByName(_scan_in_ranges(crowded, keys, order, scans))
+    return ordinary.withColumns(columns).unionByName(scan_in_ranges(crowded, keys, order, scans))
 
 
-def _scan_in_ranges(
+def scan_in_ranges(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
 ) -> DataFrame:
+    """:func:`ordered_scan` without its census, for groups that are known to be few and large."""
     # Spark samples the range bounds anew for each job, so they are pinned by writing the rows.
     ranged = df.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
     ranged = materialize(ranged)
