@@ -131,12 +131,15 @@ class PrefixFreeParser:
         trigger_ends = contexts.offsets[:-1] + leads + self.width
         slack = self.depth - self.width
 
-        # Phrases are sorted from their ends, so those with an equal suffix of any length adjoin.
+        # The dictionary's suffix array: with distinct phrases sorted from their ends, the suffixes
+        # of each length are in order too, and the bytes that neighbours share tell the equal ones.
         backwards = contexts.data[::-1], len(contexts.data) - trigger_ends
         entry, entry_shared = _sort_strings(*backwards, leads + self.width, self.depth)
+        # The parse's suffix array: what follows each phrase, as deep as any suffix needs it.
         following = sizes - leads - self.width
         rank, rank_shared = _sort_strings(contexts.data, trigger_ends, following, slack)
 
+        # Corpus order is dictionary order first and parse order second, for one length at a time.
         by_age = np.lexsort((phrases["start"].to_numpy() + leads, phrases["doc_id"].to_numpy()))
         age = np.argsort(by_age)
         original = np.zeros((len(leads), slack + 1), bool)
