@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.measures import row_count
-from tierhouse.llm.documents import key_set, let, texts_of, with_ids
+from tierhouse.llm.documents import let, texts_of, with_ids
 from tierhouse.operators.joins import lookup
 from tierhouse.sources.scratch import materialize
 
@@ -82,10 +82,11 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         def between(start: Column, end: Column) -> Column:
             return F.array_join(F.slice(letters, start + 1, end - start), "")
 
+        def up_to_end_of(span: Column) -> Column:
+            return F.concat(between(span["resume"], span["start"]), span["replacement"])
+
         apart = F.filter(spans, lambda span: span["start"] >= span["resume"])
-        pieces = F.transform(
-            apart, lambda span: F.concat(between(span["resume"], span["start"]), span["replacement"])
-        )
+        pieces = F.transform(apart, up_to_end_of)
         rest = between(F.array_max(spans["end"]), F.size(letters))
         return F.concat(F.array_join(pieces, ""), rest)
 
@@ -200,11 +201,7 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataF
     )
     pairs = materialize(pairs.where(F.col("support") >= policy.min_support))
 
-    # Terms are counted in all documents. If few are in question, only those are shuffled.
     terms = texts.select(_terms("text"))
-    wanted, small = key_set(pairs.select(F.xxhash64("term").alias("key")).distinct())
-    if small:
-        terms = terms.join(F.broadcast(wanted), F.xxhash64("term") == F.col("key"), "left_semi")
     with_term = materialize(terms.groupBy("term").agg(row_count("with_term")))
     with_entity = mentions.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
     counted = lookup(pairs, with_entity, ["entity"], "inner")
