@@ -77,29 +77,32 @@ def _sales_rows(warehouse: Warehouse, products: DataFrame) -> DataFrame:
     departments = warehouse.departments.select("department_id", "department_name")
     lines = lookup(lines, departments, ["department_id"])
 
-    month = F.when(F.col("order_year").isNotNull(), month_of_key("order_date_key"))
-    breakdowns = _breakdowns(
-        ("executive", "year", F.col("order_year")),
-        ("financial", "month", month),
-        ("sales", "department", F.trim("department_name")),
-        ("customer", "country", F.col("customer_country")),
-        ("operations", "delivery_status", F.col("delivery_status")),
-        ("geographic", "region", F.col("order_region")),
-        ("product", "category_sales", F.col("category")),
+    # Lines are summed at the finest grain first, so only those sums are copied to each module.
+    labels = {
+        ("executive", "year"): F.col("order_year"),
+        ("financial", "month"): F.when(F.isnotnull("order_year"), month_of_key("order_date_key")),
+        ("sales", "department"): F.trim("department_name"),
+        ("customer", "country"): F.col("customer_country"),
+        ("operations", "delivery_status"): F.col("delivery_status"),
+        ("geographic", "region"): F.col("order_region"),
+        ("product", "category_sales"): F.col("category"),
+    }
+    grain = [*FILTER_ATTRIBUTES, *(label.alias(name) for (_, name), label in labels.items())]
+    cells = lines.groupBy(grain).agg(
+        row_count("sales_lines"),
+        F.sum("quantity").alias("units"),
+        F.count_if("late_delivery_risk").alias("late_lines"),
+        *money("revenue", "discounts", "profit"),
     )
+    sums = (F.sum(f.name).cast(f.dataType).alias(f.name) for f in cells.schema[len(grain) :])
     filtered = F.col("module") != "product"
     others = [name for name in FILTER_ATTRIBUTES if name != "order_year"]
     return (
-        lines.select("*", breakdowns)
+        cells.select("*", _breakdowns(*((module, name, F.col(name)) for module, name in labels)))
         .withColumn("grouping_id", F.when(filtered, _NO_FILTER_OPEN).otherwise(_ONLY_YEAR_SET))
         .withColumns({name: F.when(filtered, F.col(name)) for name in others})
         .groupBy("module", "breakdown", "label", "grouping_id", *FILTER_ATTRIBUTES)
-        .agg(
-            row_count("sales_lines"),
-            F.sum("quantity").alias("units"),
-            F.count_if("late_delivery_risk").alias("late_lines"),
-            *money("revenue", "discounts", "profit"),
-        )
+        .agg(*sums)
     )
 
 
