@@ -16,7 +16,7 @@ from tierhouse.llm.exact import find_copies
 from tierhouse.llm.language import train_language_model
 from tierhouse.llm.minhash import find_near_copies
 from tierhouse.llm.queries import SOURCE_WEIGHTS, is_held_out, read_benchmark, read_table
-from tierhouse.sources.scratch import materialize
+from tierhouse.sources.scratch import scratch_folder, scratch_scope
 
 # Low enough to keep a document that is half in one known language and half in another.
 MIN_LANGUAGE_SCORE = 0.4
@@ -77,8 +77,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to shared scratch space."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the folder's documents, writing each result to shared scratch space.
+
+    What a stage has read or set aside there is removed as soon as its own result is written.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(folder.path)
+        if previous:
+            previous.discard()
+        docs, previous = spark.read.parquet(folder.path), folder
     return docs
