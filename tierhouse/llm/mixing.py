@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm.documents import SPACES, one_row_per_id, word_count
 from tierhouse.operators.joins import join_null_safe, lookup
-from tierhouse.operators.windows import RunningSum, Total, ordered_scan
+from tierhouse.operators.windows import RunningSum, Total, ordered_scan, scan_in_ranges
 from tierhouse.sources.scratch import materialize
 
 
@@ -93,7 +93,7 @@ def fair_queue(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame
     """
     budget = round(targets.agg(F.sum("target")).first()[0] or 0)
     shuffled = sizes.where("size > 0").withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
-    queued = ordered_scan(shuffled, ["source"], ["draw", "doc_id"], upto=RunningSum("size"))
+    queued = scan_in_ranges(shuffled, ["source"], ["draw", "doc_id"], {"upto": RunningSum("size")})
     queued = with_targets(queued, targets).where("target > 0")
 
     epochs = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1)
