@@ -3,7 +3,7 @@
 Each distinct normalised line gets a SimHash of its words. The hash is cut into blocks, two more
 than the bits that may differ, so by the pigeonhole principle two close hashes agree on a pair of
 blocks. Lines are joined on those pairs, verified by edit distance, and grouped by their links.
-Only hashes are shuffled; texts are fetched for the few lines that meet another.
+The search shuffles hashes and the few lines that meet another. Texts move once, to be rewritten.
 """
 
 from __future__ import annotations

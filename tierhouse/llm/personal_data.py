@@ -41,8 +41,9 @@ class Policy:
     """What is protected, and how much of it a term may disclose.
 
     ``protected`` lists words or phrases to protect besides what the patterns find. A term occurs
-    *with* an entity if it lies within ``reach`` characters of a mention, and it is judged only if
-    it does so in ``min_support`` different contexts, so that copies are no evidence.
+    *with* an entity if it lies within ``reach`` characters of a mention, with no other match of the
+    same pattern between them. It is judged only if it does so in ``min_support`` different
+    contexts, so that copies are no evidence.
 
     From a disclosure of ``remove_at`` a term is removed. From ``generalise_at`` it is replaced by
     its entry in ``broader`` (term, general), or else by the class NAME or WORD. That happens in the
