@@ -44,12 +44,12 @@ def find_copies(
     )
 
     shared = hashes.groupBy("content_hash").agg(row_count()).where("row_count > 1")
-    suspects = with_ids(texts, lookup(hashes, shared, ["content_hash"], "left_semi"))
+    suspects = with_ids(texts, lookup(hashes, materialize(shared), ["content_hash"], "left_semi"))
     suspects = materialize(suspects.select("doc_id", content).select("*", content_hash))
     groups = suspects.groupBy("content_hash", "content").agg(
         _KEEPERS[keep]("doc_id").alias("keep_id"), row_count("group_size")
     )
-    members = lookup(suspects, groups, ["content_hash", "content"], "inner")
+    members = lookup(suspects, materialize(groups), ["content_hash", "content"], "inner")
 
     keep_id = F.coalesce("keep_id", "doc_id")
     return hashes.join(members.select("doc_id", "keep_id", "group_size"), "doc_id", "left").select(
