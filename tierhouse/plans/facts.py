@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.dates import date_key, storage_month
+from tierhouse.functions.dates import date_key
 from tierhouse.functions.parsing import as_time
 from tierhouse.functions.text import folded
 from tierhouse.operators.conform import typed_columns
@@ -126,11 +126,14 @@ def fact_access_log(
 
 def _joined_once(linked: DataFrame, products: DataFrame) -> DataFrame:
     """Numbering takes two passes, so rows that were shuffled to find their product are written."""
-    return linked if fits_broadcast(product_keys(products)) else materialize(linked)
+    names = products.selectExpr("product_name", "product_key")
+    return linked if fits_broadcast(names) else materialize(linked)
 
 
 def _number(typed: DataFrame, fact: Table, hash_of: list[str], start: int) -> DataFrame:
-    rows = typed.select(*fact.attributes, storage_month(DAY_KEYS[fact]).alias(STORAGE_MONTH))
+    # A key that was just read from a time is a real day or null.
+    month = f"coalesce(int({DAY_KEYS[fact]} DIV 100), 0) AS {STORAGE_MONTH}"
+    rows = typed.selectExpr(*fact.attributes, month)
     return surrogate_keys(rows, fact.key, start, hash_of=hash_of, cluster_by=STORAGE_MONTH)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tierhouse.functions.dates import calendar
 from tierhouse.operators.constraints import Audit, audit
+from tierhouse.operators.joins import fits_broadcast
 from tierhouse.plans import dimensions, facts
 from tierhouse.plans.publishing import stage_table, store, store_with_quarantine
 from tierhouse.plans.runs import Counts, Step, Wave
@@ -102,10 +103,13 @@ def silver_steps(warehouse: Warehouse) -> list[Wave]:
 
     @cache
     def descriptions() -> DataFrame:
-        return warehouse.replace(SOLD_DESCRIPTIONS, dimensions.descriptions(warehouse.order_feed))
+        orders = warehouse.order_feed
+        if fits_broadcast(orders):
+            return orders
+        return warehouse.replace(SOLD_DESCRIPTIONS, dimensions.descriptions(orders))
 
     def from_descriptions(load: Callable[..., Counts]) -> Counts:
-        """Departments and products share one pass over the order feed."""
+        """Departments and products share one pass over an order feed, unless it is tiny."""
         with reading:
             orders = descriptions()
         return load(warehouse, orders)
