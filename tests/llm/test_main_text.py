@@ -77,6 +77,25 @@ def test_blocks_are_cut_and_decoded_as_a_browser_would():
     assert texts == ["one two <é>", "three", "four", "five", "six"]
 
 
+# Made-up, deliberately broken markup, and the blocks that can be read from it.
+BROKEN = {
+    "unknown section": ("<![foo]><p>a<![ b>c", ["ac"]),
+    "endless reference": (f"a &#{'9' * 5000}; &#{'0' * 5000}66;", ["a \ufffd B"]),
+    "unclosed tags": ("<p>a" + "<a " * 200_000, ["a"]),
+    "unclosed comments": ("<p>a" + "<!-- " * 200_000, ["a"]),
+    "unclosed quote": ("<p>a<p class='b>c", ["a"]),
+    "brackets in text and values": ("<p title='>' id=x>1 < 2 <3", ["1 < 2 <3"]),
+    "self-closing": ("<script src='x'/><svg/>a<SCRIPT>b</Script >c", ["ac"]),
+    "empty comment": ("a<!-->b<?php c ?></>d", ["abd"]),
+}
+
+
+@pytest.mark.parametrize("fault", BROKEN)
+def test_broken_markup_neither_fails_nor_stalls(fault):
+    page, expected = BROKEN[fault]
+    assert [block.text for block in leaf_blocks(page)] == expected
+
+
 def test_odd_and_long_pages(spark, labeller):
     long = [f"{prose(number, 30)}." for number in range(4000)]
     pages = {1: None, 2: "", 3: "<div>" * 5000, 4: "<script>x"}

@@ -6,14 +6,14 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
 
 from tierhouse.llm.arrays import Texts, span_hashes
+from tierhouse.llm.html_tokens import END, START, tokens
 
 UNKNOWN = -1
 
@@ -169,11 +169,10 @@ def _measures(page: Sequence[Block]):
         )
 
 
-class _BlockParser(HTMLParser):
+class _BlockParser:
     """Forgives unclosed and stray tags. An inline element is a block only if it is page chrome."""
 
     def __init__(self, not_chrome: Collection[int] = ()):
-        super().__init__()
         self._not_chrome = not_chrome
         self._blocks: list[Block] = []
         self._block = _Element("", 0, 0, _Element("", 0, 0, None))
@@ -183,24 +182,29 @@ class _BlockParser(HTMLParser):
         self._linked = self._unread = self._climb = self._tags = 0
 
     def parse(self, html: str) -> list[Block]:
-        self.feed(html)
-        self.close()
+        for kind, value, attributes in tokens(html):
+            if kind == START:
+                self._start(value, attributes)
+            elif kind == END:
+                self._end(value)
+            else:
+                self._read(value)
         self._end_block()
         return self._blocks
 
-    def handle_starttag(self, tag, attrs):
+    def _start(self, tag: str, attributes: Mapping[str, str]) -> None:
         if tag in _VOID:
             if tag in ("br", "hr"):
-                self.handle_data(" ")
+                self._read(" ")
             return
         if tag in _TAG_BIT:
             ended = ("p", *_ENDED_BY.get(tag, "").split())
             while self._block.tag in ended and not self._unread:
-                self.handle_endtag(self._block.tag)
+                self._end(self._block.tag)
         elif tag == "a":
-            self.handle_endtag(tag)
+            self._end(tag)
         self._tags += 1
-        path = _extend(self._block.path, tag, attrs)
+        path = _extend(self._block.path, tag, attributes)
         if self._tags in self._not_chrome:
             path &= ~_CHROME
         self._stack.append((tag, self._block))
@@ -210,7 +214,7 @@ class _BlockParser(HTMLParser):
             self._end_block()
             self._block = _Element(tag, path, self._block.depth + 1, self._block, self._tags)
 
-    def handle_endtag(self, tag):
+    def _end(self, tag: str) -> None:
         closed = None if self._open[tag] else tag
         while closed != tag:
             closed, outer = self._stack.pop()
@@ -221,7 +225,7 @@ class _BlockParser(HTMLParser):
                 self._block.last, self._block = self._tags, outer
                 self._climb += 1
 
-    def handle_data(self, data):
+    def _read(self, data: str) -> None:
         if not self._unread:
             self._pieces.append(data)
             self._linked += len(data.strip()) if self._open["a"] else 0
@@ -237,18 +241,18 @@ class _BlockParser(HTMLParser):
         self._pieces, self._linked = [], 0
 
 
-def _extend(path: int, tag: str, attrs: Sequence[tuple[str, str | None]]) -> int:
+def _extend(path: int, tag: str, attributes: Mapping[str, str]) -> int:
     """The path of an element, from its parent's."""
     own = _TAG_BIT.get(tag, 0) | _CUES.get(tag, 0) | (tag == "article") * _ARTICLE
     if tag in ("html", "body"):
         return path | own
-    if tag == "main" or ("role", "main") in attrs:
+    if tag == "main" or attributes.get("role") == "main":
         return path & ~_ALL_CUES | own | _MAIN
-    for name, value in attrs:
+    for name, value in attributes.items():
         if name in ("class", "id", "role", "itemprop"):
-            for word in map(str.lower, _NAME.findall(_MODIFIER.sub("", value or ""))):
+            for word in map(str.lower, _NAME.findall(_MODIFIER.sub("", value))):
                 own |= _CUES.get(word, 0) | 1 << _CUE_BITS + zlib.crc32(word.encode()) % _NAME_BITS
-        elif name == "hidden" or name == "style" and _INVISIBLE.search(value or ""):
+        elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             own |= _CHROME
     # Some sites wrap the whole page in one form.
     return (path & ~_FORM if own & _ARTICLE else path) | own
