@@ -19,6 +19,9 @@ from tierhouse.llm.main_text import train_block_labeller
 
 ARTICLE = ["Fish & chips", f"{prose(1, 60)}.", "Short one.", f"{prose(2, 45)}."]
 BODY = "<h1>Fish &amp; chips</h1>" + "".join(f"<p>{text}" for text in ARTICLE[1:])
+SECTIONS = "<h1>Fish &amp; chips</h1>" + "".join(
+    f"<section><div><p>{text}</div></section>" for text in ARTICLE[1:]
+)
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/us>About us</a></ul>"
 REMARK = f"<b>reader</b><p>{prose(3, 30)}.</p>"
 
@@ -40,6 +43,11 @@ PAGES = {
     "wrapped": f'<div class="sidebar-left"><nav>{MENU}</nav><article>{BODY}</article></div>',
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>&copy; Site</table>",
     "bare": BODY,
+    "sections": f"<nav>{MENU}</nav><main>{SECTIONS}</main><footer>&copy; Site</footer>",
+    "one form": f"<form><nav>{MENU}</nav><div id=content>{BODY}</div><footer>Site</footer></form>",
+    "long thread": f"<article>{BODY}</article><div class=x1>{f'<div>{REMARK}</div>' * 80}</div>",
+    "half named": f"""<nav>{MENU}</nav><main><div class=x1>{BODY}</div>
+        <div class=x2><h3>Remarks</h3><div>{REMARK}</div><div>{REMARK}</div></div></main>""",
 }
 
 

@@ -42,7 +42,7 @@ _CHROME_WORDS = (
 _CUES = {"header": _HEADER, "form": _FORM}
 _CUES |= dict.fromkeys(_MAIN_WORDS, _MAIN) | dict.fromkeys(_CHROME_WORDS, _CHROME)
 
-_CUE_BITS, _NAME_BITS, _WORD_BUCKETS, _MEASURES = 5, 32, 48, 11
+_CUE_BITS, _NAME_BITS, _WORD_BUCKETS, _MEASURES = 5, 32, 48, 13
 _ALL_CUES = (1 << _CUE_BITS) - 1
 _TAG_BIT = {tag: 1 << _CUE_BITS + _NAME_BITS + number for number, tag in enumerate(_BLOCKS)}
 _PATH_BYTES = math.ceil((_CUE_BITS + _NAME_BITS + 2 * len(_BLOCKS)) / 8)
@@ -74,6 +74,9 @@ class _Element:
     blocks: int = 0
     titled: bool = False
 
+    def holds(self, other: _Element) -> bool:
+        return self.number <= other.number <= self.last
+
 
 @dataclass
 class Block:
@@ -93,15 +96,15 @@ def leaf_blocks(html: str | None) -> list[Block]:
 
 
 def _misnamed_wrappers(blocks: Sequence[Block]) -> set[int]:
-    """Elements that hold the title and most of the text, despite a name like "sidebar-left"."""
+    """Forms, and elements named like "sidebar-left", that hold the title and most of the text."""
     titles = [block.element for block in blocks if block.element.tag == "h1"]
     element, wrappers = titles[-1] if titles else None, set()
-    while element and element.path & _CHROME:
+    while element and element.path & (_CHROME | _FORM):
         wrappers.add(element.number)
         outermost, element = element, element.parent
     if not wrappers:
         return wrappers
-    held = (block for block in blocks if outermost.number <= block.element.number <= outermost.last)
+    held = (block for block in blocks if outermost.holds(block.element))
     most = sum(len(block.text) for block in held) > 0.6 * sum(len(block.text) for block in blocks)
     return wrappers if most else set()
 
@@ -150,7 +153,29 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     return np.hstack([paths, bags / np.maximum(counts, 1)[:, None], measures], dtype=np.float32)
 
 
+def _story(page: Sequence[Block]) -> _Element | None:
+    """The smallest element around a title and the text after it; of several, the fullest."""
+    lengths, title = Counter(), None
+    stories: list[_Element] = []
+    for block in page:
+        element = block.element
+        if element.path & (_CHROME | _FORM):
+            continue
+        if element.tag == "h1":
+            title = element
+        elif title and not element.path & _HEADER and element.tag not in _HEADINGS:
+            while not title.holds(element):
+                title = title.parent
+            stories.append(title)
+            title = None
+        if stories and stories[-1].holds(element):
+            lengths[len(stories) - 1] += len(block.text) * (1 - block.link_share)
+    return stories[lengths.most_common(1)[0][0]] if stories else None
+
+
 def _measures(page: Sequence[Block]):
+    story = _story(page)
+    has_article = any(block.element.path & (_ARTICLE | _CHROME) == _ARTICLE for block in page)
     most_prose = max((block.element.parent.prose for block in page), default=0) or 1
     for before, block in zip([*page[:1], *page], page):
         text, element, parent = block.text, block.element, block.element.parent
@@ -166,6 +191,8 @@ def _measures(page: Sequence[Block]):
             min(math.log(parent.blocks) / 2, 2),
             parent.titled,
             bool(parent.parent and parent.parent.titled),
+            (2 if story.holds(element) else -2) if story else 0,
+            3 * (has_article and not element.path & _ARTICLE),
         )
 
 
@@ -206,7 +233,7 @@ class _BlockParser:
         self._tags += 1
         path = _extend(self._block.path, tag, attributes)
         if self._tags in self._not_chrome:
-            path &= ~_CHROME
+            path &= ~(_CHROME | _FORM)
         self._stack.append((tag, self._block))
         self._open[tag] += 1
         self._unread += tag in _UNREAD

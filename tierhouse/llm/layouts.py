@@ -1,15 +1,18 @@
 """Randomly laid out pages whose main text is known, to train the block labeller on.
 
 A crawl's own markup labels only the pages that describe themselves well. These pages add the usual
-furniture in many arrangements, a third of them with meaningless names, so that the labeller also
-learns to read position and context.
+furniture in many arrangements, often with meaningless names for some or all regions, so that the
+labeller also learns to read position and context.
 """
 
 from __future__ import annotations
 
 import string
+from functools import partial
 from random import Random
 
+_STYLES = ("semantic", "named", "opaque")
+
 # Per region: its HTML5 tag, and class names that sites give it.
 _REGIONS = {
     "header": ("header", "site-header masthead topbar"),
@@ -30,7 +33,8 @@ class Layout:
 
     def __init__(self, random: Random):
         self._random = random
-        self._style = random.choice(["semantic", "named", "opaque"])
+        self._style = random.choice([*_STYLES, None])
+        self._all_named = self._style in ("semantic", "named")
         self._paragraph_tag = random.choice(["p", "p", "p", "p", "div"])
         self._region_tag = random.choice(["div", "div", "div", "section", "td"])
         self._one_table = self._region_tag == "td" and random.random() < 0.5
@@ -62,9 +66,10 @@ class Layout:
     def _region(self, name: str, inner: str) -> str:
         tag, names = _REGIONS[name]
         names = self._random.choice(names.split())
-        if self._style == "opaque" or self._style == "semantic" and tag != "div":
+        style = self._style or self._random.choice(_STYLES)
+        if style == "opaque" or style == "semantic" and tag != "div":
             names = ""
-        tag = tag if self._style == "semantic" else self._region_tag
+        tag = tag if style == "semantic" else self._region_tag
         if names and "<" not in inner:
             tag = self._random.choice([tag, tag, "p", "span"])
         noise = self._words(1, 3) if self._random.random() < 0.5 else ""
@@ -109,13 +114,14 @@ class Layout:
     def _comments(self) -> str:
         author = self._random.choice(["<div>{}</div>", "<a>{}</a>", "<b>{}</b>", ""])
         frame = self._random.choice(["<div>{}</div>", "<li>{}</li>", "<div><div>{}</div></div>"])
-        if self._style != "opaque":
+        if self._all_named:
             frame = self._random.choice([frame, "<article>{}</article>", "{}"])
 
         def comment() -> str:
             return frame.format(f"{author.format(self._words(1, 4))}<p>{self._prose(4, 150)}</p>")
 
-        return self._region("comments", self._some(self._heading) + self._several(comment, 6))
+        thread = self._several(comment, 30 if self._random.random() < 0.08 else 6)
+        return self._region("comments", self._some(self._heading) + thread)
 
     def _footer(self) -> str:
         rights = f"<p>{self._random.choice(['©', ''])} {self._prose(3, 30)}</p>"
@@ -133,28 +139,40 @@ class Layout:
 
     def _passage(self) -> str:
         def items(tag: str, most: int) -> str:
-            return self._several(lambda: self._main(tag, self._prose(1, most)), 4)
+            count = 12 if tag == "li" else 4
+            return self._several(lambda: self._main(tag, self._prose(1, most)), count)
 
         extras = [
             lambda: self._main(self._random.choice(["h2", "h3"]), self._words(1, 8)),
-            lambda: f"<ul>{items('li', 25)}</ul>",
+            lambda: "<{0}>{1}</{0}>".format(self._random.choice(["ul", "ol"]), items("li", 25)),
             lambda: f"<table><tr>{items('td', 4)}</tr><tr>{items('td', 4)}</tr></table>",
             lambda: f"<blockquote>{items('p', 40)}</blockquote>",
             lambda: self._main(self._random.choice(["pre", "blockquote"]), self._prose(3, 40)),
             self._related,
         ]
         extra = self._random.choice(extras)() if self._random.random() < 0.25 else ""
-        if self._style != "opaque" and self._random.random() < 0.15:
+        if self._all_named and self._random.random() < 0.15:
             extra += self._random.choice([self._advert, self._notice, self._sidebar])()
-        return extra + self._paragraph()
+        return "".join(self._random.sample([extra, self._paragraph()], 2))
+
+    def _section(self, frame: str, headed: bool) -> str:
+        heading = self._main("h2", self._words(1, 8)) if headed else ""
+        return frame.format(heading + self._several(self._passage, self._random.choice([1, 3])))
+
+    def _body(self) -> str:
+        if self._random.random() < 0.7:
+            return self._several(self._passage, self._random.choice([2, 6, 14]))
+        frames = "<section>{}</section>", "<div>{}</div>", "<div><div>{}</div></div>"
+        section = partial(self._section, self._random.choice(frames), self._random.random() < 0.5)
+        return self._several(section, 8)
 
     def _article(self) -> str:
         title = self._main("h1", self._prose(2, 14)) if self._random.random() < 0.85 else ""
         if self._style == "semantic" and self._random.random() < 0.3:
             title = f'<header>{title}<p class="byline">{self._words(2, 6)}</p></header>'
-        body = self._several(self._passage, self._random.choice([2, 6, 14]))
+        body = self._body()
         body = self._random.choice([body, body, f"<div>{body}</div>", f"<section>{body}</section>"])
-        if self._style != "opaque" and self._random.random() < 0.3:
+        if self._all_named and self._random.random() < 0.3:
             closing = self._related, self._comments, self._form, self._advert, self._footer
             body += self._some(*closing)
         return self._region("article", title + body)

@@ -79,6 +79,9 @@ def train_block_labeller(
     examples = _sample(pages, max_pages) + [_example(Layout(maker)) for _ in range(layouts)]
     random = np.random.default_rng(seed)
     network = BiLSTM.untrained(random, FEATURES, size)
+    # A tag that no example shows would keep its random starting weights and mislead the network.
+    seen = np.any([vectors.any(axis=0) for vectors, _ in examples], axis=0)
+    network.weights["embedding"][~seen] = 0
 
     def batch_gradients() -> Weights:
         drawn = random.integers(len(examples), size=_PAGES_PER_STEP)
