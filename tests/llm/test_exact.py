@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import frame, prose, rows_of, run_sql, untidy, with_odd_texts
+from tests.support import plan_of, settings
 from tierhouse.llm import queries, sql
-from tierhouse.llm.documents import ascii_lower, one_row_per_id
+from tierhouse.llm.documents import BROADCAST_KEYS_SETTING, ascii_lower, one_row_per_id
 from tierhouse.llm.exact import find_copies
 
 CORPUS = with_odd_texts("Same", "same", "Same", prose(1, 100_000), prose(1, 100_000), *["hot"] * 50)
@@ -41,9 +43,14 @@ def test_only_ascii_letters_are_folded(spark):
     assert rows_of(found) == [(1, 2), (2, 2), (3, 3)]
 
 
-def test_greatest_text_stands_for_a_repeated_id(spark):
-    rows = frame(spark, {1: "a", 2: None}).union(frame(spark, {1: "b", 2: None}))
-    assert rows_of(one_row_per_id(rows)) == [(1, "b"), (2, None)]
+@pytest.mark.parametrize("limit, spares_the_rest", [(2, True), (1, False)])
+def test_greatest_text_stands_for_a_repeated_id(spark, limit, spares_the_rest):
+    rows = frame(spark, {1: "a", 2: None, 3: "c"}).union(frame(spark, {1: "b", 2: None}))
+    with settings(spark, {BROADCAST_KEYS_SETTING: str(limit)}):
+        documents = one_row_per_id(rows.select("text", "doc_id"))
+    assert documents.columns == ["text", "doc_id"]
+    assert rows_of(documents.select("doc_id", "text")) == [(1, "b"), (2, None), (3, "c")]
+    assert ("LeftAnti, BuildRight" in plan_of(documents)) == spares_the_rest
 
 
 def test_empty_table(no_documents):

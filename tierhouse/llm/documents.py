@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.measures import row_count
 from tierhouse.operators.joins import lookup
-from tierhouse.sources.scratch import materialize_with
+from tierhouse.sources.scratch import materialize, materialize_with
 
 SPACES = r"\x20\x09-\x0D"
 WORD = f"[^{SPACES}]+"
@@ -24,12 +24,23 @@ def one_row_per_id(rows: DataFrame) -> DataFrame:
     """The documents among ``rows``, with all their columns.
 
     A row with a null ``doc_id`` is no document and is left out. Rows that share an id are one
-    document, which has the greatest of their texts; the other columns break ties. A table with
-    unique ids costs one pass over that column and is not shuffled.
+    document, which has the greatest of their texts; the other columns break ties. Finding them
+    costs one pass over the ids. While their ids can be broadcast, no other row is shuffled.
     """
     rows = rows.where(F.col("doc_id").isNotNull())
-    if not rows.groupBy("doc_id").agg(row_count()).where("row_count > 1").count():
+    repeated = rows.groupBy("doc_id").agg(row_count()).where("row_count > 1").select("doc_id")
+    count = repeated.count()
+    if not count:
         return rows
+    if count > _broadcast_limit(rows):
+        return _greatest_rows(rows)
+    repeated = F.broadcast(materialize(repeated))
+    same_id = rows["doc_id"] == repeated["doc_id"]
+    settled = _greatest_rows(rows.join(repeated, same_id, "left_semi"))
+    return rows.join(repeated, same_id, "left_anti").union(settled)
+
+
+def _greatest_rows(rows: DataFrame) -> DataFrame:
     whole = rows.select("doc_id", "text", F.struct("*").alias("row"))
     order = F.struct("text", F.col("row").cast("string"))
     return whole.groupBy("doc_id").agg(F.max_by("row", order).alias("row")).select("row.*")
@@ -43,9 +54,12 @@ def texts_of(rows: DataFrame) -> DataFrame:
 
 def key_set(keys: DataFrame) -> tuple[DataFrame, bool]:
     """Write a column of distinct 64-bit keys. Returns it, and whether it may be broadcast."""
-    limit = keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS))
     keys, seen = materialize_with(keys, row_count())
-    return keys, seen["row_count"] <= int(limit)
+    return keys, seen["row_count"] <= _broadcast_limit(keys)
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
 
 
 def with_keys(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
