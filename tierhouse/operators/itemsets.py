@@ -11,6 +11,7 @@ are only asked whether they hold the pairs that other baskets propose.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -69,7 +70,7 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
 def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Every set in at least ``min_baskets`` baskets: its ascending ``items`` and ``baskets``."""
     levels = []
-    occurrences = baskets.members
+    occurrences, pairing, pairs = baskets.members, None, None
     sets = _frequent(occurrences, _SET, min_baskets)
     longer = "array_append(prefix, item) AS prefix", "partner AS item"
     sets, found = materialize_with(sets, row_count("sets"))
@@ -78,11 +79,12 @@ def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
         # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
         if found["sets"] <= len(levels):
             return stack(levels)
+        if pairing:
+            occurrences = pairing.meetings(pairs).selectExpr("basket", "size", *longer)
         members = materialize(lookup(occurrences, sets, _SET, "left_semi"))
         pairing = _Pairing(members, min_baskets, baskets.any_large)
         pairs, found = materialize_with(pairing.frequent(), row_count("sets"))
         sets = pairs.selectExpr(*longer, "baskets")
-        occurrences = pairing.meetings(pairs).selectExpr("basket", "size", *longer)
 
 
 def _frequent(occurrences: DataFrame, identity: list[str], min_baskets: int) -> DataFrame:
@@ -95,20 +97,25 @@ class _Pairing:
 
     def __init__(self, members: DataFrame, min_baskets: int, any_large: bool):
         self._min_baskets, self._any_large = min_baskets, any_large
-        ordinary = members.where("size IS NULL")
-        self._proposed = _pair_up(ordinary, ordinary, ["basket", "prefix"])
+        self._ordinary = members.where("size IS NULL")
         if any_large:
             self._large = materialize(members.where("size IS NOT NULL"))
             held = top_per_key(self._large, _SET, [F.desc("size"), "basket"], min_baskets - 1)
             self._held = materialize(held.drop("place"))
             self._proposing = materialize(self._large.join(self._held, _MEMBER, "left_anti"))
-            self._proposed = stack([self._proposed, _pair_up_in_lanes(self._proposing)])
+
+    def _proposed(self, chosen: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        ordinary = chosen(self._ordinary)
+        pairs = _pair_up(ordinary, ordinary, ["basket", "prefix"])
+        if not self._any_large:
+            return pairs
+        return stack([pairs, _pair_up_in_lanes(chosen(self._proposing))])
 
     def frequent(self) -> DataFrame:
         """The frequent pairs with their ``baskets``. Proposals are generated and counted once."""
         if not self._any_large:
-            return _frequent(self._proposed, _PAIR, self._min_baskets)
-        counted = self._proposed.groupBy(_PAIR).agg(row_count("baskets"))
+            return _frequent(self._proposed(), _PAIR, self._min_baskets)
+        counted = self._proposed().groupBy(_PAIR).agg(row_count("baskets"))
 
         # A pair gains a basket only from one that holds both items and is held by one of them.
         room = stack([self._large, self._held.withColumn("held", F.lit(True))]).groupBy(_SET)
@@ -126,10 +133,11 @@ class _Pairing:
         return totals.where(F.col("baskets") >= self._min_baskets)
 
     def meetings(self, pairs: DataFrame) -> DataFrame:
-        """One row per basket and pair; complete for the given ``pairs``."""
-        if not self._any_large:
-            return self._proposed
-        return stack([self._proposed, self._in_held_baskets(pairs)])
+        """One row per basket and pair; complete for ``pairs``, whose items alone are paired."""
+        involved = pairs.selectExpr("prefix", "explode(array(item, partner)) AS item")
+        involved = materialize(involved.distinct())
+        proposed = self._proposed(lambda rows: lookup(rows, involved, _SET, "left_semi"))
+        return stack([proposed, self._in_held_baskets(pairs)]) if self._any_large else proposed
 
     def _in_held_baskets(self, pairs: DataFrame) -> DataFrame:
         pairs, as_partner = pairs.select(_PAIR), {"item": "partner"}
