@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
 from itertools import combinations
 from random import Random
 
@@ -15,7 +16,9 @@ from tests.llm.support import corpus_of, edited, frame, prose, rows_of, untidy,
 from tierhouse.llm import queries
 from tierhouse.llm.groups import connected_groups
 from tierhouse.llm.lines import (
+    RUN_WORDS,
     SIMHASH_BITS,
+    SINGLE_WORDS,
     _is_similar,
     block_masks,
     remove_repeated_lines,
@@ -28,6 +31,13 @@ def majority_bits(hashes: np.ndarray) -> int:
     return sum(1 << bit for bit, count in enumerate(counts) if 2 * count > len(hashes))
 
 
+def feature_hashes(words: list[str]) -> np.ndarray:
+    starts = (at if at < SINGLE_WORDS else at + 1 - RUN_WORDS for at in range(len(words)))
+    runs = {tuple(words[start : at + 1]) for at, start in enumerate(starts)}
+    chain = [reduce(lambda seed, word: xxhash.xxh64_intdigest(word, seed), run, 42) for run in runs]
+    return np.array(chain, np.uint64)
+
+
 def without_repeated_lines(corpus) -> tuple[list[tuple], int]:
     """The expected rows, and the number of links between different lines."""
     lines = {doc_id: text.split("\n") if text else [] for doc_id, text in sorted(corpus.items())}
@@ -39,8 +49,7 @@ def without_repeated_lines(corpus) -> tuple[list[tuple], int]:
     first = {text: place for place, text in reversed(wording.items()) if text}
     buckets, bits = {}, {}
     for text in first:
-        hashes = [xxhash.xxh64_intdigest(word, seed=42) for word in set(text.split())]
-        bits[text] = majority_bits(np.array(hashes, np.uint64))
+        bits[text] = majority_bits(feature_hashes(text.split()))
         for mask in block_masks(2):
             buckets.setdefault((mask, bits[text] & mask), []).append(text)
     links = [
@@ -83,6 +92,13 @@ def test_near_copies_reordered_words_and_odd_rows(spark, nothing_fits):
     assert rows_of(remove_repeated_lines(untidy(frame(spark, corpus)))) == expected
 
 
+def test_long_lines_of_one_vocabulary_are_told_apart_by_their_order(spark):
+    vocabulary = prose(1, 8).split()
+    one, other = (" ".join(Random(seed).choices(vocabulary, k=60_000)) for seed in (1, 2))
+    found = remove_repeated_lines(frame(spark, {1: one, 2: other, 3: edited(one, 40_000)}))
+    assert rows_of(found.select("doc_id", "removed")) == [(1, []), (2, []), (3, [0])]
+
+
 def test_links_that_bypass_the_leader_are_found(spark):
     contents = spark.createDataFrame(enumerate([0, 50, 51, 1, 2], start=1), ["node", "content"])
     members = contents.selectExpr("0L AS bucket", "node", "node AS rank")

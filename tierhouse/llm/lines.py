@@ -23,6 +23,11 @@ from tierhouse.sources.scratch import materialize
 
 SIMHASH_BITS = 63
 
+# Very long lines use up their vocabulary, and would all hash alike whatever they say. So each word
+# after a line's first ``SINGLE_WORDS`` is hashed as the end of a run of ``RUN_WORDS``.
+SINGLE_WORDS = 2_000
+RUN_WORDS = 8
+
 # Together these 127 bits stand for a normalised line.
 _IDENTITY = ["fingerprint", "simhash"]
 _PIECE = 200
@@ -130,7 +135,12 @@ def _words(line: Column) -> Column:
 
 
 def _hashes(words: Column) -> Column:
-    features = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+    def in_context(word: Column, at: Column) -> Column:
+        run = F.slice(words, at + 2 - RUN_WORDS, RUN_WORDS)
+        return F.when(at < SINGLE_WORDS, F.xxhash64(word)).otherwise(F.xxhash64(run))
+
+    hashes = F.when(F.size(words) > SINGLE_WORDS, F.transform(words, in_context))
+    features = F.array_distinct(hashes.otherwise(F.transform(words, lambda word: F.xxhash64(word))))
     return F.struct(
         F.xxhash64(words).alias("fingerprint"),
         F.when(F.size(words) > 0, let(features, simhash)).alias("simhash"),
