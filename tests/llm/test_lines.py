@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
 from random import Random
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -38,7 +39,24 @@ def feature_hashes(words: list[str]) -> np.ndarray:
     return np.array(chain, np.uint64)
 
 
-def without_repeated_lines(corpus) -> tuple[list[tuple], int]:
+def similar_pairs(texts) -> list[tuple[str, str]]:
+    return [
+        (one, other)
+        for one, other in combinations(sorted(texts, key=len), 2)
+        if 5 * len(one) >= 4 * len(other)
+        and 5 * brute_force.edit_distance(one, other) <= len(other)
+    ]
+
+
+def similar_pairs_in_parallel(spark, texts) -> list[tuple[str, str]]:
+    lines = spark.createDataFrame([(text, len(text)) for text in texts], "a string, m int")
+    pairs = lines.repartition(32).crossJoin(F.broadcast(lines.toDF("b", "n")))
+    comparable = "m <= n AND 5 * m >= 4 * n AND (m < n OR a < b)"
+    similar = f"IF({comparable}, levenshtein(a, b, CAST(n / 5 AS int)) >= 0, false)"
+    return rows_of(pairs.where(similar).select("a", "b"))
+
+
+def without_repeated_lines(corpus, pairs_of=similar_pairs) -> tuple[list[tuple], int]:
     """The expected rows, and the number of links between different lines."""
     lines = {doc_id: text.split("\n") if text else [] for doc_id, text in sorted(corpus.items())}
     wording = {
@@ -47,17 +65,7 @@ def without_repeated_lines(corpus) -> tuple[list[tuple], int]:
         for number, line in enumerate(lines[doc_id])
     }
     first = {text: place for place, text in reversed(wording.items()) if text}
-    buckets, bits = {}, {}
-    for text in first:
-        bits[text] = majority_bits(feature_hashes(text.split()))
-        for mask in block_masks(2):
-            buckets.setdefault((mask, bits[text] & mask), []).append(text)
-    links = [
-        (first[one], first[other])
-        for one, other in {pair for texts in buckets.values() for pair in combinations(texts, 2)}
-        if (bits[one] ^ bits[other]).bit_count() <= 6
-        and 5 * brute_force.edit_distance(one, other) <= max(len(one), len(other))
-    ]
+    links = [(first[one], first[other]) for one, other in pairs_of(first)]
     keepers = set(brute_force.components(first.values(), links).values())
 
     rows = []
@@ -69,7 +77,8 @@ def without_repeated_lines(corpus) -> tuple[list[tuple], int]:
 
 
 def test_query_matches_brute_force(spark, sample_dir):
-    expected, links = without_repeated_lines(corpus_of(sample_dir))
+    pairs_of = partial(similar_pairs_in_parallel, spark)
+    expected, links = without_repeated_lines(corpus_of(sample_dir), pairs_of)
     assert links > 0
     assert rows_of(queries.line_dedup(spark, sample_dir)) == [
         (doc_id, count, len(lost), text) for doc_id, count, lost, text in expected
@@ -92,6 +101,29 @@ def test_near_copies_reordered_words_and_odd_rows(spark, nothing_fits):
     assert rows_of(remove_repeated_lines(untidy(frame(spark, corpus)))) == expected
 
 
+def with_typos(line: str, places) -> str:
+    # The damage is made up for the tests.
+    return "".join("z" if at in places else letter for at, letter in enumerate(line))
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_lines_that_are_only_just_similar_are_found(spark, percent):
+    corpus = {}
+    for seed in range(80):
+        line = prose(seed, 1 + seed)
+        places = Random(seed).sample(range(len(line)), len(line) * (100 - percent) // 100)
+        corpus[seed] = f"{line}\n{with_typos(line, places)}"
+    found = remove_repeated_lines(frame(spark, corpus), percent / 100)
+    assert rows_of(found.select("doc_id", "removed")) == [(seed, [1]) for seed in corpus]
+
+
+def test_evenly_spaced_edits_are_found_when_no_miss_is_allowed(spark):
+    lines = {seed: prose(seed, 1 + 10 * seed) for seed in range(12)}
+    corpus = {n: f"{line}\n{with_typos(line, range(4, len(line), 5))}" for n, line in lines.items()}
+    found = remove_repeated_lines(frame(spark, corpus), max_miss=0)
+    assert rows_of(found.select("doc_id", "removed")) == [(seed, [1]) for seed in corpus]
+
+
 def test_long_lines_of_one_vocabulary_are_told_apart_by_their_order(spark):
     vocabulary = prose(1, 8).split()
     one, other = (" ".join(Random(seed).choices(vocabulary, k=60_000)) for seed in (1, 2))
@@ -108,7 +140,9 @@ def test_links_that_bypass_the_leader_are_found(spark):
     assert rows_of(found) == [(3, 2), (4, 1), (5, 1)]
 
 
-def test_shortcuts_never_change_the_verdict_of_edit_distance(spark):
+@pytest.mark.parametrize("shortcuts_from", [0, 2_000])
+def test_shortcuts_never_change_the_verdict_of_edit_distance(spark, monkeypatch, shortcuts_from):
+    monkeypatch.setattr("tierhouse.llm.lines._SHORTCUTS_FROM", shortcuts_from)
     random = Random(0)
 
     def jumbled(words: list[str]) -> str:

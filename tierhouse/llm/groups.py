@@ -26,12 +26,14 @@ def connected_groups(
     plausible: PairTest,
     contents: Callable[[DataFrame], DataFrame],
     similar: PairTest,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Return node and component, its group's smallest node, for all nodes but those smallest.
 
     ``members`` has bucket, node and rank, and is read several times; the lowest rank leads its
     bucket. Two members link if their rows, as structs, are ``plausible`` and their contents are
     ``similar``. ``contents`` fetches node and content for the nodes of plausible pairs only.
+    Pairs take few bytes however slow they are to compare; ``tasks`` deals them to that many.
     """
 
     def connect(pairs: DataFrame, joins: str) -> DataFrame:
@@ -39,6 +41,8 @@ def connected_groups(
         pairs = pairs.where(plausible(F.col("one"), F.col("other"))).selectExpr(
             "one.node", "other.node AS partner", f"one.{joins} AS a", f"other.{joins} AS b"
         )
+        if tasks:
+            pairs = pairs.repartition(tasks, "node", "partner")
         pairs, seen = materialize_with(pairs.distinct(), row_count())
         if not seen["row_count"]:
             return pairs.selectExpr("a AS node", "b AS component")

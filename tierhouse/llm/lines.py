@@ -2,8 +2,9 @@
 
 Each distinct normalised line gets a SimHash of its words. The hash is cut into blocks, two more
 than the bits that may differ, so by the pigeonhole principle two close hashes agree on a pair of
-blocks. Lines are joined on those pairs, verified by edit distance, and grouped by their links.
-The search shuffles hashes and the few lines that meet another. Texts move once, to be rewritten.
+blocks. That finds lines of nearly the same words, but most similar lines differ in more bits. So a
+line also gets character seeds, which are derived from the wanted similarity. Lines are joined on
+both kinds of key, verified by edit distance, and grouped by their links.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.measures import row_count
 from tierhouse.llm.documents import attach, let, texts_of, with_keys
 from tierhouse.llm.groups import connected_groups
+from tierhouse.llm.seeds import allowed_edits, may_align, seeds
 from tierhouse.operators.conform import filter_late
 from tierhouse.operators.joins import lookup
 from tierhouse.sources.scratch import materialize
@@ -31,18 +33,22 @@ RUN_WORDS = 8
 # Together these 127 bits stand for a normalised line.
 _IDENTITY = ["fingerprint", "simhash"]
 _PIECE = 200
+_SHORTCUTS_FROM = 2_000
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_similarity: float = 0.8, max_distance: int = 2
+    docs: DataFrame, min_similarity: float = 0.8, max_distance: int = 2, max_miss: float = 0.001
 ) -> DataFrame:
     """Keep only the first occurrence of each connected group of similar lines.
 
-    A line is normalised to its words of letters and digits, in lower case. Two lines are linked if
-    their SimHashes agree on a pair of blocks, which is certain up to ``max_distance`` differing
-    bits; differ in at most three times as many; and have an edit distance of at most
-    ``1 - min_similarity`` of the longer line. First means in the document with the smallest id, and
-    there on the earliest line.
+    A line is normalised to its words of letters and digits, in lower case. Two lines are similar if
+    their edit distance is at most ``1 - min_similarity`` of the longer line. First means in the
+    document with the smallest id, and there on the earliest line.
+
+    Similar lines are always found if their SimHashes differ in at most ``max_distance`` bits.
+    Otherwise, a pair that is only just similar is missed with a chance of up to ``max_miss`` if its
+    edits lie in random places, and more often if they are evenly spaced. With ``max_miss=0`` no
+    pair is missed, but nearly all lines of about one length are compared.
 
     Returns one row per document: doc_id, n_lines, removed (line numbers, from 0) and text (the
     other lines, unchanged).
@@ -51,6 +57,8 @@ def remove_repeated_lines(
     lines are compared whole. Rows without an id are left out, rows that share one count once, and
     an empty table gives no rows.
     """
+    if not 0 < min_similarity <= 1 or not 0 <= max_miss < 1:
+        raise ValueError("min_similarity must be a positive share, and max_miss a chance below 1")
     texts = texts_of(docs)
     lines = F.split("text", "\n")
     numbered = texts.select("doc_id", F.posexplode(lines).alias("number", "line"))
@@ -60,7 +68,7 @@ def remove_repeated_lines(
 
     kinds = uses.groupBy(_IDENTITY).agg(F.min("place").alias("node"), row_count("uses"))
     kinds = materialize(kinds)
-    groups = _similar_lines(numbered, kinds, min_similarity, max_distance)
+    groups = _similar_lines(numbered, kinds, min_similarity, max_distance, max_miss)
     grouped = kinds.join(groups.hint("merge"), "node", "left")
     keepers = grouped.where("uses > 1 OR component IS NOT NULL").select(
         *_IDENTITY, F.coalesce("component", "node").alias("keeper")
@@ -148,34 +156,45 @@ def _hashes(words: Column) -> Column:
 
 
 def _similar_lines(
-    lines: DataFrame, kinds: DataFrame, min_similarity: float, max_distance: int
+    lines: DataFrame, kinds: DataFrame, min_similarity: float, max_distance: int, max_miss: float
 ) -> DataFrame:
     """Node and component for the distinct lines, which are named by their first occurrence."""
-    keys = [F.col("simhash").bitwiseAND(mask) for mask in block_masks(max_distance)]
-    buckets = F.explode(F.array(*keys)).alias("bucket")
-    postings = kinds.select(buckets, "node", (-F.col("uses")).alias("rank"), "simhash")
+    content = F.array_join(_words(F.col("line")), " ").alias("content")
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts = lines.withColumnRenamed("place", "node").repartition(tasks, "node").join(kinds, "node")
+    firsts = materialize(firsts.select("node", (-F.col("uses")).alias("rank"), "simhash", content))
+
+    def anywhere(mask: int) -> Column:
+        bucket = F.col("simhash").bitwiseAND(mask).alias("bucket")
+        return F.struct(bucket, F.lit(0).alias("first"), F.col("length").alias("last"))
+
+    blocks = F.array(*map(anywhere, block_masks(max_distance)))
+    keys = F.concat(blocks, seeds(F.col("content"), min_similarity, max_miss))
+    postings = firsts.withColumn("length", F.length("content"))
+    postings = materialize(postings.select(F.inline(keys), "node", "rank", "length", "simhash"))
     sizes = postings.groupBy("bucket").agg(row_count())
     members = materialize(with_keys(postings, sizes.where("row_count > 1"), "bucket"))
 
     def are_close(one: Column, other: Column) -> Column:
-        return F.bit_count(one["simhash"].bitwiseXOR(other["simhash"])) <= 3 * max_distance
+        close = F.bit_count(one["simhash"].bitwiseXOR(other["simhash"])) <= 3 * max_distance
+        return may_align(min_similarity, one, other) & (close | (one["first"] > 0))
 
     def contents(nodes: DataFrame) -> DataFrame:
         wanted = nodes.select(F.xxhash64("node").alias("key")).distinct()
-        found = with_keys(lines.withColumn("key", F.xxhash64("place")), wanted, "key")
-        content = F.array_join(_words(F.col("line")), " ")
-        return found.select(F.col("place").alias("node"), content.alias("content"))
+        found = with_keys(firsts.withColumn("key", F.xxhash64("node")), wanted, "key")
+        return found.select("node", "content")
 
-    return connected_groups(members, are_close, contents, partial(_is_similar, min_similarity))
+    similar = partial(_is_similar, min_similarity)
+    return connected_groups(members, are_close, contents, similar, tasks)
 
 
 def _is_similar(min_similarity: float, one: Column, other: Column) -> Column:
-    """Edit distance takes quadratic time, so it runs last, and only between the common ends.
+    """Edit distance takes quadratic time, so on long lines it runs last, between the common ends.
 
     Editing word by word, or piece by piece, takes linear time and never needs too few edits.
     """
     longer = F.greatest(F.length(one), F.length(other))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
+    allowed = allowed_edits(longer, min_similarity)
 
     def edits(piece: Column, theirs: Column) -> Column:
         piece, theirs = F.coalesce(piece, F.lit("")), F.coalesce(theirs, F.lit(""))
@@ -193,7 +212,9 @@ def _is_similar(min_similarity: float, one: Column, other: Column) -> Column:
 
     spaced = (F.concat(line, F.lit(" ")) for line in (one, other))
     words = F.array(*(F.regexp_extract_all(line, F.lit("[^ ]+ "), 0) for line in spaced))
-    return let(let(let(words, _trim_and_turn), _trim_and_turn), judge)
+    by_shortcuts = let(let(let(words, _trim_and_turn), _trim_and_turn), judge)
+    directly = F.call_function("levenshtein", one, other, allowed) >= 0
+    return F.when(longer > _SHORTCUTS_FROM, by_shortcuts).otherwise(directly)
 
 
 def _trim_and_turn(pair: Column) -> Column:
