@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from functools import partial, reduce
+from functools import partial
 from itertools import combinations
 from random import Random
 
@@ -17,9 +17,8 @@ from tests.llm.support import corpus_of, edited, frame, prose, rows_of, untidy,
 from tierhouse.llm import queries
 from tierhouse.llm.groups import connected_groups
 from tierhouse.llm.lines import (
-    RUN_WORDS,
     SIMHASH_BITS,
-    SINGLE_WORDS,
+    _hashes,
     _is_similar,
     block_masks,
     remove_repeated_lines,
@@ -32,11 +31,9 @@ def majority_bits(hashes: np.ndarray) -> int:
     return sum(1 << bit for bit, count in enumerate(counts) if 2 * count > len(hashes))
 
 
-def feature_hashes(words: list[str]) -> np.ndarray:
-    starts = (at if at < SINGLE_WORDS else at + 1 - RUN_WORDS for at in range(len(words)))
-    runs = {tuple(words[start : at + 1]) for at, start in enumerate(starts)}
-    chain = [reduce(lambda seed, word: xxhash.xxh64_intdigest(word, seed), run, 42) for run in runs]
-    return np.array(chain, np.uint64)
+def simhash_of(line: str) -> int:
+    hashes = [xxhash.xxh64_intdigest(word, 42) for word in set(line.split())]
+    return majority_bits(np.array(hashes, np.uint64))
 
 
 def similar_pairs(texts) -> list[tuple[str, str]]:
@@ -131,6 +128,16 @@ def test_long_lines_of_one_vocabulary_are_told_apart_by_their_order(spark):
     assert rows_of(found.select("doc_id", "removed")) == [(1, []), (2, []), (3, [0])]
 
 
+def test_long_lines_are_hashed_like_short_ones_and_found_after_light_edits(spark):
+    lines = {seed: prose(seed, 10_000) for seed in range(6)}
+    hashed = frame(spark, lines).select("doc_id", _hashes(F.split("text", " "))["simhash"])
+    assert rows_of(hashed) == [(seed, simhash_of(line)) for seed, line in lines.items()]
+
+    corpus = {n: f"{line}\n{edited(line, *range(50, 10_000, 100))}" for n, line in lines.items()}
+    found = remove_repeated_lines(frame(spark, corpus))
+    assert rows_of(found.select("doc_id", "removed")) == [(seed, [1]) for seed in corpus]
+
+
 def test_links_that_bypass_the_leader_are_found(spark):
     contents = spark.createDataFrame(enumerate([0, 50, 51, 1, 2], start=1), ["node", "content"])
     members = contents.selectExpr("0L AS bucket", "node", "node AS rank")
