@@ -138,6 +138,20 @@ def test_long_lines_are_hashed_like_short_ones_and_found_after_light_edits(spark
     assert rows_of(found.select("doc_id", "removed")) == [(seed, [1]) for seed in corpus]
 
 
+def test_lines_that_share_a_key_are_verified_however_far_apart_their_hashes(spark, monkeypatch):
+    def far_apart_with_a_key(one: str, other: str) -> bool:
+        differing = simhash_of(one) ^ simhash_of(other)
+        return differing.bit_count() > 6 and any(not differing & mask for mask in block_masks(2))
+
+    pairs = ((prose(seed, 20), edited(prose(seed, 20), 7)) for seed in range(5_000))
+    one, other = next(pair for pair in pairs if far_apart_with_a_key(*pair))
+    # Without seeds, only the SimHash key can bring the two together.
+    monkeypatch.setattr("tierhouse.llm.seeds.SEEDS", 0)
+    monkeypatch.setattr("tierhouse.llm.seeds._widths", lambda *_: [1] * 512)
+    found = remove_repeated_lines(frame(spark, {1: one, 2: other}))
+    assert rows_of(found.select("doc_id", "removed")) == [(1, []), (2, [0])]
+
+
 def test_links_that_bypass_the_leader_are_found(spark):
     contents = spark.createDataFrame(enumerate([0, 50, 51, 1, 2], start=1), ["node", "content"])
     members = contents.selectExpr("0L AS bucket", "node", "node AS rank")

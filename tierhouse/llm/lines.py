@@ -161,21 +161,18 @@ def _similar_lines(
     blocks = F.array(*map(anywhere, block_masks(max_distance)))
     keys = F.concat(blocks, seeds(F.col("content"), min_similarity, max_miss))
     postings = firsts.withColumn("length", F.length("content"))
-    postings = materialize(postings.select(F.inline(keys), "node", "rank", "length", "simhash"))
+    postings = materialize(postings.select(F.inline(keys), "node", "rank", "length"))
     sizes = postings.groupBy("bucket").agg(row_count())
     members = materialize(with_keys(postings, sizes.where("row_count > 1"), "bucket"))
 
-    def are_close(one: Column, other: Column) -> Column:
-        close = F.bit_count(one["simhash"].bitwiseXOR(other["simhash"])) <= 3 * max_distance
-        return may_align(min_similarity, one, other) & (close | (one["first"] > 0))
-
     def contents(nodes: DataFrame) -> DataFrame:
         wanted = nodes.select(F.xxhash64("node").alias("key")).distinct()
         found = with_keys(firsts.withColumn("key", F.xxhash64("node")), wanted, "key")
         return found.select("node", "content")
 
     similar = partial(_is_similar, min_similarity)
-    return connected_groups(members, are_close, contents, similar, tasks)
+    plausible = partial(may_align, min_similarity)
+    return connected_groups(members, plausible, contents, similar, tasks)
 
 
 def _is_similar(min_similarity: float, one: Column, other: Column) -> Column:
