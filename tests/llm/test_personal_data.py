@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter
 from random import Random
 
 import pytest
@@ -60,33 +62,50 @@ def test_long_runs_and_many_matches(spark):
     corpus = {1: "1" * 300_000, 2: "a" * 300_000 + " @", 3: "x@y" + ".z" * 100_000}
     corpus[4] = f"{MAIL} é " * 20_000
     found = sanitise(frame(spark, corpus)).select("doc_id", "text")
-    assert dict(found.collect()) == corpus | {3: "[EMAIL]", 4: "[EMAIL] é " * 20_000}
+    assert dict(found.collect()) == corpus | {3: "[EMAIL]", 4: "[EMAIL] [WORD] " * 20_000}
 
 
 def test_disclosure_is_mutual_information_over_information_content(spark, nothing_fits):
-    found = {row.term: row.disclosure for row in disclosures(frame(spark, CORPUS)).collect()}
-    holders = {"zorblat": 3, "quexton": 4, "the": 95}
-    expected = {term: math.log(100 / count) / math.log(100 / 3) for term, count in holders.items()}
+    found = {(entity, term): x for entity, term, x in disclosures(frame(spark, CORPUS)).collect()}
+    terms = {key: set(re.findall(r"[^\W\d]+", text.lower())) for key, text in CORPUS.items()}
+    expected = {}
+    for entity, ids in {f"email:{MAIL}": range(3), "ip:10.0.0.1": range(4, 9)}.items():
+        for term, together in Counter(term for key in ids for term in terms[key]).items():
+            holders = sum(term in each for each in terms.values())
+            share = math.log(100 * together / holders / len(ids)) / math.log(100 / len(ids))
+            expected[entity, term] = share * together / (together + 0.15)
+    near = {"ask", "the", "zorblat", "of", "quexton", "at", "today", "is", "in", "reads", "daily"}
+    near |= {*terms[4], *CORPUS[1][len(MAIL) : len(MAIL) + 61].split(" ")[:-1]}
+    expected = {pair: value for pair, value in expected.items() if pair[1] in near}
     assert found == pytest.approx(expected)
 
 
 def test_revealing_terms_are_generalised_or_removed(spark):
     found = dict(sanitise(frame(spark, CORPUS)).select("doc_id", "text").collect())
+    rare = " ".join(["[WORD]"] * 4 + prose(1, 30).split()[4:])
     assert found == CORPUS | {
-        0: "Ask the  of [NAME] at [EMAIL] today",
-        1: f"[EMAIL] is the  in [NAME]. {prose(1, 30)}  again",
-        2: "the [NAME]  reads [EMAIL] daily",
-        **dict.fromkeys(range(4, 9), "A copied note from [IP] with unusual words"),
+        0: "[NAME] the  [WORD] [NAME] [WORD] [EMAIL] [WORD]",
+        1: f"[EMAIL] [WORD] the  [WORD] [NAME]. {rare}  again",
+        2: "the [NAME]  [WORD] [EMAIL] [WORD]",
+        **dict.fromkeys(range(4, 9), "    [IP]   "),
     }
 
 
+@pytest.mark.parametrize("letters, name", [(1, "[NAME]"), (2, "[NAME]"), (20, "")])
+def test_a_name_in_a_signature_is_judged_however_often_it_occurs(spark, letters, name):
+    corpus = dict.fromkeys(range(100), "Kind regards")
+    corpus |= dict.fromkeys(range(letters), f"Kind regards, Zorblat {MAIL}")
+    found = dict(sanitise(frame(spark, corpus)).select("doc_id", "text").collect())
+    assert found == corpus | dict.fromkeys(range(letters), f"Kind regards, {name} [EMAIL]")
+
+
 def test_a_policy_with_its_own_words_applied_everywhere(spark):
     broader = spark.createDataFrame([("Quexton", "a town")], ["term", "general"])
     policy = Policy(protected=["copied note"], broader=broader, everywhere=True)
     found = sanitise(frame(spark, CORPUS), policy).where("doc_id IN (3, 4)")
     assert rows_of(found.select("doc_id", "text")) == [
         (3, "the road to a town"),
-        (4, "A [PROTECTED] from [IP] with unusual words"),
+        (4, " [PROTECTED]  [IP]   "),
     ]
 
 

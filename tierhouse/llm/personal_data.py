@@ -42,8 +42,11 @@ class Policy:
 
     ``protected`` lists words or phrases to protect besides what the patterns find. A term occurs
     *with* an entity if it lies within ``reach`` characters of a mention, with no other match of the
-    same pattern between them. It is judged only if it does so in ``min_support`` different
-    contexts, so that copies are no evidence.
+    same pattern between them.
+
+    Every such pair is judged. A pair seen in few documents may have met by chance, so with ``n``
+    documents its disclosure is damped by ``n / (n + smoothing)``. By default, one document can get
+    a term generalised, and three can get it removed.
 
     From a disclosure of ``remove_at`` a term is removed. From ``generalise_at`` it is replaced by
     its entry in ``broader`` (term, general), or else by the class NAME or WORD. That happens in the
@@ -52,7 +55,7 @@ class Policy:
 
     protected: Sequence[str] = ()
     reach: int = 60
-    min_support: int = 3
+    smoothing: float = 0.15
     generalise_at: float = 0.8
     remove_at: float = 0.95
     broader: DataFrame | None = None
@@ -96,7 +99,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Entity, term and disclosure, for every pair that occurs together in enough contexts."""
+    """Entity, term and disclosure, for every pair that occurs together."""
     texts = texts_of(docs)
     return _disclosures(texts, _mentions(texts, policy), policy)
 
@@ -196,11 +199,9 @@ def _terms(text: str) -> Column:
 
 
 def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    near = mentions.select("*", F.xxhash64("context").alias("wording"), _terms("context"))
-    pairs = near.groupBy("entity", "term").agg(
-        F.count_distinct("doc_id").alias("together"), F.count_distinct("wording").alias("support")
-    )
-    pairs = materialize(pairs.where(F.col("support") >= policy.min_support))
+    near = mentions.select("doc_id", "entity", _terms("context"))
+    pairs = near.groupBy("entity", "term").agg(F.count_distinct("doc_id").alias("together"))
+    pairs = materialize(pairs)
 
     terms = texts.select(_terms("text"))
     with_term = materialize(terms.groupBy("term").agg(row_count("with_term")))
@@ -210,7 +211,8 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataF
 
     information = F.log(F.lit(texts.count()) / F.col("with_entity"))
     mutual = information + F.log(F.col("together") / F.col("with_term"))
-    return counted.select("entity", "term", F.try_divide(mutual, information).alias("disclosure"))
+    damped = mutual * F.col("together") / (F.col("together") + policy.smoothing)
+    return counted.select("entity", "term", F.try_divide(damped, information).alias("disclosure"))
 
 
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
