@@ -74,18 +74,15 @@ def test_disclosure_is_mutual_information_over_information_content(spark, nothin
             holders = sum(term in each for each in terms.values())
             share = math.log(100 * together / holders / len(ids)) / math.log(100 / len(ids))
             expected[entity, term] = share * together / (together + 0.15)
-    near = {"ask", "the", "zorblat", "of", "quexton", "at", "today", "is", "in", "reads", "daily"}
-    near |= {*terms[4], *CORPUS[1][len(MAIL) : len(MAIL) + 61].split(" ")[:-1]}
-    expected = {pair: value for pair, value in expected.items() if pair[1] in near}
     assert found == pytest.approx(expected)
 
 
 def test_revealing_terms_are_generalised_or_removed(spark):
     found = dict(sanitise(frame(spark, CORPUS)).select("doc_id", "text").collect())
-    rare = " ".join(["[WORD]"] * 4 + prose(1, 30).split()[4:])
+    rare = " ".join(["[WORD]"] * 30)
     assert found == CORPUS | {
         0: "[NAME] the  [WORD] [NAME] [WORD] [EMAIL] [WORD]",
-        1: f"[EMAIL] [WORD] the  [WORD] [NAME]. {rare}  again",
+        1: f"[EMAIL] [WORD] the  [WORD] [NAME]. {rare}  [WORD]",
         2: "the [NAME]  [WORD] [EMAIL] [WORD]",
         **dict.fromkeys(range(4, 9), "    [IP]   "),
     }
@@ -99,6 +96,16 @@ def test_a_name_in_a_signature_is_judged_however_often_it_occurs(spark, letters,
     assert found == corpus | dict.fromkeys(range(letters), f"Kind regards, {name} [EMAIL]")
 
 
+def test_a_name_in_the_greeting_is_paired_with_the_address_in_the_signature(spark):
+    body = f"{prose(1, 50)} room 12"
+    corpus = dict.fromkeys(range(100), f"Dear all, {body}")
+    corpus |= dict.fromkeys(range(3), f"Dear Zorblat, {body} {MAIL}")
+    found = sanitise(frame(spark, corpus)).where("size(spans) > 0")
+    assert rows_of(found.select("doc_id", "spans.kind", "text")) == [
+        (doc_id, ["term", "email"], f"Dear , {body} [EMAIL]") for doc_id in range(3)
+    ]
+
+
 def test_a_policy_with_its_own_words_applied_everywhere(spark):
     broader = spark.createDataFrame([("Quexton", "a town")], ["term", "general"])
     policy = Policy(protected=["copied note"], broader=broader, everywhere=True)

@@ -41,8 +41,7 @@ class Policy:
     """What is protected, and how much of it a term may disclose.
 
     ``protected`` lists words or phrases to protect besides what the patterns find. A term occurs
-    *with* an entity if it lies within ``reach`` characters of a mention, with no other match of the
-    same pattern between them.
+    *with* an entity if they are in one document, however far apart.
 
     Every such pair is judged. A pair seen in few documents may have met by chance, so with ``n``
     documents its disclosure is damped by ``n / (n + smoothing)``. By default, one document can get
@@ -54,7 +53,6 @@ class Policy:
     """
 
     protected: Sequence[str] = ()
-    reach: int = 60
     smoothing: float = 0.15
     generalise_at: float = 0.8
     remove_at: float = 0.95
@@ -101,7 +99,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Entity, term and disclosure, for every pair that occurs together."""
     texts = texts_of(docs)
-    return _disclosures(texts, _mentions(texts, policy), policy)
+    mentions = _mentions(texts, policy)
+    return _disclosures(texts, mentions, _meetings(texts, mentions), policy)
 
 
 def _with_spans(rows: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
@@ -113,27 +112,30 @@ def _with_spans(rows: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
     # Of spans that start together the longest comes first, and hides the others.
     in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "kind")
     resume = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    spans = spans.withColumn("resume", F.coalesce(resume, F.lit(0))).groupBy("doc_id")
+    spans = spans.withColumn("resume", F.coalesce(resume, F.lit(0)))
+    # The words that a mention consists of are masked with it.
+    spans = spans.where((F.col("kind") != "term") | (F.col("end") > F.col("resume")))
+    spans = spans.groupBy("doc_id")
     spans = spans.agg(F.sort_array(F.collect_list(F.struct(*columns[1:], "resume"))).alias("spans"))
     found = F.coalesce("spans", F.array().cast(_SPANS))
     return rows.join(spans, "doc_id", "left").withColumn("spans", found)
 
 
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Each mention of a protected entity: doc_id, kind, start, end, entity and context."""
+    """Each mention of a protected entity: doc_id, kind, start, end and entity."""
     patterns = {kind: F.lit(pattern) for kind, pattern in PATTERNS.items()}
     if policy.protected:
         phrases = sorted(map(re.escape, policy.protected), key=len, reverse=True)
         patterns["protected"] = _any_word(F.lit(phrases))
     else:
         texts = texts.where(F.col("text").rlike("[0-9@]"))
-    found = _matches(texts, patterns, policy.reach).where(_is_valid(F.col("kind"), F.col("value")))
+    found = _matches(texts, patterns).where(_is_valid(F.col("kind"), F.col("value")))
     entity = F.concat_ws(":", "kind", F.lower("value")).alias("entity")
-    return materialize(found.select("doc_id", "kind", "start", "end", entity, "context"))
+    return materialize(found.select("doc_id", "kind", "start", "end", entity))
 
 
-def _matches(texts: DataFrame, patterns: Mapping[str, Column], reach: int) -> DataFrame:
-    """Each match's doc_id, kind, start, end, value and context.
+def _matches(texts: DataFrame, patterns: Mapping[str, Column]) -> DataFrame:
+    """Each match's doc_id, kind, start, end and value.
 
     Spark returns matches without their places, so these are summed up from the gaps between them.
     """
@@ -143,26 +145,17 @@ def _matches(texts: DataFrame, patterns: Mapping[str, Column], reach: int) -> Da
         pieces = let(
             F.split("text", pattern),
             lambda gaps: F.transform(
-                values,
-                lambda value, at: F.struct(
-                    value.alias("value"), gaps[at].alias("before"), gaps[at + 1].alias("after")
-                ),
+                values, lambda value, at: F.struct(value.alias("value"), gaps[at].alias("before"))
             ),
         )
         return F.struct(F.lit(kind).alias("kind"), pieces.alias("pieces"))
 
-    def near(gap: str, end, cut_word: str) -> Column:
-        shortened = F.regexp_replace(end(gap, F.lit(reach + 1)), cut_word, "")
-        return F.when(F.length(gap) > reach, shortened).otherwise(F.col(gap))
-
-    before = near("piece.before", F.right, f"^{_LETTER}+")
-    after = near("piece.after", F.left, rf"{_LETTER}+\z")
     end = F.sum("advance").over(Window.partitionBy("doc_id", "kind").orderBy("number")).cast("int")
     return (
         texts.select("doc_id", F.inline(F.array(*map(with_gaps, patterns, patterns.values()))))
         .select("doc_id", "kind", F.posexplode("pieces").alias("number", "piece"))
         .withColumn("advance", F.length("piece.before") + F.length("piece.value"))
-        .withColumns({"value": F.col("piece.value"), "context": F.concat_ws(" ", before, after)})
+        .withColumn("value", F.col("piece.value"))
         .drop("piece")
         .withColumn("end", end)
         .withColumn("start", F.col("end") - F.length("value"))
@@ -198,10 +191,18 @@ def _terms(text: str) -> Column:
     return F.explode(F.array_distinct(words)).alias("term")
 
 
-def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    near = mentions.select("doc_id", "entity", _terms("context"))
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("doc_id").alias("together"))
-    pairs = materialize(pairs)
+def _meetings(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each document's distinct entities paired with its distinct terms: doc_id, entity and term."""
+    entities = materialize(mentions.select("doc_id", "entity").distinct())
+    holders = with_ids(texts, entities.select("doc_id").distinct())
+    terms = materialize(holders.select("doc_id", _terms("text")))
+    return lookup(terms, entities, ["doc_id"], "inner")
+
+
+def _disclosures(
+    texts: DataFrame, mentions: DataFrame, meetings: DataFrame, policy: Policy
+) -> DataFrame:
+    pairs = materialize(meetings.groupBy("entity", "term").agg(row_count("together")))
 
     terms = texts.select(_terms("text"))
     with_term = materialize(terms.groupBy("term").agg(row_count("with_term")))
@@ -217,19 +218,19 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataF
 
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """The spans of the terms that disclose too much, each with its replacement."""
-    revealing = _disclosures(texts, mentions, policy)
+    meetings = _meetings(texts, mentions)
+    revealing = _disclosures(texts, mentions, meetings, policy)
     revealing = revealing.where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
     worst = F.max("disclosure").alias("disclosure")
     if policy.everywhere:
         uses, on = texts.select("doc_id", _terms("text")), ["term"]
     else:
-        uses, on = mentions.select("doc_id", "entity", _terms("context")), ["entity", "term"]
+        uses, on = meetings, ["entity", "term"]
     uses = lookup(uses, materialize(revealing.groupBy(on).agg(worst)), on, "inner")
     uses = materialize(uses.groupBy("doc_id", "term").agg(worst))
 
-    patterns = uses.groupBy("doc_id").agg(_any_word(F.collect_list("term")).alias("pattern"))
-    affected = with_ids(texts, patterns).join(patterns, "doc_id")
-    spans = _matches(affected, {"term": F.col("pattern")}, 0).withColumn("term", F.lower("value"))
+    affected = with_ids(texts, uses.select("doc_id").distinct())
+    spans = _matches(affected, {"term": F.lit(f"{_LETTER}+")}).withColumn("term", F.lower("value"))
 
     general = F.when(F.col("value") != F.col("term"), "[NAME]").otherwise("[WORD]")
     if policy.broader is not None:
@@ -237,4 +238,4 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> D
         uses = lookup(uses, broader.agg(F.min("general").alias("general")), ["term"])
         general = F.coalesce("general", general)
     replacement = F.when(F.col("disclosure") < policy.remove_at, general).otherwise("")
-    return spans.join(uses, ["doc_id", "term"], "left").withColumn("replacement", replacement)
+    return spans.join(uses, ["doc_id", "term"]).withColumn("replacement", replacement)
