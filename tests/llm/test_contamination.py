@@ -75,6 +75,18 @@ def test_quotes_are_found_and_look_alikes_are_not(spark, index_bytes):
     assert clean.count() == 3 * (len(CORPUS) - len(LEAKS))
 
 
+def test_a_question_an_answer_or_a_long_run_is_a_leak_on_its_own(spark):
+    question, answer, essay = prose(10, 8), prose(11, 8), ESSAY.split()
+    items = [(1, question, prose(12, 60)), (2, ESSAY, answer)]
+    quotes = [question.split(), answer.split(), essay[-9:] + answer.split()[:4]]
+    quotes += [essay[start : start + 13] for start in range(130)]
+    texts = [f"{prose(13, n)} {' '.join(quote)} {prose(14, 9)}" for n, quote in enumerate(quotes)]
+    docs = frame(spark, dict(enumerate([*texts, " ".join(essay[:12])])))
+    leaks = Benchmark(spark.createDataFrame(items, ITEM_SCHEMA)).leaks(docs)
+    expected = [(0, 1), *((doc_id, 2) for doc_id in range(1, len(texts)))]
+    assert rows_of(leaks.select("doc_id", "item_id")) == expected
+
+
 def test_skipping_blocks_loses_no_hit():
     random = np.random.default_rng(0)
     entries = [random.zipf(1.3, size).astype(np.uint64) for size in random.integers(5, 60, 300)]

@@ -1,9 +1,10 @@
 """Finding benchmark items in training text.
 
 The items are indexed, and every passage of every document is a BM25 query against them. What is
-retrieved is verified by how many n-grams of the item's question and answer the document holds. An
-entry's threshold is the lowest score that a passage with enough of its n-grams can have, so
-retrieval loses nothing that lies within a passage. Documents are never shuffled.
+retrieved is verified by how many n-grams of the item's question and answer the document holds, and
+whether it holds a long run of the item. An entry's threshold is the lowest score that a passage
+with enough of its n-grams, or with one such run, can have, so retrieval loses nothing that lies
+within a passage. Documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -47,10 +49,11 @@ _LEAKS = f"array<struct<item_id: long, {', '.join(f'{name}: double' for name in
 class Benchmark:
     """Test ``items`` (item_id, question, answer), and what counts as a leak of one.
 
-    An item has leaked into a document that holds ``min_overlap`` of its runs of ``ngram`` words,
-    ignoring case and punctuation. A question or answer with fewer words could occur by chance: its
-    overlap is reported, but counts for nothing. Null is empty, items without an id are ignored, and
-    repeated items count once.
+    An item has leaked into a document that holds ``min_overlap`` of the runs of ``ngram`` words in
+    its question or in its answer, or any ``run_words`` consecutive words of the item, ignoring case
+    and punctuation. A question or answer with fewer than ``ngram`` words could occur by chance: its
+    overlap is reported, but is no leak on its own. Null is empty, items without an id are ignored,
+    and repeated items count once.
 
     One index is built from at most ``index_bytes`` of items, plus one item. That bounds what is
     collected and broadcast; a larger benchmark takes one pass over the documents per index.
@@ -60,6 +63,7 @@ class Benchmark:
     ngram: int = 5
     min_overlap: float = 0.5
     index_bytes: int = 8 << 20
+    run_words: int = 13
 
     def leaks(self, docs: DataFrame) -> DataFrame:
         """One row per leak: doc_id, item_id, bm25, overlap, question_overlap and answer_overlap.
@@ -82,8 +86,10 @@ class Benchmark:
         """For each index, the leaks of its items in a row's text."""
         if self.ngram not in range(1, ENTRY_WORDS + 1) or not 0 < self.min_overlap <= 1:
             raise ValueError(f"ngram must be 1 to {ENTRY_WORDS}, and min_overlap a positive share")
+        if self.run_words not in range(1, ENTRY_WORDS + 1):
+            raise ValueError(f"run_words must be 1 to {ENTRY_WORDS}")
         for items in self._shards():
-            yield _search(_Matcher(items, self.ngram, self.min_overlap))
+            yield _search(_Matcher(items, self.ngram, self.min_overlap, self.run_words))
 
     def _shards(self) -> Iterator[list[Row]]:
         parts = [F.coalesce(_readable(name), F.lit("")) for name in ("question", "answer")]
@@ -123,21 +129,25 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class _Matcher:
     """Some items and their index. Part ``2 * i`` is item ``i``'s question, the next its answer."""
 
-    def __init__(self, items: Sequence[Row], ngram: int, min_overlap: float):
-        self._ngram, self._min_overlap = ngram, min_overlap
+    def __init__(self, items: Sequence[Row], ngram: int, min_overlap: float, run_words: int):
+        self._ngram, self._min_overlap, self._run_words = ngram, min_overlap, run_words
         self._ids = np.array([item.item_id for item in items], np.int64)
         parts = [part for item in items for part in (item.question, item.answer)]
         self._words, self._offsets = _words(pa.array(parts, pa.string()))
 
-        owners, entries = [], []
-        for part, (first, end) in enumerate(zip(self._offsets, self._offsets[1:])):
-            for start in range(first, end - ngram + 1, ENTRY_WORDS - ngram + 1):
-                owners.append(part // 2)
-                entries.append(self._words[start : min(start + ENTRY_WORDS, end)])
+        # Parts are indexed for their n-grams, and whole items for their long runs.
+        owners, entries, rules = [], [], []
+        for step, width, rule in ((1, ngram, self._threshold), (2, run_words, self._run_threshold)):
+            borders = self._offsets[::step]
+            for number, (first, end) in enumerate(zip(borders, borders[1:])):
+                for start in range(first, end - width + 1, ENTRY_WORDS - width + 1):
+                    owners.append(number * step // 2)
+                    entries.append(self._words[start : min(start + ENTRY_WORDS, end)])
+                    rules.append(rule)
         self._item_of, self._index = np.array(owners, np.int64), None
         if entries:
             weights = bm25_weights(entries)
-            thresholds = [self._threshold(words, *each) for words, each in zip(entries, weights)]
+            thresholds = [rule(words, *each) for rule, words, each in zip(rules, entries, weights)]
             self._index = BlockMaxIndex(weights, np.array(thresholds))
 
     def _threshold(self, words: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> float:
@@ -147,18 +157,28 @@ class _Matcher:
         shares = np.convolve((weights / np.bincount(places))[places] / holders, window, "valid")
         return np.sort(shares)[: math.ceil(self._min_overlap * len(shares) - 1e-9)].sum()
 
+    def _run_threshold(self, words: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> float:
+        """The score of the entry's lightest long run, in which a repeated word counts once."""
+        runs = np.sort(sliding_window_view(np.searchsorted(terms, words), self._run_words))
+        return (weights[runs] * (np.diff(runs, prepend=-1) > 0)).sum(axis=1).min()
+
     def leaks(self, column: pa.Array) -> pa.Array:
         words, borders = _words(column)
         rows, items, scores = self._retrieve(words, borders)
         parts = np.stack([2 * items, 2 * items + 1])
-        found, grams = self._count_grams(words, borders, np.tile(rows, 2), parts.ravel())
+        found, grams = self._count_grams(
+            words, borders, np.tile(rows, 2), parts.ravel(), self._offsets, self._ngram
+        )
         found, grams = found.reshape(parts.shape), grams.reshape(parts.shape)
+        whole = self._offsets[::2]
+        runs, _ = self._count_grams(words, borders, rows, items, whole, self._run_words)
 
         telling = np.diff(self._offsets)[parts] >= self._ngram
-        overlap = (found * telling).sum(axis=0) / (grams * telling).sum(axis=0)
+        overlap = (found * telling).sum(axis=0) / np.maximum((grams * telling).sum(axis=0), 1)
         by_part = [pa.array(n / np.maximum(of, 1), mask=of == 0) for n, of in zip(found, grams)]
         leaks = pa.StructArray.from_arrays([self._ids[items], scores, overlap, *by_part], _FIELDS)
-        leaked = overlap >= self._min_overlap
+        leaked = (telling & (found / np.maximum(grams, 1) >= self._min_overlap)).any(axis=0)
+        leaked |= (runs > 0) & (np.diff(whole)[items] >= self._run_words)
         offsets = np.searchsorted(rows[leaked], np.arange(len(borders)))
         return as_lists(leaks.filter(leaked), offsets)
 
@@ -183,10 +203,10 @@ class _Matcher:
         best = order[run_starts(pairs[order])]
         return pairs[best] >> 32, pairs[best] & 0xFFFFFFFF, scores[best]
 
-    def _count_grams(self, words, borders, rows, parts) -> tuple[np.ndarray, np.ndarray]:
+    def _count_grams(self, words, borders, rows, parts, offsets, ngram) -> tuple[np.ndarray, ...]:
         """How many n-grams of each part its text holds, and of how many. A short part is one."""
-        lengths = np.diff(self._offsets)[parts]
-        widths = np.minimum(lengths, self._ngram)
+        lengths = np.diff(offsets)[parts]
+        widths = np.minimum(lengths, ngram)
         found, grams = np.zeros(len(parts)), np.where(lengths > 0, lengths - widths + 1, 0)
         for width in np.unique(widths[widths > 0]).tolist():
             chosen = np.flatnonzero(widths == width)
@@ -195,7 +215,7 @@ class _Matcher:
             # Marking each word with its text keeps the n-grams of different texts apart.
             held = rolling_hashes(mix(words[places] + texts[owners].astype(np.uint64)), width)
 
-            owners, places = spread(self._offsets[parts[chosen]], lengths[chosen])
+            owners, places = spread(offsets[parts[chosen]], lengths[chosen])
             marks = rows[chosen][owners].astype(np.uint64)
             wanted = rolling_hashes(mix(self._words[places] + marks), width)
             starts = owners[: len(wanted)]
