@@ -108,6 +108,29 @@ def test_skipping_blocks_loses_no_hit():
     assert found == pytest.approx(expected)
 
 
+def test_common_words_are_scored_without_sorting_or_bisecting_their_postings(monkeypatch):
+    random = np.random.default_rng(0)
+    weights = bm25_weights(random.integers(0, 200, (300, 60), np.uint64))
+    index = BlockMaxIndex(weights, np.array([0.4 * scores.sum() for _, scores in weights]))
+    words, handled = random.integers(0, 200, 50 * 100, np.uint64), []
+
+    def count_values(name: str, argument: int) -> None:
+        original = getattr(np, name)
+
+        def counted(*arguments, **options):
+            handled.append(len(arguments[argument]))
+            return original(*arguments, **options)
+
+        monkeypatch.setattr(np, name, counted)
+
+    for name, argument in (("sort", 0), ("argsort", 0), ("unique", 0), ("searchsorted", 1)):
+        count_values(name, argument)
+    places, terms = index.terms(words)
+    hits, _, _ = index.search(places // 100, terms)
+    assert len(hits) > 1_000
+    assert sum(handled) <= 3 * len(words)
+
+
 def test_empty_tables(spark, no_documents):
     items = spark.createDataFrame(ITEMS, ITEM_SCHEMA)
     assert Benchmark(items).leaks(no_documents).isEmpty()
