@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
 from functools import partial
 from itertools import combinations
 from random import Random
@@ -10,20 +12,25 @@ from random import Random
 import numpy as np
 import pytest
 import xxhash
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.support import corpus_of, edited, frame, prose, rows_of, untidy, with_odd_texts
 from tierhouse.llm import queries
+from tierhouse.llm.edits import within_edits
 from tierhouse.llm.groups import connected_groups
 from tierhouse.llm.lines import (
     SIMHASH_BITS,
     _hashes,
     _is_similar,
+    _similar_lines,
     block_masks,
     remove_repeated_lines,
     simhash,
 )
+from tierhouse.llm.neighbours import _link
+from tierhouse.llm.seeds import widest_seeds
 
 
 def majority_bits(hashes: np.ndarray) -> int:
@@ -152,6 +159,43 @@ def test_lines_that_share_a_key_are_verified_however_far_apart_their_hashes(spar
     assert rows_of(found.select("doc_id", "removed")) == [(1, []), (2, [0])]
 
 
+def test_lines_that_share_many_seeds_take_little_scratch_space(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("tierhouse.sources.scratch._scratch_root", lambda _: str(tmp_path))
+    monkeypatch.setattr("tierhouse.sources.filesystem.NewFolder.discard", lambda _: None)
+    vocabulary = prose(1, 150).split()
+    corpus = {seed: " ".join(Random(seed).choices(vocabulary, k=20)) for seed in range(1_000)}
+    corpus[1_000] = edited(corpus[7], 3)
+    found = remove_repeated_lines(frame(spark, corpus))
+    assert rows_of(found.where("size(removed) > 0").select("doc_id")) == [(1_000,)]
+    written = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert 0 < written < 2 * sum(map(len, corpus.values()))
+
+
+def test_similar_lines_on_different_shelves_are_found(spark, monkeypatch):
+    monkeypatch.setattr("tierhouse.llm.neighbours.SHELF_SIZE", 2_000)
+    lines = [prose(seed, 3 + seed) for seed in range(40)]
+    corpus = {n: f"{line}\n{line[: -(len(line) // 5)]}" for n, line in enumerate(lines)}
+    corpus[40] = "\n".join(with_typos(lines[20], [at]) for at in range(120))
+    corpus[41] = "\n".join("".join(Random(seed).choices("abc", k=6)) for seed in range(120))
+    expected, links = without_repeated_lines(corpus)
+    assert links > 7_000
+    assert rows_of(remove_repeated_lines(frame(spark, corpus))) == expected
+
+
+def test_a_tree_is_searched_where_its_links_fail(spark):
+    texts = ["aaaaaaaaaa", "bbbbbbbbbb", "cccccccccc", "bbbbbbbbbc"]
+    lines = spark.createDataFrame(enumerate(texts), ["place", "line"])
+    kinds = lines.selectExpr("place AS node", "place AS fingerprint", "1 AS uses", "10 AS length")
+    links = spark.createDataFrame([(0, 1, 0), (1, 2, 0), (2, 3, 0)], ["one", "other", "root"])
+    assert rows_of(_similar_lines(lines, kinds, links, 0.8)) == [(3, 1)]
+
+
+def test_tasks_load_where_this_package_is_missing():
+    shipped = cloudpickle.dumps((_link, widest_seeds(0.8, 0.001), within_edits))
+    load = "import pickle, sys; sys.modules['tierhouse'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, check=True)
+
+
 def test_links_that_bypass_the_leader_are_found(spark):
     contents = spark.createDataFrame(enumerate([0, 50, 51, 1, 2], start=1), ["node", "content"])
     members = contents.selectExpr("0L AS bucket", "node", "node AS rank")
