@@ -10,6 +10,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.support import prose
 from tierhouse.llm.edits import Strips, within_edits
+from tierhouse.llm.openings import Openings
 
 ALPHABETS = ["ab", "abcdefgh é😀", "".join(map(chr, range(0x4E00, 0x4F00)))]
 
@@ -45,3 +46,28 @@ def test_strips_rule_out_unrelated_texts():
     strips = Strips([prose(seed, 200)[: 20 + seed // 2 * 7] for seed in range(200)])
     ones = np.arange(0, 200, 2)
     assert not strips.may_be_within(ones, ones + 1, strips.lengths[ones] // 5).any()
+
+
+@pytest.mark.parametrize("slack", [0, 1, 30])
+def test_openings_never_rule_out_a_pair_within_its_edit_distance(distances, slack):
+    openings = Openings([text for pair in distances for text in pair])
+    ones = np.arange(2 * len(distances)).repeat(33)
+    allowed = np.array(list(distances.values()))[ones // 2] + slack
+    assert openings.may_be_within(ones, ones ^ 1, allowed).all()
+
+
+def test_openings_are_exact_for_short_texts_of_few_letters():
+    texts = ["".join(Random(seed).choices("abc", k=1 + seed % 8)) for seed in range(60)]
+    table = np.array([[brute_force.edit_distance(one, other) for other in texts] for one in texts])
+    one, other, allowed = np.indices((60, 60, 8)).reshape(3, -1)
+    verdicts = Openings(texts).may_be_within(one, other, allowed)
+    assert (verdicts == (table[one, other] <= allowed)).all()
+
+
+def test_openings_keep_pairs_whose_edits_all_lie_at_the_start():
+    line = prose(1, 100)[:500]
+    others = ["z" * changed + line[100:] for changed in range(101)]
+    numbers, allowed = np.arange(1, 102), np.full(101, 100)
+    openings = Openings([line, *others])
+    assert openings.may_be_within(0 * numbers, numbers, allowed).all()
+    assert not openings.may_be_within(0 * numbers, numbers, allowed - 20).any()
