@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.support import edited, frame, prose, rows_of
 from tests.support import settings
-from tierhouse.llm import arrays, seeds
+from tierhouse.llm import arrays, neighbours, seeds
 from tierhouse.llm.edits import Strips
 from tierhouse.llm.groups import connected_groups
-from tierhouse.llm.lines import remove_repeated_lines
+from tierhouse.llm.lines import block_masks, remove_repeated_lines
 
 
 def counted(spark, function, argument: int):
@@ -69,6 +71,36 @@ def test_pairs_are_verified_in_many_tasks_when_their_contents_are_shuffled(spark
         assert 25 < found.count() < 75
 
 
+def test_two_full_shelves_of_short_lines_are_searched_in_little_memory():
+    # Lines of 60 characters have seeds of two widths, and so more keys than characters.
+    random, vocabulary = Random(0), sorted(set(prose(1, 20_000).split()))
+    ones = [" ".join(random.choices(vocabulary, k=30))[:60] for _ in range(22_000)]
+    others = [f"{line[:-1]}0" for line in ones]
+    simhashes = [random.getrandbits(63) for _ in ones + others]
+    lines = pa.StructArray.from_arrays([simhashes, ones + others], ["simhash", "content"])
+    seeding = seeds.widest_seeds(0.8, 0.001)
+    marks = [seeding.marks(ones), seeding.marks(others)]
+    tracemalloc.start()
+    try:
+        one, other, root = neighbours._trees(seeding, block_masks(2), lines, len(ones), marks)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    roots = np.arange(len(lines))
+    roots[one] = roots[other] = root
+    assert (roots[: len(ones)] == roots[len(ones) :]).all()
+    assert peak >> 20 < 150
+
+
+def test_shelves_reach_their_tasks_in_fewer_bytes_than_their_text(spark):
+    vocabulary = prose(1, 150).split()
+    texts = [" ".join(Random(seed).choices(vocabulary, k=100)) for seed in range(300)]
+    rows = [(len(text), number, number, text) for number, text in enumerate(texts)]
+    lines = spark.createDataFrame(rows, ["length", "fingerprint", "simhash", "content"])
+    shelves = neighbours._shelves(lines, lines, seeds.widest_seeds(0.8, 0.001))
+    assert 0 < neighbours._close_pairs(shelves, 0.8).toArrow().nbytes < sum(map(len, texts))
+
+
 def seeds_by_definition(seeding: seeds.Seeding, text: str) -> list[tuple[int, int, str]]:
     longest = int(len(text) / seeding.min_similarity + 1e-6)
     least, most = seeding.widths.take([len(text) - 1, longest - 1], mode="clip")
