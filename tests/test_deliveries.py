@@ -5,8 +5,10 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_rows, data_folder, run_sql
+from tests.odd_data import LOADED_AT
+from tests.support import assert_rows, data_folder, plan_of, run_sql
 from tests.test_cli import LINE, deliver
 from tierhouse.marts.monthly import MONTHLY_REVENUE
 from tierhouse.plans import queries, sql
@@ -67,6 +69,73 @@ def test_deliveries_add_up_resume_and_are_applied_once(spark, tmp_path):
     assert [warehouse.snapshot(name) for name in warehouse.table_names()] == applied
 
 
+def file_lines(*lines: dict) -> list[dict]:
+    texts = (",".join(line.get(name, "") for name in ORDER_LINES.columns) for line in lines)
+    return [
+        {"file_name": "orders.csv", "line_no": number, "line_bytes": text.encode("cp1252")}
+        for number, text in enumerate(texts, start=2)
+    ]
+
+
+def test_a_delivery_searches_each_fact_once_and_reads_nothing_back_to_count_it(
+    spark, odd_dir, monkeypatch
+):
+    plans = []
+
+    def record(owner, name):
+        action = getattr(owner, name)
+
+        def recording(self, *args):
+            plans.append(plan_of(self._df if owner is DataFrameWriter else self))
+            return action(self, *args)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    frame = type(spark.range(0))
+    for owner, name in [(DataFrameWriter, "parquet"), (frame, "collect"), (frame, "count")]:
+        record(owner, name)
+    warehouse = Sandbox(spark, odd_dir, layers=["silver"])
+    merge_delivery(warehouse, Delivery.from_extracts(spark, odd_dir))
+
+    scans = "\n".join(line for plan in plans for line in plan.splitlines() if "FileScan" in line)
+    # The sales are not yet stored by month, so they are read once more to be rewritten.
+    assert (scans.count("stored_views.parquet"), scans.count("stored_sales.parquet")) == (1, 2)
+    assert "etl/rejected_" not in scans and "struct<action:string>" not in scans
+
+
+def test_the_report_reads_unchanged_parts_once_and_neither_bronze_nor_dimensions(spark, tmp_path):
+    folder = data_folder(
+        tmp_path, order_file_lines=file_lines(LINE), next_order_file_lines=file_lines(NEXT_YEAR)
+    )
+    plan = plan_of(queries.apply_delivery(spark, folder))
+    assert plan.count("stored_views.parquet") == 1
+    assert "/bronze/" not in plan and "/silver/dim_" not in plan
+
+
+def test_the_report_of_a_repeated_delivery_with_null_keys_and_copies(spark, tmp_path):
+    unpriced = LINE | {"sales_amount": ""}
+    lines = file_lines(unpriced, unpriced, {})
+    folder = data_folder(
+        tmp_path,
+        order_file_lines=lines,
+        next_order_file_lines=lines,
+        stored_sales=[{"sales_id": 5}],
+        stored_views=[{"log_id": 3, "event_timestamp": LOADED_AT}, {"log_id": 4}],
+    )
+    figures = [
+        ("bronze.order_lines", 0, 0, 3, None, None),
+        ("bronze.access_logs", 0, 0, 0, None, None),
+        ("silver.dim_department", 0, 1, 1, None, None),
+        ("silver.dim_customer", 0, 1, 1, None, None),
+        ("silver.dim_product", 0, 0, 1, None, None),
+        ("silver.fact_sales", 0, 1, 2, 1, None),
+        ("silver.fact_access_log", 0, 0, 2, 2, None),
+        ("gold.monthly_mart", 1, 0, 1, None, None),
+    ]
+    expected = [(number, *row) for number in (1, 2) for row in figures]
+    assert_rows(queries.apply_delivery(spark, folder), expected)
+
+
 def test_the_query_equals_the_single_merges_chained_in_sql(spark, odd_dir, tmp_path):
     names = ("stored_customers", "stored_products", "stored_sales")
     tables, expected = {name: run_sql(odd_dir, f"FROM {name}") for name in names}, []

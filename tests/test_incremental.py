@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.odd_data import LOADED_AT
-from tests.support import assert_rows, data_folder
+from tests.support import AS_IF_HUGE, assert_rows, data_folder, settings
 from tierhouse.marts import monthly
 from tierhouse.plans import incremental, silver
 from tierhouse.plans.publishing import quarantine_of
@@ -77,6 +77,23 @@ def test_true_repeats_are_appended_and_overlap_is_not(spark, tmp_path):
     assert_rows(added, [(8, 4, LOADED_AT, 20180401, 6, "1.1.1.1", None)])
 
 
+@pytest.mark.parametrize("plans", [{}, AS_IF_HUGE], ids=["small", "huge"])
+def test_new_keys_follow_those_of_rows_that_the_delivery_cannot_meet(spark, tmp_path, plans):
+    folder = data_folder(
+        tmp_path,
+        stored_sales=[{"sales_id": 40, "order_id": 90_000, "order_item_id": 1}, {"sales_id": 50}],
+        stored_views=[{"log_id": 60, "event_timestamp": LOADED_AT}, {"log_id": 70}],
+        order_feed=[{"order_id": "1", "order_item_id": "1"}] * 2,
+        access_feed=[{"event_date": "1/5/2017 6:00"}] * 2,
+    )
+    warehouse = Sandbox(spark, folder)
+    with settings(spark, plans):
+        upsert(warehouse, warehouse.order_feed)
+        incremental.append_views(warehouse, warehouse.access_feed)
+    assert_rows(warehouse.sales.select("sales_id"), zip([40, 50, 51]))
+    assert_rows(warehouse.views.select("log_id"), zip([60, 70, 71, 72]))
+
+
 def test_a_corrected_date_empties_its_old_month_and_spares_the_others(spark, tmp_path):
     stored = [
         {"sales_id": 1, "order_id": 1, "order_item_id": 1, "order_date_key": 20170105},

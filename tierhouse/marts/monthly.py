@@ -12,7 +12,7 @@ from tierhouse.functions.dates import is_calendar_key, month_of_key
 from tierhouse.functions.measures import distinct, money, row_count
 from tierhouse.operators.conform import stack
 from tierhouse.plans.incremental import REVISION, SalesChanges
-from tierhouse.plans.publishing import COUNTS, DELIVERY
+from tierhouse.plans.publishing import COUNTS, DELIVERY, stage_counted
 from tierhouse.plans.runs import Counts
 from tierhouse.schemas import FACT_SALES
 from tierhouse.sources.warehouse import Warehouse
@@ -70,8 +70,7 @@ def catch_up(warehouse: Warehouse, delivery: str | None = None) -> Counts:
         sales = sales.where(_order_month().isin([int(month) for month in stale]))
 
     rows = monthly_revenue(sales).hint("rebalance", "month_key")
-    staged = warehouse.stage(MONTHLY_REVENUE, rows, F.col("month_key"))
-    written = staged.read(warehouse.spark).count()
+    staged, written = stage_counted(warehouse, MONTHLY_REVENUE, rows, F.col("month_key"))
     counts = Counts(written, rows_changed=written)
     notes = revisions | {DELIVERY: delivery, COUNTS: asdict(counts)}
     warehouse.publish(MONTHLY_REVENUE, staged, stale, notes)

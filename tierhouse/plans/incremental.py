@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import storage_month
@@ -120,9 +120,8 @@ def merge_products(
     )
 
     unseen = incoming.join(stored.select("name_key").distinct(), "name_key", "left_anti")
-    inserted = surrogate_keys(
-        unseen, "product_key", start=largest_key(stored, "product_key") + 1, hash_of=["name_key"]
-    )
+    start = largest_key(stored, "product_key") + 1
+    inserted = surrogate_keys(materialize(unseen), "product_key", start, hash_of=["name_key"])
     merged = stack([existing.select("*", "current.*"), _with_actions(inserted=inserted)])
     return store(warehouse, DIM_PRODUCT, merged, notes={DELIVERY: delivery})
 
@@ -138,6 +137,7 @@ class SalesChanges:
         replaced: the keys, day and load time of the stored rows that give way.
         months: the months that gain or lose rows.
         parts: the fact's parts for those months, and any part that may mix months.
+        last_id: the fact's largest ``sales_id``, after which new lines are numbered.
     """
 
     winners: DataFrame
@@ -145,6 +145,7 @@ class SalesChanges:
     replaced: DataFrame
     months: frozenset[str]
     parts: frozenset[str]
+    last_id: int
 
     def kept(self, warehouse: Warehouse) -> DataFrame:
         """The rows of the affected parts that stay."""
@@ -160,9 +161,10 @@ def plan_sales_upsert(
     A caller that only needs some of the winners' ``columns`` spares parsing the others.
     """
     ids = [as_id(name).alias(name) for name in ORDER_LINE]
-    sent = materialize(drop_unreadable(orders.select(ids), *ORDER_LINE).distinct())
+    sent = drop_unreadable(orders.select(ids), *ORDER_LINE).distinct()
+    sent, seen = materialize_with(sent, row_count())
     stored = warehouse.sales.select("sales_id", *ORDER_LINE, "order_date_key", LOAD_TIME)
-    nearby = prefilter(stored, sent, facts.order_block())
+    nearby, last_id = _scan_fact(stored, "sales_id", sent, seen["row_count"], facts.order_block())
     months = F.collect_set(storage_month("order_date_key").cast("string")).alias("months")
     replaced, losing = materialize_with(lookup(nearby, sent, ORDER_LINE, "left_semi"), months)
     inherited = replaced.groupBy(ORDER_LINE).agg(
@@ -183,6 +185,7 @@ def plan_sales_upsert(
         replaced=replaced,
         months=touched,
         parts=touched.union(mixed),
+        last_id=last_id,
     )
 
 
@@ -197,7 +200,7 @@ def upsert_sales(
     inserted = surrogate_keys(
         changes.winners.where("sales_id IS NULL").drop("sales_id").withColumn(STORAGE_MONTH, month),
         "sales_id",
-        start=largest_key(warehouse.sales, "sales_id") + 1,
+        start=changes.last_id + 1,
         hash_of=ORDER_LINE,
         cluster_by=STORAGE_MONTH,
     )
@@ -224,27 +227,54 @@ def append_views(warehouse: Warehouse, access: DataFrame, delivery: str | None =
     Events have no id, and the same (time, ip, url) can truly happen twice. So an event delivered
     f times and stored s times is appended f - s times.
     """
-    stored = warehouse.views
-    delivered = materialize(facts.linked_page_events(access, warehouse.products, "smallest"))
-    new_events = _not_yet_stored(delivered, stored).select(
+    delivered = facts.linked_page_events(access, warehouse.products, "smallest")
+    delivered, seen = materialize_with(delivered, row_count())
+    stored = warehouse.views.select("log_id", *VISIT, "url")
+    nearby, last_id = _scan_fact(stored, "log_id", delivered, seen["row_count"], _event_day())
+    new_events = _not_yet_stored(delivered, nearby).select(
         *delivered.columns, "copies", storage_month("date_key").alias(STORAGE_MONTH)
     )
-    start = largest_key(stored, "log_id") + 1
     numbered = surrogate_keys(
-        new_events, "log_id", start, copies="copies", hash_of=VISIT, cluster_by=STORAGE_MONTH
+        new_events, "log_id", last_id + 1, copies="copies", hash_of=VISIT, cluster_by=STORAGE_MONTH
     )
-    staged = warehouse.stage_addition(FACT_ACCESS_LOG.name, conform(numbered, FACT_ACCESS_LOG))
-    counts = Counts(staged.read(warehouse.spark).count())
+    written = Observation()
+    rows = conform(numbered, FACT_ACCESS_LOG).observe(written, row_count())
+    staged = warehouse.stage_addition(FACT_ACCESS_LOG.name, rows)
+    counts = Counts(written.get["row_count"])
     notes = {DELIVERY: delivery, COUNTS: asdict(counts)}
     warehouse.publish(FACT_ACCESS_LOG.name, staged, (), notes)
     return counts
 
 
+def _scan_fact(
+    stored: DataFrame, key: str, delivered: DataFrame, delivered_rows: int, coarse_key: Column
+) -> tuple[DataFrame, int]:
+    """The stored rows that a delivery can meet, and the largest ``key`` of all, from one pass.
+
+    A fact grows with every delivery, so later steps read only what this pass sets apart.
+    ``coarse_key`` is that of :func:`prefilter`, and must not be null for a delivered row.
+    """
+    if not delivered_rows:
+        # Spark skips a scan that is joined to nothing, so it could not observe the keys.
+        return stored.limit(0), largest_key(stored, key)
+    observation = Observation()
+    observed = stored.observe(observation, F.max(key).alias("largest"))
+    nearby = prefilter(observed, delivered, coarse_key)
+    if nearby is observed:
+        # No row is ruled out, and a copy of the fact would cost more than it saves.
+        return stored, largest_key(stored, key)
+    return materialize(nearby), observation.get["largest"] or 0
+
+
+def _event_day() -> Column:
+    return F.expr("coalesce(date(event_timestamp), DATE'0001-01-01')")
+
+
 def _not_yet_stored(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """Delivered events with how many ``copies`` are new. Only days on both sides are compared."""
-    day = F.expr("coalesce(date(event_timestamp), DATE'0001-01-01')").alias("day")
+    day = _event_day().alias("day")
     event = F.expr("struct(event_timestamp, trim(ip) AS ip, trim(url) AS url)").alias("event")
-    held = materialize(prefilter(stored, delivered, day).groupBy(day, event).agg(row_count("held")))
+    held = materialize(stored.groupBy(day, event).agg(row_count("held")))
     shared_days = materialize(held.selectExpr("day", "true AS shared").distinct())
     marked = lookup(delivered.select("*", day), shared_days, ["day"])
 

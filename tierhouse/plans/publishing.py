@@ -6,9 +6,10 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tierhouse.functions.measures import row_count
 from tierhouse.operators.conform import conform
 from tierhouse.operators.constraints import enforce_constraints
 from tierhouse.plans.runs import Counts
@@ -50,6 +51,15 @@ def stage_by_verdict(warehouse: Warehouse, name: str, rows: DataFrame) -> tuple[
     return warehouse.stage(name, counted, verdict), Counts(**observation.get)
 
 
+def stage_counted(
+    warehouse: Warehouse, name: str, rows: DataFrame, part: Column | None = None
+) -> tuple[Snapshot, int]:
+    """Stage rows, and count them during the same write."""
+    observation = Observation()
+    staged = warehouse.stage(name, rows.observe(observation, row_count()), part)
+    return staged, observation.get["row_count"]
+
+
 def stage_table(
     warehouse: Warehouse, table: Table, rows: DataFrame, extra: Sequence[str] = ()
 ) -> Snapshot:
@@ -76,10 +86,13 @@ def store(
     that were ``rejected`` beforehand, are published among the table's ``notes``.
     """
     extra = [ACTION] if ACTION in rows.columns else []
+    actions = Observation()
+    if extra:
+        rows = rows.observe(actions, F.count_if(F.col(ACTION).isin(*_CHANGES)).alias("changed"))
     staged = stage_table(warehouse, table, rows, extra)
     written = staged.read(warehouse.spark)
     audit = enforce_constraints(written, table, check_lengths=False)
-    changed = written.where(F.col(ACTION).isin(*_CHANGES)).count() if extra else 0
+    changed = actions.get["changed"] if extra else 0
     counts = Counts(audit.rows, rejected, changed)
     shown = Snapshot(table.schema, staged.parts, hold=hold)
     warehouse.publish(table.name, shown, replacing, {**(notes or {}), COUNTS: asdict(counts)})
@@ -100,6 +113,7 @@ def store_with_quarantine(warehouse: Warehouse, table: Table, rows: DataFrame) -
 def set_aside(warehouse: Warehouse, table: Table, rows: DataFrame, delivery: str | None) -> int:
     """Make ``rows`` the delivery's share of the table's quarantine, and count them."""
     name, part = quarantine_of(table), f"delivery-{delivery}"
-    staged = warehouse.stage(name, rows.withColumn(DELIVERY, F.lit(delivery).cast("string")))
+    marked = rows.withColumn(DELIVERY, F.lit(delivery).cast("string"))
+    staged, count = stage_counted(warehouse, name, marked)
     warehouse.publish(name, staged.part(WHOLE, part), replacing=[part])
-    return staged.read(warehouse.spark).count()
+    return count

@@ -5,7 +5,7 @@ Each runs its job in a sandbox over the data folder and returns what the job wro
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.measures import count_or_zero, money, row_count
@@ -15,6 +15,7 @@ from tierhouse.operators.conform import stack
 from tierhouse.operators.joins import lookup
 from tierhouse.plans import bronze, dimensions, gold, incremental, silver
 from tierhouse.plans.gate import load_bronze_strictly
+from tierhouse.plans.outcomes import Outcome, outcome_report
 from tierhouse.plans.refresh import full_refresh, merge_delivery
 from tierhouse.plans.runs import Run
 from tierhouse.quality.report import QUALITY_REPORT
@@ -25,7 +26,6 @@ from tierhouse.schemas import (
     LOAD_TIME,
     REJECTED_LINES,
     SOURCE_METADATA,
-    TOTAL,
 )
 from tierhouse.sources.delivery import ACCESS, DICTIONARY, ORDERS, SOURCES, Delivery, Source
 from tierhouse.sources.sandbox import Sandbox, ScratchWarehouse
@@ -341,22 +341,9 @@ def apply_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Sandbox(spark, data_dir, layers=["silver"])
     monthly.rebuild(warehouse)
 
-    def outcome(delivery_no: int, step: Row) -> DataFrame:
-        is_fact = step.target in (FACT_SALES.name, FACT_ACCESS_LOG.name)
-        amounts = {FACT_SALES.name: "sales_amount", monthly.MONTHLY_REVENUE: "revenue"}
-        label = "gold.monthly_mart" if step.target == monthly.MONTHLY_REVENUE else step.target
-        return warehouse.read(step.target).selectExpr(
-            f"{delivery_no} AS delivery_no",
-            f"'{label}' AS target",
-            f"{step.rows_changed}L AS rows_changed",
-            f"{step.rows_rejected}L AS rows_rejected",
-            "count(*) AS rows_after",
-            f"{'count_if(product_key IS NULL)' if is_fact else 'bigint(NULL)'} AS unlinked_rows",
-            f"CAST(sum({amounts.get(step.target, 'NULL')}) AS {TOTAL.simpleString()}) AS revenue",
-        )
-
     outcomes = []
     for delivery_no, prefix in enumerate(["", "next_"], start=1):
         log = merge_delivery(warehouse, Delivery.from_extracts(spark, data_dir, prefix))
-        outcomes += [outcome(delivery_no, step) for step in log.collect()]
-    return stack(outcomes)
+        for step in log.collect():
+            outcomes.append(Outcome(delivery_no, step, warehouse.existing(step.target)))
+    return outcome_report(spark, outcomes)
