@@ -11,7 +11,8 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.support import corpus_of, frame, prose, rows_of, untidy, with_odd_texts
-from tierhouse.llm import queries
+from tests.support import plan_of
+from tierhouse.llm import personal_data, queries
 from tierhouse.llm.personal_data import PATTERNS, Policy, disclosures, find_personal_data, sanitise
 
 MAIL = "jo@example.com"
@@ -116,6 +117,33 @@ def test_a_policy_with_its_own_words_applied_everywhere(spark):
     ]
 
 
+def test_words_are_not_shuffled_one_by_one(spark, nothing_fits):
+    plan = plan_of(find_personal_data(frame(spark, CORPUS)))
+    assert not re.search(r"Exchange .*\b(kind|term)#", plan) and "Broadcast" not in plan
+
+
+def test_common_words_are_cleared_before_pairs_are_counted(spark, monkeypatch):
+    docs, counted, score = frame(spark, CORPUS), set(), personal_data._disclosures
+    revealing = {row.term for row in disclosures(docs).where("disclosure >= 0.8").collect()}
+
+    def recording(*args):
+        pairs = score(*args)
+        counted.update(row.term for row in pairs.collect())
+        return pairs
+
+    monkeypatch.setattr(personal_data, "_disclosures", recording)
+    find_personal_data(docs)
+    assert "the" not in counted and revealing <= counted
+
+
+def test_revealing_terms_among_null_empty_and_repeated_rows(spark, nothing_fits):
+    corpus = with_odd_texts(f"Kind regards, Zorblat {MAIL} zorblat", *["Kind regards"] * 99)
+    found = sanitise(untidy(frame(spark, corpus))).select("doc_id", "text")
+    expected = {doc_id: text or "" for doc_id, text in corpus.items()}
+    expected[0] = "Kind regards, [NAME] [EMAIL] [WORD]"
+    assert rows_of(found) == sorted(expected.items())
+
+
 def test_overlapping_spans_are_masked_once(spark):
     found = sanitise(frame(spark, {1: "call +1 100.200.100.200 ok 1.2.3.4@example.com"}))
     assert found.first().text == "call [PHONE] ok [EMAIL]"

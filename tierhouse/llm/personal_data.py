op7_personal_data: shuffle rows before they multiply

Symptom: finding personal data shuffled 2.85 times its input.
Evidence: of 1,452 MB on 0.51 GB, 648 MB were entity and term pairs shuffled four times, and 380 MB were single words shuffled twice to find their places.
Fix: look up document counts before pairing, clear pairs that cannot reach the threshold by a lossless bound, and send each affected text whole to the task that has its terms. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 527 -> 484 s, shuffle 0.69 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.52 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 194 -> 107 MB; at 6 GB of input CPU 2785 -> 2372 s, shuffle 9.96 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 26.36 -> 25.02 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 795 -> 428 MB; with hot keys, at 0.6 GB of input CPU 351 -> 360 s, shuffle 0.33 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.78 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 114 -> 145 MB.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.measures import row_count
 from tierhouse.llm.documents import let, texts_of, with_ids
 from tierhouse.operators.joins import lookup
+from tierhouse.session import shuffle_partitions
 from tierhouse.sources.scratch import materialize
 
 # The look-behinds and possessive quantifiers change no match. They keep a long run of letters or
@@ -100,7 +101,7 @@ def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Entity, term and disclosure, for every pair that occurs together."""
     texts = texts_of(docs)
     mentions = _mentions(texts, policy)
-    return _disclosures(texts, mentions, _meetings(texts, mentions), policy)
+    return _disclosures(_meetings(texts, mentions), texts.count(), policy)
 
 
 def _with_spans(rows: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
@@ -135,7 +136,7 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _matches(texts: DataFrame, patterns: Mapping[str, Column]) -> DataFrame:
-    """Each match's doc_id, kind, start, end and value.
+    """Each match's kind, start, end and value, with the columns beside its text, such as doc_id.
 
     Spark returns matches without their places, so these are summed up from the gaps between them.
     """
@@ -150,10 +151,11 @@ def _matches(texts: DataFrame, patterns: Mapping[str, Column]) -> DataFrame:
         )
         return F.struct(F.lit(kind).alias("kind"), pieces.alias("pieces"))
 
-    end = F.sum("advance").over(Window.partitionBy("doc_id", "kind").orderBy("number")).cast("int")
+    keys = texts.drop("text").columns
+    end = F.sum("advance").over(Window.partitionBy(*keys, "kind").orderBy("number")).cast("int")
     return (
-        texts.select("doc_id", F.inline(F.array(*map(with_gaps, patterns, patterns.values()))))
-        .select("doc_id", "kind", F.posexplode("pieces").alias("number", "piece"))
+        texts.select(*keys, F.inline(F.array(*map(with_gaps, patterns, patterns.values()))))
+        .select(*keys, "kind", F.posexplode("pieces").alias("number", "piece"))
         .withColumn("advance", F.length("piece.before") + F.length("piece.value"))
         .withColumn("value", F.col("piece.value"))
         .drop("piece")
@@ -192,44 +194,71 @@ def _terms(text: str) -> Column:
 
 
 def _meetings(texts: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Each document's distinct entities paired with its distinct terms: doc_id, entity and term."""
+    """Each document's distinct entities paired with its distinct terms: doc_id, entity and term.
+
+    ``with_entity`` and ``with_term`` count the documents of the corpus that hold each. They are
+    looked up before the pairing, which multiplies the rows.
+    """
     entities = materialize(mentions.select("doc_id", "entity").distinct())
     holders = with_ids(texts, entities.select("doc_id").distinct())
     terms = materialize(holders.select("doc_id", _terms("text")))
-    return lookup(terms, entities, ["doc_id"], "inner")
+
+    with_entity = entities.groupBy("entity").agg(row_count("with_entity"))
+    with_term = texts.select(_terms("text")).groupBy("term").agg(row_count("with_term"))
+    counted_entities = lookup(entities, with_entity, ["entity"], "inner")
+    counted_terms = lookup(terms, materialize(with_term), ["term"], "inner")
+    return lookup(counted_terms, materialize(counted_entities), ["doc_id"], "inner", terms)
+
+
+def _disclosure(together: Column, documents: int, policy: Policy) -> Column:
+    """The disclosure of a meeting's pair if it occurs in ``together`` of all ``documents``."""
+    information = F.log(F.lit(documents) / F.col("with_entity"))
+    mutual = information + F.log(together / F.col("with_term"))
+    return F.try_divide(mutual * together / (together + policy.smoothing), information)
 
 
-def _disclosures(
-    texts: DataFrame, mentions: DataFrame, meetings: DataFrame, policy: Policy
-) -> DataFrame:
-    pairs = materialize(meetings.groupBy("entity", "term").agg(row_count("together")))
+def _disclosures(meetings: DataFrame, documents: int, policy: Policy) -> DataFrame:
+    pairs = meetings.groupBy("entity", "term", "with_entity", "with_term").agg(row_count())
+    disclosure = _disclosure(F.col("row_count"), documents, policy)
+    return pairs.select("entity", "term", disclosure.alias("disclosure"))
+
+
+def _suspects(meetings: DataFrame, documents: int, policy: Policy, threshold: float) -> DataFrame:
+    """All meetings of the pairs that could reach ``threshold``. No revealing pair is lost.
+
+    Disclosure rises with the documents that a pair shares, which are at most those of its rarer
+    half. So a common word is cleared without counting where it meets whom.
+    """
+    if policy.smoothing < 0:
+        return meetings  # Fewer documents would then weigh more, and the bound would not hold.
+    at_most = _disclosure(F.least("with_entity", "with_term"), documents, policy)
+    return meetings.where(at_most >= threshold)
 
-    terms = texts.select(_terms("text"))
-    with_term = materialize(terms.groupBy("term").agg(row_count("with_term")))
-    with_entity = mentions.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    counted = lookup(pairs, with_entity, ["entity"], "inner")
-    counted = lookup(counted, with_term, ["term"], "inner", keys_from=pairs)
 
-    information = F.log(F.lit(texts.count()) / F.col("with_entity"))
-    mutual = information + F.log(F.col("together") / F.col("with_term"))
-    damped = mutual * F.col("together") / (F.col("together") + policy.smoothing)
-    return counted.select("entity", "term", F.try_divide(damped, information).alias("disclosure"))
+def _by_document(rows: DataFrame) -> DataFrame:
+    """Deal rows by doc_id, so that windows and joins within a document need no further shuffle."""
+    # A task sorts its words twice, so it gets half the usual share.
+    tasks = 2 * shuffle_partitions(rows.sparkSession)
+    task = F.pmod(F.hash("doc_id"), F.lit(tasks))
+    return rows.withColumn("task", task).repartitionById(tasks, "task")
 
 
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """The spans of the terms that disclose too much, each with its replacement."""
-    meetings = _meetings(texts, mentions)
-    revealing = _disclosures(texts, mentions, meetings, policy)
-    revealing = revealing.where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
+    documents, threshold = texts.count(), min(policy.generalise_at, policy.remove_at)
+    meetings = materialize(_suspects(_meetings(texts, mentions), documents, policy, threshold))
+    revealing = _disclosures(meetings, documents, policy).where(F.col("disclosure") >= threshold)
     worst = F.max("disclosure").alias("disclosure")
     if policy.everywhere:
         uses, on = texts.select("doc_id", _terms("text")), ["term"]
+        revealing = revealing.groupBy("term").agg(worst)
     else:
         uses, on = meetings, ["entity", "term"]
-    uses = lookup(uses, materialize(revealing.groupBy(on).agg(worst)), on, "inner")
+    uses = lookup(uses, materialize(revealing), on, "inner")
     uses = materialize(uses.groupBy("doc_id", "term").agg(worst))
 
-    affected = with_ids(texts, uses.select("doc_id").distinct())
+    # A text is far smaller than a row for each of its words, so it travels whole.
+    affected = _by_document(with_ids(texts, uses.select("doc_id").distinct()))
     spans = _matches(affected, {"term": F.lit(f"{_LETTER}+")}).withColumn("term", F.lower("value"))
 
     general = F.when(F.col("value") != F.col("term"), "[NAME]").otherwise("[WORD]")
@@ -238,4 +267,5 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> D
         uses = lookup(uses, broader.agg(F.min("general").alias("general")), ["term"])
         general = F.coalesce("general", general)
     replacement = F.when(F.col("disclosure") < policy.remove_at, general).otherwise("")
-    return spans.join(uses, ["doc_id", "term"]).withColumn("replacement", replacement)
+    found = spans.join(_by_document(uses), ["task", "doc_id", "term"])
+    return found.withColumn("replacement", replacement)
