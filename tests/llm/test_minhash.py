@@ -61,6 +61,23 @@ def test_large_groups_are_spread_over_small_cells(spark, monkeypatch):
     assert max(sizes) < 150 and sum(sizes) < 5 * 2000
 
 
+def test_one_text_per_set_travels_to_one_cell_among_odd_rows(spark, monkeypatch):
+    travelled, link_cells = [], minhash._link_cells
+
+    def recording(hasher, texts, cells):
+        travelled.extend(row.doc_id for row in cells.collect())
+        return link_cells(hasher, texts, cells)
+
+    monkeypatch.setattr(minhash, "_link_cells", recording)
+    base = prose(1, 300)
+    versions = [edited(base, at, at + 20) for at in range(10, 250, 20)]
+    copies = [text.replace(" ", "\t") for text in versions] + [prose(2, 50)] * 30
+    corpus = with_odd_texts(*versions, *copies)
+    found = rows_of(find_near_copies(untidy(frame(spark, corpus))))
+    assert found == sorted(brute_force.near_copies(corpus))
+    assert sorted(travelled) == list(range(len(versions)))
+
+
 def test_threshold_follows_the_binomial_tail():
     assert match_threshold(0.75, 64, 1e-5) == 32
     assert match_threshold(1.0, 64, 1e-5) == 64

op3_near_dedup: shuffle only what a comparison needs

Symptom: the shuffle of near-duplicate detection grew faster than the corpus, from 150 MB on 0.10 GB to 954 MB on 0.51 GB (power 1.15).
Evidence: texts sent to be compared grew from 38 to 323 MB, every copy to each of its neighbourhoods, and postings that carried an unused size from 47 to 278 MB.
Fix: send one text per distinct shingle set, skip neighbourhoods that lie within another, and post only the list and the id. The pipeline's near_dedup stage shares this code.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 494 -> 498 s, shuffle 1.37 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.13 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 210 -> 176 MB; at 6 GB of input CPU 3968 -> 2834 s, shuffle 15.19 -> 10.42 GB, spill 2.87 -> 3.82 GB, read 31.37 -> 31.41 GB, longest task 123 -> 39 s, peak JVM execution memory of a task 1174 -> 705 MB; with hot keys, at 0.6 GB of input CPU 655 -> 605 s, shuffle 0.94 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -9,10 +9,14 @@ Pairs are never written out. Each list is filed under its most typical document,
 one such leader make a *neighbourhood*. A task counts collisions inside a neighbourhood, skips the
 pairs that are connected already, confirms the others on their full sets, and returns only the links
 that join two groups. A neighbourhood too large for one task is cut into blocks.
+
+Moving texts to those tasks is costly, so only one of the documents with equal sets travels, and a
+neighbourhood that lies within another one is left out.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -65,7 +69,7 @@ def find_near_copies(
     component_id (the smallest id reachable through links) and kept (true for that document).
 
     No link is false. One of exactly the least similarity is missed with a chance below
-    ``miss_chance``, and closer ones far more rarely.
+    ``miss_chance``, and closer ones far more rarely. Equal sets are known by a 128-bit digest.
 
     A null, empty or blank text has no shingles and links with nothing. Long texts are read whole.
     Rows without an id are left out, rows that share one count once, and an empty table gives none.
@@ -77,9 +81,10 @@ def find_near_copies(
     hasher = MinHasher(exact, shingle_words, coordinates, threshold)
 
     texts = texts_of(docs)
-    sketches = texts.mapInArrow(hasher.sketch, "doc_id long, n_shingles long, lists array<long>")
-    sketches = materialize(sketches)
-    groups = _connect(hasher, texts, _neighbourhoods(sketches, threshold))
+    schema = "doc_id long, n_shingles long, digest binary, lists array<long>"
+    sketches = materialize(texts.mapInArrow(hasher.sketch, schema))
+    members, copies = _set_copies_aside(_neighbourhoods(sketches, threshold), sketches)
+    groups = merge_groups(copies, _connect(hasher, texts, _outermost(members)))
     component = F.coalesce("component", "doc_id")
     return sketches.join(groups, "doc_id", "left").select(
         "doc_id",
@@ -115,13 +120,16 @@ class MinHasher:
         return common * self.similarity.denominator >= union * self.similarity.numerator
 
     def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per document, the size of its set and the key of each list that it is posted in."""
+        """Per document, its set's size and digest, and the key of each list it is posted in."""
         for batch in small_batches(batches):
             sets = self._sets(batch["text"])
             sizes = np.array([len(each) for each in sets])
             keys = self._signatures(sets).ravel().view(np.int64)
             lists = as_lists(keys, offsets_of((sizes > 0) * self.coordinates))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": sizes, "lists": lists})
+            digests = [hashlib.sha256(each.tobytes()).digest()[:16] for each in sets]
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests, "lists": lists}
+            )
 
     def shingle(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The same rows with their set in place of their text."""
@@ -190,11 +198,11 @@ class MinHasher:
 
 
 def _neighbourhoods(sketches: DataFrame, threshold: int) -> DataFrame:
-    """Leader, doc_id and n_shingles, for the lists in each document's prefix.
+    """Leader and doc_id, for the lists in each document's prefix.
 
     The most typical document of a list is the one that is in the most and the longest lists.
     """
-    postings = sketches.selectExpr("doc_id", "n_shingles", "explode(lists) AS list")
+    postings = sketches.selectExpr("explode(lists) AS list", "doc_id")
     lengths = postings.groupBy("list").agg(row_count("length")).where("length > 1")
     ascending = Window.partitionBy("doc_id").orderBy("length", "list")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -203,12 +211,40 @@ def _neighbourhoods(sketches: DataFrame, threshold: int) -> DataFrame:
         lookup(postings, materialize(lengths), ["list"], "inner")
         .withColumns({"longer": longer, "oddness": -F.sum("length").over(whole)})
         .where(F.col("longer") >= threshold - 1)
-        .select("list", "doc_id", "oddness", "n_shingles")
+        .select("list", "doc_id", "oddness")
     )
     leader = F.min(F.struct("oddness", "doc_id"))["doc_id"].alias("leader")
     leaders = materialize(prefixes.groupBy("list").agg(leader, row_count()).where("row_count > 1"))
     led = lookup(prefixes, leaders, ["list"], "inner")
-    return led.select("leader", "doc_id", "n_shingles").distinct()
+    return materialize(led.select("leader", "doc_id").distinct())
+
+
+def _set_copies_aside(members: DataFrame, sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first member with each set, with n_shingles, and the others with it as their component.
+
+    Documents with equal sets have the same neighbourhoods and links, so one can stand for all.
+    """
+    docs = materialize(sketches.drop("lists").join(members, "doc_id", "left_semi"))
+    firsts = docs.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id"), row_count())
+    firsts = materialize(firsts)
+    copied = firsts.where("row_count > 1").selectExpr("digest", "doc_id AS component")
+    copies = lookup(docs, copied, ["digest"], "inner").where("doc_id != component")
+    members = members.join(firsts.select("doc_id", "n_shingles"), "doc_id")
+    return materialize(members), materialize(copies.select("doc_id", "component"))
+
+
+def _outermost(members: DataFrame) -> DataFrame:
+    """The members, but for neighbourhoods of one document and those that lie within another.
+
+    A document's home is the largest of its neighbourhoods. If all members of a neighbourhood are
+    at home in one other, they meet there. A home is never dropped, so no pair is lost.
+    """
+    sizes = members.groupBy("leader").agg(row_count("size")).where("size > 1")
+    home = F.max(F.struct("size", "leader")).over(Window.partitionBy("doc_id"))["leader"]
+    homes = lookup(members, sizes, ["leader"], "inner").withColumn("home", home)
+    within = F.expr("min(home) = max(home) AND min(home) != leader AS within")
+    needed = homes.groupBy("leader").agg(within).where(~F.col("within")).select("leader")
+    return lookup(members, needed, ["leader"], "left_semi")
 
 
 def _connect(hasher: MinHasher, texts: DataFrame, members: DataFrame) -> DataFrame:
